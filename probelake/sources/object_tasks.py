@@ -1,0 +1,99 @@
+"""What tasks do to the object store: list folders and read gzip files, through Arrow.
+
+Spark's file sources need every path in one process before a scan starts. These functions take
+their paths from the rows of a DataFrame instead, so any number of files can be listed or read.
+"""
+
+import re
+import sys
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyarrow import fs
+from pyspark import cloudpickle
+
+# The functions travel with each task, so executors need no copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+CHUNK_BYTES = 8 << 20
+_BYTE_ORDER_MARK = b"\xef\xbb\xbf"
+_file_systems: dict[str, tuple[fs.FileSystem, str]] = {}
+
+
+def locate(uri: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a qualified path, and the path within it. Nothing is percent-decoded."""
+    scheme, authority, path = re.fullmatch(r"(?s)(\w+):(?://([^/]*))?(.*)", uri).groups("")
+    root = f"{'s3' if scheme in ('s3a', 's3n') else scheme}://{authority}/"
+    if root not in _file_systems:
+        _file_systems[root] = fs.FileSystem.from_uri(root)
+    file_system, base = _file_systems[root]
+    return file_system, base.rstrip("/") + path
+
+
+def list_folders(
+    bucket_uri: str, recursive: bool, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Replace each folder in a listing (a row without a size) with what lies in it."""
+    file_system, root = locate(f"{bucket_uri}/")
+    for batch in batches:
+        yield batch.filter(batch["size"].is_valid())
+        for folder in batch.filter(batch["size"].is_null())["object_key"].to_pylist():
+            selector = fs.FileSelector(root + folder, allow_not_found=True, recursive=recursive)
+            found = [
+                info
+                for info in file_system.get_file_info(selector)
+                if info.is_file or not recursive
+            ]
+            keys = [info.path.removeprefix(root) for info in found]
+            sizes = [info.size if info.is_file else None for info in found]
+            yield pa.record_batch([keys, sizes, [info.mtime for info in found]], batch.schema)
+
+
+def _line_chunks(uri: str, ignore_missing: bool) -> Iterator[list[bytes]]:
+    """The lines of a gzip file without their ends, a few megabytes at a time."""
+    file_system, path = locate(uri)
+    try:
+        stream = file_system.open_input_stream(path, compression="gzip")
+    except FileNotFoundError:
+        if ignore_missing:
+            return
+        raise
+    with stream:
+        rest = stream.read(len(_BYTE_ORDER_MARK)).removeprefix(_BYTE_ORDER_MARK)
+        while True:
+            chunk = stream.read(CHUNK_BYTES)
+            *lines, rest = (rest + chunk).split(b"\n")
+            if not chunk and rest:
+                lines.append(rest)
+            yield [line.removesuffix(b"\r") for line in lines]
+            if not chunk:
+                return
+
+
+def read_lines(ignore_missing: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Repeat each row for every line of the file at its ``path``, adding line_no and line."""
+    for files in batches:
+        owners, numbers, lines, size = [], [], [], 0
+        for position, uri in enumerate(files["path"].to_pylist()):
+            seen = 0
+            for chunk in _line_chunks(uri, ignore_missing):
+                owners += [position] * len(chunk)
+                numbers += range(seen + 1, seen + len(chunk) + 1)
+                lines += chunk
+                seen += len(chunk)
+                size += sum(map(len, chunk)) + len(uri) * len(chunk)
+                if size >= CHUNK_BYTES:
+                    yield _line_batch(files, owners, numbers, lines)
+                    owners, numbers, lines, size = [], [], [], 0
+        yield _line_batch(files, owners, numbers, lines)
+
+
+def _line_batch(
+    files: pa.RecordBatch, owners: list[int], numbers: list[int], lines: list[bytes]
+) -> pa.RecordBatch:
+    return (
+        files.drop_columns("path")
+        .take(pa.array(owners, pa.int32()))
+        .append_column("line_no", pa.array(numbers, pa.int64()))
+        .append_column("line", pa.array(lines, pa.binary()))
+    )
