@@ -22,6 +22,12 @@ def span(name: str) -> list[Column]:
     return [F.min(name).alias(f"first_{name}"), F.max(name).alias(f"last_{name}")]
 
 
+def joined_span(name: str) -> list[Column]:
+    """Aggregates that combine the results of ``span`` over finer groups."""
+    first, last = f"first_{name}", f"last_{name}"
+    return [F.min(first).alias(first), F.max(last).alias(last)]
+
+
 def most_frequent(text: str, count: str) -> Column:
     """Over counted texts, the non-null one with the greatest count; the least one on ties."""
     return F.min(F.when(F.isnotnull(text), F.struct(-F.col(count), text)))[text]

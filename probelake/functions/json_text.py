@@ -4,54 +4,88 @@ On its own, ``from_json`` ignores whatever follows the first value, and reports
 wrong type in the same way as broken syntax. The text is therefore parsed inside an envelope that
 only closes properly after exactly one value, and the few texts that are reported get a second,
 untyped parse that tells the two faults apart.
+
+Results come as an array of one element, to be selected with ``explode`` or ``inline``. Behind such
+a generator the text is parsed once; behind a plain projection, the optimizer would copy the parse
+into every filter that follows.
 """
 
+from collections.abc import Iterable, Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_STRICT = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "fault",
-}
-_JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
+_STRICT = """map(
+    'allowSingleQuotes', 'false',
+    'allowNonNumericNumbers', 'false',
+    'columnNameOfCorruptRecord', 'fault')"""
 
 
-def parse_envelope(text: Column, value_type: str) -> Column:
-    """Parse text as the given type. Select the result as a column, then open it."""
-    wrapped = F.concat(F.lit('{"items":['), text, F.lit(',null],"closed":true}'))
-    schema = f"items array<{value_type}>, closed boolean, fault string"
-    return F.from_json(wrapped, schema, _STRICT)
+def _envelope(column: str, object_type: str) -> str:
+    wrapped = f"""concat('{{"items":[', `{column}`, ',null],"closed":true}}')"""
+    schema = f"items array<{object_type}>, closed boolean, fault string"
+    return f"array(from_json({wrapped}, r'{schema}', {_STRICT}))"
 
 
-def _holds_one_value(envelope: Column) -> Column:
-    return envelope["fault"].isNull() & envelope["closed"] & (F.size(envelope["items"]) == 2)
+def _is_intact(envelope: str) -> str:
+    return f"{envelope}.fault IS NULL AND {envelope}.closed AND size({envelope}.items) = 2"
 
 
-def open_envelope(envelope: Column, text: Column) -> Column:
-    """The parsed object, with wrongly typed fields null; null if the text is not one object."""
-    sound_syntax = text.rlike(r"\A[ \t\r\n]*\{") & _holds_one_value(parse_envelope(text, "string"))
-    return F.when(_holds_one_value(envelope) | sound_syntax, F.get(envelope["items"], 0))
+def _object(column: str, object_type: str) -> str:
+    return f"""transform({_envelope(column, object_type)}, typed -> CASE
+        WHEN {_is_intact("typed")} THEN get(typed.items, 0)
+        WHEN exists({_envelope(column, "struct<>")}, untyped -> {_is_intact("untyped")})
+            THEN get(typed.items, 0)
+        END)"""
 
 
-def mark_strings(text: Column) -> Column:
-    """Start every JSON string, keys included, with an 's', so that reading as text keeps types."""
-    return F.regexp_replace(text, _JSON_STRING, '"s$1"')
+def _struct_type(paths: Iterable[str]) -> str:
+    """The nested struct type that has a string leaf at each dotted path."""
+    children: dict[str, list[str]] = {}
+    for path in paths:
+        name, _, rest = path.partition(".")
+        children.setdefault(name, []).extend([rest] if rest else [])
+    fields = (
+        f"`{name}`:{_struct_type(inner) if inner else 'string'}" for name, inner in children.items()
+    )
+    return f"struct<{','.join(fields)}>"
+
+
+def read_fields(column: str, fields: Mapping[str, str | None]) -> Column:
+    """A struct of ``is_object`` and, under each name, the text of the field at a dotted path.
+
+    A JSON string gives its value and any other value its JSON text. A field is null if it is
+    missing, JSON null or under a non-object, if its path is None, or if the text is no object.
+    """
 
+    def value(path: str | None) -> str:
+        return f"record.`{path.replace('.', '`.`')}`" if path else "CAST(NULL AS string)"
+
+    record = _object(column, _struct_type(filter(None, fields.values())))
+    values = ", ".join(f"{value(path)} AS `{name}`" for name, path in fields.items())
+    return F.expr(f"transform({record}, record -> struct(isnotnull(record) AS is_object, {values}))")
+
+
+def read_entries(column: str) -> Column:
+    """A map of all top-level fields as text, repeated keys included; null if it is no object."""
+    return F.expr(_object(column, "map<string,string>"))
+
+
+def mark_strings(text: Column) -> Column:
+    """Start the string value of every field with a space, so that reading as text keeps types.
 
-def unmark(marked: Column) -> Column:
-    """The string as it was before ``mark_strings``."""
-    return F.substr(marked, F.lit(2))
+    Where the same characters end a string instead, the space falls between tokens and is harmless.
+    """
+    return F.regexp_replace(text, r':[ \t\r\n]*+"', "$0 ")
 
 
-def marked_type(value: Column) -> Column:
-    """The JSON type of a value that was read as text after ``mark_strings``."""
-    first = F.substring(value, 1, 1)
+def marked_type(initial: Column) -> Column:
+    """The JSON type of a field, from the first character of its text after ``mark_strings``."""
     return (
-        F.when(value.isNull(), "null")
-        .when(first == "s", "string")
-        .when(first == "{", "object")
-        .when(first == "[", "array")
-        .when(first.isin("t", "f"), "boolean")
+        F.when(initial.isNull(), "null")
+        .when(initial == " ", "string")
+        .when(initial == "{", "object")
+        .when(initial == "[", "array")
+        .when(initial.isin("t", "f"), "boolean")
         .otherwise("number")
     )

@@ -106,16 +106,16 @@ class RiskModel:
         return losses.first().asDict()
 
 
-def score_year(rows: DataFrame, year: int, model_dir: str) -> DataFrame:
-    """Fit on the years before one, score that year's networks and apps, and log how well it did."""
-    model = RiskModel.fit(rows, date(year, 1, 1), model_dir)
+def score_period(rows: DataFrame, first_day: date, last_day: date, model_dir: str) -> DataFrame:
+    """Fit on the time before a period, score its networks and apps, and log how well that did."""
+    model = RiskModel.fit(rows, first_day, model_dir)
     cells = (
-        rows.where(F.col("date").between(date(year, 1, 1), date(year, 12, 31)))
+        rows.where(F.col("date").between(first_day, last_day))
         .groupBy("country", NETWORK, "application")
         .agg(*blocking_counts())
     )
     scored = materialize(model.score(cells), "risk-scores")
-    log.info("mean log loss in %d: %s", year, model.log_losses(scored))
+    log.info("mean log loss from %s to %s: %s", first_day, last_day, model.log_losses(scored))
     return scored
 
 
@@ -143,8 +143,9 @@ def forecast(rows: DataFrame, first_month: date, months: int = 3) -> DataFrame:
 
 
 def blocking_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``score_year`` 2025 of a dataset's lake."""
-    return score_year(lake_rows(spark, data_dir), 2025, scratch_folder(spark, "risk-model"))
+    """``score_period`` for the year 2025 of a dataset's lake."""
+    model_dir = scratch_folder(spark, "risk-model")
+    return score_period(lake_rows(spark, data_dir), date(2025, 1, 1), date(2025, 12, 31), model_dir)
 
 
 def accessibility_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,10 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from probelake.functions.common import sums
-from probelake.functions.json_text import open_envelope, parse_envelope
+from probelake.functions.json_text import read_fields
 from probelake.functions.times import parse_day
 from probelake.operators.copies import expand_copies
-from probelake.operators.normalize import evaluated_once
 from probelake.schema import LAKE_COLUMNS
 
 INDEX_PREFIX = "measurements-"
@@ -54,21 +53,12 @@ def to_documents(rows: DataFrame, *, distinct: bool = False) -> DataFrame:
 
 
 def with_fields(documents: DataFrame, names: Sequence[str] = LAKE_COLUMNS) -> DataFrame:
-    """Add the named lake columns from each body.
+    """Add the named lake columns, among which is the date, from each body.
 
     Missing fields, impossible dates and all fields of an unreadable body are null.
     """
-    body, record = F.col("body"), F.col("record")
-    record_type = f"struct<{','.join(f'{name}:string' for name in names)}>"
-    fields = [
-        parse_day(record[name]).alias(name) if name == "date" else F.col(f"record.{name}")
-        for name in names
-    ]
-    return (
-        documents.withColumn("record", parse_envelope(body, record_type))
-        .withColumn("record", open_envelope(record, body))
-        .select(*documents.columns, evaluated_once(*fields))
-    )
+    fields = documents.select("*", F.inline(read_fields("body", {name: name for name in names})))
+    return fields.withColumn("date", F.explode(F.array(parse_day(F.col("date")))))
 
 
 def copies_on_both_sides(rows: DataFrame, documents: DataFrame) -> DataFrame:

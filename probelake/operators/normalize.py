@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from probelake.functions.common import empty_to_null
-from probelake.functions.json_text import open_envelope, parse_envelope
+from probelake.functions.json_text import read_fields
 from probelake.functions.times import parse_utc_time, utc_day
 from probelake.schema import LAKE_COLUMNS, LINE_KEY
 from probelake.sources.specs import APPS, START_TIME_FIELD, SourceSpec, extra_columns
@@ -26,31 +26,21 @@ def is_valid() -> Column:
     return F.col("start_time").isNotNull()
 
 
-def evaluated_once(*columns: Column) -> Column:
-    """Select costly columns behind a one-row generator.
-
-    The optimizer pushes a later filter through a plain projection by copying the expressions into
-    it, which would parse every line again. It does not push filters through a generator.
-    """
-    return F.inline(F.array(F.struct(*columns)))
-
-
-def _verdict(is_object: Column, time_text: Column) -> list[Column]:
-    fault = (
-        F.when(~is_object, "malformed")
+def _with_parsed(lines: DataFrame, parsed: Column) -> DataFrame:
+    time_text = F.col("time_text")
+    reason = (
+        F.when(is_valid() | is_blank(), None)
+        .when(~F.col("is_object"), "malformed")
         .when(time_text.isNull(), "missing_time")
         .otherwise("bad_time")
     )
-    return [parse_utc_time(time_text).alias("start_time"), fault.alias("reason")]
-
-
-def _finish(parsed: DataFrame) -> DataFrame:
-    return parsed.withColumns(
-        {
-            "date": utc_day("start_time"),
-            "reason": F.when(~is_valid() & ~is_blank(), F.col("reason")),
-            "doc_id": F.sha2("line", 256),
-        }
+    return (
+        lines.select("*", F.inline(parsed))
+        .select("*", F.explode(F.array(parse_utc_time(time_text))).alias("start_time"))
+        .withColumns(
+            {"date": utc_day("start_time"), "reason": reason, "doc_id": F.sha2("line", 256)}
+        )
+        .drop("is_object", "time_text")
     )
 
 
@@ -60,16 +50,7 @@ def check_lines(lines: DataFrame) -> DataFrame:
     ``doc_id`` is the SHA-256 of the line. ``reason`` is null for valid and blank lines, else
     'malformed', 'missing_time' or 'bad_time'.
     """
-    line = F.col("line")
-    record = F.col("record")
-    parsed = (
-        lines.withColumn("record", parse_envelope(line, f"struct<{START_TIME_FIELD}:string>"))
-        .withColumn("record", open_envelope(record, line))
-        .select(
-            *lines.columns, evaluated_once(*_verdict(record.isNotNull(), record[START_TIME_FIELD]))
-        )
-    )
-    return _finish(parsed)
+    return _with_parsed(lines, read_fields("line", {"time_text": START_TIME_FIELD}))
 
 
 def normalize(
@@ -80,39 +61,19 @@ def normalize(
     Adds the lake columns, the sources' extra columns and the columns of ``check_lines``.
     Lines that are not valid stay, with a null date; so do blank ones with ``keep_blank``.
     """
-    line, folder = F.col("line"), F.col("test_folder")
-    records = {f"record_{number}": source for number, source in enumerate(sources)}
-    envelopes = {
-        name: F.when(folder == source.folder, parse_envelope(line, source.record_type))
-        for name, source in records.items()
-    }
-
-    def mapped(column: str) -> Column:
-        fields = [
-            ".".join(f"`{part}`" for part in (name, *source.mapping[column].split(".")))
-            for name, source in records.items()
-            if column in source.mapping
-        ]
-        value = F.coalesce(*fields)
-        return empty_to_null(value) if column in ("country", "application") else value
-
-    text_columns = [name for name in (*LAKE_COLUMNS, *extra_columns(sources)) if name != "date"]
-    is_object = F.expr(" OR ".join(f"{name} IS NOT NULL" for name in records))
-    time_text = F.coalesce(*[f"{name}.{START_TIME_FIELD}" for name in records])
+    folder = F.col("test_folder")
+    columns = [name for name in (*LAKE_COLUMNS, *extra_columns(sources)) if name != "date"]
+
+    def read_as(source: SourceSpec) -> Column:
+        fields = {name: source.mapping.get(name) for name in columns}
+        return read_fields("line", {**fields, "time_text": START_TIME_FIELD})
+
+    parsed = F.coalesce(*[F.when(folder == source.folder, read_as(source)) for source in sources])
     wanted = folder.isin([source.folder for source in sources])
-    parsed = (
-        lines.where(wanted if keep_blank else wanted & ~is_blank())
-        .withColumns(envelopes)
-        .withColumns({name: open_envelope(F.col(name), line) for name in records})
-        .select(
-            *lines.columns,
-            evaluated_once(
-                *[mapped(name).alias(name) for name in text_columns],
-                *_verdict(is_object, time_text),
-            ),
-        )
+    measurements = _with_parsed(lines.where(wanted if keep_blank else wanted & ~is_blank()), parsed)
+    return measurements.withColumns(
+        {name: empty_to_null(name) for name in ("country", "application")}
     )
-    return _finish(parsed)
 
 
 def valid_measurements(lines: DataFrame, sources: Sequence[SourceSpec] = APPS) -> DataFrame:

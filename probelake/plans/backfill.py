@@ -16,7 +16,7 @@ from probelake.runtime import cached, literal_frame
 from probelake.schema import LAKE_COLUMNS
 from probelake.sources.archive import Archive, GzipFiles
 from probelake.sources.catalog import SECTION, Catalog, Section, entry_day, in_sections
-from probelake.sources.lake import BY_DAY, Lake
+from probelake.sources.lake import Lake
 from probelake.sources.partitioned import PartitionedTable
 from probelake.sources.quarantine import Quarantine
 from probelake.sources.specs import APPS, SourceSpec, extra_columns
@@ -38,12 +38,13 @@ def backfill_year(
     catalog_dir: str,
     lake_dir: str,
     archive: Archive = GzipFiles(),
-    layout: Sequence[str] = BY_DAY,
+    layout: Sequence[str] | None = None,
 ) -> None:
     """Load one test's catalogued uploads of one year as they were delivered.
 
     Every non-blank line becomes a row, repeats and undated lines included. Running it again
-    replaces this load's rows and leaves those of other years and apps in place.
+    replaces this load's rows and leaves those of other years and apps in place. A new lake is
+    partitioned by date, country and application unless another layout is given.
     """
     sections = [(year, source.folder)]
     lines = archive.lines_of(Catalog(spark, catalog_dir).read(sections))
@@ -60,6 +61,19 @@ def _files_to_load(catalog: Catalog, sections: Sequence[Section]) -> DataFrame:
     return entries.where(innermost_test(F.col("path"), sorted(tests)) == F.col("test_folder"))
 
 
+def lines_of_days(
+    catalog: Catalog,
+    first_day: date,
+    last_day: date,
+    sources: Sequence[SourceSpec] = APPS,
+    archive: Archive = GzipFiles(),
+) -> DataFrame:
+    """The numbered lines of the sources' catalogued uploads in a range of days."""
+    years = range(first_day.year, last_day.year + 1)
+    entries = _files_to_load(catalog, list(product(years, [source.folder for source in sources])))
+    return archive.lines_of(entries.where(entry_day().between(first_day, last_day)))
+
+
 def backfill_days(
     catalog: Catalog,
     lake: Lake,
@@ -70,9 +84,7 @@ def backfill_days(
     archive: Archive = GzipFiles(),
 ) -> None:
     """Merge the catalogued uploads of a range of days into the lake, all sources in one scan."""
-    years = range(first_day.year, last_day.year + 1)
-    entries = _files_to_load(catalog, list(product(years, [source.folder for source in sources])))
-    lines = archive.lines_of(entries.where(entry_day().between(first_day, last_day)))
+    lines = lines_of_days(catalog, first_day, last_day, sources, archive)
     merge_delivery(lines, lake, quarantine, sources)
 
 

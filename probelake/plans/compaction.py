@@ -7,11 +7,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from probelake.functions.common import span, sums
+from probelake.functions.times import month_of
 from probelake.operators.joins import join_null_safe
 from probelake.runtime import materialize, parallelism, scratch_folder
 from probelake.schema import LAKE_COLUMNS, MEASUREMENT, ORIGIN
 from probelake.sources.datasets import lake_rows
-from probelake.sources.lake import BY_MONTH_AND_APP, Lake
+from probelake.sources.lake import BY_MONTH_AND_APP, Lake, folder_name
+from probelake.sources.paths import any_match, escape_glob
 
 TARGET_FILE_BYTES = 128 << 20
 
@@ -81,10 +83,10 @@ def compact(rows: DataFrame, target_dir: str, target_bytes: int = TARGET_FILE_BY
     are written again with their measured size. The manifest, one row per folder, is stored last,
     after row counts and checksums have proved that no row changed.
     """
+    if any_match(rows.sparkSession, f"{escape_glob(target_dir)}/*"):
+        raise CompactionError(f"{target_dir} is not empty; compact into a new folder")
     extra = [name for name in rows.columns if name not in (*MEASUREMENT, *ORIGIN)]
     lake = Lake(rows.sparkSession, target_dir, BY_MONTH_AND_APP, extra)
-    if lake.table.exists():
-        raise CompactionError(f"{target_dir} already holds a lake; compact into a new folder")
     stored = lake.to_stored(rows)
     before = materialize(stored.groupBy(*_FOLDER).agg(*_content(stored.columns)), "lake-folders")
     guessed = before.withColumn("bytes", F.col("rows") * _GUESSED_ROW_BYTES)
@@ -113,15 +115,16 @@ def compact(rows: DataFrame, target_dir: str, target_bytes: int = TARGET_FILE_BY
 
 def compaction_report(lake: Lake, manifest: DataFrame) -> DataFrame:
     """Per folder of a compacted lake: its rows, distinct rows, dates, files and bytes."""
-    values = [name for name in (*LAKE_COLUMNS, "_application") if name not in _FOLDER]
     contents = (
-        lake.table.read()
-        .groupBy(*_FOLDER, *values)
+        lake.read()
+        .groupBy(*LAKE_COLUMNS)
         .agg(F.count("*").alias("measurements"))
-        .groupBy("application", "month")
+        .groupBy("application", month_of().alias("month"))
         .agg(*sums("measurements"), F.count("*").alias("distinct_rows"), *span("date"))
+        .withColumn("folder", folder_name(F.col("application")))
     )
-    return join_null_safe(contents, manifest.select(*_FOLDER, "files", "bytes"), _FOLDER)
+    sizes = manifest.select("month", F.col("application").alias("folder"), "files", "bytes")
+    return join_null_safe(contents, sizes, ["month", "folder"]).drop("folder")
 
 
 def lake_compaction(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from probelake.functions.blocking import failure_class, has_network, is_blocked
-from probelake.functions.common import span, sums
+from probelake.functions.common import joined_span, span, sums
 from probelake.reports.series import dated
 from probelake.sources.datasets import lake_rows
 
@@ -46,8 +46,7 @@ def signatures(rows: DataFrame) -> DataFrame:
             F.count_distinct("failure").alias("variants"),
             F.count_distinct("country").alias("countries"),
             F.min("failure").alias("example"),
-            F.min("first_date").alias("first_date"),
-            F.max("last_date").alias("last_date"),
+            *joined_span("date"),
         )
     )
 

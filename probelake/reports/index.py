@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from probelake.functions.common import span, sums
+from probelake.functions.common import joined_span, span, sums
 from probelake.functions.times import month_of
 from probelake.operators.documents import copies_on_both_sides, with_fields
 from probelake.runtime import materialize
@@ -32,8 +32,7 @@ def index_statistics(documents: DataFrame) -> DataFrame:
         .groupBy("index_name")
         .agg(
             *sums("documents", "body_bytes", "undated"),
-            F.min("first_date").alias("first_date"),
-            F.max("last_date").alias("last_date"),
+            *joined_span("date"),
             F.count_distinct("country").alias("countries"),
             F.count_distinct("application").alias("applications"),
         )

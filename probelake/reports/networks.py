@@ -168,6 +168,13 @@ class CoverageSketches:
         )
 
 
+def coverage(rows: DataFrame, sketch_dir: str) -> DataFrame:
+    """Store the sketches of the rows' years, and estimate from everything that is stored."""
+    sketches = CoverageSketches(rows.sparkSession, sketch_dir)
+    sketches.refresh(rows)
+    return sketches.estimates()
+
+
 def top_blocking_networks(spark: SparkSession, data_dir: str) -> DataFrame:
     """``worst_networks`` of a dataset's lake."""
     return worst_networks(lake_rows(spark, data_dir))
@@ -189,7 +196,5 @@ def network_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_network_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sketch the networks in a dataset's lake and return the estimates from the stored sketches."""
-    sketches = CoverageSketches(spark, scratch_folder(spark, "coverage-sketches"))
-    sketches.refresh(lake_rows(spark, data_dir))
-    return sketches.estimates()
+    """``coverage`` of a dataset's lake."""
+    return coverage(lake_rows(spark, data_dir), scratch_folder(spark, "coverage-sketches"))

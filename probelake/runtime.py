@@ -58,14 +58,14 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """Name a new folder in the cluster's shared checkpoint space."""
+    """Name a new folder in the cluster's shared checkpoint space, below the application's id."""
     root = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if not root:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="probelake-"))
         root = spark.sparkContext.getCheckpointDir()
-    return f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    return f"{root.rstrip('/')}/{spark.sparkContext.applicationId}/{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:

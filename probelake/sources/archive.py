@@ -1,6 +1,7 @@
 """The raw archive: gzip JSON-lines files in a bucket, or a table that holds their lines."""
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
@@ -13,9 +14,16 @@ from probelake.functions.keys import MEASUREMENT_SUFFIX, day_prefix, key_day, ke
 from probelake.runtime import empty_frame, parallelism
 from probelake.schema import LISTING, ddl
 from probelake.sources import object_tasks
-from probelake.sources.paths import any_match, escape_glob, listing_per_core, qualified
+from probelake.sources.paths import (
+    ANY_FILE_AGE,
+    any_match,
+    escape_glob,
+    listing_per_core,
+    qualified,
+)
 
 _FILE_ORIGIN = {"object_key": "string", "upload_day": "date", "test_folder": "string"}
+_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
 # A task reads about this many compressed bytes; opening a file counts as some bytes too.
 _TASK_BYTES = 128 << 20
@@ -41,11 +49,14 @@ class GzipFiles:
 
     def lines_of(self, entries: DataFrame) -> DataFrame:
         """The numbered lines of the files that catalogue entries name."""
-        cost = entries.agg(F.sum(F.col("size") + _OPEN_COST_BYTES), F.count("*")).first()
-        wanted = max(parallelism(entries.sparkSession), math.ceil((cost[0] or 0) / _TASK_BYTES))
+        cost, files = entries.agg(F.sum(F.col("size") + _OPEN_COST_BYTES), F.count("*")).first()
+        tasks = max(parallelism(entries.sparkSession), math.ceil((cost or 0) / _TASK_BYTES))
+        return self.read(entries.repartition(max(1, min(tasks, files)), "path"))
+
+    def read(self, entries: DataFrame) -> DataFrame:
+        """Like ``lines_of``, for entries that are spread over tasks already. Works on streams."""
         files = (
-            entries.repartition(max(1, min(wanted, cost[1])), "path")
-            .withColumn("object_key", key_of_path(F.col("path")))
+            entries.withColumn("object_key", key_of_path(F.col("path")))
             .withColumn("upload_day", key_day(F.col("object_key")))
             .select("path", *_FILE_ORIGIN)
         )
@@ -116,24 +127,19 @@ class Bucket:
             F.expr(r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS line"),
         )
 
-    def stream_uploads(
-        self, folders: list[str], day_pattern: str = "*", max_files_per_batch: int = 100_000
+    def stream_lines(
+        self, folders: Sequence[str], day_pattern: str = "*", max_files_per_batch: int = 100_000
     ) -> DataFrame:
-        """A stream with an entry for each finished upload that appears; see ``GzipFiles``.
+        """A stream of the numbered lines of each finished upload that appears in the folders.
 
         The stream lists all matching days at every trigger, so narrow ``day_pattern`` (such as
         '2025*') to the days that can still receive uploads.
         """
         files = (
             self.spark.readStream.format("binaryFile")
-            .schema("path string, modificationTime timestamp, length bigint, content binary")
-            .option("maxFilesPerTrigger", max_files_per_batch)
-            # By default, files whose time is a week behind the newest one seen are ignored.
-            .option("maxFileAge", "36500d")
+            .schema(_BINARY_FILE)
+            .options(maxFilesPerTrigger=max_files_per_batch, **ANY_FILE_AGE)
             .load(self._uploads(day_pattern, f"{{{','.join(folders)}}}"))
         )
-        return files.select(
-            "path",
-            F.element_at(F.split("path", "/"), -2).alias("test_folder"),
-            F.col("length").alias("size"),
-        )
+        folder = F.element_at(F.split("path", "/"), -2)
+        return GzipFiles().read(files.select("path", folder.alias("test_folder")))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from probelake.functions.keys import day_prefix, is_measurement_file
 from probelake.schema import LISTING, MEASUREMENT, ddl
-from probelake.sources.paths import escape_glob
+from probelake.sources.paths import ANY_FILE_AGE, escape_glob
 from probelake.sources.specs import APPS, SourceSpec
 
 TABLES = {
@@ -40,7 +40,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of a dataset as a stream of its files."""
     # A file stream takes a folder or a pattern; the braces make a single file a pattern too.
     pattern = f"{escape_glob(data_dir)}/{{{name}.parquet}}"
-    return spark.readStream.schema(ddl(TABLES[name])).parquet(pattern)
+    return spark.readStream.schema(ddl(TABLES[name])).options(**ANY_FILE_AGE).parquet(pattern)
 
 
 def with_object_key(raw_lines: DataFrame) -> DataFrame:

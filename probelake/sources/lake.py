@@ -10,13 +10,8 @@ from probelake.functions.common import empty_to_null
 from probelake.functions.times import month_of
 from probelake.runtime import cached, materialize
 from probelake.schema import DAY_PARTITION, LINE_KEY, MEASUREMENT, ORIGIN
-from probelake.sources.partitioned import (
-    NULL_FOLDER,
-    PartitionedTable,
-    distinct_values,
-    folder_pattern,
-    on_days,
-)
+from probelake.sources.partitioned import PartitionedTable, distinct_values, folder_pattern, on_days
+from probelake.sources.paths import partition_levels
 from probelake.sources.specs import APPS, extra_columns
 
 # Folder layouts. All hold the same rows; coarser ones give fewer and larger files.
@@ -33,26 +28,34 @@ LAYOUTS = {
 
 _PERIOD_TYPES = {"date": "date", "month": "date", "year": "int"}
 
-# Probes can send any text as country or application. Text that no file system is sure to take as
-# a folder name goes to one shared folder and is kept, unchanged, in a column of its own.
-_FOLDER_SAFE = rf"\A(?!{NULL_FOLDER})[ -~]{{0,64}}\z"
-_SHARED_FOLDER = "__OTHER__"
+# Probes can send any text as country or application. Text that a file system might refuse as a
+# folder name, or that looks like a reserved one, is filed under its hash and kept in a column.
+_FOLDER_SAFE = r"\A(?!__)[ -~]{0,64}\z"
 
 
-def _folder_name(text: Column) -> Column:
-    return F.when(~text.rlike(_FOLDER_SAFE), _SHARED_FOLDER).otherwise(empty_to_null(text))
+def folder_name(text: Column) -> Column:
+    """The partition value under which a country or application is stored."""
+    hashed = F.concat(F.lit("__"), F.sha2(text, 256))
+    return F.when(text.rlike(_FOLDER_SAFE), empty_to_null(text)).otherwise(hashed)
 
 
 class Lake:
-    """Reads and repeatable writes of measurements, whichever layout stores them."""
+    """Reads and repeatable writes of measurements, whichever layout stores them.
+
+    An existing lake keeps its layout. A new one gets the given layout, by default ``BY_DAY``.
+    """
 
     def __init__(
         self,
         spark: SparkSession,
         path: str,
-        layout: Sequence[str] = BY_DAY,
+        layout: Sequence[str] | None = None,
         extra: Sequence[str] = extra_columns(APPS),
     ) -> None:
+        stored_layout = partition_levels(spark, path)
+        layout = tuple(layout or stored_layout or BY_DAY)
+        if stored_layout not in ((), layout):
+            raise ValueError(f"{path} is partitioned by {stored_layout}, not by {layout}")
         self.columns = {**MEASUREMENT, **ORIGIN, **dict.fromkeys(extra, "string")}
         self._period, *self._text_levels = layout
         self.table = PartitionedTable(
@@ -63,7 +66,7 @@ class Lake:
                 self._period: _PERIOD_TYPES[self._period],
                 **{f"_{name}": "string" for name in self._text_levels},
             },
-            partition_by=tuple(layout),
+            partition_by=layout,
             sort_by=[name for name in DAY_PARTITION if name not in layout],
         )
 
@@ -74,7 +77,7 @@ class Lake:
         for name in self._text_levels:
             text = F.col(name)
             columns[f"_{name}"] = F.when(~text.rlike(_FOLDER_SAFE), text)
-            columns[name] = _folder_name(text)
+            columns[name] = folder_name(text)
         return rows.withColumns(columns)
 
     def from_stored(self, stored: DataFrame) -> DataFrame:
@@ -107,7 +110,7 @@ class Lake:
         if application is None:
             return self.from_stored(stored)
         if "application" in self._text_levels:
-            stored = stored.where(F.col("application") == _folder_name(F.lit(application)))
+            stored = stored.where(F.col("application") == folder_name(F.lit(application)))
         return self.from_stored(stored).where(F.col("application") == application)
 
     def _stored_on_days_of(self, rows: DataFrame) -> DataFrame:
@@ -131,7 +134,7 @@ class Lake:
     def overwrite_days(self, rows: DataFrame) -> None:
         """Replace all rows of each date, country and application that the batch has."""
         batch = self.to_stored(rows)
-        if self.table.partition_by == BY_DAY and not self._uses_shared_folder(batch):
+        if self.table.partition_by == BY_DAY:
             self.table.overwrite_partitions(batch)
             return
         stored = self.from_stored(self.table.read_partitions(self.table.partitions_of(batch)))
@@ -144,10 +147,6 @@ class Lake:
             self.to_stored(kept).unionByName(batch, allowMissingColumns=True)
         )
 
-    def _uses_shared_folder(self, batch: DataFrame) -> bool:
-        kept_aside = [f"_{name}" for name in self._text_levels]
-        return not batch.dropna(how="all", subset=kept_aside).isEmpty()
-
     def replace_load(self, rows: DataFrame, owned: Column, *, sweep: bool = False) -> None:
         """Store a load's rows in place of what an earlier attempt at the same load left.
 

@@ -7,6 +7,9 @@ from pyspark.sql import SparkSession
 
 from probelake.runtime import overriding, parallelism
 
+# Left to itself, a file stream ignores files that are a week older than the newest one it has seen.
+ANY_FILE_AGE = {"maxFileAge": "36500d"}
+
 
 def escape_glob(path: str) -> str:
     """A folder's path as a pattern that matches only itself."""
@@ -24,6 +27,20 @@ def any_match(spark: SparkSession, pattern: str) -> bool:
     return bool(file_system.globStatus(location))
 
 
+def partition_levels(spark: SparkSession, path: str) -> tuple[str, ...]:
+    """The columns by which a stored table is partitioned, judged from one folder per level."""
+    file_system, location = _locate(spark, str(path))
+    if not file_system.exists(location):
+        return ()
+    levels, children = [], file_system.listStatusIterator(location)
+    while children.hasNext():
+        child = children.next()
+        if child.isDirectory() and (column := re.match(r"(\w+)=", child.getPath().getName())):
+            levels.append(column[1])
+            children = file_system.listStatusIterator(child.getPath())
+    return tuple(levels)
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """A path with its scheme and authority, so that it means the same on every machine."""
     file_system, location = _locate(spark, str(path))

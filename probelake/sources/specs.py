@@ -1,7 +1,7 @@
 """Declarations of the test types: their folder, their raw fields and their lake columns."""
 
 import re
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from probelake.schema import LAKE_COLUMNS, ORIGIN
@@ -48,27 +48,11 @@ class SourceSpec:
             if column in _RESERVED_COLUMNS or not re.fullmatch(r"[a-z][a-z0-9_]*", column):
                 raise ValueError(f"{self.folder}: {column!r} cannot be a mapped column")
         for field in self.schema:
-            if "`" in field or "" in field.split("."):
+            if re.search("[`']", field) or "" in field.split("."):
                 raise ValueError(f"{self.folder}: not a field path: {field!r}")
             if any(other.startswith(f"{field}.") for other in self.schema):
                 raise ValueError(f"{self.folder}: {field!r} is declared as text and as an object")
 
-    @property
-    def record_type(self) -> str:
-        """The schema as a nested struct type with string leaves."""
-        return _struct_type(self.schema)
-
-
-def _struct_type(paths: Iterable[str]) -> str:
-    children: dict[str, list[str]] = {}
-    for path in paths:
-        name, _, rest = path.partition(".")
-        children.setdefault(name, []).extend([rest] if rest else [])
-    fields = (
-        f"`{name}`:{_struct_type(inner) if inner else 'string'}" for name, inner in children.items()
-    )
-    return f"struct<{','.join(fields)}>"
-
 
 def declare_source(folder: str, schema: Sequence[str], mapping: Mapping[str, str]) -> SourceSpec:
     """Declare a test type by what it adds to the fields and columns that all tests share."""

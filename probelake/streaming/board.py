@@ -51,14 +51,15 @@ class NetworkBoard:
         columns = {**_CELL, "bucket": "int"}
         self.table = PartitionedTable(spark, f"{path}/cells", columns, ["bucket"], _KEY)
 
-    def _store(self, changed: DataFrame) -> None:
+    def take(self, changed: DataFrame) -> None:
+        """Store the cells that a batch changed."""
         with cached(changed.withColumn("bucket", self._bucket)) as cells:
             self.table.upsert(cells, _KEY)
 
     def follow(self, lines: DataFrame, every: timedelta | None = None) -> StreamingQuery:
         """Keep the board current from a stream of lines."""
         changes = latest_states(valid_measurements(lines))
-        return start_stream(changes, self._store, self.checkpoint_dir, every, "update")
+        return start_stream(changes, self.take, self.checkpoint_dir, every, "update")
 
     def read(self) -> DataFrame:
         """The board as it stands."""

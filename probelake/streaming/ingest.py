@@ -11,7 +11,6 @@ from probelake.operators.documents import index_name_of
 from probelake.plans.merging import merge_delivery
 from probelake.runtime import scratch_folder
 from probelake.schema import LAKE_COLUMNS, LINE_KEY
-from probelake.sources.archive import Bucket, GzipFiles
 from probelake.sources.datasets import stream_table, uploaded_lines
 from probelake.sources.index import IndexFolder, IndexTarget
 from probelake.sources.lake import BY_MONTH, Lake
@@ -33,24 +32,13 @@ class Ingest:
     checkpoint_dir: str
     sources: Sequence[SourceSpec] = APPS
 
-    def _merge(self, lines: DataFrame) -> None:
+    def take(self, lines: DataFrame) -> None:
+        """Merge one batch of numbered lines."""
         merge_delivery(lines, self.lake, self.quarantine, self.sources, self.index)
 
-    def follow_lines(self, lines: DataFrame, every: timedelta | None = None) -> StreamingQuery:
-        """Load a stream of numbered lines."""
-        return start_stream(lines, self._merge, self.checkpoint_dir, every)
-
-    def follow_bucket(
-        self, bucket: Bucket, day_pattern: str = "*", every: timedelta | None = None
-    ) -> StreamingQuery:
-        """Load the gzip files that appear under the bucket's matching days."""
-        uploads = bucket.stream_uploads([source.folder for source in self.sources], day_pattern)
-        return start_stream(
-            uploads,
-            lambda files: self._merge(GzipFiles().lines_of(files)),
-            self.checkpoint_dir,
-            every,
-        )
+    def follow(self, lines: DataFrame, every: timedelta | None = None) -> StreamingQuery:
+        """Load a stream of numbered lines, such as ``Bucket.stream_lines``."""
+        return start_stream(lines, self.take, self.checkpoint_dir, every)
 
 
 def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,5 +51,5 @@ def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
         f"{root}/checkpoint",
     )
     lines = uploaded_lines(stream_table(spark, data_dir, "raw_lines"))
-    ingest.follow_lines(lines).awaitTermination()
+    ingest.follow(lines).awaitTermination()
     return ingest.lake.read().select(*LINE_KEY, index_name_of().alias("index_name"), *LAKE_COLUMNS)

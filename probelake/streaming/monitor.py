@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from probelake.functions.blocking import mostly_blocked
-from probelake.functions.common import bucket_of, sums
+from probelake.functions.common import bucket_of, joined_span, sums
 from probelake.functions.times import utc_day, utc_hour
 from probelake.operators.runs import number_runs
 from probelake.reports.series import SERIES
@@ -119,11 +119,7 @@ class Sessions:
         self.table.overwrite_partitions(
             number_runs(hours, timeline, pause <= self._gap.total_seconds())
             .groupBy("bucket", *SERIES, "run")
-            .agg(
-                F.min("first_blocked").alias("first_blocked"),
-                F.max("last_blocked").alias("last_blocked"),
-                *sums("blocked"),
-            )
+            .agg(*joined_span("blocked"), *sums("blocked"))
         )
 
     def read(self) -> DataFrame:

@@ -65,3 +65,8 @@ def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
         types = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in relation.types]
         assert frame.dtypes == list(zip(relation.columns, types))
         assert_same_rows(rows_of(frame), relation.fetchall())
+
+
+def data_files(folder: Path | str) -> set[Path]:
+    """The data files below a folder. Spark names each uniquely, so a rewrite changes the set."""
+    return set(Path(folder).rglob("part-*"))
