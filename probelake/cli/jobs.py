@@ -5,9 +5,10 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame
 
 from probelake.cli.options import Context, command
-from probelake.operators.normalize import valid_measurements
+from probelake.operators.normalize import as_delivered, valid_measurements
 from probelake.plans import backfill as backfills
 from probelake.plans import cataloging, compaction, index_upkeep, indexing
+from probelake.plans import catch_up as catching_up
 from probelake.plans.daily import RunLog, run_daily
 from probelake.plans.dashboard import DailyDashboard, run_all_layers
 from probelake.plans.reloading import overwrite_partitions
@@ -15,6 +16,7 @@ from probelake.plans.resubmissions import LatestMeasurements
 from probelake.reports import index as index_reports
 from probelake.sources.index import IndexFolder
 from probelake.streaming.board import NetworkBoard
+from probelake.streaming.catalog import LiveCatalog
 from probelake.streaming.ingest import Ingest
 from probelake.streaming.monitor import Alerts, BlockingMonitor, Sessions
 
@@ -108,11 +110,28 @@ def merge(context: Context) -> None:
     )
 
 
+@command("bucket catalog lake quarantine", f"listing years layout output {_READING}")
+def catch_up(context: Context) -> None:
+    """Merge the files that are new or rewritten since the last cataloguing, and catalogue them."""
+    options = context.options
+    arrived = catching_up.catch_up(
+        context.listing(),
+        context.catalog(),
+        context.lake(),
+        context.quarantine(),
+        options.sources,
+        options.years,
+        context.bucket().uri,
+        context.archive(),
+    )
+    context.deliver(arrived)
+
+
 @command(f"{_DAYS} lake", f"layout output {_READING}")
 def overwrite(context: Context) -> None:
     """Replace the lake partitions that upload days touch, and report what each gained or lost."""
     sources = context.options.sources
-    batch = backfills.as_delivered(valid_measurements(_catalogued_lines(context), sources), sources)
+    batch = as_delivered(valid_measurements(_catalogued_lines(context), sources), sources)
     context.deliver(overwrite_partitions(context.lake(), batch).where("action != 'kept'"))
 
 
@@ -205,6 +224,15 @@ def stream_ingest(context: Context) -> None:
     ingest.follow(context.arriving_lines(), options.every).awaitTermination()
 
 
+@command("bucket listing catalog state", "years tests every")
+def stream_catalog(context: Context) -> None:
+    """Keep the catalogue and its daily totals current from a folder that receives listings."""
+    options = context.options
+    LiveCatalog(context.catalog(), options.state).follow(
+        context.arriving_listing(), options.years, options.tests, context.bucket().uri, options.every
+    ).awaitTermination()
+
+
 @command("bucket state", "sources days every")
 def stream_blocking(context: Context) -> None:
     """Keep hourly counts, alerts and sessions of blocking current."""
@@ -228,6 +256,7 @@ COMMANDS = (
     resume_backfill,
     daily,
     merge,
+    catch_up,
     overwrite,
     upsert_latest,
     start_dashboard,
@@ -240,6 +269,7 @@ COMMANDS = (
     repair_index,
     search,
     stream_ingest,
+    stream_catalog,
     stream_blocking,
     stream_board,
 )

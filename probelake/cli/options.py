@@ -16,6 +16,7 @@ from probelake.sources.archive import Bucket, GzipFiles
 from probelake.sources.catalog import CATALOG_TESTS, CATALOG_YEARS, Catalog
 from probelake.sources.index import IndexFolder, IndexTarget, elasticsearch
 from probelake.sources.lake import LAYOUTS, Lake
+from probelake.sources.paths import ANY_FILE_AGE
 from probelake.sources.quarantine import Quarantine
 from probelake.sources.specs import APPS, SOURCES, SourceSpec, declare_source, extra_columns
 
@@ -124,6 +125,10 @@ class Context:
         folders = [source.folder for source in self.options.sources]
         return self.bucket().stream_lines(folders, self.options.days)
 
+    def arriving_listing(self) -> DataFrame:
+        reader = self.spark.readStream.schema(ddl(LISTING)).options(**ANY_FILE_AGE)
+        return reader.parquet(self.options.listing)
+
     def deliver(self, result: DataFrame) -> None:
         """Store a result as Parquet in the output folder or, without one, print its first rows."""
         if self.options.output:

@@ -24,6 +24,7 @@ from probelake.reports import (
     index,
     mechanisms,
     networks,
+    probes,
     quality,
     reachability,
 )
@@ -39,6 +40,11 @@ REPORTS = {
     "late_arrival_report": (deliveries.late_arrivals, "raw_lines"),
     "overwrite_loss_audit": (deliveries.overwrite_losses, "raw_lines"),
     "approx_upload_delay": (deliveries.upload_delays, "raw_lines", "object_listing"),
+    "unlisted_uploads": (deliveries.unlisted_files, "raw_lines", "object_listing"),
+    "misfiled_lines": (probes.misfiled, "raw_lines"),
+    "resubmission_changes": (probes.corrections, "raw_lines"),
+    "probe_release_health": (probes.release_comparison, "raw_lines"),
+    "endpoint_blocking": (probes.filtered_endpoints, "raw_lines"),
     "raw_field_census": (quality.field_census, "raw_lines"),
     "null_rates": (quality.column_fill, "lake_rows"),
     "lake_partition_profile": (quality.partition_profile, "lake_rows"),
@@ -48,10 +54,12 @@ REPORTS = {
     "failure_breakdown": (failures.class_shares, "lake_rows"),
     "failure_signatures": (failures.signatures, "lake_rows"),
     "tls_interception_networks": (failures.intercepting_networks, "lake_rows"),
+    "technique_shifts": (failures.technique_changes, "lake_rows"),
     "accessibility_trend": (reachability.monthly_accessibility, "lake_rows"),
     "accessibility_change": (reachability.monthly_changes, "lake_rows"),
     "accessibility_before_after": (reachability.before_and_after, "lake_rows", "last_day"),
     "platform_accessibility": (reachability.platform_comparison, "lake_rows"),
+    "network_balanced_accessibility": (reachability.balanced_by_network, "lake_rows"),
     "country_heatmap": (facets.world_map, "lake_rows", "countries"),
     "country_month_heatmap": (facets.country_months, "lake_rows"),
     "facet_counts": (facets.filter_counts, "lake_rows"),
@@ -62,6 +70,7 @@ REPORTS = {
     "blocking_persistence": (mechanisms.persistence, "lake_rows"),
     "resolver_dns_blocking": (mechanisms.dns_by_resolver, "lake_rows"),
     "blocking_episodes": (incidents.episodes, "lake_rows"),
+    "blocking_rollout": (incidents.rollouts, "lake_rows"),
     "blocking_spike_scores": (incidents.spike_scores, "lake_rows"),
     "global_outage_days": (incidents.outage_days, "lake_rows"),
     "measurement_silences": (incidents.silences, "lake_rows"),

@@ -26,6 +26,16 @@ def key_of_path(path: Column) -> Column:
     return F.regexp_extract(path, r"(?s)/(raw/[0-9]{8}/.*)", 1)
 
 
+def has_usual_depth(key: Column) -> Column:
+    """Whether a key has exactly the layout's five folders."""
+    return F.size(F.split(key, "/")) == 6
+
+
+def parent_folder(key: Column) -> Column:
+    """The name of the folder that holds the object of a key or path."""
+    return F.substring_index(F.substring_index(key, "/", -2), "/", 1)
+
+
 def is_measurement_file(name: Column) -> Column:
     """Whether a key or file name is that of a finished upload."""
     return name.endswith(MEASUREMENT_SUFFIX)

@@ -1,7 +1,8 @@
 """Judging what caused each burst of failures.
 
-Three things tell the causes apart: how the measurements failed, whether the app failed in other
-countries on the same days, and whether the country's other apps failed with it.
+Four things tell the causes apart: how the measurements failed, whether the app failed in other
+countries on the same days, whether the country's other apps failed with it, and how often the
+app's test rejects certificates in an ordinary country that month.
 """
 
 from fractions import Fraction
@@ -13,15 +14,25 @@ from probelake.functions.blocking import failure_class, is_blocked, mostly_block
 from probelake.functions.common import share_at_least, sums
 from probelake.operators.runs import number_runs
 from probelake.reports.series import SERIES, placed
+from probelake.runtime import materialize
 from probelake.sources.datasets import lake_rows
 
-# A day is bad worldwide if the app failed in this share of at least this many other countries.
+# A day is bad worldwide if the app broke down in this share of at least this many other countries.
+# Tampering is no breakdown: forged answers and resets are deliberate however many countries join in.
 MIN_OTHER_COUNTRIES = 4
 WORLDWIDE_SHARE = Fraction(4, 5)
 
 # Fewer measurements of the country's other apps than this say nothing about its networks.
 MIN_OTHER_APP_MEASUREMENTS = 3
 
+# A country needs this many measurements in a month to have a say in what is ordinary.
+MIN_MONTH_MEASUREMENTS = 10
+
+# Rejected certificates are the test's own fault if the median country sees at least this share of
+# them, and a burst is not likelier to be something new by more than this log-likelihood ratio.
+FAULTY_TEST_SHARE = 0.05
+MAX_CHANCE_EVIDENCE = 10.0
+
 # Words in failures of the path between probe and server, as opposed to failures of the test.
 _NO_CONNECTION = r"(?i)time ?out|refused|unreachable|eof|dropped|dns_server_failure"
 
@@ -48,10 +59,11 @@ def _days_in_context(rows: DataFrame) -> DataFrame:
     def among_others(count: Column, group: WindowSpec) -> Column:
         return F.sum(count).over(group) - count
 
+    broken_down = ((F.col("blocked") - F.col("tampering")) * 2 > F.col("measurements")).cast("int")
     return (
         placed(rows)
         .withColumn("symptom", _symptom())
-        .groupBy(*SERIES, "date")
+        .groupBy(*SERIES, "month", "date")
         .agg(
             F.count("*").alias("measurements"),
             F.count("symptom").alias("blocked"),
@@ -64,6 +76,7 @@ def _days_in_context(rows: DataFrame) -> DataFrame:
             {
                 "other_countries": among_others(F.lit(1), world),
                 "other_countries_bad": among_others(F.col("bad").cast("int"), world),
+                "other_countries_down": among_others(broken_down, world),
                 "other_apps": among_others(F.col("measurements"), country),
                 "other_apps_cut_off": among_others(F.col("no_connection"), country),
             }
@@ -71,11 +84,40 @@ def _days_in_context(rows: DataFrame) -> DataFrame:
         .withColumn(
             "worldwide",
             (F.col("other_countries") >= MIN_OTHER_COUNTRIES)
-            & share_at_least("other_countries_bad", "other_countries", WORLDWIDE_SHARE),
+            & share_at_least("other_countries_down", "other_countries", WORLDWIDE_SHARE),
+        )
+    )
+
+
+def _ordinary_rejections(days: DataFrame) -> DataFrame:
+    """Per app and month, the median over countries of the share of rejected certificates."""
+    return (
+        days.where(~F.col("worldwide"))
+        .groupBy(*SERIES, "month")
+        .agg(*sums("measurements", "bad_certificate"))
+        .where(F.col("measurements") >= MIN_MONTH_MEASUREMENTS)
+        .groupBy("application", "month")
+        .agg(
+            F.median(F.col("bad_certificate") / F.col("measurements")).alias("ordinary_share"),
+            F.count("*").alias("countries"),
         )
+        .where(F.col("countries") > MIN_OTHER_COUNTRIES)
     )
 
 
+def _rejections_are_ordinary() -> Column:
+    """Whether a burst's rejected certificates can be bad luck with a test that errs everywhere."""
+    total, rejected = F.col("measurements"), F.col("bad_certificate")
+    expected = F.col("ordinary_rejections")
+
+    def surprise(seen: Column, foreseen: Column) -> Column:
+        return F.when(seen > 0, seen * F.log(F.try_divide(seen, foreseen))).otherwise(0.0)
+
+    evidence = surprise(rejected, expected) + surprise(total - rejected, total - expected)
+    by_chance = (rejected <= expected) | (evidence <= MAX_CHANCE_EVIDENCE)
+    return (expected >= total * FAULTY_TEST_SHARE) & by_chance
+
+
 def _verdict() -> Column:
     """A burst's ``cause``, the ``reason`` in words, and how many failures give ``support``."""
     tampering, certificates, no_connection, errors = map(F.col, _SYMPTOMS)
@@ -98,8 +140,12 @@ def _verdict() -> Column:
             ruling("broken_test", "certificates are rejected everywhere", certificates),
         )
         .when(
-            worldwide,
-            ruling("service_outage", "the app fails everywhere", F.col("blocked") - errors),
+            most(certificates) & _rejections_are_ordinary(),
+            ruling("broken_test", "certificates are rejected as often elsewhere", certificates),
+        )
+        .when(
+            worldwide & ~most(tampering),
+            ruling("service_outage", "the app fails everywhere", no_connection + certificates),
         )
         .when(
             tampering + certificates >= no_connection,
@@ -127,14 +173,17 @@ def attribute_bursts(rows: DataFrame, min_blocked: int = 3, max_gap_days: int =
         & (F.datediff("date", F.lag("date").over(timeline)) <= max_gap_days)
     )
     context = ("other_countries", "other_countries_bad", "other_apps", "other_apps_cut_off")
+    days = materialize(_days_in_context(rows), "days-in-context")
     return (
-        number_runs(_days_in_context(rows), timeline, continues)
+        number_runs(days, timeline, continues)
         .where("bad")
+        .join(_ordinary_rejections(days), ["application", "month"], "left")
         .groupBy(*SERIES, "run", "worldwide")
         .agg(
             F.min("date").alias("start_date"),
             F.max("date").alias("end_date"),
             *sums("measurements", "blocked", *_SYMPTOMS, *context),
+            F.sum(F.col("measurements") * F.col("ordinary_share")).alias("ordinary_rejections"),
         )
         .where(F.col("blocked") >= min_blocked)
         .withColumn("verdict", _verdict())

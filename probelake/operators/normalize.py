@@ -26,6 +26,11 @@ def is_valid() -> Column:
     return F.col("start_time").isNotNull()
 
 
+def line_hash() -> Column:
+    """A checked line's ``doc_id`` as ``line_hash``: 32 bytes, for shuffling instead of the text."""
+    return F.unhex("doc_id").alias("line_hash")
+
+
 def _with_parsed(lines: DataFrame, parsed: Column) -> DataFrame:
     time_text = F.col("time_text")
     reason = (
@@ -81,6 +86,11 @@ def valid_measurements(lines: DataFrame, sources: Sequence[SourceSpec] = APPS) -
     return normalize(lines, sources).where(is_valid())
 
 
+def as_delivered(measurements: DataFrame, sources: Sequence[SourceSpec]) -> DataFrame:
+    """The columns that a load which keeps repeats stores: the values and the load's origin."""
+    return measurements.select(*LAKE_COLUMNS, *extra_columns(sources), "test_folder", "upload_day")
+
+
 def distinct_measurements(measurements: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     """One row per test folder and distinct line, with the ``first_upload_day`` of its copies.
 

@@ -1,7 +1,9 @@
 """Exact ranks and medians within groups that may be too large for one task."""
 
+import math
 from collections.abc import Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -67,23 +69,9 @@ def rank_within(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> D
     """
     bands = parallelism(rows.sparkSession)
     cuts = rows.approxQuantile(order[0], [step / bands for step in range(1, bands)], 0.25 / bands)
-    banded = rows.withColumns(
-        {"band": _band_of(F.col(order[0]).cast("double"), sorted(set(cuts))), "weight": F.lit(1)}
-    )
+    splits = [-math.inf, *sorted(set(cuts) or {0.0}), math.inf]
+    banding = Bucketizer(splits=splits, inputCol=order[0], outputCol="band")
+    banded = banding.transform(rows).withColumn("weight", F.lit(1))
     rank = F.col("below_band") + _weight_before([*keys, "band"], order) + 1
     ranked = join_null_safe(banded, _band_offsets(banded, keys), [*keys, "band"])
     return ranked.select(*rows.columns, rank.alias("rank"))
-
-
-def _band_of(number: Column, cuts: Sequence[float]) -> Column:
-    """How many of the sorted cuts are at most the number, found by binary search."""
-    if not cuts:
-        return F.lit(0)
-    bounds = F.expr(f"array({', '.join(f'{cut!r}D' for cut in cuts)})")
-    strides = F.lit([1 << bit for bit in reversed(range(len(cuts).bit_length()))])
-
-    def advance(passed: Column, stride: Column) -> Column:
-        reached = F.try_element_at(bounds, passed + stride) <= number
-        return F.when(reached, passed + stride).otherwise(passed)
-
-    return F.aggregate(strides, F.lit(0), advance)

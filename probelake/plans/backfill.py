@@ -1,34 +1,35 @@
 """Bulk loads of the files that the catalogue names."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import date
+from functools import reduce
 from itertools import batched, product
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from probelake.functions.common import span
 from probelake.functions.keys import innermost_test
-from probelake.operators.normalize import is_valid, normalize
+from probelake.operators.normalize import as_delivered, is_valid, normalize
 from probelake.plans.merging import merge_delivery
 from probelake.runtime import cached, literal_frame
 from probelake.schema import LAKE_COLUMNS
 from probelake.sources.archive import Archive, GzipFiles
-from probelake.sources.catalog import SECTION, Catalog, Section, entry_day, in_sections
-from probelake.sources.lake import Lake
+from probelake.sources.catalog import SECTION, Catalog, Section, entry_day
+from probelake.sources.lake import Lake, uploaded_between
 from probelake.sources.partitioned import PartitionedTable
 from probelake.sources.quarantine import Quarantine
 from probelake.sources.specs import APPS, SourceSpec, extra_columns
 
 log = logging.getLogger(__name__)
 
-_UPLOAD_YEAR = "year(upload_day)"
 
-
-def as_delivered(measurements: DataFrame, sources: Sequence[SourceSpec]) -> DataFrame:
-    """The columns that a load which keeps repeats stores: the values and the load's origin."""
-    return measurements.select(*LAKE_COLUMNS, *extra_columns(sources), "test_folder", "upload_day")
+def _loaded_from(sections: Sequence[Section]) -> Column:
+    """A filter for the lake rows of catalogue sections, which Parquet statistics can answer."""
+    years = [uploaded_between([test], date(year, 1, 1), date(year, 12, 31)) for year, test in sections]
+    return reduce(or_, years)
 
 
 def backfill_year(
@@ -49,16 +50,18 @@ def backfill_year(
     sections = [(year, source.folder)]
     lines = archive.lines_of(Catalog(spark, catalog_dir).read(sections))
     rows = as_delivered(normalize(lines, [source]), [source])
-    Lake(spark, lake_dir, layout, extra_columns([*APPS, source])).replace_load(
-        rows, in_sections(sections, _UPLOAD_YEAR), sweep=True
-    )
+    lake = Lake(spark, lake_dir, layout, extra_columns([*APPS, source]))
+    lake.replace_load(rows, _loaded_from(sections), sweep=True)
+
+
+def files_of_tests(entries: DataFrame, tests: Iterable[str]) -> DataFrame:
+    """One entry per file: where a path names several of the tests or apps, the innermost counts."""
+    known = sorted({*tests, *(source.folder for source in APPS)})
+    return entries.where(innermost_test(F.col("path"), known) == F.col("test_folder"))
 
 
 def _files_to_load(catalog: Catalog, sections: Sequence[Section]) -> DataFrame:
-    """Catalogued files, those whose path names several of the tests under the innermost one."""
-    tests = {test for _, test in sections} | {source.folder for source in APPS}
-    entries = catalog.read(sections)
-    return entries.where(innermost_test(F.col("path"), sorted(tests)) == F.col("test_folder"))
+    return files_of_tests(catalog.read(sections), (test for _, test in sections))
 
 
 def lines_of_days(
@@ -133,7 +136,7 @@ def resume_backfill(
         lines = archive.lines_of(_files_to_load(catalog, step))
         with cached(normalize(lines, sources, keep_blank=True).drop("line", "doc_id")) as parsed:
             rows = as_delivered(parsed.where(is_valid()), sources)
-            lake.replace_load(rows, in_sections(step, _UPLOAD_YEAR), sweep=True)
+            lake.replace_load(rows, _loaded_from(step), sweep=True)
             progress.record(step, run, parsed)
         log.info("run %d finished %s", run, step)
 

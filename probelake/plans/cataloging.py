@@ -35,27 +35,28 @@ def build_catalog(
 
     Returns the pairs of year and test that have no object; no folder is made for them.
     """
+    catalog = Catalog(listing.sparkSession, catalog_dir)
     with cached(catalog_entries(listing, years, tests, bucket_uri)) as entries:
         without_objects = sorted(set(product(years, tests)) - sections_of(entries))
-        Catalog(listing.sparkSession, catalog_dir).overwrite(entries, without_objects)
+        catalog.overwrite(entries)
+    catalog.vacate(without_objects)
     for year, test in without_objects:
         log.info("the bucket has no %s files for %d", test, year)
     return without_objects
 
 
-def refresh_catalog(
+def compare_catalog(
     listing: DataFrame,
-    catalog_dir: str,
+    catalog: Catalog,
     years: Collection[int] = CATALOG_YEARS,
     tests: Sequence[str] = CATALOG_TESTS,
     bucket_uri: str = BUCKET_URI,
 ) -> DataFrame:
-    """Make a stored catalogue match a new listing, rewriting only the sections that differ.
+    """Every entry of a stored catalogue or a new listing, with its ``change``.
 
-    Returns every old or new entry with its ``change``. Files that are 'added' or 'changed' need
-    loading; 'removed' ones are gone from the bucket.
+    Files that are 'added' or 'changed' need loading; 'removed' ones are gone from the bucket.
+    The result is stored, so it stays valid when the catalogue is updated.
     """
-    catalog = Catalog(listing.sparkSession, catalog_dir)
     stored = catalog.read(set(product(years, tests))).withColumnsRenamed(
         {"size": "old_size", "last_modified": "old_last_modified"}
     )
@@ -73,15 +74,31 @@ def refresh_catalog(
     ).select(
         *ENTRY_KEY, change.alias("change"), "old_size", "old_last_modified", "size", "last_modified"
     )
-    changes = materialize(compared, "catalog-changes")
+    return materialize(compared, "catalog-changes")
 
+
+def apply_changes(catalog: Catalog, changes: DataFrame) -> None:
+    """Carry out the result of ``compare_catalog``, rewriting only the sections that differ."""
     sections = changes.groupBy("year", "test_folder").agg(
         F.bool_or(F.col("change") != "unchanged").alias("stale"), F.count("size").alias("entries")
     )
     stale = {(row.year, row.test_folder): row.entries for row in sections.where("stale").collect()}
     if stale:
-        current = changes.where(in_sections(stale) & (F.col("change") != "removed"))
-        catalog.overwrite(current, [section for section, entries in stale.items() if not entries])
+        catalog.overwrite(changes.where(in_sections(stale) & (F.col("change") != "removed")))
+        catalog.vacate([section for section, entries in stale.items() if not entries])
+
+
+def refresh_catalog(
+    listing: DataFrame,
+    catalog_dir: str,
+    years: Collection[int] = CATALOG_YEARS,
+    tests: Sequence[str] = CATALOG_TESTS,
+    bucket_uri: str = BUCKET_URI,
+) -> DataFrame:
+    """Make a stored catalogue match a new listing, and return each entry with its ``change``."""
+    catalog = Catalog(listing.sparkSession, catalog_dir)
+    changes = compare_catalog(listing, catalog, years, tests, bucket_uri)
+    apply_changes(catalog, changes)
     return changes
 
 

@@ -3,11 +3,12 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from probelake.functions.common import span, sums
 from probelake.functions.times import month_of
+from probelake.operators.checksums import CONTENT, content, first_difference
 from probelake.operators.joins import join_null_safe
 from probelake.runtime import materialize, parallelism, scratch_folder
 from probelake.schema import LAKE_COLUMNS, MEASUREMENT, ORIGIN
@@ -31,13 +32,6 @@ class CompactionError(RuntimeError):
     """The rewritten lake is not fit to replace the old one."""
 
 
-def _content(columns: Sequence[str]) -> list[Column]:
-    """Aggregates that tell whether two sets of rows are equal, whatever their order."""
-    # The hash skips nulls, so null flags keep a value from passing for its neighbour.
-    row_hash = F.xxhash64(*columns, *[F.isnull(name) for name in columns])
-    return [F.count("*").alias("rows"), F.sum(row_hash.cast("decimal(28)")).alias("checksum")]
-
-
 def _write(lake: Lake, stored: DataFrame, sizes: DataFrame, target_bytes: int) -> None:
     """Write the folders in ``sizes`` with as many files as their ``bytes`` call for."""
     files = F.greatest(F.round(F.col("bytes") / target_bytes).cast("long"), F.lit(1))
@@ -65,10 +59,10 @@ def _measure(lake: Lake, columns: Sequence[str]) -> DataFrame:
     files = (
         lake.table.read(with_files=True)
         .groupBy(*_FOLDER, "file_path", "file_size")
-        .agg(*_content(columns))
+        .agg(*content(columns))
     )
     folders = files.groupBy(*_FOLDER).agg(
-        *sums("rows", "checksum"),
+        *sums(*CONTENT),
         F.count("*").alias("files"),
         F.sum("file_size").alias("bytes"),
         F.max("file_size").alias("largest_file"),
@@ -88,7 +82,7 @@ def compact(rows: DataFrame, target_dir: str, target_bytes: int = TARGET_FILE_BY
     extra = [name for name in rows.columns if name not in (*MEASUREMENT, *ORIGIN)]
     lake = Lake(rows.sparkSession, target_dir, BY_MONTH_AND_APP, extra)
     stored = lake.to_stored(rows)
-    before = materialize(stored.groupBy(*_FOLDER).agg(*_content(stored.columns)), "lake-folders")
+    before = materialize(stored.groupBy(*_FOLDER).agg(*content(stored.columns)), "lake-folders")
     guessed = before.withColumn("bytes", F.col("rows") * _GUESSED_ROW_BYTES)
     _write(lake, stored, guessed, target_bytes)
 
@@ -105,9 +99,7 @@ def compact(rows: DataFrame, target_dir: str, target_bytes: int = TARGET_FILE_BY
         _write(lake, stored, misfits, target_bytes)
         after = _measure(lake, stored.columns)
 
-    proof = [*_FOLDER, "rows", "checksum"]
-    sides = before.select(*proof).union(after.select(*proof)).groupBy(*proof).count()
-    if mismatch := sides.where(F.col("count") != 2).first():
+    if mismatch := first_difference(before, after, _FOLDER):
         raise CompactionError(f"rows changed in {mismatch.month}, {mismatch.application}")
     after.write.parquet(f"{target_dir}/{MANIFEST_FOLDER}")
     return after

@@ -2,20 +2,19 @@
 
 import logging
 import time
-from collections.abc import Sequence
-from dataclasses import astuple, dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import astuple, dataclass, replace
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from probelake.operators.documents import index_name_of, to_documents
-from probelake.operators.normalize import is_blank, normalize
-from probelake.plans.backfill import as_delivered
+from probelake.operators.normalize import as_delivered, is_blank, normalize
 from probelake.runtime import cached, literal_frame
 from probelake.sources.archive import Bucket
 from probelake.sources.index import IndexFolder, IndexTarget
-from probelake.sources.lake import Lake
+from probelake.sources.lake import Lake, uploaded_between
 from probelake.sources.partitioned import PartitionedTable, folder_pattern
 from probelake.sources.specs import APPS, SourceSpec
 
@@ -33,33 +32,34 @@ class LoadResult:
     rows_loaded: int = 0
     undated_rows: int = 0
     error: str | None = None
+    attempts: int = 1
 
 
 def load_day(
-    bucket: Bucket, lake: Lake, index: IndexTarget, source: SourceSpec, run_date: date
-) -> LoadResult:
-    """Load what one app's probes uploaded on the day before ``run_date``.
+    bucket: Bucket, lake: Lake, index: IndexTarget, sources: Sequence[SourceSpec], run_date: date
+) -> dict[str, LoadResult]:
+    """Load what the sources' probes uploaded on the day before ``run_date``, in one scan.
 
     Every non-blank line becomes one lake row and one document. The files are parsed once for
     both. Late lines are added to their own date without displacing what is there, and a retry
     doubles nothing. Documents without a date go to the index of the upload's year.
     """
-    day = run_date - timedelta(days=1)
-    parsed = normalize(bucket.read_day(day, source.folder), [source], keep_blank=True)
+    day, folders = run_date - timedelta(days=1), [source.folder for source in sources]
+    parsed = normalize(bucket.read_day(day, folders), sources, keep_blank=True)
     with cached(parsed.withColumn("loaded", ~is_blank()).drop("line", "doc_id")) as lines:
-        files, loaded, undated = lines.agg(
+        counts = lines.groupBy("test_folder").agg(
             F.count_distinct("object_key"), F.count_if("loaded"), F.count("reason")
-        ).first()
-        if not files:
-            log.warning("no %s files were uploaded on %s", source.folder, day)
-            return LoadResult("no_input")
-        rows = as_delivered(lines.where("loaded"), [source])
-        lake.replace_load(
-            rows, (F.col("test_folder") == source.folder) & (F.col("upload_day") == day)
         )
-        index_name = F.coalesce("index_name", index_name_of(F.lit(day)))
-        index.add(to_documents(rows).withColumn("index_name", index_name))
-    return LoadResult("loaded", files, loaded, undated)
+        loaded = {folder: LoadResult("loaded", *numbers) for folder, *numbers in counts.collect()}
+        if loaded:
+            rows = as_delivered(lines.where("loaded"), sources)
+            lake.replace_load(rows, uploaded_between(list(loaded), day, day))
+            index_name = F.coalesce("index_name", index_name_of(F.lit(day)))
+            index.add(to_documents(rows).withColumn("index_name", index_name))
+    for folder in folders:
+        if folder not in loaded:
+            log.warning("no %s files were uploaded on %s", folder, day)
+    return {folder: loaded.get(folder, LoadResult("no_input")) for folder in folders}
 
 
 class RunLog:
@@ -70,23 +70,22 @@ class RunLog:
             "run_date": "date",
             "test_folder": "string",
             "task_order": "int",
-            "attempts": "int",
             "outcome": "string",
             "files": "bigint",
             "rows_loaded": "bigint",
             "undated_rows": "bigint",
             "error": "string",
+            "attempts": "int",
         }
         self.table = PartitionedTable(spark, str(path), columns, ["run_date", "test_folder"])
 
-    def record(
-        self, run_date: date, folder: str, order: int, attempts: int, result: LoadResult
-    ) -> None:
-        """Store one task's outcome."""
-        record = (run_date, folder, order, attempts, *astuple(result))
-        self.table.overwrite_partitions(
-            literal_frame(self.table.spark, [record], self.table.columns)
-        )
+    def record(self, run_date: date, results: Mapping[str, LoadResult]) -> None:
+        """Store the outcomes of a run's tasks, which are numbered in the order given."""
+        records = [
+            (run_date, folder, order, *astuple(result))
+            for order, (folder, result) in enumerate(results.items(), start=1)
+        ]
+        self.table.overwrite_partitions(literal_frame(self.table.spark, records, self.table.columns))
 
     def read(self, run_date: date) -> DataFrame:
         """The task records of one run."""
@@ -105,22 +104,29 @@ def run_daily(
 ) -> dict[str, LoadResult]:
     """The entry point for a scheduler: load each app's day and record how that went.
 
-    Tasks that fail are tried again after the others have had their turn. No task stops another.
+    The apps share one scan and one write. If that fails they are loaded one by one, so that no
+    app stops another, and those that fail on their own are tried again after ``retry_delay``.
     """
-    results: dict[str, LoadResult] = {}
-    pending = list(enumerate(sources, start=1))
-    for attempt in range(1, retries + 2):
-        if attempt > 1 and pending:
-            time.sleep(retry_delay.total_seconds())
-        for order, source in pending:
-            try:
-                result = load_day(bucket, lake, index, source, run_date)
-            except Exception as error:
-                log.exception("attempt %d at loading %s failed", attempt, source.folder)
-                result = LoadResult("failed", error=str(error))
-            run_log.record(run_date, source.folder, order, attempt, result)
-            results[source.folder] = result
-        pending = [task for task in pending if results[task[1].folder].outcome == "failed"]
+
+    def attempt(tasks: Sequence[SourceSpec]) -> dict[str, LoadResult]:
+        try:
+            return load_day(bucket, lake, index, tasks, run_date)
+        except Exception as error:
+            log.exception("loading %s failed", ", ".join(task.folder for task in tasks))
+            if len(tasks) == 1:
+                return {tasks[0].folder: LoadResult("failed", error=str(error))}
+        return {task.folder: attempt([task])[task.folder] for task in tasks}
+
+    results = attempt(sources)
+    run_log.record(run_date, results)
+    for attempts in range(2, retries + 2):
+        failed = [source for source in sources if results[source.folder].outcome == "failed"]
+        if not failed:
+            break
+        time.sleep(retry_delay.total_seconds())
+        for folder, result in attempt(failed).items():
+            results[folder] = replace(result, attempts=attempts)
+        run_log.record(run_date, results)
     return results
 
 

@@ -5,6 +5,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from probelake.operators.checksums import content, first_difference
 from probelake.operators.copies import expand_copies
 from probelake.operators.documents import (
     copies_on_both_sides,
@@ -66,42 +67,47 @@ def _surplus(placed: DataFrame, differences: DataFrame) -> DataFrame:
     return ranked.where(F.col("rank") > F.col("in_lake")).select(*placed.columns)
 
 
-def plan_repair(rows: DataFrame, index: IndexFolder) -> DataFrame:
-    """The fewest deletes and inserts that make the index equal to the dated lake rows."""
-    with cached(with_fields(index.read()).drop("body")) as documents:
-        placed = documents.where(_well_placed())
-        counts = copies_on_both_sides(rows.where(F.col("date").isNotNull()), placed)
-        with cached(counts.where(F.col("in_lake") != F.col("in_index"))) as differences:
-            deletes = documents.where(~_well_placed()).union(_surplus(placed, differences))
-            missing = differences.select(
-                *LAKE_COLUMNS, (F.col("in_lake") - F.col("in_index")).alias("copies")
-            ).where(F.col("copies") > 0)
-            inserts = expand_copies(missing).withColumn("index_name", index_name_of())
-            changes = deletes.withColumn("action", F.lit("delete")).unionByName(
-                inserts.withColumn("action", F.lit("insert")), allowMissingColumns=True
-            )
-            return materialize(changes, "index-changes")
+def plan_repair(rows: DataFrame, index: IndexFolder) -> tuple[DataFrame, DataFrame]:
+    """The fewest deletes and inserts that make the index equal to the dated lake rows.
+
+    Both are drawn from stored results, so they stay valid while the index is changed.
+    """
+    documents = materialize(with_fields(index.read()).drop("body"), "document-fields")
+    placed = documents.where(_well_placed())
+    counts = copies_on_both_sides(rows.where(F.col("date").isNotNull()), placed)
+    differences = materialize(counts.where(F.col("in_lake") != F.col("in_index")), "differences")
+
+    deletes = documents.where(~_well_placed()).union(_surplus(placed, differences))
+    missing = differences.where(F.col("in_lake") > F.col("in_index")).select(
+        index_name_of().alias("index_name"),
+        *LAKE_COLUMNS,
+        (F.col("in_lake") - F.col("in_index")).alias("copies"),
+    )
+    return materialize(deletes, "surplus-documents"), expand_copies(missing)
 
 
 def verify_index(rows: DataFrame, index: IndexFolder) -> None:
     """Raise unless each dated lake row is in its year's index as often as in the lake."""
-    # Misplaced documents lose their date here, so that no dated lake row can match them.
-    documents = with_fields(index.read()).withColumn("date", F.when(_well_placed(), F.col("date")))
-    counts = copies_on_both_sides(rows.where(F.col("date").isNotNull()), documents)
-    if mismatch := counts.where(F.col("in_lake") != F.col("in_index")).first():
-        raise IndexMismatchError(f"lake and index differ, for instance in {mismatch}")
+    wanted = rows.where(F.col("date").isNotNull()).groupBy(index_name_of().alias("index_name"))
+    held = with_fields(index.read()).groupBy("index_name")
+    summary = content(LAKE_COLUMNS)
+    if mismatch := first_difference(wanted.agg(*summary), held.agg(*summary), ["index_name"]):
+        raise IndexMismatchError(f"index {mismatch.index_name!r} differs from the lake")
 
 
 def repair(rows: DataFrame, index: IndexFolder) -> DataFrame:
     """Make the index equal to the dated lake rows, verify that, and return one row per change."""
-    changes = plan_repair(rows, index)
-    index.remove(changes.where(F.col("action") == "delete").select(*DOCUMENT_KEY))
+    deletes, inserts = plan_repair(rows, index)
+    index.remove(deletes)
     # Ids are unique to this repair, so that they cannot clash with a copy that is there already.
     new_id = F.concat_ws("-", F.sha2("body", 256), F.lit(uuid.uuid4().hex[:12]), "copy")
-    inserts = changes.where(F.col("action") == "insert").withColumn("body", document_body())
-    index.table.append(inserts.select("index_name", new_id.alias("doc_id"), "body"))
+    index.table.append(inserts.withColumn("body", document_body()).withColumn("doc_id", new_id))
     verify_index(rows, index)
-    return changes.select("action", "entry_id", "index_name", *LAKE_COLUMNS)
+    return (
+        deletes.withColumn("action", F.lit("delete"))
+        .unionByName(inserts.withColumn("action", F.lit("insert")), allowMissingColumns=True)
+        .select("action", "entry_id", "index_name", *LAKE_COLUMNS)
+    )
 
 
 def _stored_index(spark: SparkSession, data_dir: str) -> IndexFolder:

@@ -50,12 +50,13 @@ def merge_delivery(
     extra = extra_columns(sources)
     if undeclared := sorted(set(extra) - set(lake.columns)):
         raise ValueError(f"the lake does not declare the extra columns {undeclared}")
-    with (
-        validated(lines, quarantine, sources) as measurements,
-        cached(distinct_measurements(measurements, extra)) as rows,
-    ):
-        lake.merge(rows)
-        if index is not None:
+    with validated(lines, quarantine, sources) as measurements:
+        rows = distinct_measurements(measurements, extra)
+        if index is None:
+            lake.merge(rows)
+            return
+        with cached(rows):
+            lake.merge(rows)
             index.add(to_documents(rows, distinct=True))
 
 

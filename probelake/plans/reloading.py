@@ -6,8 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from probelake.functions.common import empty_to_null, sums
-from probelake.operators.normalize import valid_measurements
-from probelake.plans.backfill import as_delivered
+from probelake.operators.normalize import as_delivered, valid_measurements
 from probelake.runtime import cached, materialize, scratch_folder
 from probelake.schema import DAY_PARTITION
 from probelake.sources.datasets import app_lines, lake_rows

@@ -3,57 +3,18 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from probelake.functions.common import empty_to_null
 from probelake.functions.times import month_of
-from probelake.operators.normalize import valid_measurements
+from probelake.operators.versions import MEASUREMENT_KEY, POSITION, latest_versions
 from probelake.runtime import cached, materialize, scratch_folder
 from probelake.schema import LAKE_COLUMNS, MEASUREMENT
 from probelake.sources.datasets import app_lines
 from probelake.sources.partitioned import PartitionedTable
-from probelake.sources.specs import APPS, SourceSpec, declare_source
+from probelake.sources.specs import APPS, SourceSpec
 
-UID_FIELD = "measurement_uid"
-
-_KEY = {"test_folder": "string", "measurement_id": "string"}
-# Where a line stands in the archive. Of two versions, the one that stands later wins.
-_POSITION = {
-    "upload_day": "date",
-    "hour_folder": "string",
-    "country_folder": "string",
-    "file_name": "string",
-    "line_no": "bigint",
-}
-
-
-def latest_versions(lines: DataFrame, sources: Sequence[SourceSpec] = APPS) -> DataFrame:
-    """The last valid line per test folder and measurement id.
-
-    The id is the line's own uid or, without one, its hash. Spark keeps only the leading row per
-    id on each task before the shuffle, so an id that is sent endlessly costs nothing extra.
-    """
-    with_uid = [
-        declare_source(spec.folder, [*spec.schema, UID_FIELD], {**spec.mapping, "uid": UID_FIELD})
-        for spec in sources
-    ]
-    pieces = F.split("object_key", "/", 6)
-    versions = valid_measurements(lines, with_uid).withColumns(
-        {
-            "measurement_id": F.coalesce(empty_to_null("uid"), "doc_id"),
-            "hour_folder": F.get(pieces, 2),
-            "country_folder": F.get(pieces, 3),
-            "file_name": F.get(pieces, 5),
-        }
-    )
-    newest_first = Window.partitionBy(*_KEY).orderBy(*map(F.desc, _POSITION))
-    return (
-        versions.select(*_KEY, *_POSITION, *LAKE_COLUMNS)
-        .withColumn("age", F.row_number().over(newest_first))
-        .where(F.col("age") == 1)
-        .drop("age")
-    )
+_KEY = list(MEASUREMENT_KEY)
 
 
 class LatestMeasurements:
@@ -64,7 +25,7 @@ class LatestMeasurements:
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        columns = {**_KEY, **_POSITION, **MEASUREMENT, "upload_month": "date"}
+        columns = {**MEASUREMENT_KEY, **POSITION, **MEASUREMENT, "upload_month": "date"}
         self.table = PartitionedTable(spark, str(path), columns, ["upload_month"], ["upload_day"])
 
     def upsert(self, lines: DataFrame, sources: Sequence[SourceSpec] = APPS) -> None:
@@ -79,17 +40,17 @@ class LatestMeasurements:
         if not self.table.exists():
             self.table.append(incoming)
             return
-        position = F.struct(*_POSITION)
+        position = F.struct(*POSITION)
         with cached(incoming):
             met = (
                 self.table.read()
-                .join(incoming.select(*_KEY, position.alias("offered")), list(_KEY))
+                .join(incoming.select(*_KEY, position.alias("offered")), _KEY)
                 .withColumn("superseded", position < F.col("offered"))
-                .select(*_KEY, *_POSITION, "upload_month", "superseded")
+                .select(*_KEY, *POSITION, "upload_month", "superseded")
             )
             met = materialize(met, "known-measurements")
-            self.table.append(incoming.join(met.where(~F.col("superseded")), list(_KEY), "anti"))
-        self.table.remove(met.where("superseded"), [*_KEY, *_POSITION])
+            self.table.append(incoming.join(met.where(~F.col("superseded")), _KEY, "anti"))
+        self.table.remove(met.where("superseded"), [*_KEY, *POSITION])
 
     def read(self) -> DataFrame:
         """The current version of every measurement."""

@@ -132,3 +132,11 @@ UNION ALL
 SELECT 'insert', NULL, index_name, {LAKE_COLUMNS}
 FROM wanted ANTI JOIN held USING (index_name, value, copy)
 """
+
+CATALOG_CATCH_UP = f"""
+WITH {LINES},
+arrived AS (SELECT * FROM object_listing EXCEPT SELECT * FROM earlier_listing)
+SELECT test_folder, doc_id, min(upload_day) AS first_upload_day, {LAKE_COLUMNS}
+FROM valid WHERE {CATALOGUED_FILE} AND object_key IN (SELECT object_key FROM arrived)
+GROUP BY ALL
+"""

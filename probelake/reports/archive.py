@@ -7,7 +7,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from probelake.functions.common import sum_if
-from probelake.functions.keys import is_measurement_file, key_day, tests_named
+from probelake.functions.keys import (
+    has_usual_depth,
+    is_measurement_file,
+    key_day,
+    parent_folder,
+    tests_named,
+)
 from probelake.operators.joins import join_null_safe
 from probelake.operators.order_statistics import exact_median
 from probelake.sources.archive import calendar
@@ -79,9 +85,8 @@ def storage_report(listing: DataFrame) -> DataFrame:
         .otherwise("other")
     )
     sizes = (
-        listing.withColumn("pieces", F.split(key, "/"))
-        .withColumn("year", F.when(F.size("pieces") == 6, F.year(key_day(key))))
-        .withColumn("test_folder", F.when(F.col("year").isNotNull(), F.get("pieces", 4)))
+        listing.withColumn("year", F.when(has_usual_depth(key), F.year(key_day(key))))
+        .withColumn("test_folder", F.when(F.col("year").isNotNull(), parent_folder(key)))
         .withColumn("file_type", file_type)
         .groupBy(*group, "size")
         .agg(F.count("*").alias("weight"))

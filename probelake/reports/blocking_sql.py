@@ -378,3 +378,59 @@ SELECT ['country_year', 'country', 'year', 'all'][grouping(country, year) + 1] A
 FROM lake WHERE date IS NOT NULL AND network IS NOT NULL AND country IS NOT NULL
 GROUP BY CUBE (country, year) HAVING networks > 0
 """
+
+NETWORK_BALANCED_ACCESSIBILITY = f"""
+WITH {LAKE},
+networks AS (
+    SELECT country, application, month, count(*) AS n, count(*) FILTER (NOT is_blocked) AS reached,
+        n / sum(n) OVER (PARTITION BY country, application, month) AS share
+    FROM lake WHERE {_PLACED} AND network IS NOT NULL GROUP BY country, application, month, network
+)
+SELECT country, application, month, CAST(sum(n) AS BIGINT) AS measurements, count(*) AS networks,
+    1 / sum(share * share) AS effective_networks, sum(reached) / sum(n) AS accessibility,
+    avg(reached / n) AS balanced_accessibility
+FROM networks GROUP BY ALL
+"""
+
+BLOCKING_ROLLOUT = f"""
+WITH {LAKE},
+network_days AS (
+    SELECT country, application, network, date, 2 * count(*) FILTER (is_blocked) > count(*) AS bad
+    FROM lake WHERE network IS NOT NULL GROUP BY country, application, network, date
+),
+onsets AS (
+    SELECT country, application, start_date, end_date, network,
+        min(date) FILTER (bad) AS first_bad, min(date) FILTER (NOT bad) < first_bad AS late
+    FROM ({BLOCKING_EPISODES}) JOIN network_days USING (country, application)
+    WHERE date BETWEEN start_date AND end_date
+    GROUP BY country, application, start_date, end_date, network
+)
+SELECT country, application, start_date, end_date, count(*) AS networks,
+    count(first_bad) AS blocking_networks, count(*) FILTER (late) AS late_networks,
+    CAST(max(first_bad - start_date) FILTER (late) AS INTEGER) AS longest_lag_days,
+    CASE WHEN blocking_networks < 2 THEN 'undetermined'
+        WHEN 3 * late_networks >= blocking_networks THEN 'staggered'
+        ELSE 'simultaneous' END AS rollout
+FROM onsets GROUP BY country, application, start_date, end_date
+"""
+
+TECHNIQUE_SHIFTS = f"""
+WITH {LAKE},
+classes AS (
+    SELECT country, application, month, failure_class AS technique, count(*) AS failures,
+        CAST(sum(count(*)) OVER (PARTITION BY country, application, month) AS BIGINT)
+            AS measurements
+    FROM lake WHERE {_PLACED} GROUP BY country, application, month, failure_class
+),
+leaders AS (
+    SELECT * FROM classes
+    WHERE technique NOT IN ('none', 'other') AND failures >= 5 AND 10 * failures >= measurements
+    QUALIFY row_number() OVER (
+        PARTITION BY country, application, month ORDER BY failures DESC, technique) = 1
+)
+SELECT *, lag(month) OVER timeline AS previous_month,
+    lag(technique) OVER timeline AS previous_technique
+FROM leaders
+WINDOW timeline AS (PARTITION BY country, application ORDER BY month)
+QUALIFY technique <> previous_technique
+"""

@@ -3,12 +3,13 @@
 Lines are shuffled as their SHA-256, never as text, and copies are folded before the shuffle.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from probelake.functions.common import span, sum_if, sums
 from probelake.functions.times import month_of
-from probelake.operators.normalize import check_lines, is_valid, valid_measurements
+from probelake.operators.normalize import check_lines, is_valid, line_hash, valid_measurements
+from probelake.runtime import materialize
 from probelake.schema import DAY_PARTITION, LINE_KEY
 from probelake.sources.datasets import app_lines, read_table
 
@@ -20,10 +21,6 @@ DELAY_QUANTILES = {"p50_seconds": 0.5, "p90_seconds": 0.9, "p99_seconds": 0.99}
 QUANTILE_ACCURACY = 5000
 
 
-def _line_hash() -> Column:
-    return F.unhex("doc_id").alias("line_hash")
-
-
 def repeated_lines(lines: DataFrame) -> DataFrame:
     """The valid lines that a test folder holds more than once, and where each first arrived."""
     return (
@@ -55,7 +52,7 @@ def line_accounts(lines: DataFrame) -> DataFrame:
         .groupBy(
             "test_folder",
             "is_file",
-            F.when(is_file, F.col("object_key").cast("binary")).otherwise(F.unhex("doc_id")),
+            F.when(is_file, F.col("object_key").cast("binary")).otherwise(line_hash()),
         )
         .agg(
             F.min("upload_day").alias("upload_day"),
@@ -88,7 +85,7 @@ def late_arrivals(lines: DataFrame) -> DataFrame:
     return (
         check_lines(lines)
         .where(is_valid())
-        .groupBy("test_folder", _line_hash(), "date")
+        .groupBy("test_folder", line_hash(), "date")
         .agg(F.min("upload_day").alias("upload_day"))
         .withColumn("delay", F.datediff("upload_day", "date"))
         .groupBy(
@@ -112,7 +109,7 @@ def overwrite_losses(lines: DataFrame) -> DataFrame:
         .groupBy(
             *partition,
             F.when(is_day, F.col("upload_day")).alias("day"),
-            F.when(~is_day, F.unhex("doc_id")).alias("line_hash"),
+            F.when(~is_day, line_hash()).alias("line_hash"),
         )
         .agg(F.max("upload_day").alias("upload_day"))
         .groupBy(*partition, "upload_day")
@@ -147,6 +144,32 @@ def upload_delays(lines: DataFrame, listing: DataFrame) -> DataFrame:
     )
 
 
+def unlisted_files(lines: DataFrame, listing: DataFrame) -> DataFrame:
+    """The uploaded files that a listing lacks, and what loads that follow it therefore miss.
+
+    ``measurements`` counts a file's distinct valid lines, and ``missed`` those of them that no
+    listed file of the same app holds as well.
+    """
+    file, line = ["object_key", "upload_day", "test_folder"], ["test_folder", "line_hash"]
+    copies = (
+        check_lines(lines)
+        .groupBy(*file, F.when(is_valid(), line_hash()).alias("line_hash"))
+        .agg(F.count("*").alias("lines"))
+    )
+    copies = materialize(copies, "lines-per-file")
+    covered = copies.join(listing, "object_key", "semi").groupBy(*line).count()
+    return (
+        copies.join(listing, "object_key", "anti")
+        .join(covered, line, "left")
+        .groupBy(*file)
+        .agg(
+            *sums("lines"),
+            F.count("line_hash").alias("measurements"),
+            (F.count("line_hash") - F.count("count")).alias("missed"),
+        )
+    )
+
+
 def duplicate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """``repeated_lines`` of a dataset's app lines."""
     return repeated_lines(app_lines(spark, data_dir))
@@ -170,3 +193,8 @@ def overwrite_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_upload_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """``upload_delays`` of a dataset's app lines."""
     return upload_delays(app_lines(spark, data_dir), read_table(spark, data_dir, "object_listing"))
+
+
+def unlisted_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the files that a dataset's listing lacks, and the measurements that backfills miss."""
+    return unlisted_files(app_lines(spark, data_dir), read_table(spark, data_dir, "object_listing"))

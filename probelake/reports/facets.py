@@ -14,10 +14,9 @@ from probelake.functions.blocking import (
 from probelake.functions.common import sum_if, sums
 from probelake.reports.series import SERIES, dated
 from probelake.sources.datasets import lake_rows, read_table
+from probelake.sources.specs import APPS_BY_NAME
 
-# The apps as their measurements name them.
-APPLICATIONS = ("whatsapp", "telegram", "signal", "facebook_messenger")
-
+APPLICATIONS = tuple(APPS_BY_NAME)
 FILTERS = ("country", "application", "date")
 TEXT_FACETS = ("telecommunication_company", "resolver_network", "failure")
 

@@ -1,13 +1,18 @@
 """Failures and the kinds of interference behind them."""
 
+from fractions import Fraction
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from probelake.functions.blocking import failure_class, has_network, is_blocked
-from probelake.functions.common import joined_span, span, sums
-from probelake.reports.series import dated
+from probelake.functions.common import joined_span, most_frequent, share_at_least, span, sums
+from probelake.reports.series import SERIES, dated, placed
 from probelake.sources.datasets import lake_rows
 
+# A failure class that explains less of a month's measurements than this is taken for noise.
+TECHNIQUE_SHARE = Fraction(1, 10)
+
 
 def classify(rows: DataFrame) -> DataFrame:
     """Label each measurement with its kind of interference and whether the app was blocked."""
@@ -76,6 +81,33 @@ def intercepting_networks(rows: DataFrame) -> DataFrame:
     )
 
 
+def technique_changes(rows: DataFrame, min_failures: int = 5) -> DataFrame:
+    """The months in which a country turns to another technique against an app.
+
+    A month's technique is its most frequent known failure class, if that explains at least
+    ``min_failures`` measurements and a tenth of them all. Months without one are passed over.
+    """
+    timeline = Window.partitionBy(*SERIES).orderBy("month")
+    kind, counted = F.col("failure_class"), F.col("count")
+    return (
+        placed(rows)
+        .groupBy(*SERIES, "month", failure_class().alias("failure_class"))
+        .count()
+        .withColumn("technique", F.when(~kind.isin("none", "other"), kind))
+        .groupBy(*SERIES, "month")
+        .agg(
+            most_frequent("technique", "count").alias("technique"),
+            F.max(F.when(F.isnotnull("technique"), counted)).alias("failures"),
+            F.sum(counted).alias("measurements"),
+        )
+        .where(F.col("failures") >= min_failures)
+        .where(share_at_least("failures", "measurements", TECHNIQUE_SHARE))
+        .withColumn("previous_month", F.lag("month").over(timeline))
+        .withColumn("previous_technique", F.lag("technique").over(timeline))
+        .where(F.col("technique") != F.col("previous_technique"))
+    )
+
+
 def failure_classify(spark: SparkSession, data_dir: str) -> DataFrame:
     """``classify`` of a dataset's lake."""
     return classify(lake_rows(spark, data_dir))
@@ -94,3 +126,8 @@ def failure_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
 def tls_interception_networks(spark: SparkSession, data_dir: str) -> DataFrame:
     """``intercepting_networks`` of a dataset's lake."""
     return intercepting_networks(lake_rows(spark, data_dir))
+
+
+def technique_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Date the changes of blocking technique per country and app in a dataset's lake."""
+    return technique_changes(lake_rows(spark, data_dir))

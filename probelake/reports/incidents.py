@@ -6,30 +6,36 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from probelake.functions.blocking import mostly_blocked
+from probelake.functions.blocking import blocking_counts, has_network, mostly_blocked
 from probelake.functions.common import share_at_least, sums
 from probelake.operators.runs import number_runs
-from probelake.reports.series import SERIES, daily_series
+from probelake.reports.series import SERIES, daily_series, placed
+from probelake.runtime import materialize
+from probelake.schema import NETWORK
 from probelake.sources.datasets import lake_rows
 
 # Dates outside the indexed years come from wrong clocks.
 INDEXED_DAYS = (date(2019, 1, 1), date(2025, 12, 31))
 
+# A block is staggered if at least this share of the networks that joined it came late.
+STAGGERED_SHARE = Fraction(1, 3)
+
 
 def episodes(rows: DataFrame, max_gap_days: int = 3, min_bad_days: int = 2) -> DataFrame:
     """Runs of mostly blocked days per country and app, with the first clear day after each.
 
     Unmeasured days do not end an episode while bad days are at most ``max_gap_days`` apart.
     """
+    return _episodes_in(daily_series(rows), max_gap_days, min_bad_days)
+
+
+def _episodes_in(series: DataFrame, max_gap_days: int, min_bad_days: int) -> DataFrame:
     bad = F.col("bad")
     timeline = Window.partitionBy(*SERIES).orderBy("date")
     # Running backwards in time makes "the next clear day" a running minimum.
     backwards = Window.partitionBy(*SERIES).orderBy(F.desc("date"))
-    days = (
-        daily_series(rows)
-        .withColumn("bad", mostly_blocked())
-        .withColumn("next_clear", F.min(F.when(~bad, F.col("date"))).over(backwards))
-    )
+    next_clear = F.min(F.when(~bad, F.col("date"))).over(backwards)
+    days = series.withColumn("bad", mostly_blocked()).withColumn("next_clear", next_clear)
     close = F.datediff("date", F.lag("date").over(timeline)) <= max_gap_days
     return (
         number_runs(days, timeline, F.lag(bad).over(timeline) & close)
@@ -47,6 +53,46 @@ def episodes(rows: DataFrame, max_gap_days: int = 3, min_bad_days: int = 2) -> D
     )
 
 
+def rollouts(rows: DataFrame, max_gap_days: int = 3, min_bad_days: int = 2) -> DataFrame:
+    """How each episode of blocking spread over the country's networks.
+
+    A network is late if it had a clear day within the episode before its own first bad one.
+    Blocks that hit all networks at once point to central equipment, and staggered ones to an order
+    that each operator carries out. A single blocking network leaves the question open.
+    """
+    network_days = placed(rows).groupBy(*SERIES, "date", NETWORK).agg(*blocking_counts())
+    network_days = materialize(network_days, "network-days")
+    series = network_days.groupBy(*SERIES, "date").agg(*sums("measurements", "blocked"))
+    episode = [*SERIES, "start_date", "end_date"]
+    # Episodes of a series do not overlap, so each day joins at most one.
+    episode_days = _episodes_in(series, max_gap_days, min_bad_days).select(
+        *episode, F.explode(F.sequence("start_date", "end_date")).alias("date")
+    )
+    late = F.col("first_clear") < F.col("first_bad")
+    rollout = (
+        F.when(F.col("blocking_networks") < 2, "undetermined")
+        .when(share_at_least("late_networks", "blocking_networks", STAGGERED_SHARE), "staggered")
+        .otherwise("simultaneous")
+    )
+    return (
+        network_days.where(has_network())
+        .join(episode_days, [*SERIES, "date"])
+        .groupBy(*episode, NETWORK)
+        .agg(
+            F.min(F.when(mostly_blocked(), F.col("date"))).alias("first_bad"),
+            F.min(F.when(~mostly_blocked(), F.col("date"))).alias("first_clear"),
+        )
+        .groupBy(*episode)
+        .agg(
+            F.count("*").alias("networks"),
+            F.count("first_bad").alias("blocking_networks"),
+            F.count_if(late).alias("late_networks"),
+            F.max(F.when(late, F.datediff("first_bad", "start_date"))).alias("longest_lag_days"),
+        )
+        .withColumn("rollout", rollout)
+    )
+
+
 def spike_scores(rows: DataFrame, baseline_days: int = 28) -> DataFrame:
     """Score each day's blocking against the smoothed rate of the calendar days before it."""
     baseline = (
@@ -148,3 +194,8 @@ def global_outage_days(spark: SparkSession, data_dir: str) -> DataFrame:
 def measurement_silences(spark: SparkSession, data_dir: str) -> DataFrame:
     """``silences`` of a dataset's lake."""
     return silences(lake_rows(spark, data_dir))
+
+
+def blocking_rollout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell blocks in a dataset's lake that hit all networks at once from those that spread."""
+    return rollouts(lake_rows(spark, data_dir))

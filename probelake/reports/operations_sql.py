@@ -218,3 +218,14 @@ WHERE application = 'signal' AND date BETWEEN '2024-01-01' AND '2025-12-31'
         '[\\p{{L}}\\p{{Nd}}]+'), 'timeout')
 QUALIFY hit_rank <= 500
 """
+
+UNLISTED_UPLOADS = f"""
+WITH {LINES},
+covered AS (SELECT test_folder || doc_id FROM valid SEMI JOIN object_listing USING (object_key))
+SELECT object_key, upload_day, test_folder, count(*) AS lines,
+    count(DISTINCT doc_id) FILTER (date IS NOT NULL) AS measurements,
+    count(DISTINCT doc_id) FILTER (date IS NOT NULL AND NOT is_covered) AS missed
+FROM (SELECT *, test_folder || doc_id IN (FROM covered) AS is_covered FROM app)
+ANTI JOIN object_listing USING (object_key)
+GROUP BY ALL
+"""

@@ -1,4 +1,4 @@
-"""How often each app could be reached: over time, before and after a day, and by platform."""
+"""How often each app could be reached: over time, around a day, by platform and by network."""
 
 from datetime import date
 from fractions import Fraction
@@ -6,9 +6,10 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from probelake.functions.blocking import accessibility, blocking_counts, is_blocked
+from probelake.functions.blocking import accessibility, blocking_counts, has_network, is_blocked
 from probelake.functions.common import clean_name, sums
-from probelake.reports.series import SERIES, dated
+from probelake.reports.series import SERIES, dated, placed, usual_rate
+from probelake.schema import NETWORK
 from probelake.sources.datasets import lake_rows
 
 SHARP_DROP = Fraction(1, 10)
@@ -77,14 +78,12 @@ def before_and_after(rows: DataFrame, last_day_before: date) -> DataFrame:
 
 def platform_comparison(rows: DataFrame) -> DataFrame:
     """Blocking per app and platform against what its mix of countries and years would give."""
-    stratum = Window.partitionBy(*SERIES, "year")
-    usual_rate = F.sum("blocked").over(stratum) / F.sum("measurements").over(stratum)
     platform = F.coalesce(clean_name("platform"), F.lit("unknown"))
     return (
         dated(rows)
         .groupBy(*SERIES, F.year("date").alias("year"), "platform")
         .agg(*blocking_counts())
-        .withColumn("expected_blocked", F.col("measurements") * usual_rate)
+        .withColumn("expected_blocked", F.col("measurements") * usual_rate(*SERIES, "year"))
         .groupBy("application", platform.alias("platform"))
         .agg(*sums("measurements", "blocked", "expected_blocked"))
         .select(
@@ -99,6 +98,29 @@ def platform_comparison(rows: DataFrame) -> DataFrame:
     )
 
 
+def balanced_by_network(rows: DataFrame) -> DataFrame:
+    """Monthly accessibility per country and app, as measured and with all networks weighing the same.
+
+    A few eager probes can supply most of a country's measurements. ``effective_networks`` is the
+    number of equally busy networks that the sample is worth; near 1, it speaks for one operator.
+    """
+    measured = F.col("measurements")
+    return (
+        placed(rows)
+        .where(has_network())
+        .groupBy(*SERIES, "month", NETWORK)
+        .agg(*blocking_counts())
+        .groupBy(*SERIES, "month")
+        .agg(
+            *sums("measurements"),
+            F.count("*").alias("networks"),
+            (F.pow(F.sum(measured), 2) / F.sum(F.pow(measured, 2))).alias("effective_networks"),
+            (1 - F.sum("blocked") / F.sum(measured)).alias("accessibility"),
+            F.avg(accessibility()).alias("balanced_accessibility"),
+        )
+    )
+
+
 def accessibility_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """``monthly_accessibility`` of a dataset's lake."""
     return monthly_accessibility(lake_rows(spark, data_dir))
@@ -117,3 +139,8 @@ def accessibility_before_after(spark: SparkSession, data_dir: str) -> DataFrame:
 def platform_accessibility(spark: SparkSession, data_dir: str) -> DataFrame:
     """``platform_comparison`` of a dataset's lake."""
     return platform_comparison(lake_rows(spark, data_dir))
+
+
+def network_balanced_accessibility(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correct a dataset's accessibility for networks that are measured far more than others."""
+    return balanced_by_network(lake_rows(spark, data_dir))

@@ -1,6 +1,6 @@
 """The counted time series that reports and models start from."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from probelake.functions.blocking import blocking_counts
@@ -28,3 +28,9 @@ def daily_series(rows: DataFrame) -> DataFrame:
 def monthly_series(rows: DataFrame) -> DataFrame:
     """Measurements and blocked ones per country, app and month."""
     return placed(rows).groupBy(*SERIES, "month").agg(*blocking_counts())
+
+
+def usual_rate(*stratum: str) -> Column:
+    """Over counted groups, the blocked share of all those in the same stratum."""
+    window = Window.partitionBy(*stratum)
+    return F.sum("blocked").over(window) / F.sum("measurements").over(window)

@@ -10,25 +10,43 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from probelake.functions.keys import MEASUREMENT_SUFFIX, day_prefix, key_day, key_of_path
+from probelake.functions.keys import (
+    MEASUREMENT_SUFFIX,
+    day_prefix,
+    has_usual_depth,
+    key_day,
+    key_of_path,
+    parent_folder,
+)
 from probelake.runtime import empty_frame, parallelism
 from probelake.schema import LISTING, ddl
-from probelake.sources import object_tasks
+from probelake.sources.object_store import S3A_SETTINGS, ObjectStore
 from probelake.sources.paths import (
     ANY_FILE_AGE,
     any_match,
     escape_glob,
+    hadoop_settings,
     listing_per_core,
     qualified,
 )
 
 _FILE_ORIGIN = {"object_key": "string", "upload_day": "date", "test_folder": "string"}
+_NUMBERED_LINE = {**_FILE_ORIGIN, "line_no": "bigint", "line": "string"}
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
 # A task reads about this many compressed bytes; opening a file counts as some bytes too.
 _TASK_BYTES = 128 << 20
 _OPEN_COST_BYTES = 64 << 10
 
+# Gzip cannot be split, so one task unpacks a whole file. Parsing costs far more than unpacking,
+# and the lines of files above this size are therefore dealt out over the cluster before that.
+LARGE_FILE_BYTES = 256 << 20
+
+
+def object_store(spark: SparkSession) -> ObjectStore:
+    """Access for tasks to the storage that the session is configured for."""
+    return ObjectStore(hadoop_settings(spark, S3A_SETTINGS))
+
 
 class Archive(Protocol):
     """Anything that can deliver the lines of catalogued files."""
@@ -46,12 +64,21 @@ class GzipFiles:
     """
 
     ignore_missing_files: bool = False
+    large_file_bytes: int = LARGE_FILE_BYTES
 
     def lines_of(self, entries: DataFrame) -> DataFrame:
         """The numbered lines of the files that catalogue entries name."""
-        cost, files = entries.agg(F.sum(F.col("size") + _OPEN_COST_BYTES), F.count("*")).first()
-        tasks = max(parallelism(entries.sparkSession), math.ceil((cost or 0) / _TASK_BYTES))
-        return self.read(entries.repartition(max(1, min(tasks, files)), "path"))
+        is_large = F.col("size") > self.large_file_bytes
+        kinds = entries.groupBy(is_large).agg(F.count("*"), F.sum(F.col("size") + _OPEN_COST_BYTES))
+        lines = empty_frame(entries.sparkSession, _NUMBERED_LINE)
+        for large, files, cost in kinds.collect():
+            tasks = max(parallelism(entries.sparkSession), math.ceil(cost / _TASK_BYTES))
+            part = self.read(entries.where(is_large == large).repartition(min(tasks, files), "path"))
+            if large:
+                tasks = min(tasks, files * parallelism(entries.sparkSession))
+                part = part.repartition(tasks, "object_key", "line_no")
+            lines = lines.unionByName(part)
+        return lines
 
     def read(self, entries: DataFrame) -> DataFrame:
         """Like ``lines_of``, for entries that are spread over tasks already. Works on streams."""
@@ -60,9 +87,10 @@ class GzipFiles:
             .withColumn("upload_day", key_day(F.col("object_key")))
             .select("path", *_FILE_ORIGIN)
         )
+        store = object_store(entries.sparkSession)
         lines = files.mapInArrow(
-            partial(object_tasks.read_lines, self.ignore_missing_files),
-            ddl({**_FILE_ORIGIN, "line_no": "bigint", "line": "binary"}),
+            partial(store.read_lines, ignore_missing=self.ignore_missing_files),
+            ddl({**_NUMBERED_LINE, "line": "binary"}),
         )
         return lines.withColumn("line", F.col("line").cast("string"))
 
@@ -103,29 +131,44 @@ class Bucket:
             F.rtrim(F.col("prefix"), F.lit("/")).alias("object_key")
         )
         listing = empty_frame(self.spark, LISTING).unionByName(prefixes, allowMissingColumns=True)
+        store = object_store(self.spark)
         for recursive in (False, False, True):
             listing = listing.repartition(parallelism(self.spark), "object_key").mapInArrow(
-                partial(object_tasks.list_folders, self.uri, recursive), ddl(LISTING)
+                partial(store.list_folders, bucket_uri=self.uri, recursive=recursive), ddl(LISTING)
             )
         return listing
 
-    def _uploads(self, day_pattern: str, folder_pattern: str) -> str:
-        root = escape_glob(self.uri)
-        return f"{root}/raw/{day_pattern}/*/*/{folder_pattern}/*{MEASUREMENT_SUFFIX}"
+    def _countries(self, day_pattern: str) -> str:
+        return f"{escape_glob(self.uri)}/raw/{day_pattern}/*/*"
 
-    def read_day(self, day: date, folder: str) -> DataFrame:
-        """The lines of one test's finished uploads of one day; no rows if there are none."""
-        pattern = self._uploads(f"{day:%Y%m%d}", folder)
-        if not any_match(self.spark, pattern):
+    def read_day(
+        self, day: date, folders: Sequence[str], large_file_bytes: int = LARGE_FILE_BYTES
+    ) -> DataFrame:
+        """The lines of one day's finished uploads in the folders; no rows if there are none.
+
+        Only the hour and country folders are matched one by one. Tasks list what lies in them,
+        and the files of other tests are dropped by their path, unopened.
+        """
+        countries = self._countries(f"{day:%Y%m%d}")
+        if not any_match(self.spark, countries):
             return empty_frame(self.spark, {**_FILE_ORIGIN, "line": "string"})
         with listing_per_core(self.spark):
-            text = self.spark.read.text(pattern, lineSep="\n")
-        return text.select(
-            key_of_path(F.col("_metadata.file_path")).alias("object_key"),
+            text = self.spark.read.text(
+                countries,
+                lineSep="\n",
+                recursiveFileLookup=True,
+                pathGlobFilter=f"*{MEASUREMENT_SUFFIX}",
+            )
+        key = key_of_path(F.col("_metadata.file_path"))
+        lines = text.where(has_usual_depth(key) & parent_folder(key).isin(list(folders))).select(
+            key.alias("object_key"),
             F.lit(day).alias("upload_day"),
-            F.lit(folder).alias("test_folder"),
+            parent_folder(key).alias("test_folder"),
             F.expr(r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS line"),
+            (F.col("_metadata.file_size") > large_file_bytes).alias("in_large_file"),
         )
+        dealt_out = lines.where("in_large_file").repartition(parallelism(self.spark))
+        return lines.where("NOT in_large_file").union(dealt_out).drop("in_large_file")
 
     def stream_lines(
         self, folders: Sequence[str], day_pattern: str = "*", max_files_per_batch: int = 100_000
@@ -139,7 +182,6 @@ class Bucket:
             self.spark.readStream.format("binaryFile")
             .schema(_BINARY_FILE)
             .options(maxFilesPerTrigger=max_files_per_batch, **ANY_FILE_AGE)
-            .load(self._uploads(day_pattern, f"{{{','.join(folders)}}}"))
+            .load(f"{self._countries(day_pattern)}/{{{','.join(folders)}}}/*{MEASUREMENT_SUFFIX}")
         )
-        folder = F.element_at(F.split("path", "/"), -2)
-        return GzipFiles().read(files.select("path", folder.alias("test_folder")))
+        return GzipFiles().read(files.withColumn("test_folder", parent_folder(F.col("path"))))

@@ -17,7 +17,8 @@ CATALOG_YEARS = range(2020, 2026)
 CATALOG_TESTS = ("whatsapp", "telegram", "facebookmessenger", "webconnectivity", "signal")
 
 SECTION = {"year": "int", "test_folder": "string"}
-ENTRY = {**SECTION, "path": "string", "size": "bigint", "last_modified": "timestamp"}
+CSV_COLUMNS = {"path": "string", "size": "bigint", "last_modified": "timestamp"}
+ENTRY = {**SECTION, **CSV_COLUMNS}
 ENTRY_KEY = ("year", "test_folder", "path")
 
 # RFC 4180 quoting, so that commas, quotes and line breaks in paths survive; ISO-8601 instants.
@@ -64,9 +65,9 @@ def sections_of(entries: DataFrame) -> set[Section]:
     return {tuple(row) for row in entries.select(*SECTION).distinct().collect()}
 
 
-def in_sections(sections: Collection[Section], year: str = "year") -> Column:
-    """A filter for pairs of year and test. ``year`` is the SQL expression that gives the year."""
-    tests = [f"({year} = {number} AND test_folder = {test!r})" for number, test in sorted(sections)]
+def in_sections(sections: Collection[Section]) -> Column:
+    """A filter for pairs of year and test."""
+    tests = [f"(year = {year} AND test_folder = {test!r})" for year, test in sorted(sections)]
     return F.expr(" OR ".join(tests) or "false")
 
 
@@ -85,12 +86,12 @@ class Catalog:
         if not self._has():
             return empty_frame(self.spark, ENTRY)
         reader = self.spark.read.schema(ddl(ENTRY)).options(mode="FAILFAST", **_CSV)
-        entries = reader.csv(escape_glob(self.path)).where(F.col("path").isNotNull())
+        entries = reader.csv(escape_glob(self.path))
         if sections is not None:
             entries = entries.where(in_sections(sections))
         return entries.select(*ENTRY)
 
-    def _write(self, entries: DataFrame, *, overwrite: bool) -> None:
+    def _write(self, entries: DataFrame, *, overwrite: bool, **options: str) -> None:
         write_partitions(
             entries.select(*ENTRY),
             self.path,
@@ -98,17 +99,19 @@ class Catalog:
             overwrite=overwrite,
             sort_by=["path"],
             file_format="csv",
-            options=_CSV,
+            options={**_CSV, **options},
         )
 
     def append(self, entries: DataFrame) -> None:
         """Add entries that are known to be new."""
         self._write(entries, overwrite=False)
 
-    def overwrite(self, entries: DataFrame, emptied: Collection[Section] = ()) -> None:
-        """Replace the sections that the entries fall in.
+    def overwrite(self, entries: DataFrame) -> None:
+        """Replace the sections that the entries fall in."""
+        self._write(entries, overwrite=self._has())
 
-        Stored sections among ``emptied`` are overwritten with one blank record, which reads skip.
-        """
-        vacated = literal_frame(self.spark, [pair for pair in emptied if self._has(*pair)], SECTION)
-        self._write(entries.unionByName(vacated, allowMissingColumns=True), overwrite=True)
+    def vacate(self, sections: Collection[Section]) -> None:
+        """Replace those of the sections that are stored with a file that holds only the header."""
+        if stored := [(*section, *CSV_COLUMNS) for section in sections if self._has(*section)]:
+            columns = {**SECTION, **dict.fromkeys(CSV_COLUMNS, "string")}
+            self._write(literal_frame(self.spark, stored, columns), overwrite=True, header="false")

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from probelake.functions.keys import day_prefix, is_measurement_file
+from probelake.runtime import parallelism
 from probelake.schema import LISTING, MEASUREMENT, ddl
 from probelake.sources.paths import ANY_FILE_AGE, escape_glob
 from probelake.sources.specs import APPS, SourceSpec
@@ -36,11 +37,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(ddl(TABLES[name])).parquet(f"{escape_glob(data_dir)}/{name}.parquet")
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One table of a dataset as a stream of its files."""
+def stream_table(
+    spark: SparkSession, data_dir: str, name: str, max_batch_bytes: int = 256 << 30
+) -> DataFrame:
+    """One table of a dataset as a stream of its files. A large backlog comes in several batches."""
     # A file stream takes a folder or a pattern; the braces make a single file a pattern too.
     pattern = f"{escape_glob(data_dir)}/{{{name}.parquet}}"
-    return spark.readStream.schema(ddl(TABLES[name])).options(**ANY_FILE_AGE).parquet(pattern)
+    reader = spark.readStream.schema(ddl(TABLES[name]))
+    return reader.options(maxBytesPerTrigger=max_batch_bytes, **ANY_FILE_AGE).parquet(pattern)
 
 
 def with_object_key(raw_lines: DataFrame) -> DataFrame:
@@ -55,9 +59,24 @@ def uploaded_lines(raw_lines: DataFrame, sources: Sequence[SourceSpec] = APPS) -
     return with_object_key(raw_lines.where(in_folders & is_measurement_file(F.col("file_name"))))
 
 
+def _on_all_cores(lines: DataFrame, table: DataFrame) -> DataFrame:
+    """Deal lines out if their table has so few splits that most cores would have none to parse."""
+    cores = parallelism(lines.sparkSession)
+    if table.rdd.getNumPartitions() * 2 >= cores:
+        return lines
+    return lines.repartition(cores, "file_name", "line_no")
+
+
 def app_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of the messaging apps' finished uploads in a dataset."""
-    return uploaded_lines(read_table(spark, data_dir, "raw_lines"))
+    table = read_table(spark, data_dir, "raw_lines")
+    return _on_all_cores(uploaded_lines(table), table)
+
+
+def app_line_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``app_lines`` as a stream."""
+    lines = uploaded_lines(stream_table(spark, data_dir, "raw_lines"))
+    return _on_all_cores(lines, read_table(spark, data_dir, "raw_lines"))
 
 
 def lake_rows(spark: SparkSession, data_dir: str) -> DataFrame:

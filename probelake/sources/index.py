@@ -7,6 +7,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from probelake.functions.common import empty_to_null
 from probelake.operators.documents import with_fields
 from probelake.runtime import cached
 from probelake.schema import LAKE_COLUMNS
@@ -35,8 +36,14 @@ class IndexFolder:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.table = PartitionedTable(spark, str(path), STORED_DOCUMENT, ["index_name"])
 
+    @staticmethod
+    def _as_stored(documents: DataFrame) -> DataFrame:
+        """An empty index name is kept in the folder for null; ``read`` restores it."""
+        return documents.withColumn("index_name", empty_to_null("index_name"))
+
     def add(self, documents: DataFrame) -> None:
         """Append the documents whose id their index does not hold yet."""
+        documents = self._as_stored(documents)
         if not self.table.exists():
             self.table.append(documents)
             return
@@ -49,11 +56,10 @@ class IndexFolder:
 
     def remove(self, documents: DataFrame) -> None:
         """Take documents out, rewriting only the indexes that hold them."""
-        self.table.remove(documents, DOCUMENT_KEY)
+        self.table.remove(self._as_stored(documents), DOCUMENT_KEY)
 
     def read(self) -> DataFrame:
         """The documents of all indexes."""
-        # An empty name is stored in the folder for null.
         return self.table.read().fillna({"index_name": ""})
 
 

@@ -10,7 +10,7 @@ from probelake.functions.common import empty_to_null
 from probelake.functions.times import month_of
 from probelake.runtime import cached, materialize
 from probelake.schema import DAY_PARTITION, LINE_KEY, MEASUREMENT, ORIGIN
-from probelake.sources.partitioned import PartitionedTable, distinct_values, folder_pattern, on_days
+from probelake.sources.partitioned import PartitionedTable, distinct_values, folder_pattern, one_of
 from probelake.sources.paths import partition_levels
 from probelake.sources.specs import APPS, extra_columns
 
@@ -39,6 +39,11 @@ def folder_name(text: Column) -> Column:
     return F.when(text.rlike(_FOLDER_SAFE), empty_to_null(text)).otherwise(hashed)
 
 
+def uploaded_between(folders: Sequence[str], first_day: date, last_day: date) -> Column:
+    """A filter for the rows that loads took from the folders' uploads of a range of days."""
+    return F.col("test_folder").isin(list(folders)) & F.col("upload_day").between(first_day, last_day)
+
+
 class Lake:
     """Reads and repeatable writes of measurements, whichever layout stores them.
 
@@ -115,7 +120,7 @@ class Lake:
 
     def _stored_on_days_of(self, rows: DataFrame) -> DataFrame:
         days = distinct_values(rows, "date") if self.table.exists() else []
-        return self.table.read(self._folders(days)).where(on_days(days))
+        return self.table.read(self._folders(days)).where(one_of("date", days))
 
     def append(self, rows: DataFrame) -> None:
         """Add rows unconditionally."""

@@ -10,14 +10,9 @@ from pyspark.sql import functions as F
 
 from probelake.functions.blocking import flag_raised, is_blocked
 from probelake.functions.times import month_of
-from probelake.operators.normalize import valid_measurements
+from probelake.operators.normalize import line_hash, valid_measurements
 from probelake.runtime import cached
-from probelake.sources.partitioned import (
-    PartitionedTable,
-    distinct_values,
-    folder_pattern,
-    on_days,
-)
+from probelake.sources.partitioned import PartitionedTable, distinct_values, folder_pattern, one_of
 
 _ENTRY = {
     "test_folder": "string",
@@ -37,7 +32,7 @@ _KEY = ["test_folder", "line_hash"]
 def ledger_entries(lines: DataFrame) -> DataFrame:
     """What the ledger keeps of each valid app line. Works on batches and streams."""
     derived = {
-        "line_hash": F.unhex("doc_id"),
+        "line_hash": line_hash(),
         "month": month_of(),
         "blocked": is_blocked(),
         "dns_blocked": flag_raised("dns"),
@@ -57,6 +52,6 @@ class Ledger:
         with cached(entries.distinct()) as batch:
             days = distinct_values(batch, "date")
             months = {folder_pattern(day.replace(day=1)) for day in days}
-            known = self.table.read(months).where(on_days(days))
+            known = self.table.read(months).where(one_of("date", days))
             self.table.append(batch.join(known.select(*_KEY), _KEY, "anti"))
-        return self.table.read(months).where(on_days(days))
+        return self.table.read(months).where(one_of("date", days))

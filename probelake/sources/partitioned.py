@@ -54,16 +54,18 @@ def distinct_values(rows: DataFrame, column: str) -> list:
     return [row[0] for row in rows.select(column).distinct().collect()]
 
 
-def on_days(days: Collection[date | None], column: str = "date") -> Column:
-    """A filter for the given days that reaches the Parquet reader."""
-    listed = ", ".join(f"DATE '{day}'" for day in days if day is not None)
-    dated = F.expr(f"`{column}` IN ({listed})") if listed else F.lit(False)
-    return dated | F.col(column).isNull() if None in days else dated
+def one_of(column: str, values: Collection[date | int | str | None]) -> Column:
+    """A filter for the given values, null included, that reaches folders and Parquet statistics."""
+    # Thousands of days are quick to parse as one SQL list, and slow to build one literal at a time.
+    days = ", ".join(f"DATE '{value}'" for value in values if isinstance(value, date))
+    others = [value for value in values if isinstance(value, int | str)]
+    listed = F.expr(f"`{column}` IN ({days})") if days else F.col(column).isin(others)
+    return listed | F.col(column).isNull() if None in values else listed
 
 
 def folder_pattern(value: object) -> str:
     """A pattern for the folder of a partition value, whichever characters Spark escapes in it."""
-    return NULL_FOLDER if value in (None, "") else re.sub(r"[^A-Za-z0-9_-]+", "*", str(value))
+    return NULL_FOLDER if value is None else re.sub(r"[^A-Za-z0-9_-]+", "*", str(value))
 
 
 @dataclass(frozen=True)
@@ -104,9 +106,10 @@ class PartitionedTable:
         return rows.where(F.col(_VACANT).isNull()).select(*self.columns, *metadata)
 
     def read_near(self, rows: DataFrame) -> DataFrame:
-        """At least the stored rows that share a top-level folder with the given ones."""
-        values = distinct_values(rows, self.partition_by[0]) if self.exists() else []
-        return self.read({folder_pattern(value) for value in values})
+        """The stored rows that share a top-level folder with the given ones."""
+        level = self.partition_by[0]
+        values = distinct_values(rows, level) if self.exists() else []
+        return self.read(set(map(folder_pattern, values))).where(one_of(level, values))
 
     def partitions_of(self, rows: DataFrame) -> DataFrame:
         """The distinct partitions that rows belong to."""
@@ -114,7 +117,10 @@ class PartitionedTable:
 
     def read_partitions(self, partitions: DataFrame) -> DataFrame:
         """Exactly the stored rows of the given partitions."""
-        return join_null_safe(self.read_near(partitions), partitions, self.partition_by, "semi")
+        near = self.read_near(partitions)
+        if len(self.partition_by) == 1:
+            return near
+        return join_null_safe(near, partitions, self.partition_by, "semi")
 
     def _write(self, rows: DataFrame, *, overwrite: bool) -> None:
         write_partitions(

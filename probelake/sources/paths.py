@@ -1,6 +1,7 @@
 """Paths on whichever file system the session is configured for."""
 
 import re
+from collections.abc import Iterable
 from contextlib import AbstractContextManager
 
 from pyspark.sql import SparkSession
@@ -16,9 +17,19 @@ def escape_glob(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", str(path).rstrip("/"))
 
 
+def _hadoop_conf(spark: SparkSession):
+    return spark._jsparkSession.sessionState().newHadoopConf()
+
+
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(_hadoop_conf(spark)), location
+
+
+def hadoop_settings(spark: SparkSession, keys: Iterable[str]) -> dict[str, str]:
+    """Those of the given file-system settings that the session has a value for."""
+    conf = _hadoop_conf(spark)
+    return {key: value for key in keys if (value := conf.getTrimmed(key))}
 
 
 def any_match(spark: SparkSession, pattern: str) -> bool:

@@ -53,6 +53,11 @@ class SourceSpec:
             if any(other.startswith(f"{field}.") for other in self.schema):
                 raise ValueError(f"{self.folder}: {field!r} is declared as text and as an object")
 
+    def with_columns(self, **mapping: str) -> "SourceSpec":
+        """The same source with further columns, each given by the field that fills it."""
+        schema = dict.fromkeys([*self.schema, *mapping.values()])
+        return SourceSpec(self.folder, tuple(schema), {**self.mapping, **mapping})
+
 
 def declare_source(folder: str, schema: Sequence[str], mapping: Mapping[str, str]) -> SourceSpec:
     """Declare a test type by what it adds to the fields and columns that all tests share."""
@@ -106,6 +111,14 @@ FACEBOOK = _app(
 # The messaging apps, in the order of the daily run.
 APPS = (TELEGRAM, WHATSAPP, SIGNAL, FACEBOOK)
 
+# The apps as their measurements name them, which is not always as their folder does.
+APPS_BY_NAME = {
+    "whatsapp": WHATSAPP,
+    "telegram": TELEGRAM,
+    "signal": SIGNAL,
+    "facebook_messenger": FACEBOOK,
+}
+
 WEB_CONNECTIVITY = declare_source(
     folder="webconnectivity",
     schema=[

@@ -11,7 +11,7 @@ from probelake.functions.common import bucket_of
 from probelake.operators.normalize import valid_measurements
 from probelake.runtime import cached, scratch_folder
 from probelake.schema import NETWORK
-from probelake.sources.datasets import stream_table, uploaded_lines
+from probelake.sources.datasets import app_line_stream
 from probelake.sources.partitioned import PartitionedTable
 from probelake.streaming.runner import start_stream
 
@@ -69,5 +69,5 @@ class NetworkBoard:
 def stream_network_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream a dataset's app lines and return the final board."""
     board = NetworkBoard(spark, scratch_folder(spark, "board"))
-    board.follow(uploaded_lines(stream_table(spark, data_dir, "raw_lines"))).awaitTermination()
+    board.follow(app_line_stream(spark, data_dir)).awaitTermination()
     return board.read()

@@ -11,7 +11,7 @@ from probelake.operators.documents import index_name_of
 from probelake.plans.merging import merge_delivery
 from probelake.runtime import scratch_folder
 from probelake.schema import LAKE_COLUMNS, LINE_KEY
-from probelake.sources.datasets import stream_table, uploaded_lines
+from probelake.sources.datasets import app_line_stream
 from probelake.sources.index import IndexFolder, IndexTarget
 from probelake.sources.lake import BY_MONTH, Lake
 from probelake.sources.quarantine import Quarantine
@@ -50,6 +50,5 @@ def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
         Quarantine(spark, f"{root}/quarantine"),
         f"{root}/checkpoint",
     )
-    lines = uploaded_lines(stream_table(spark, data_dir, "raw_lines"))
-    ingest.follow(lines).awaitTermination()
+    ingest.follow(app_line_stream(spark, data_dir)).awaitTermination()
     return ingest.lake.read().select(*LINE_KEY, index_name_of().alias("index_name"), *LAKE_COLUMNS)

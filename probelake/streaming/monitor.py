@@ -18,7 +18,7 @@ from probelake.functions.times import utc_day, utc_hour
 from probelake.operators.runs import number_runs
 from probelake.reports.series import SERIES
 from probelake.runtime import cached, literal_frame, scratch_folder
-from probelake.sources.datasets import stream_table, uploaded_lines
+from probelake.sources.datasets import app_line_stream
 from probelake.sources.ledger import Ledger, ledger_entries
 from probelake.sources.partitioned import PartitionedTable, distinct_values, folder_pattern
 from probelake.streaming.runner import start_stream
@@ -168,7 +168,7 @@ class BlockingMonitor:
 
 def _monitor_dataset(spark: SparkSession, data_dir: str, *views: HourlyView) -> BlockingMonitor:
     monitor = BlockingMonitor(spark, scratch_folder(spark, "monitor"), views)
-    monitor.follow(uploaded_lines(stream_table(spark, data_dir, "raw_lines"))).awaitTermination()
+    monitor.follow(app_line_stream(spark, data_dir)).awaitTermination()
     return monitor
 
 

@@ -49,7 +49,13 @@ def _raw_line(rng: random.Random, folder: str) -> str:
     def failure():
         return rng.choice([*FAILURES, 104, {"code": 104}, ["eof_error"]])
 
+    def attempt():
+        status = rng.choice([{"failure": None}, {"failure": "connection_reset"}, "lost", None])
+        address, port = rng.choice(["192.0.2.1", "192.0.2.2", None]), rng.choice([443, "443", None])
+        return rng.choice([{"ip": address, "port": port, "status": status}] * 8 + [7, None, []])
+
     results = {
+        "tcp_connect": rng.choice([[attempt() for _ in range(3)]] * 4 + [[], attempt(), "none"]),
         **{f"{app}_failure": failure() for app in ("whatsapp_web", "telegram_web", "page")},
         **{f"{app}_status": rng.choice(STATUSES) for app in ("whatsapp_web", "signal_backend")},
         **{f"{app}_blocking": flag() for app in ("telegram_http", "telegram_tcp", "facebook_dns")},
@@ -69,6 +75,8 @@ def _raw_line(rng: random.Random, folder: str) -> str:
         "input": rng.choice([None, "https://site.example/?q= "]),
         "dns_blocking": flag(),
         "failure": failure(),
+        "software_name": rng.choice(["probe", "probe", None]),
+        "software_version": rng.choice(["1.0", "1.1", 2]),
         "Probe_CC": "ignored",
     }
     fields = rng.sample(list(record.items()), len(record) - rng.choice([0, 0, 1]))

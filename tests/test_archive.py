@@ -6,11 +6,14 @@ from datetime import date, datetime
 
 import pyarrow as pa
 import pytest
+from pyarrow import fs
 from pyspark.errors import PythonException
+from pyspark.sql import functions as F
 
-from probelake.sources import object_tasks
-from probelake.sources.archive import Bucket, GzipFiles
+from probelake.runtime import overriding, parallelism
+from probelake.sources.archive import Bucket, GzipFiles, object_store
 from probelake.sources.catalog import catalog_entries
+from probelake.sources.object_store import ObjectStore
 from tests.comparing import bag, rows_of
 from tests.samples import frame, key_of, listed, upload, write_files
 
@@ -61,15 +64,15 @@ def test_both_readers_agree_on_line_ends_marks_and_joined_gzip_members(spark, tm
     bucket = Bucket(spark, str(tmp_path))
     expected = bag((text,) for text in ["a", "b\rc", "", "d", "e", "fg", "h"])
     assert bag(read_listed(bucket).select("line")) == expected
-    assert bag(bucket.read_day(DAY, "signal").select("line")) == expected
+    assert bag(bucket.read_day(DAY, ["signal"]).select("line")) == expected
 
 
 def test_a_large_file_is_streamed_in_bounded_batches(tmp_path, monkeypatch):
-    monkeypatch.setattr(object_tasks, "CHUNK_BYTES", 64)
+    monkeypatch.setattr("probelake.sources.object_store.CHUNK_BYTES", 64)
     texts = [b"x" * (number * 7 % 150) for number in range(300)]
     put(tmp_path, "big.jsonl.gz", gzip.compress(b"\n".join(texts) + b"\n"))
     files = pa.record_batch({"path": [f"file:{tmp_path}/big.jsonl.gz"], "test_folder": ["signal"]})
-    batches = list(object_tasks.read_lines(False, iter([files])))
+    batches = list(ObjectStore().read_lines(iter([files])))
     lines = pa.Table.from_batches(batches)
     assert lines["line"].to_pylist() == texts
     assert lines["line_no"].to_pylist() == list(range(1, 301))
@@ -89,6 +92,43 @@ def test_a_day_holds_only_that_tests_finished_uploads(spark, tmp_path):
     rows = upload("2024-02-29", ["wanted"]) + upload("2024-03-01", ["next day"])
     rows += upload("2024-02-29", ["unfinished"], name="a.jsonl.gz.tmp")
     rows += upload("2024-02-29", ["look-alike"], "signalproxy")
+    rows += upload("2024-02-29", ["too deep"], "signal/signal")
     bucket = Bucket(spark, write_files(tmp_path, rows))
-    assert rows_of(bucket.read_day(DAY, "signal").select("line")) == [("wanted",)]
-    assert bucket.read_day(DAY, "telegram").isEmpty()
+    put(tmp_path, "raw/20240229/00/XA/whatsapp/a.jsonl.gz", b"made-up damage that is never read")
+    assert rows_of(bucket.read_day(DAY, ["signal"]).select("line")) == [("wanted",)]
+    assert bucket.read_day(DAY, ["telegram"]).isEmpty()
+    assert bucket.read_day(date(2024, 1, 1), ["signal"]).isEmpty()
+
+
+def test_only_the_lines_of_large_files_are_dealt_out_for_parsing(spark, tmp_path):
+    rows = upload("2024-02-29", [f"large {number}" for number in range(2000)])
+    rows += upload("2024-02-29", ["small"] * 50, "telegram")
+    bucket = Bucket(spark, write_files(tmp_path, rows))
+    entries = catalog_entries(bucket.list_objects(DAY, DAY), bucket_uri=bucket.uri)
+    for lines in (
+        GzipFiles(large_file_bytes=1000).lines_of(entries),
+        bucket.read_day(DAY, ["signal", "telegram"], large_file_bytes=1000),
+    ):
+        assert bag(lines.select("line")) == bag((row["line"],) for row in rows)
+        placed = lines.select("test_folder", F.spark_partition_id()).distinct()
+        tasks = dict(rows_of(placed.groupBy("test_folder").count()))
+        assert tasks == {"signal": parallelism(spark), "telegram": 1}
+
+
+def test_tasks_reach_s3_with_the_sessions_settings(spark):
+    # The keys and the address are made up for the test, and nothing is connected to.
+    settings = {
+        "fs.s3a.access.key": "made-up-key",
+        "fs.s3a.secret.key": "made-up-secret",
+        "fs.s3a.endpoint": "storage.example",
+        "fs.s3a.endpoint.region": "eu-central-1",
+    }
+    with overriding(spark, settings):
+        file_system, path = object_store(spark).locate("s3a://archive/raw/a b%20.jsonl.gz")
+    assert path == "archive/raw/a b%20.jsonl.gz"
+    assert file_system == fs.S3FileSystem(
+        access_key="made-up-key",
+        secret_key="made-up-secret",
+        endpoint_override="storage.example",
+        region="eu-central-1",
+    )

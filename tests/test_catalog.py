@@ -61,6 +61,8 @@ def test_a_refresh_rewrites_what_changed_and_empties_what_is_gone(spark, tmp_pat
     )
     assert bag(Catalog(spark, tmp_path).read()) == bag(catalog_entries(current))
     assert data_files(tmp_path / "year=2023" / "test_folder=signal") == steady_files
+    (emptied,) = data_files(tmp_path / "year=2023" / "test_folder=telegram")
+    assert emptied.read_text() == "path,size,last_modified\n"
 
     files = data_files(tmp_path)
     assert refresh_catalog(current, str(tmp_path)).where("change != 'unchanged'").isEmpty()

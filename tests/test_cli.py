@@ -8,10 +8,11 @@ import pytest
 from probelake.cli import main
 from probelake.cli.options import Context
 from probelake.cli.reports import REPORTS
+from probelake.sources.catalog import Catalog
 from probelake.sources.index import IndexFolder
 from probelake.sources.lake import BY_MONTH, BY_MONTH_AND_APP, Lake
 from tests.comparing import rows_of
-from tests.samples import failed_line, line, upload, write_files
+from tests.samples import failed_line, frame, line, listed, upload, write_files
 
 DAYS = "--catalog @catalog --first-day 2024-03-01 --last-day 2024-03-02"
 
@@ -78,6 +79,19 @@ def test_streams_catch_up_with_the_bucket_and_end(spark, tmp_path, run):
     assert {name: spark.read.parquet(f"{tmp_path}/{name}").count() for name in rows} == rows
 
 
+def test_catching_up_loads_the_file_that_came_after_the_catalogue(spark, tmp_path, run):
+    targets = "--catalog @catalog --lake @lake --quarantine @quarantine"
+    assert run(f"catch-up --bucket @bucket {targets} --years 2024") == 0
+    assert rows_of(Lake(spark, tmp_path / "lake").read().select("failure")) == [("connection_reset",)]
+
+
+def test_listings_are_streamed_into_the_catalogue(spark, tmp_path, run):
+    objects = frame(spark, "object_listing", [listed("raw/20240302/00/XA/signal/a.jsonl.gz")])
+    objects.write.parquet(f"{tmp_path}/inbox")
+    assert run("stream-catalog --bucket @bucket --listing @inbox --catalog @catalog --state @s") == 0
+    assert Catalog(spark, tmp_path / "catalog").read().count() == 2
+
+
 def test_a_new_test_type_is_loaded_from_a_declaration_file(spark, tmp_path, run):
     columns = ["dns_blocking", "tcp_blocking", "failure", "status", "tunnel"]
     declaration = {

@@ -41,6 +41,15 @@ def test_a_restarted_load_adds_only_what_is_missing(spark, tmp_path):
     assert rows_of(quarantine.read().select("body")) == [("{}",)] * 2
 
 
+@pytest.mark.parametrize("name", ["", "a b", "measurements-2024"])
+def test_documents_are_added_once_and_removed_singly_under_any_index_name(spark, tmp_path, name):
+    documents = [document(1, {}, name), document(2, {}, name), document(3, {}, "a-b")]
+    stored(spark, tmp_path, *documents)
+    index = stored(spark, tmp_path, *documents)
+    index.remove(index.read().where("entry_id = 1"))
+    assert bag(index.read().select("entry_id", "index_name")) == bag([(2, name), (3, "a-b")])
+
+
 def test_a_connector_gets_flat_rows_with_index_and_id(spark, tmp_path):
     documents = to_documents(frame(spark, "lake_rows", [blocked(status="")]))
     IndexConnector("json", {"path": str(tmp_path)}).add(documents)

@@ -6,7 +6,7 @@ from itertools import permutations
 import pytest
 
 from probelake.operators.documents import with_fields
-from probelake.plans import backfill, daily
+from probelake.plans import backfill, catch_up, daily
 from probelake.plans.cataloging import build_catalog
 from probelake.plans.dashboard import DailyDashboard, LayerMismatchError, run_all_layers
 from probelake.plans.indexing import load_index_year
@@ -112,6 +112,28 @@ def test_a_resumed_backfill_skips_finished_units_and_doubles_nothing(spark, tmp_
     )
 
 
+def test_catching_up_reads_only_new_and_rewritten_files_and_survives_a_stop(
+    spark, tmp_path, monkeypatch
+):
+    steady = upload("2024-03-01", [line(probe_asn="never read")])
+    rewritten = upload("2020-01-01", [line(probe_asn="rewritten")])
+    added = upload("2021-01-01", [line(probe_asn="added")], "telegram")
+    catalog = catalogued(spark, tmp_path, steady + rewritten)
+    bucket = Bucket(spark, write_files(tmp_path / "bucket", added))
+    objects = [listed(key_of(steady[0])), listed(key_of(rewritten[0]), 11), listed(key_of(added[0]))]
+    lake, quarantine = Lake(spark, tmp_path / "lake"), Quarantine(spark, tmp_path / "quarantine")
+
+    def files_loaded() -> int:
+        listing = frame(spark, "object_listing", objects)
+        return catch_up.catch_up(listing, catalog, lake, quarantine, bucket_uri=bucket.uri).count()
+
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(catch_up, "apply_changes", stop)
+        files_loaded()
+    assert [files_loaded(), files_loaded()] == [2, 0]
+    assert networks(lake) == ["added", "rewritten"]
+
+
 @pytest.fixture
 def targets(spark, tmp_path):
     return Lake(spark, tmp_path / "lake"), IndexFolder(spark, tmp_path / "index")
@@ -130,10 +152,10 @@ def test_daily_loads_add_late_lines_and_survive_retries(spark, tmp_path, targets
     bucket = Bucket(spark, write_files(tmp_path / "bucket", rows))
 
     for run_day in (2, 3, 3, 2):
-        result = daily.load_day(bucket, lake, index, SIGNAL, date(2024, 3, run_day))
+        results = daily.load_day(bucket, lake, index, [SIGNAL], date(2024, 3, run_day))
     load_index_year(lake, index, 2024, "signal")
 
-    assert result == daily.LoadResult("loaded", files=1, rows_loaded=3, undated_rows=1)
+    assert results == {"signal": daily.LoadResult("loaded", files=1, rows_loaded=3, undated_rows=1)}
     assert networks(lake) == ["", "AS1", "AS1", "AS1", "late"]
     assert_index_equals_lake(index, lake)
     assert rows_of(index.read().select("index_name").distinct()) == [("measurements-2024",)]
@@ -164,10 +186,14 @@ def test_a_failed_or_empty_app_does_not_stop_the_others(spark, tmp_path, targets
     assert_index_equals_lake(index, lake)
 
 
-def test_a_task_that_fails_after_writing_is_retried_without_doubling(spark, tmp_path, targets):
+@pytest.mark.parametrize(("times_failing", "attempts"), [(1, 1), (2, 2)])
+def test_a_task_that_fails_after_writing_is_retried_without_doubling(
+    spark, tmp_path, targets, times_failing, attempts
+):
+    """The first failure hits the load that all apps share, and the second the app's own task."""
     lake, index = targets
     write_files(tmp_path / "bucket", upload("2024-03-01", [line(), line()]))
-    failures = [Stopped()]
+    failures = [Stopped()] * times_failing
 
     class FlakyIndex:
         def add(self, documents):
@@ -175,7 +201,7 @@ def test_a_task_that_fails_after_writing_is_retried_without_doubling(spark, tmp_
             if failures:
                 raise failures.pop()
 
-    assert ("signal", "loaded", 2, 2) in run_daily(spark, tmp_path, lake, FlakyIndex())
+    assert ("signal", "loaded", attempts, 2) in run_daily(spark, tmp_path, lake, FlakyIndex())
     assert lake.read().count() == 2
     assert_index_equals_lake(index, lake)
 

@@ -172,6 +172,7 @@ def test_planted_incidents_get_their_causes(spark):
         (range(11, 12), countries, apps[1:], "ssl_unknown_authority", "broken_test"),
         (range(13, 14), ["XD"], apps[1:], "ssl_unknown_authority", "deliberate_blocking"),
         (range(15, 16), ["XE"], apps[:1], "unknown_failure: bad test input", "broken_test"),
+        (range(16, 17), countries, apps[1:], "connection_reset", "deliberate_blocking"),
     ]
     failures, expected = {}, []
     for days, places, hit_apps, failure, cause in plants:
@@ -191,6 +192,19 @@ def test_planted_incidents_get_their_causes(spark):
     assert bag(bursts.select(bursts.columns[:5])) == bag(expected)
 
 
+def test_a_test_that_errs_everywhere_explains_small_bursts_but_not_large_ones(spark):
+    def rejected(day: str, country: str) -> dict:
+        return measurement(day, country=country, failure="ssl_unknown_authority")
+
+    records = [rejected("2024-03-10", "XA")] * 3 + [rejected("2024-03-20", "XB")] * 30
+    for country in ("XA", "XB", "XC", "XD", "XE"):
+        records += [measurement(country=country)] * 16 + [rejected("2024-03-01", country)] * 4
+    bursts = attribution.attribute_bursts(frame(spark, "lake_rows", records))
+    assert bag(bursts.select("country", "cause")) == bag(
+        [("XA", "broken_test"), ("XB", "deliberate_blocking")]
+    )
+
+
 def test_every_burst_is_judged_and_its_symptoms_add_up(spark, data_dir):
     for burst in attribution.incident_attribution(spark, data_dir).collect():
         symptoms = burst.tampering + burst.bad_certificate + burst.no_connection + burst.test_errors

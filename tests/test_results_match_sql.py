@@ -6,6 +6,7 @@ from probelake.models import operator_graphs, rules
 from probelake.models import results_sql as models_sql
 from probelake.plans import (
     cataloging,
+    catch_up,
     compaction,
     dashboard,
     index_upkeep,
@@ -26,6 +27,8 @@ from probelake.reports import (
     mechanisms,
     networks,
     operations_sql,
+    probes,
+    probes_sql,
     quality,
     reachability,
 )
@@ -38,6 +41,7 @@ QUERIES = {
     plans_sql: [
         cataloging.catalog_build,
         cataloging.catalog_refresh,
+        catch_up.catalog_catch_up,
         merging.quarantine_lines,
         merging.ingest_custom_source,
         resubmissions.resubmission_upsert,
@@ -55,6 +59,7 @@ QUERIES = {
         deliveries.ingest_reconciliation,
         deliveries.late_arrival_report,
         deliveries.overwrite_loss_audit,
+        deliveries.unlisted_uploads,
         quality.raw_field_census,
         quality.null_rates,
         quality.lake_partition_profile,
@@ -62,15 +67,23 @@ QUERIES = {
         index.lake_index_reconcile,
         index.index_search,
     ],
+    probes_sql: [
+        probes.endpoint_blocking,
+        probes.probe_release_health,
+        probes.misfiled_lines,
+        probes.resubmission_changes,
+    ],
     blocking_sql: [
         failures.failure_classify,
         failures.failure_breakdown,
         failures.failure_signatures,
         failures.tls_interception_networks,
+        failures.technique_shifts,
         reachability.accessibility_trend,
         reachability.accessibility_change,
         reachability.accessibility_before_after,
         reachability.platform_accessibility,
+        reachability.network_balanced_accessibility,
         facets.country_heatmap,
         facets.country_month_heatmap,
         facets.facet_counts,
@@ -80,6 +93,7 @@ QUERIES = {
         mechanisms.blocking_persistence,
         mechanisms.resolver_dns_blocking,
         incidents.blocking_episodes,
+        incidents.blocking_rollout,
         incidents.blocking_spike_scores,
         incidents.global_outage_days,
         incidents.measurement_silences,
