@@ -26,9 +26,10 @@ _READING = "sources ignore-missing-files"
 
 def _catalogued_lines(context: Context) -> DataFrame:
     options = context.options
-    return backfills.lines_of_days(
-        context.catalog(), options.first_day, options.last_day, options.sources, context.archive()
+    files = backfills.files_of_days(
+        context.catalog(), options.first_day, options.last_day, options.sources
     )
+    return context.archive().lines_of(files)
 
 
 @command("bucket catalog", "listing years tests")
@@ -228,8 +229,9 @@ def stream_ingest(context: Context) -> None:
 def stream_catalog(context: Context) -> None:
     """Keep the catalogue and its daily totals current from a folder that receives listings."""
     options = context.options
-    LiveCatalog(context.catalog(), options.state).follow(
-        context.arriving_listing(), options.years, options.tests, context.bucket().uri, options.every
+    live, bucket_uri = LiveCatalog(context.catalog(), options.state), context.bucket().uri
+    live.follow(
+        context.arriving_listing(), options.years, options.tests, bucket_uri, options.every
     ).awaitTermination()
 
 

@@ -14,7 +14,7 @@ from probelake.models import (
     risk,
     rules,
 )
-from probelake.plans.backfill import lines_of_days
+from probelake.plans.backfill import files_of_days
 from probelake.reports import (
     archive,
     deliveries,
@@ -102,7 +102,7 @@ def _table(context: Context, name: str) -> DataFrame:
     if name == "raw_lines" and options.catalog:
         first_day = options.first_day or date(options.years[0], 1, 1)
         last_day = options.last_day or date(options.years[-1], 12, 31)
-        return lines_of_days(context.catalog(), first_day, last_day, archive=context.archive())
+        return context.archive().lines_of(files_of_days(context.catalog(), first_day, last_day))
     if not options.data_dir:
         raise SystemExit(f"{options.name} reads {name}; give its location or --data-dir")
     table = read_table(context.spark, options.data_dir, name)

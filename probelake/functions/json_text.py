@@ -63,7 +63,8 @@ def read_fields(column: str, fields: Mapping[str, str | None]) -> Column:
 
     record = _object(column, _struct_type(filter(None, fields.values())))
     values = ", ".join(f"{value(path)} AS `{name}`" for name, path in fields.items())
-    return F.expr(f"transform({record}, record -> struct(isnotnull(record) AS is_object, {values}))")
+    result = f"struct(isnotnull(record) AS is_object, {values})"
+    return F.expr(f"transform({record}, record -> {result})")
 
 
 def read_entries(column: str) -> Column:

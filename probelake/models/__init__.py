@@ -1 +1 @@
-"""Analyses that iterate, learn or judge: graphs of operators, segmentations, rules and forecasts."""
+"""Analyses that iterate, learn or judge: operator graphs, segmentations, rules and forecasts."""

@@ -18,7 +18,7 @@ from probelake.runtime import materialize
 from probelake.sources.datasets import lake_rows
 
 # A day is bad worldwide if the app broke down in this share of at least this many other countries.
-# Tampering is no breakdown: forged answers and resets are deliberate however many countries join in.
+# Tampering is no breakdown: it is deliberate however many countries join in.
 MIN_OTHER_COUNTRIES = 4
 WORLDWIDE_SHARE = Fraction(4, 5)
 
@@ -204,5 +204,5 @@ def attribute_bursts(rows: DataFrame, min_blocked: int = 3, max_gap_days: int =
 
 
 def incident_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``attribute_bursts`` of a dataset's lake."""
+    """Separate censorship from outages, poor networks and broken tests in a dataset's lake."""
     return attribute_bursts(lake_rows(spark, data_dir))

@@ -67,5 +67,5 @@ def steady_periods(rows: DataFrame, min_gain: float = MIN_GAIN) -> DataFrame:
 
 
 def accessibility_change_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``steady_periods`` of a dataset's lake."""
+    """Date the changes of each country's policy towards each app in a dataset's lake."""
     return steady_periods(lake_rows(spark, data_dir))

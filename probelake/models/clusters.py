@@ -34,5 +34,5 @@ def technique_clusters(rows: DataFrame, clusters: int = 5) -> DataFrame:
 
 
 def country_blocking_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``technique_clusters`` of a dataset's lake."""
+    """Sort the countries of a dataset's lake into five groups that block in similar ways."""
     return technique_clusters(lake_rows(spark, data_dir))

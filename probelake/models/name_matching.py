@@ -116,5 +116,5 @@ def match_names(rows: DataFrame) -> DataFrame:
 
 
 def operator_name_matching(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``match_names`` of a dataset's lake."""
+    """Map each spelling in a dataset's lake to one company, so that dashboards do not split it."""
     return match_names(lake_rows(spark, data_dir))

@@ -12,7 +12,7 @@ from probelake.sources.datasets import lake_rows
 
 
 def families(rows: DataFrame) -> DataFrame:
-    """Join networks that share an operator name, over chains of any length, and total each family."""
+    """Join networks that share an operator name, over chains of any length, and total them."""
     named = (
         rows.where(has_network())
         .groupBy(NETWORK, "telecommunication_company")
@@ -62,10 +62,10 @@ def resolver_dependence(rows: DataFrame, iterations: int = 20) -> DataFrame:
 
 
 def operator_families(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``families`` of a dataset's lake."""
+    """Measure blocking per group of networks under one operator in a dataset's lake."""
     return families(lake_rows(spark, data_dir))
 
 
 def resolver_dependence_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``resolver_dependence`` of a dataset's lake."""
+    """Find the operators in a dataset's lake that are choke points for DNS blocking."""
     return resolver_dependence(lake_rows(spark, data_dir))

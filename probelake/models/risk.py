@@ -23,7 +23,7 @@ log = logging.getLogger(__name__)
 
 HALF_LIFE_MONTHS = 6.0
 
-# From coarse to fine: the column that each level adds, and how many measurements its prior is worth.
+# From coarse to fine: each level's column, and how many measurements its prior is worth.
 LEVELS = {"application": 2, "country": 4, NETWORK: 16}
 
 _STORED = {
@@ -48,7 +48,7 @@ class RiskModel:
     def fit(
         cls, rows: DataFrame, before: date, path: str, half_life_months: float = HALF_LIFE_MONTHS
     ) -> "RiskModel":
-        """Learn from the rows dated before a day, in one pass, and save the model in a new folder."""
+        """Learn in one pass from the rows dated before a day; save the model in a new folder."""
         columns = list(LEVELS)
         weight = F.pow(F.lit(0.5), F.months_between(F.lit(before), "month") / half_life_months)
         (
@@ -143,11 +143,11 @@ def forecast(rows: DataFrame, first_month: date, months: int = 3) -> DataFrame:
 
 
 def blocking_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``score_period`` for the year 2025 of a dataset's lake."""
+    """Learn from a dataset's lake before 2025, and score the networks measured in that year."""
     model_dir = scratch_folder(spark, "risk-model")
     return score_period(lake_rows(spark, data_dir), date(2025, 1, 1), date(2025, 12, 31), model_dir)
 
 
 def accessibility_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``forecast`` the first quarter of 2025 from a dataset's lake."""
+    """Forecast the first quarter of 2025 from a dataset's lake, beside what then happened."""
     return forecast(lake_rows(spark, data_dir), date(2025, 1, 1))

@@ -16,6 +16,20 @@ from probelake.sources.datasets import lake_rows
 
 ATTRIBUTES = ("country", "application", NETWORK, "resolver_network", "year")
 
+# The attributes that have far more values than could ever appear in rules.
+_MANY_VALUED = (NETWORK, "resolver_network")
+
+
+def _without_rare_values(cells: DataFrame, enough: int) -> DataFrame:
+    """Merge cells over the values that are blocked too rarely to be part of any rule."""
+    pruned = cells
+    for name in _MANY_VALUED:
+        totals = cells.groupBy(F.col(name).alias("frequent")).agg(*sums("blocked"))
+        frequent = totals.where(F.col("blocked") >= enough).select("frequent")
+        pruned = pruned.join(frequent, F.col(name) == F.col("frequent"), "left")
+        pruned = pruned.drop(name).withColumnRenamed("frequent", name)
+    return pruned.groupBy(*ATTRIBUTES).agg(*sums("measurements", "blocked"))
+
 
 def mine_rules(
     rows: DataFrame,
@@ -44,7 +58,8 @@ def mine_rules(
     # A group is a rule only if all of its nulls stand for attributes that it leaves open.
     nulls = sum(F.isnull(name).cast("int") for name in ATTRIBUTES)
     return (
-        cells.groupingSets(shapes, *ATTRIBUTES)
+        _without_rare_values(cells, enough)
+        .groupingSets(shapes, *ATTRIBUTES)
         .agg(*sums("measurements", "blocked"), F.bit_count(F.grouping_id()).alias("left_open"))
         .where(nulls == F.col("left_open"))
         .where(F.col("blocked") >= enough)
@@ -56,5 +71,5 @@ def mine_rules(
 
 
 def blocking_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``mine_rules`` of a dataset's lake."""
+    """Find the short conditions under which a dataset's measurements are mostly blocked."""
     return mine_rules(lake_rows(spark, data_dir))

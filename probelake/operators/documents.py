@@ -40,16 +40,17 @@ def to_documents(rows: DataFrame, *, distinct: bool = False) -> DataFrame:
     """
     origin = [name for name in _IDENTIFYING_ORIGIN if name in rows.columns]
     if distinct:
-        numbered = rows.withColumn("copy", F.lit(1))
+        counted = rows.withColumn("copies", F.lit(1))
     else:
         counted = rows.groupBy(*LAKE_COLUMNS, *origin).agg(F.count("*").alias("copies"))
-        numbered = expand_copies(counted)
-    fingerprint = F.sha2(F.concat_ws("/", "body", *origin), 256)
-    return numbered.withColumn("body", document_body()).select(
+    originals = counted.withColumn("body", document_body()).select(
         index_name_of().alias("index_name"),
-        F.concat_ws("-", fingerprint, "copy").alias("doc_id"),
+        F.sha2(F.concat_ws("/", "body", *origin), 256).alias("fingerprint"),
         "body",
+        "copies",
     )
+    doc_id = F.concat_ws("-", "fingerprint", "copy").alias("doc_id")
+    return expand_copies(originals).select("index_name", doc_id, "body")
 
 
 def with_fields(documents: DataFrame, names: Sequence[str] = LAKE_COLUMNS) -> DataFrame:

@@ -8,7 +8,7 @@ from probelake.runtime import literal_frame, materialize
 
 
 def link_to_least(members: DataFrame, group: str, node: str) -> DataFrame:
-    """Edges ``(a, b)`` that connect all nodes of each group: one per member, to the least member."""
+    """Edges ``(a, b)`` that connect each group: one from every member to the least member."""
     least = members.groupBy(group).agg(F.min(node).alias("b"))
     return members.join(least, group).select(F.col(node).alias("a"), "b")
 

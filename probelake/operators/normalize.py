@@ -23,7 +23,7 @@ def is_blank() -> Column:
 
 def is_valid() -> Column:
     """Whether a checked line is a JSON object with a real start time."""
-    return F.col("start_time").isNotNull()
+    return F.col("date").isNotNull()
 
 
 def line_hash() -> Column:
@@ -42,9 +42,8 @@ def _with_parsed(lines: DataFrame, parsed: Column) -> DataFrame:
     return (
         lines.select("*", F.inline(parsed))
         .select("*", F.explode(F.array(parse_utc_time(time_text))).alias("start_time"))
-        .withColumns(
-            {"date": utc_day("start_time"), "reason": reason, "doc_id": F.sha2("line", 256)}
-        )
+        .withColumn("date", utc_day("start_time"))
+        .withColumns({"reason": reason, "doc_id": F.sha2("line", 256)})
         .drop("is_object", "time_text")
     )
 
@@ -86,6 +85,16 @@ def valid_measurements(lines: DataFrame, sources: Sequence[SourceSpec] = APPS) -
     return normalize(lines, sources).where(is_valid())
 
 
+def parse_delivery(lines: DataFrame, sources: Sequence[SourceSpec] = APPS) -> DataFrame:
+    """All numbered lines, cut down to what loads need. Only rejected ones keep their text."""
+    return normalize(lines, sources, keep_blank=True).select(
+        *("object_key", "line_no", "upload_day", *LINE_KEY, "reason"),
+        F.when(F.col("reason").isNotNull(), F.col("line")).alias("line"),
+        *LAKE_COLUMNS,
+        *extra_columns(sources),
+    )
+
+
 def as_delivered(measurements: DataFrame, sources: Sequence[SourceSpec]) -> DataFrame:
     """The columns that a load which keeps repeats stores: the values and the load's origin."""
     return measurements.select(*LAKE_COLUMNS, *extra_columns(sources), "test_folder", "upload_day")

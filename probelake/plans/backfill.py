@@ -13,9 +13,8 @@ from pyspark.sql import functions as F
 from probelake.functions.common import span
 from probelake.functions.keys import innermost_test
 from probelake.operators.normalize import as_delivered, is_valid, normalize
-from probelake.plans.merging import merge_delivery
+from probelake.plans.merging import merge_parsed
 from probelake.runtime import cached, literal_frame
-from probelake.schema import LAKE_COLUMNS
 from probelake.sources.archive import Archive, GzipFiles
 from probelake.sources.catalog import SECTION, Catalog, Section, entry_day
 from probelake.sources.lake import Lake, uploaded_between
@@ -28,7 +27,9 @@ log = logging.getLogger(__name__)
 
 def _loaded_from(sections: Sequence[Section]) -> Column:
     """A filter for the lake rows of catalogue sections, which Parquet statistics can answer."""
-    years = [uploaded_between([test], date(year, 1, 1), date(year, 12, 31)) for year, test in sections]
+    years = [
+        uploaded_between([test], date(year, 1, 1), date(year, 12, 31)) for year, test in sections
+    ]
     return reduce(or_, years)
 
 
@@ -64,17 +65,13 @@ def _files_to_load(catalog: Catalog, sections: Sequence[Section]) -> DataFrame:
     return files_of_tests(catalog.read(sections), (test for _, test in sections))
 
 
-def lines_of_days(
-    catalog: Catalog,
-    first_day: date,
-    last_day: date,
-    sources: Sequence[SourceSpec] = APPS,
-    archive: Archive = GzipFiles(),
+def files_of_days(
+    catalog: Catalog, first_day: date, last_day: date, sources: Sequence[SourceSpec] = APPS
 ) -> DataFrame:
-    """The numbered lines of the sources' catalogued uploads in a range of days."""
+    """The catalogue entries of the sources' uploads in a range of days."""
     years = range(first_day.year, last_day.year + 1)
     entries = _files_to_load(catalog, list(product(years, [source.folder for source in sources])))
-    return archive.lines_of(entries.where(entry_day().between(first_day, last_day)))
+    return entries.where(entry_day().between(first_day, last_day))
 
 
 def backfill_days(
@@ -87,8 +84,8 @@ def backfill_days(
     archive: Archive = GzipFiles(),
 ) -> None:
     """Merge the catalogued uploads of a range of days into the lake, all sources in one scan."""
-    lines = lines_of_days(catalog, first_day, last_day, sources, archive)
-    merge_delivery(lines, lake, quarantine, sources)
+    files = files_of_days(catalog, first_day, last_day, sources)
+    merge_parsed(archive.parsed_lines_of(files, sources), lake, quarantine, sources)
 
 
 class BackfillProgress:
@@ -133,8 +130,8 @@ def resume_backfill(
     run = max(finished.values(), default=0) + 1
     pending = [unit for unit in dict.fromkeys(units) if unit not in finished]
     for step in batched(pending, units_per_step):
-        lines = archive.lines_of(_files_to_load(catalog, step))
-        with cached(normalize(lines, sources, keep_blank=True).drop("line", "doc_id")) as parsed:
+        lines = archive.parsed_lines_of(_files_to_load(catalog, step), sources)
+        with cached(lines.drop("line_no", "line", "doc_id", "reason")) as parsed:
             rows = as_delivered(parsed.where(is_valid()), sources)
             lake.replace_load(rows, _loaded_from(step), sweep=True)
             progress.record(step, run, parsed)

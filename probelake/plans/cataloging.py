@@ -110,7 +110,7 @@ def catalog_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def catalog_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Update the catalogue of a dataset's earlier listing to its current one; return the changes."""
+    """Update the catalogue of a dataset's earlier listing to the current one; list the changes."""
     catalog_dir = scratch_folder(spark, "catalog")
     build_catalog(read_table(spark, data_dir, "earlier_listing"), catalog_dir)
     return refresh_catalog(read_table(spark, data_dir, "object_listing"), catalog_dir)

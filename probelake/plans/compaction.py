@@ -21,8 +21,10 @@ TARGET_FILE_BYTES = 128 << 20
 # Written below the new lake once it is verified. Readers switch over when it appears.
 MANIFEST_FOLDER = "_manifest"
 
-# The first pass has to guess how well rows compress; later passes measure it per folder.
+# A folder that fits one file even at this row size needs no trial. For each of the others, about
+# this many rows are written on trial to learn how well they compress.
 _GUESSED_ROW_BYTES = 24
+_TRIAL_ROWS = 500_000
 _MAX_RESIZE_PASSES = 4
 
 _FOLDER = list(BY_MONTH_AND_APP)
@@ -32,6 +34,11 @@ class CompactionError(RuntimeError):
     """The rewritten lake is not fit to replace the old one."""
 
 
+def _with_lots(stored: DataFrame) -> DataFrame:
+    """Add ``lot``, a repeatable hash of the row's place in the scan. It spreads even equal rows."""
+    return stored.withColumn("lot", F.xxhash64(F.monotonically_increasing_id()))
+
+
 def _write(lake: Lake, stored: DataFrame, sizes: DataFrame, target_bytes: int) -> None:
     """Write the folders in ``sizes`` with as many files as their ``bytes`` call for."""
     files = F.greatest(F.round(F.col("bytes") / target_bytes).cast("long"), F.lit(1))
@@ -39,12 +46,10 @@ def _write(lake: Lake, stored: DataFrame, sizes: DataFrame, target_bytes: int) -
         parallelism(stored.sparkSession),
         math.ceil((sizes.agg(F.sum("bytes")).first()[0] or 0) / target_bytes),
     )
-    # A row's place in the scan spreads even equal rows, and is the same when a task is repeated.
-    numbered = stored.withColumn("place", F.monotonically_increasing_id())
     # The files of a folder go to neighbouring tasks, so no two of them fall together.
-    task = F.pmod(F.hash(*_FOLDER) + F.pmod(F.xxhash64("place"), "files"), F.lit(tasks))
+    task = F.pmod(F.hash(*_FOLDER) + F.pmod("lot", "files"), F.lit(tasks))
     (
-        join_null_safe(numbered, sizes.select(*_FOLDER, files.alias("files")), _FOLDER)
+        join_null_safe(_with_lots(stored), sizes.select(*_FOLDER, files.alias("files")), _FOLDER)
         .repartitionById(tasks, task.cast("int"))
         .select(*stored.columns)
         .sortWithinPartitions(*_FOLDER, *lake.table.sort_by)
@@ -70,6 +75,22 @@ def _measure(lake: Lake, columns: Sequence[str]) -> DataFrame:
     return materialize(folders, "compacted-folders")
 
 
+def _estimate_sizes(
+    stored: DataFrame, folders: DataFrame, trial: Lake, target_bytes: int
+) -> DataFrame:
+    """Add the expected ``bytes`` to counted folders, so that large ones are written only once."""
+    large = folders.where(F.col("rows") * _GUESSED_ROW_BYTES > target_bytes)
+    if large.isEmpty():
+        return folders.withColumn("bytes", F.col("rows") * _GUESSED_ROW_BYTES)
+    candidates = join_null_safe(_with_lots(stored), large, _FOLDER)
+    trial.table.append(candidates.where(F.pmod("lot", "rows") < _TRIAL_ROWS))
+    measured = _measure(trial, _FOLDER).select(
+        *_FOLDER, (F.col("bytes") / F.col("rows")).alias("row_bytes")
+    )
+    expected = F.col("rows") * F.coalesce("row_bytes", F.lit(_GUESSED_ROW_BYTES))
+    return join_null_safe(folders, measured, _FOLDER, "left").withColumn("bytes", expected)
+
+
 def compact(rows: DataFrame, target_dir: str, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
     """Rewrite the rows of a stored lake into a new folder and return its manifest.
 
@@ -77,14 +98,15 @@ def compact(rows: DataFrame, target_dir: str, target_bytes: int = TARGET_FILE_BY
     are written again with their measured size. The manifest, one row per folder, is stored last,
     after row counts and checksums have proved that no row changed.
     """
-    if any_match(rows.sparkSession, f"{escape_glob(target_dir)}/*"):
+    spark = rows.sparkSession
+    if any_match(spark, f"{escape_glob(target_dir)}/*"):
         raise CompactionError(f"{target_dir} is not empty; compact into a new folder")
     extra = [name for name in rows.columns if name not in (*MEASUREMENT, *ORIGIN)]
-    lake = Lake(rows.sparkSession, target_dir, BY_MONTH_AND_APP, extra)
+    lake = Lake(spark, target_dir, BY_MONTH_AND_APP, extra)
     stored = lake.to_stored(rows)
     before = materialize(stored.groupBy(*_FOLDER).agg(*content(stored.columns)), "lake-folders")
-    guessed = before.withColumn("bytes", F.col("rows") * _GUESSED_ROW_BYTES)
-    _write(lake, stored, guessed, target_bytes)
+    trial = Lake(spark, scratch_folder(spark, "compaction-trial"), BY_MONTH_AND_APP, extra)
+    _write(lake, stored, _estimate_sizes(stored, before, trial, target_bytes), target_bytes)
 
     badly_sized = (F.col("files") > F.ceil(F.col("bytes") * 2 / target_bytes)) | (
         F.col("largest_file") > 2 * target_bytes

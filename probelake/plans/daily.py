@@ -85,7 +85,8 @@ class RunLog:
             (run_date, folder, order, *astuple(result))
             for order, (folder, result) in enumerate(results.items(), start=1)
         ]
-        self.table.overwrite_partitions(literal_frame(self.table.spark, records, self.table.columns))
+        tasks = literal_frame(self.table.spark, records, self.table.columns)
+        self.table.overwrite_partitions(tasks)
 
     def read(self, run_date: date) -> DataFrame:
         """The task records of one run."""

@@ -15,10 +15,10 @@ from probelake.operators.documents import (
 )
 from probelake.operators.joins import join_null_safe
 from probelake.operators.order_statistics import rank_within
-from probelake.runtime import cached, materialize, scratch_folder
+from probelake.runtime import materialize, scratch_folder
 from probelake.schema import LAKE_COLUMNS
 from probelake.sources.datasets import lake_rows, read_table
-from probelake.sources.index import DOCUMENT_KEY, STORED_DOCUMENT, IndexFolder, IndexTarget
+from probelake.sources.index import STORED_DOCUMENT, IndexFolder, IndexTarget
 
 
 class IndexMismatchError(RuntimeError):

@@ -1,13 +1,16 @@
-"""Validated loading: bad lines go to quarantine, and every other line into the lake exactly once."""
+"""Validated loading: bad lines go to quarantine, and all others into the lake exactly once."""
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from probelake.operators.documents import to_documents
-from probelake.operators.normalize import check_lines, distinct_measurements, is_valid, normalize
+from probelake.operators.normalize import (
+    check_lines,
+    distinct_measurements,
+    is_valid,
+    parse_delivery,
+)
 from probelake.runtime import cached, scratch_folder
 from probelake.schema import LAKE_COLUMNS
 from probelake.sources.datasets import app_lines, read_table, uploaded_lines
@@ -17,41 +20,24 @@ from probelake.sources.quarantine import Quarantine
 from probelake.sources.specs import APPS, WEB_CONNECTIVITY, SourceSpec, extra_columns
 
 
-@contextmanager
-def validated(
-    lines: DataFrame, quarantine: Quarantine, sources: Sequence[SourceSpec] = APPS
-) -> Iterator[DataFrame]:
-    """Quarantine the rejected lines and provide the valid ones as measurements.
-
-    The raw text is read and parsed once. What is kept for the block holds the text of rejected
-    lines only.
-    """
-    rejected = F.col("reason").isNotNull()
-    slim = normalize(lines, sources).withColumns(
-        {name: F.when(rejected, F.col(name)) for name in ("object_key", "line")}
-    )
-    with cached(slim) as parsed:
-        quarantine.add(parsed)
-        yield parsed.where(is_valid())
-
-
-def merge_delivery(
-    lines: DataFrame,
+def merge_parsed(
+    parsed: DataFrame,
     lake: Lake,
     quarantine: Quarantine,
     sources: Sequence[SourceSpec] = APPS,
     index: IndexTarget | None = None,
 ) -> None:
-    """Merge numbered lines into the lake and, if given, send the same rows on to an index.
+    """Merge parsed lines into the lake and, if given, send the same rows on to an index.
 
     Late lines join their own date and repeated lines add nothing, so deliveries may overlap and
-    a stopped merge may simply be run again.
+    a stopped merge may simply be run again. The raw text is read once for all targets.
     """
     extra = extra_columns(sources)
     if undeclared := sorted(set(extra) - set(lake.columns)):
         raise ValueError(f"the lake does not declare the extra columns {undeclared}")
-    with validated(lines, quarantine, sources) as measurements:
-        rows = distinct_measurements(measurements, extra)
+    with cached(parsed):
+        quarantine.add(parsed)
+        rows = distinct_measurements(parsed.where(is_valid()), extra)
         if index is None:
             lake.merge(rows)
             return
@@ -60,6 +46,17 @@ def merge_delivery(
             index.add(to_documents(rows, distinct=True))
 
 
+def merge_delivery(
+    lines: DataFrame,
+    lake: Lake,
+    quarantine: Quarantine,
+    sources: Sequence[SourceSpec] = APPS,
+    index: IndexTarget | None = None,
+) -> None:
+    """Parse numbered lines and merge them as ``merge_parsed`` does."""
+    merge_parsed(parse_delivery(lines, sources), lake, quarantine, sources, index)
+
+
 def quarantine_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set aside each app line of a dataset that cannot become a dated measurement."""
     quarantine = Quarantine(spark, scratch_folder(spark, "quarantine"))

@@ -110,15 +110,15 @@ def storage_report(listing: DataFrame) -> DataFrame:
 
 
 def catalog_day_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``day_coverage`` of a dataset's listing."""
+    """Show how much a dataset's bucket holds for each calendar day, empty days included."""
     return day_coverage(read_table(spark, data_dir, "object_listing"))
 
 
 def catalog_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``upload_gaps`` of a dataset's listing."""
+    """Find the stretches of days for which a dataset's bucket has no file of a test."""
     return upload_gaps(read_table(spark, data_dir, "object_listing"))
 
 
 def archive_storage_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``storage_report`` of a dataset's listing."""
+    """Size up a dataset's bucket by year, test and file type before a backfill."""
     return storage_report(read_table(spark, data_dir, "object_listing"))

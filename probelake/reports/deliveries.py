@@ -171,27 +171,27 @@ def unlisted_files(lines: DataFrame, listing: DataFrame) -> DataFrame:
 
 
 def duplicate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``repeated_lines`` of a dataset's app lines."""
+    """Trace the measurements that a dataset received more than once to their first file."""
     return repeated_lines(app_lines(spark, data_dir))
 
 
 def ingest_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``line_accounts`` of a dataset's app lines."""
+    """Prove that no line of a dataset goes missing between upload and lake."""
     return line_accounts(app_lines(spark, data_dir))
 
 
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``late_arrivals`` of a dataset's app lines."""
+    """Show how late a dataset's lines arrive, and so how far back loads must reach."""
     return late_arrivals(app_lines(spark, data_dir))
 
 
 def overwrite_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``overwrite_losses`` of a dataset's app lines."""
+    """Name the partitions that daily overwrites of a dataset's uploads would leave short."""
     return overwrite_losses(app_lines(spark, data_dir))
 
 
 def approx_upload_delay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``upload_delays`` of a dataset's app lines."""
+    """Estimate how long a dataset's measurements take to reach the bucket, per app and year."""
     return upload_delays(app_lines(spark, data_dir), read_table(spark, data_dir, "object_listing"))
 
 

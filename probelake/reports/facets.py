@@ -27,7 +27,7 @@ FREQUENT_SHARE = 0.0075
 
 
 def world_map(rows: DataFrame, countries: DataFrame) -> DataFrame:
-    """Blocking per country, with unmeasured map areas and measured codes that are not on the map."""
+    """Blocking per country, with unmeasured map areas and measured codes that the map lacks."""
     measured = (
         rows.groupBy(*SERIES)
         .agg(*blocking_counts())
@@ -121,25 +121,25 @@ def frequent_values(rows: DataFrame, facets: Sequence[str] = TEXT_FACETS) -> Dat
 
 
 def country_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``world_map`` of a dataset's lake."""
+    """Feed the dashboard's world map from a dataset's lake."""
     return world_map(lake_rows(spark, data_dir), read_table(spark, data_dir, "countries"))
 
 
 def country_month_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``country_months`` of a dataset's lake."""
+    """Feed the dashboard's grid of countries and months from a dataset's lake."""
     return country_months(lake_rows(spark, data_dir))
 
 
 def facet_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``filter_counts`` of a dataset's lake."""
+    """Count a dataset's lake at the finest grain that the dashboard can filter on."""
     return filter_counts(lake_rows(spark, data_dir))
 
 
 def facet_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``filter_totals`` of a dataset's lake."""
+    """Precompute a dataset's totals, so that any setting of the filters is a single lookup."""
     return filter_totals(lake_rows(spark, data_dir))
 
 
 def approx_top_facet_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``frequent_values`` of a dataset's lake."""
+    """Estimate the operators, resolvers and failures behind most blocking in a dataset's lake."""
     return frequent_values(lake_rows(spark, data_dir))

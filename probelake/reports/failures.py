@@ -109,22 +109,22 @@ def technique_changes(rows: DataFrame, min_failures: int = 5) -> DataFrame:
 
 
 def failure_classify(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``classify`` of a dataset's lake."""
+    """Say of every measurement in a dataset's lake whether and how it was blocked."""
     return classify(lake_rows(spark, data_dir))
 
 
 def failure_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``class_shares`` of a dataset's lake."""
+    """Show which kinds of interference each app met in each year of a dataset's lake."""
     return class_shares(lake_rows(spark, data_dir))
 
 
 def failure_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``signatures`` of a dataset's lake."""
+    """Reduce a dataset's free-text failures to patterns that may deserve a class of their own."""
     return signatures(lake_rows(spark, data_dir))
 
 
 def tls_interception_networks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``intercepting_networks`` of a dataset's lake."""
+    """Find the networks in a dataset's lake that present forged certificates."""
     return intercepting_networks(lake_rows(spark, data_dir))
 
 

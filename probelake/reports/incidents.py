@@ -177,22 +177,22 @@ def silences(
 
 
 def blocking_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``episodes`` of a dataset's lake."""
+    """List when each block in a dataset's lake began, ended and was seen to be lifted."""
     return episodes(lake_rows(spark, data_dir))
 
 
 def blocking_spike_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``spike_scores`` of a dataset's lake."""
+    """Score the days of a dataset's lake so that sudden new blocks stand out."""
     return spike_scores(lake_rows(spark, data_dir))
 
 
 def global_outage_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``outage_days`` of a dataset's lake."""
+    """Find the days in a dataset's lake on which an app was down rather than censored."""
     return outage_days(lake_rows(spark, data_dir))
 
 
 def measurement_silences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``silences`` of a dataset's lake."""
+    """Find likely full shutdowns: busy countries that vanish from a dataset's lake for days."""
     return silences(lake_rows(spark, data_dir))
 
 

@@ -94,12 +94,12 @@ def search(
 
 
 def index_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``index_statistics`` of a dataset's index."""
+    """Report the size and date range of each yearly index in a dataset."""
     return index_statistics(read_table(spark, data_dir, "index_docs"))
 
 
 def lake_index_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``reconcile`` of a dataset's lake and index."""
+    """Find the loads that a dataset's index missed or received twice."""
     return reconcile(lake_rows(spark, data_dir), read_table(spark, data_dir, "index_docs"))
 
 

@@ -125,20 +125,20 @@ def dns_by_resolver(rows: DataFrame) -> DataFrame:
 
 
 def blocking_mechanism_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``monthly_mechanisms`` of a dataset's lake."""
+    """Follow DNS blocking against TCP blocking through the months of a dataset's lake."""
     return monthly_mechanisms(lake_rows(spark, data_dir))
 
 
 def blocking_peak(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``peaks`` of a dataset's lake."""
+    """Find when each mechanism was used most against each app in a dataset's lake."""
     return peaks(lake_rows(spark, data_dir))
 
 
 def blocking_persistence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``persistence`` of a dataset's lake."""
+    """Tell lasting from passing blocking for each country in a dataset's lake."""
     return persistence(lake_rows(spark, data_dir))
 
 
 def resolver_dns_blocking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``dns_by_resolver`` of a dataset's lake."""
+    """Show where in a dataset's lake another resolver gets around DNS blocking."""
     return dns_by_resolver(lake_rows(spark, data_dir))

@@ -176,25 +176,25 @@ def coverage(rows: DataFrame, sketch_dir: str) -> DataFrame:
 
 
 def top_blocking_networks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``worst_networks`` of a dataset's lake."""
+    """Name the five networks that block most in each country of a dataset's lake."""
     return worst_networks(lake_rows(spark, data_dir))
 
 
 def blocking_scope(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``scopes`` of a dataset's lake."""
+    """Judge whether each month's blocking in a dataset's lake was national or an operator's own."""
     return scopes(lake_rows(spark, data_dir))
 
 
 def cross_app_blocking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``apps_down_together`` of a dataset's lake."""
+    """Show which apps the countries in a dataset's lake block together."""
     return apps_down_together(lake_rows(spark, data_dir))
 
 
 def network_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``name_history`` of a dataset's lake."""
+    """Date the renames of each network's operator in a dataset's lake."""
     return name_history(lake_rows(spark, data_dir))
 
 
 def approx_network_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``coverage`` of a dataset's lake."""
+    """Estimate how many networks a dataset's lake has measured, and how many of them block."""
     return coverage(lake_rows(spark, data_dir), scratch_folder(spark, "coverage-sketches"))

@@ -39,7 +39,8 @@ missed AS (
     SELECT day, test_folder FROM entries
 ),
 runs AS (
-    SELECT *, day - CAST(row_number() OVER (PARTITION BY test_folder ORDER BY day) AS INTEGER) AS run
+    SELECT *,
+        day - CAST(row_number() OVER (PARTITION BY test_folder ORDER BY day) AS INTEGER) AS run
     FROM missed
 )
 SELECT test_folder, min(day) AS gap_start, max(day) AS gap_end,

@@ -76,11 +76,14 @@ def release_comparison(lines: DataFrame) -> DataFrame:
     excess = F.col("blocked") - F.col("expected_blocked")
     return (
         valid_measurements(lines, sources)
-        .select("test_folder", line_hash(), *SERIES, *RELEASE, "date", is_blocked().alias("blocked"))
+        .withColumn("blocked", is_blocked())
+        .select("test_folder", line_hash(), *SERIES, *RELEASE, "date", "blocked")
         .distinct()
         .groupBy(*SERIES, month_of().alias("month"), *RELEASE)
         .agg(
-            F.count("*").alias("measurements"), F.count_if("blocked").alias("blocked"), *span("date")
+            F.count("*").alias("measurements"),
+            F.count_if("blocked").alias("blocked"),
+            *span("date"),
         )
         .withColumn("expected_blocked", F.col("measurements") * rate)
         .withColumn("variance", F.col("expected_blocked") * (1 - rate))

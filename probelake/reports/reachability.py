@@ -99,7 +99,7 @@ def platform_comparison(rows: DataFrame) -> DataFrame:
 
 
 def balanced_by_network(rows: DataFrame) -> DataFrame:
-    """Monthly accessibility per country and app, as measured and with all networks weighing the same.
+    """Monthly accessibility per country and app, as measured and with equal weight per network.
 
     A few eager probes can supply most of a country's measurements. ``effective_networks`` is the
     number of equally busy networks that the sample is worth; near 1, it speaks for one operator.
@@ -122,22 +122,22 @@ def balanced_by_network(rows: DataFrame) -> DataFrame:
 
 
 def accessibility_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``monthly_accessibility`` of a dataset's lake."""
+    """Follow month by month how often each app in a dataset's lake could be reached."""
     return monthly_accessibility(lake_rows(spark, data_dir))
 
 
 def accessibility_change(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``monthly_changes`` of a dataset's lake."""
+    """Flag the months of a dataset's lake in which an app's accessibility fell sharply."""
     return monthly_changes(lake_rows(spark, data_dir))
 
 
 def accessibility_before_after(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``before_and_after`` the end of 2023 in a dataset's lake."""
+    """Test where in a dataset's lake an app's accessibility changed with the end of 2023."""
     return before_and_after(lake_rows(spark, data_dir), date(2023, 12, 31))
 
 
 def platform_accessibility(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``platform_comparison`` of a dataset's lake."""
+    """Check whether some device platforms in a dataset's lake meet more blocking than others."""
     return platform_comparison(lake_rows(spark, data_dir))
 
 

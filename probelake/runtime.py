@@ -17,6 +17,8 @@ SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording a Python call site for every column expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Jobs repeat their steps per delivery; with the default of 100, each would be compiled anew.
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 

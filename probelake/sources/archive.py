@@ -1,15 +1,16 @@
 """The raw archive: gzip JSON-lines files in a bucket, or a table that holds their lines."""
 
 import math
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
-from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from probelake.functions.common import span
 from probelake.functions.keys import (
     MEASUREMENT_SUFFIX,
     day_prefix,
@@ -18,6 +19,7 @@ from probelake.functions.keys import (
     key_of_path,
     parent_folder,
 )
+from probelake.operators.normalize import parse_delivery
 from probelake.runtime import empty_frame, parallelism
 from probelake.schema import LISTING, ddl
 from probelake.sources.object_store import S3A_SETTINGS, ObjectStore
@@ -29,18 +31,19 @@ from probelake.sources.paths import (
     listing_per_core,
     qualified,
 )
+from probelake.sources.specs import SourceSpec
 
 _FILE_ORIGIN = {"object_key": "string", "upload_day": "date", "test_folder": "string"}
 _NUMBERED_LINE = {**_FILE_ORIGIN, "line_no": "bigint", "line": "string"}
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
 # A task reads about this many compressed bytes; opening a file counts as some bytes too.
-_TASK_BYTES = 128 << 20
+_TASK_BYTES = 64 << 20
 _OPEN_COST_BYTES = 64 << 10
 
 # Gzip cannot be split, so one task unpacks a whole file. Parsing costs far more than unpacking,
 # and the lines of files above this size are therefore dealt out over the cluster before that.
-LARGE_FILE_BYTES = 256 << 20
+LARGE_FILE_BYTES = 64 << 20
 
 
 def object_store(spark: SparkSession) -> ObjectStore:
@@ -48,15 +51,28 @@ def object_store(spark: SparkSession) -> ObjectStore:
     return ObjectStore(hadoop_settings(spark, S3A_SETTINGS))
 
 
-class Archive(Protocol):
+def _files(entries: DataFrame) -> DataFrame:
+    return (
+        entries.withColumn("object_key", key_of_path(F.col("path")))
+        .withColumn("upload_day", key_day(F.col("object_key")))
+        .select("path", *_FILE_ORIGIN)
+    )
+
+
+class Archive(ABC):
     """Anything that can deliver the lines of catalogued files."""
 
+    @abstractmethod
     def lines_of(self, entries: DataFrame) -> DataFrame:
         """The numbered lines of the files that catalogue entries name."""
 
+    def parsed_lines_of(self, entries: DataFrame, sources: Sequence[SourceSpec]) -> DataFrame:
+        """The same lines after ``parse_delivery``."""
+        return parse_delivery(self.lines_of(entries), sources)
+
 
 @dataclass(frozen=True)
-class GzipFiles:
+class GzipFiles(Archive):
     """Reads files straight from their paths, without listing the bucket.
 
     Paths stay in a DataFrame, and each task streams its share of the files. Objects that were
@@ -73,7 +89,8 @@ class GzipFiles:
         lines = empty_frame(entries.sparkSession, _NUMBERED_LINE)
         for large, files, cost in kinds.collect():
             tasks = max(parallelism(entries.sparkSession), math.ceil(cost / _TASK_BYTES))
-            part = self.read(entries.where(is_large == large).repartition(min(tasks, files), "path"))
+            chosen = entries.where(is_large == large)
+            part = self.read(chosen.repartition(min(tasks, files), "path"))
             if large:
                 tasks = min(tasks, files * parallelism(entries.sparkSession))
                 part = part.repartition(tasks, "object_key", "line_no")
@@ -82,13 +99,8 @@ class GzipFiles:
 
     def read(self, entries: DataFrame) -> DataFrame:
         """Like ``lines_of``, for entries that are spread over tasks already. Works on streams."""
-        files = (
-            entries.withColumn("object_key", key_of_path(F.col("path")))
-            .withColumn("upload_day", key_day(F.col("object_key")))
-            .select("path", *_FILE_ORIGIN)
-        )
         store = object_store(entries.sparkSession)
-        lines = files.mapInArrow(
+        lines = _files(entries).mapInArrow(
             partial(store.read_lines, ignore_missing=self.ignore_missing_files),
             ddl({**_NUMBERED_LINE, "line": "binary"}),
         )
@@ -96,15 +108,23 @@ class GzipFiles:
 
 
 @dataclass(frozen=True)
-class LineTable:
+class LineTable(Archive):
     """Reads files from a table that already holds the archive line by line."""
 
     lines: DataFrame
 
     def lines_of(self, entries: DataFrame) -> DataFrame:
         """The numbered lines of the files that catalogue entries name."""
-        files = entries.select(key_of_path(F.col("path")).alias("object_key"), "test_folder")
-        return self.lines.join(files, files.columns, "semi")
+        return self.lines.join(_files(entries), ["object_key", "test_folder"], "semi")
+
+    def parsed_lines_of(self, entries: DataFrame, sources: Sequence[SourceSpec]) -> DataFrame:
+        """Parse the lines of the entries' days first, so that the join shuffles no raw text."""
+        files = _files(entries)
+        first_day, last_day = files.agg(*span("upload_day")).first()
+        lines = self.lines.where(F.col("upload_day").between(first_day, last_day))
+        key = ["object_key", "test_folder"]
+        # Entries are unique. A semi join would do, but the optimizer moves it back below the parse.
+        return parse_delivery(lines, sources).join(files.select(*key), key)
 
 
 def calendar(spark: SparkSession, first_day: date, last_day: date) -> DataFrame:

@@ -41,7 +41,8 @@ def folder_name(text: Column) -> Column:
 
 def uploaded_between(folders: Sequence[str], first_day: date, last_day: date) -> Column:
     """A filter for the rows that loads took from the folders' uploads of a range of days."""
-    return F.col("test_folder").isin(list(folders)) & F.col("upload_day").between(first_day, last_day)
+    on_days = F.col("upload_day").between(first_day, last_day)
+    return on_days & F.col("test_folder").isin(list(folders))
 
 
 class Lake:

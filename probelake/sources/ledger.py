@@ -6,7 +6,6 @@ the same summary whatever the order, batching and repetition, and no line is eve
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from probelake.functions.blocking import flag_raised, is_blocked
 from probelake.functions.times import month_of

@@ -25,9 +25,12 @@ NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 # receives a placeholder row with this column set, which reads skip.
 _VACANT = "_vacant"
 
-# Creating a file costs time however few rows it gets, so small writes must not be merged into
-# one task.
-_WRITE_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b"}
+# Rebalancing takes adaptive execution. Creating a file costs time however few rows it gets, so
+# small writes must not be merged into one task.
+_WRITE_SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b",
+}
 
 
 def write_partitions(
@@ -73,7 +76,7 @@ class PartitionedTable:
     """A snappy Parquet table with a declared schema.
 
     The first partition column takes few values (a calendar unit, an index name, a bucket number).
-    Reads select folders on that level by name, so a job never lists more of the table than it needs.
+    Reads select folders on that level by name, so a job lists no more of the table than it needs.
     """
 
     spark: SparkSession
@@ -142,7 +145,7 @@ class PartitionedTable:
         self._write(rows, overwrite=self.exists())
 
     def replace_partitions(self, partitions: DataFrame, rows: DataFrame) -> None:
-        """Like ``overwrite_partitions``, but the given partitions end up empty if they get no row."""
+        """Like ``overwrite_partitions``, but given partitions that get no row end up empty."""
         if not self.exists():
             self.append(rows)
             return

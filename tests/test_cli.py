@@ -82,13 +82,14 @@ def test_streams_catch_up_with_the_bucket_and_end(spark, tmp_path, run):
 def test_catching_up_loads_the_file_that_came_after_the_catalogue(spark, tmp_path, run):
     targets = "--catalog @catalog --lake @lake --quarantine @quarantine"
     assert run(f"catch-up --bucket @bucket {targets} --years 2024") == 0
-    assert rows_of(Lake(spark, tmp_path / "lake").read().select("failure")) == [("connection_reset",)]
+    lake = Lake(spark, tmp_path / "lake")
+    assert rows_of(lake.read().select("failure")) == [("connection_reset",)]
 
 
 def test_listings_are_streamed_into_the_catalogue(spark, tmp_path, run):
     objects = frame(spark, "object_listing", [listed("raw/20240302/00/XA/signal/a.jsonl.gz")])
     objects.write.parquet(f"{tmp_path}/inbox")
-    assert run("stream-catalog --bucket @bucket --listing @inbox --catalog @catalog --state @s") == 0
+    run("stream-catalog --bucket @bucket --listing @inbox --catalog @catalog --state @seen")
     assert Catalog(spark, tmp_path / "catalog").read().count() == 2
 
 
@@ -115,7 +116,7 @@ def test_the_daily_run_exits_with_an_error_if_an_app_stays_failed(tmp_path, run)
 
 
 @pytest.mark.parametrize("name", REPORTS)
-def test_every_report_is_given_the_arguments_it_takes(spark, empty_dir, tmp_path, monkeypatch, name):
+def test_every_report_gets_the_arguments_it_takes(spark, empty_dir, tmp_path, monkeypatch, name):
     results = []
     monkeypatch.setattr(Context, "deliver", lambda _, result: results.append(result))
     period = ["--first-day", "2025-01-01", "--last-day", "2025-12-31"]

@@ -45,6 +45,14 @@ def test_an_existing_lake_keeps_its_layout(spark, tmp_path):
         Lake(spark, tmp_path, BY_MONTH)
 
 
+def test_a_plain_lake_that_other_jobs_wrote_can_be_read_and_loaded_into(spark, tmp_path):
+    earlier = rows(spark, measurement(country="007"), measurement(country="NA"), {})
+    earlier.write.partitionBy("date", "country", "application").parquet(f"{tmp_path}/lake")
+    lake = Lake(spark, tmp_path / "lake")
+    lake.overwrite_days(rows(spark, blocked(country="NA")))
+    assert contents(lake) == bag(rows(spark, measurement(country="007"), blocked(country="NA"), {}))
+
+
 def test_the_day_layout_has_one_snappy_file_per_date_country_and_app(spark, tmp_path):
     Lake(spark, tmp_path).append(rows(spark, *[measurement()] * 50).repartition(7))
     (file,) = data_files(tmp_path)
@@ -121,6 +129,14 @@ def test_compaction_reaches_the_target_size_without_touching_the_old_lake(
     assert data_files(tmp_path / "new" / compaction.MANIFEST_FOLDER)
 
 
+def test_a_trial_write_saves_compaction_a_second_pass(spark, tmp_path, monkeypatch):
+    write, passes = compaction._write, []
+    monkeypatch.setattr(compaction, "_write", lambda *arguments: passes.append(write(*arguments)))
+    compressible = rows(spark, *[measurement()] * 30_000)
+    manifest = compaction.compact(compressible, str(tmp_path), target_bytes=100_000)
+    assert (len(passes), manifest.first().files) == (1, 1)
+
+
 def test_compaction_publishes_nothing_if_a_row_changed(tmp_path, uneven_lake, monkeypatch):
     write = compaction._write
 

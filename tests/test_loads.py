@@ -120,7 +120,8 @@ def test_catching_up_reads_only_new_and_rewritten_files_and_survives_a_stop(
     added = upload("2021-01-01", [line(probe_asn="added")], "telegram")
     catalog = catalogued(spark, tmp_path, steady + rewritten)
     bucket = Bucket(spark, write_files(tmp_path / "bucket", added))
-    objects = [listed(key_of(steady[0])), listed(key_of(rewritten[0]), 11), listed(key_of(added[0]))]
+    objects = [listed(key_of(rows[0])) for rows in (steady, added)]
+    objects.append(listed(key_of(rewritten[0]), size=11))
     lake, quarantine = Lake(spark, tmp_path / "lake"), Quarantine(spark, tmp_path / "quarantine")
 
     def files_loaded() -> int:
@@ -239,7 +240,10 @@ VERSIONS = [
     upload("2024-04-01", [line(measurement_uid="m", probe_asn="edited")], hour_folder="1"),
     upload(
         "2024-04-01",
-        [line(measurement_uid="m"), line("2023-01-01 00:00:00", measurement_uid="m", probe_asn=None)],
+        [
+            line(measurement_uid="m"),
+            line("2023-01-01 00:00:00", measurement_uid="m", probe_asn=None),
+        ],
         hour_folder="1-b",
     ),
 ]

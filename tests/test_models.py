@@ -76,8 +76,10 @@ def test_country_clusters_are_settled_tight_and_repeatable(spark, data_dir):
         for name, kind in clusters.PROFILE.items()
     )
     sql = f"SELECT country, count(*) AS measurements, {shares} FROM lake WHERE country NOT NULL"
-    assert_matches_sql(result.drop("cluster", "distance"), f"WITH {LAKE} {sql} GROUP BY 1", data_dir)
-    assert bag(clusters.technique_clusters(lake_rows(spark, data_dir).repartition(5))) == bag(result)
+    profile_sql = f"WITH {LAKE} {sql} GROUP BY 1"
+    assert_matches_sql(result.drop("cluster", "distance"), profile_sql, data_dir)
+    reordered = lake_rows(spark, data_dir).repartition(5)
+    assert bag(clusters.technique_clusters(reordered)) == bag(result)
 
     table = result.toPandas()
     profiles, labels = table[list(clusters.PROFILE)].to_numpy(), table["cluster"].to_numpy()
@@ -106,7 +108,8 @@ def test_risk_beats_the_per_app_rate_on_held_out_rows(spark, typical_dir, tmp_pa
     rows = lake_rows(spark, typical_dir)
     scored = risk.score_period(rows, *YEAR_2025, tmp_path / "model")
     cells = rows_of(scored.select("application", "measurements", "blocked", "risk"))
-    rates = {app: (b + 1) / (n + 2) for app, n, b in counted(typical_dir, "application", "year<2025")}
+    history = counted(typical_dir, "application", "year < 2025")
+    rates = {app: (b + 1) / (n + 2) for app, n, b in history}
 
     def loss(chances):
         pairs = zip(cells, chances)
@@ -179,9 +182,12 @@ def test_planted_incidents_get_their_causes(spark):
         for country in places:
             for app in hit_apps:
                 failures.update({(country, app, day): failure for day in days})
-                expected.append((country, app, date(2024, 3, days[0]), date(2024, 3, days[-1]), cause))
+                first, last = date(2024, 3, days[0]), date(2024, 3, days[-1])
+                expected.append((country, app, first, last, cause))
     records = [
-        measurement(f"2024-03-{day:02}", country=c, application=a, failure=failures.get((c, a, day)))
+        measurement(
+            f"2024-03-{day:02}", country=c, application=a, failure=failures.get((c, a, day))
+        )
         for c in countries
         for a in apps
         for day in range(1, 17)
@@ -221,9 +227,11 @@ def test_spellings_are_matched_and_lookalike_companies_are_not(spark):
         )
 
     usual = "Norvia Télécom"
-    forms = ["NORVIA TÉLÉCOM ", "Norvia Te\u0301le\u0301com", "Norvia-Telecom, S.A.", "ＮorviaTelecom"]
+    forms = ["NORVIA TÉLÉCOM ", "Norvia Te\u0301le\u0301com"]
+    forms += ["Norvia-Telecom, S.A.", "ＮorviaTelecom"]
     slips = ["Norvia Telcom", "Norvai Telecom"]
-    apart = ["Korvia Télécom", "Norvia Mobile", "Cable 101 Net", "Cable 102 Net", "???", "!!!", "Ltd"]
+    apart = ["Korvia Télécom", "Norvia Mobile", "Cable 101 Net", "Cable 102 Net"]
+    apart += ["???", "!!!", "Ltd"]
     records = [
         *[seen(usual)] * 5,
         *[seen(name, "AS2") for name in forms],

@@ -4,7 +4,7 @@ from datetime import date
 
 import pytest
 
-from probelake.reports import deliveries, failures, incidents, probes, reachability
+from probelake.reports import deliveries, failures, incidents, probes, quality, reachability
 from tests.comparing import bag, rows_of
 from tests.samples import (
     blocked,
@@ -80,7 +80,7 @@ def test_an_unlisted_file_costs_only_the_lines_that_no_listed_file_has(spark):
 
 
 def test_one_eager_network_does_not_decide_the_balanced_accessibility(spark):
-    records = [*[blocked()] * 98, *[measurement(autonomous_system_number=n) for n in ("AS2", "AS3")]]
+    records = [blocked()] * 98 + [measurement(autonomous_system_number=n) for n in ("AS2", "AS3")]
     (month,) = reachability.balanced_by_network(frame(spark, "lake_rows", records)).collect()
     assert (month.accessibility, month.balanced_accessibility) == pytest.approx((0.02, 2 / 3))
     assert month.effective_networks == pytest.approx(1.04, abs=0.01)
@@ -109,3 +109,13 @@ def test_a_change_of_technique_is_found_across_a_quiet_month(spark):
     assert rows_of(changes.drop("country", "application")) == [
         (date(2024, 4, 1), "dns", 5, 5, date(2024, 2, 1), "tcp_reset")
     ]
+
+
+def test_the_census_sees_through_tricky_values_and_counts_no_broken_line(spark):
+    sound = ['{"a": "x\\":1,\\\\", "b":-0.5e+3}', '{"a":"' + "\\n" * 50_000 + '", "b" : 10}']
+    numbers = ["1.2.3", "01", "1e-2.5", "1.", "--1", "1 2", "+1", "1e"]
+    broken = [f'{{"c":{value}}}' for value in [*numbers, '"\\x"', '"\\u12"', '"\t"', '"a" "b"']]
+    census = quality.field_census(lines_frame(spark, upload("2024-03-01", sound + broken)))
+    assert bag(census.select("field", "json_type", "lines")) == bag(
+        [("a", "string", 2), ("b", "number", 2)]
+    )

@@ -41,7 +41,7 @@ def deliver(spark, inbox: Path, job, records, table="raw_lines") -> None:
 
 
 def deliver_roughly(spark, inbox: Path, job, monkeypatch, table="raw_lines") -> None:
-    """Deliver the awkward table shuffled, in overlapping parts, with a crash that replays a batch."""
+    """Deliver the awkward table shuffled, in overlapping parts, with a crash and a replay."""
     records = awkward_tables()[table]
     random.Random(3).shuffle(records)
     third = len(records) // 3
