@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from probelake.cli.options import Context, command
 from probelake.operators.normalize import as_delivered, valid_measurements
 from probelake.plans import backfill as backfills
-from probelake.plans import cataloging, compaction, index_upkeep, indexing
+from probelake.plans import cataloging, compaction, index_upkeep, indexing, recovery
 from probelake.plans import catch_up as catching_up
 from probelake.plans.daily import RunLog, run_daily
 from probelake.plans.dashboard import DailyDashboard, run_all_layers
@@ -128,6 +128,12 @@ def catch_up(context: Context) -> None:
     context.deliver(arrived)
 
 
+@command("quarantine lake", "layout sources output")
+def recover(context: Context) -> None:
+    """Move quarantined lines whose time is only written unusually into the lake."""
+    context.deliver(recovery.recover(context.quarantine(), context.lake(), context.options.sources))
+
+
 @command(f"{_DAYS} lake", f"layout output {_READING}")
 def overwrite(context: Context) -> None:
     """Replace the lake partitions that upload days touch, and report what each gained or lost."""
@@ -259,6 +265,7 @@ COMMANDS = (
     daily,
     merge,
     catch_up,
+    recover,
     overwrite,
     upsert_latest,
     start_dashboard,

@@ -14,13 +14,14 @@ from probelake.plans.daily import RETRY_DELAY
 from probelake.schema import LISTING, ddl
 from probelake.sources.archive import Bucket, GzipFiles
 from probelake.sources.catalog import CATALOG_TESTS, CATALOG_YEARS, Catalog
-from probelake.sources.index import IndexFolder, IndexTarget, elasticsearch
+from probelake.sources.index import BulkFiles, IndexFolder, IndexTarget, elasticsearch
 from probelake.sources.lake import LAYOUTS, Lake
 from probelake.sources.paths import ANY_FILE_AGE
 from probelake.sources.quarantine import Quarantine
 from probelake.sources.specs import APPS, SOURCES, SourceSpec, declare_source, extra_columns
 
 _CLUSTER_SCHEME = "es://"
+_BULK_SCHEME = "bulk:"
 
 
 def _years(text: str) -> range:
@@ -51,7 +52,7 @@ _OPTIONS = {
     "lake": {"help": "folder of the lake"},
     "layout": {"choices": LAYOUTS, "help": "the folders of a new lake (default: day)"},
     "quarantine": {"help": "folder for what is rejected"},
-    "index": {"help": f"folder of the indexes or, for loads, {_CLUSTER_SCHEME}HOSTS"},
+    "index": {"help": f"a folder or, for loads, {_CLUSTER_SCHEME}HOSTS or {_BULK_SCHEME}FOLDER"},
     "index-option": {
         "type": _setting,
         "action": "append",
@@ -116,10 +117,13 @@ class Context:
         return IndexFolder(self.spark, self.options.index)
 
     def index(self) -> IndexTarget:
-        if not self.options.index.startswith(_CLUSTER_SCHEME):
-            return self.index_folder()
-        nodes = self.options.index.removeprefix(_CLUSTER_SCHEME)
-        return elasticsearch(nodes, dict(self.options.index_option or ()))
+        target = self.options.index
+        if target.startswith(_CLUSTER_SCHEME):
+            options = dict(self.options.index_option or ())
+            return elasticsearch(target.removeprefix(_CLUSTER_SCHEME), options)
+        if target.startswith(_BULK_SCHEME):
+            return BulkFiles(target.removeprefix(_BULK_SCHEME))
+        return self.index_folder()
 
     def arriving_lines(self) -> DataFrame:
         folders = [source.folder for source in self.options.sources]

@@ -37,6 +37,7 @@ REPORTS = {
     "archive_storage_report": (archive.storage_report, "object_listing"),
     "duplicate_lines": (deliveries.repeated_lines, "raw_lines"),
     "ingest_reconciliation": (deliveries.line_accounts, "raw_lines"),
+    "delivery_anomalies": (deliveries.unusual_days, "raw_lines"),
     "late_arrival_report": (deliveries.late_arrivals, "raw_lines"),
     "overwrite_loss_audit": (deliveries.overwrite_losses, "raw_lines"),
     "approx_upload_delay": (deliveries.upload_delays, "raw_lines", "object_listing"),

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 # The calendar has no year 0000.
 _DAY = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _CLOCK = r"[0-9]{2}:[0-9]{2}:[0-9]{2}"
+_LOOSE_DAY = r"(?!0000)[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}"
+_LOOSE_CLOCK = r"(?:[01]?[0-9]|2[0-3]):[0-5]?[0-9]:[0-5]?[0-9](?:\.[0-9]+)?Z?"
 
 HOUR_SECONDS = 3600
 
@@ -27,6 +29,17 @@ def utc_day(instant: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / (24 * HOUR_SECONDS)).cast("int"))
 
 
+def parse_loose_utc_day(text: Column) -> Column:
+    """The UTC day of a time in any form that leaves no doubt about it, else null.
+
+    That is seconds since 1970, or a day with or without a clock time. Padding, a T before the
+    clock, a fraction and a closing Z are optional.
+    """
+    written_day = F.regexp_extract(text, rf"\A({_LOOSE_DAY})(?:[ T]{_LOOSE_CLOCK})?\z", 1)
+    counted_day = utc_day(F.timestamp_seconds(text.try_cast("bigint")))
+    return F.when(text.rlike(r"\A[0-9]{10}\z"), counted_day).otherwise(written_day.try_cast("date"))
+
+
 def utc_hour(instant: Column | str) -> Column:
     """The start of the UTC clock hour that holds an instant."""
     return F.timestamp_seconds(F.floor(F.unix_seconds(instant) / HOUR_SECONDS) * HOUR_SECONDS)

@@ -15,7 +15,7 @@ from probelake.functions.blocking import accessibility, blocking_counts
 from probelake.functions.common import sums
 from probelake.operators.joins import join_null_safe
 from probelake.reports.series import SERIES, dated, monthly_series, placed
-from probelake.runtime import materialize, scratch_folder
+from probelake.runtime import literal_frame, materialize, scratch_folder
 from probelake.schema import NETWORK, ddl
 from probelake.sources.datasets import lake_rows
 
@@ -34,6 +34,11 @@ _STORED = {
     "recent_measurements": "double",
     "recent_blocked": "double",
 }
+
+# Written below a model's folder: its mean log loss on a later period, and the baseline's.
+EVALUATION_FOLDER = "_evaluation"
+_EVALUATION = {"first_day": "date", "last_day": "date", "model": "double", "baseline": "double"}
+
 # No amount of evidence makes an outcome certain.
 _MARGIN = 1e-9
 
@@ -107,7 +112,7 @@ class RiskModel:
 
 
 def score_period(rows: DataFrame, first_day: date, last_day: date, model_dir: str) -> DataFrame:
-    """Fit on the time before a period, score its networks and apps, and log how well that did."""
+    """Fit on the time before a period, score its networks and apps, and keep how well that did."""
     model = RiskModel.fit(rows, first_day, model_dir)
     cells = (
         rows.where(F.col("date").between(first_day, last_day))
@@ -115,7 +120,11 @@ def score_period(rows: DataFrame, first_day: date, last_day: date, model_dir: st
         .agg(*blocking_counts())
     )
     scored = materialize(model.score(cells), "risk-scores")
-    log.info("mean log loss from %s to %s: %s", first_day, last_day, model.log_losses(scored))
+    losses = model.log_losses(scored)
+    log.info("mean log loss from %s to %s: %s", first_day, last_day, losses)
+    record = (first_day, last_day, losses["model"], losses["baseline"])
+    evaluation = literal_frame(rows.sparkSession, [record], _EVALUATION)
+    evaluation.write.json(f"{model_dir}/{EVALUATION_FOLDER}")
     return scored
 
 

@@ -34,8 +34,8 @@ def document_body() -> Column:
 def to_documents(rows: DataFrame, *, distinct: bool = False) -> DataFrame:
     """One document per lake row, routed to its year's index (null for undated rows).
 
-    The id is a hash of the row's values and origin, plus its number among equal rows. It depends
-    on neither the order of the rows nor the job that sends them, so sending a row again is
+    The id is the row's date, a hash of its values and origin, and its number among equal rows. It
+    depends on neither the order of the rows nor the job that sends them, so sending a row again is
     harmless. ``distinct`` promises that no row repeats, which saves the shuffle.
     """
     origin = [name for name in _IDENTIFYING_ORIGIN if name in rows.columns]
@@ -46,10 +46,11 @@ def to_documents(rows: DataFrame, *, distinct: bool = False) -> DataFrame:
     originals = counted.withColumn("body", document_body()).select(
         index_name_of().alias("index_name"),
         F.sha2(F.concat_ws("/", "body", *origin), 256).alias("fingerprint"),
+        "date",
         "body",
         "copies",
     )
-    doc_id = F.concat_ws("-", "fingerprint", "copy").alias("doc_id")
+    doc_id = F.concat_ws("-", "date", "fingerprint", "copy").alias("doc_id")
     return expand_copies(originals).select("index_name", doc_id, "body")
 
 

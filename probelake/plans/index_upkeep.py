@@ -101,7 +101,7 @@ def repair(rows: DataFrame, index: IndexFolder) -> DataFrame:
     index.remove(deletes)
     # Ids are unique to this repair, so that they cannot clash with a copy that is there already.
     new_id = F.concat_ws("-", F.sha2("body", 256), F.lit(uuid.uuid4().hex[:12]), "copy")
-    index.table.append(inserts.withColumn("body", document_body()).withColumn("doc_id", new_id))
+    index.append(inserts.withColumn("body", document_body()).withColumn("doc_id", new_id))
     verify_index(rows, index)
     return (
         deletes.withColumn("action", F.lit("delete"))

@@ -10,7 +10,7 @@ from probelake.operators.documents import to_documents, with_fields
 from probelake.runtime import scratch_folder
 from probelake.schema import LAKE_COLUMNS
 from probelake.sources.datasets import lake_rows
-from probelake.sources.index import IndexFolder, IndexTarget
+from probelake.sources.index import BulkFiles, IndexFolder, IndexTarget
 from probelake.sources.lake import BY_YEAR_AND_APP, Lake
 
 # Where quarantined documents that never were in an index are filed.
@@ -54,3 +54,11 @@ def index_load_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     index = IndexFolder(spark, f"{root}/index")
     load_all_indexes(lake_rows(spark, data_dir), index, IndexFolder(spark, f"{root}/quarantine"))
     return with_fields(index.read()).select("index_name", "doc_id", *LAKE_COLUMNS)
+
+
+def index_bulk_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write a dataset's lake as bulk requests for a search cluster, and list what was written."""
+    root = scratch_folder(spark, "bulk-export")
+    requests = BulkFiles(f"{root}/requests")
+    load_all_indexes(lake_rows(spark, data_dir), requests, IndexFolder(spark, f"{root}/quarantine"))
+    return requests.manifest(spark)

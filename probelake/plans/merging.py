@@ -32,12 +32,9 @@ def merge_parsed(
     Late lines join their own date and repeated lines add nothing, so deliveries may overlap and
     a stopped merge may simply be run again. The raw text is read once for all targets.
     """
-    extra = extra_columns(sources)
-    if undeclared := sorted(set(extra) - set(lake.columns)):
-        raise ValueError(f"the lake does not declare the extra columns {undeclared}")
     with cached(parsed):
         quarantine.add(parsed)
-        rows = distinct_measurements(parsed.where(is_valid()), extra)
+        rows = distinct_measurements(parsed.where(is_valid()), extra_columns(sources))
         if index is None:
             lake.merge(rows)
             return

@@ -140,3 +140,25 @@ SELECT test_folder, doc_id, min(upload_day) AS first_upload_day, {LAKE_COLUMNS}
 FROM valid WHERE {CATALOGUED_FILE} AND object_key IN (SELECT object_key FROM arrived)
 GROUP BY ALL
 """
+
+QUARANTINE_RECOVERY = f"""
+WITH {LINES},
+redated AS (
+    SELECT * REPLACE (CAST(CASE
+        WHEN regexp_full_match(time_text, '[0-9]{{10}}')
+            THEN make_timestamp(TRY_CAST(time_text AS BIGINT) * 1000000)
+        WHEN regexp_full_match(time_text, '[0-9]{{4}}-[0-9T:. -]*[0-9]Z?') AND time_text >= '0001'
+            THEN try_strptime(regexp_replace(replace(time_text, 'T', ' '), '([.][0-9]+)?Z?$', ''),
+                ['%Y-%m-%d %H:%M:%S', '%Y-%m-%d'])
+        END AS DATE) AS date)
+    FROM app WHERE start_time IS NULL
+)
+SELECT test_folder, doc_id, min(upload_day) AS first_upload_day, {LAKE_COLUMNS}
+FROM redated WHERE date IS NOT NULL GROUP BY ALL
+"""
+
+# The export also reports files and bytes, which depend on the writer.
+DOCUMENTS_PER_INDEX = f"""
+SELECT {INDEX_NAME} AS index_name, count(*) AS documents
+FROM lake_rows WHERE date IS NOT NULL GROUP BY ALL
+"""

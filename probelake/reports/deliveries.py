@@ -3,7 +3,7 @@
 Lines are shuffled as their SHA-256, never as text, and copies are folded before the shuffle.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from probelake.functions.common import span, sum_if, sums
@@ -75,6 +75,43 @@ def line_accounts(lines: DataFrame) -> DataFrame:
     )
 
 
+def unusual_days(
+    lines: DataFrame, baseline_days: int = 14, factor: int = 3, min_difference: int = 10
+) -> DataFrame:
+    """The upload days on which an app's lines, rejections or repeats broke with the days before.
+
+    The expected number of lines is the mean of the baseline days, and a day without uploads counts
+    as one with no lines. Rejections and repeats are expected to keep their share. A ``measure`` is
+    reported if it is off by ``factor`` in either direction, and by at least ``min_difference``.
+    """
+    measures, key = ["lines", "quarantined", "duplicates"], ["upload_day", "test_folder"]
+    timeline = Window.partitionBy("test_folder").orderBy(F.unix_date("upload_day"))
+    baseline = timeline.rangeBetween(-baseline_days, -1)
+    eve_of_next = F.coalesce(F.date_sub(F.lead("upload_day").over(timeline), 1), "upload_day")
+    had_uploads = F.col("day") == F.col("upload_day")
+    every_day = (
+        line_accounts(lines)
+        .withColumn("until", eve_of_next)
+        .withColumn("day", F.explode(F.sequence("upload_day", "until")))
+        .withColumns({name: F.when(had_uploads, F.col(name)).otherwise(0) for name in measures})
+        .withColumn("upload_day", F.col("day"))
+    )
+
+    def comparison(name: str) -> Column:
+        share = F.try_divide(F.sum(name).over(baseline), F.sum("lines").over(baseline))
+        usual = F.avg(name).over(baseline) if name == "lines" else share * F.col("lines")
+        return F.struct(
+            F.lit(name).alias("measure"), F.col(name).alias("observed"), usual.alias("expected")
+        )
+
+    high, low = F.greatest("observed", "expected"), F.least("observed", "expected")
+    return (
+        every_day.withColumn("comparisons", F.array(*map(comparison, measures)))
+        .select(*key, F.inline("comparisons"))
+        .where((high >= low * factor) & (high - low >= min_difference))
+    )
+
+
 def late_arrivals(lines: DataFrame) -> DataFrame:
     """How many days after their measurement distinct lines first arrive, per app and month."""
     delay = F.col("delay")
@@ -198,3 +235,8 @@ def approx_upload_delay(spark: SparkSession, data_dir: str) -> DataFrame:
 def unlisted_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the files that a dataset's listing lacks, and the measurements that backfills miss."""
     return unlisted_files(app_lines(spark, data_dir), read_table(spark, data_dir, "object_listing"))
+
+
+def delivery_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flag the days on which a dataset's uploads dried up, surged, broke or came twice."""
+    return unusual_days(app_lines(spark, data_dir))

@@ -230,3 +230,26 @@ FROM (SELECT *, test_folder || doc_id IN (FROM covered) AS is_covered FROM app)
 ANTI JOIN object_listing USING (object_key)
 GROUP BY ALL
 """
+
+DELIVERY_ANOMALIES = f"""
+WITH accounts AS ({INGEST_RECONCILIATION}),
+calendar AS (
+    SELECT test_folder, CAST(unnest(
+        generate_series(min(upload_day), max(upload_day), INTERVAL 1 DAY)) AS DATE) AS upload_day
+    FROM accounts GROUP BY test_folder
+),
+measured AS (
+    SELECT upload_day, test_folder, coalesce(lines, 0) AS total,
+        unnest(['lines', 'quarantined', 'duplicates']) AS measure,
+        coalesce(unnest([lines, quarantined, duplicates]), 0) AS observed
+    FROM calendar LEFT JOIN accounts USING (test_folder, upload_day)
+)
+SELECT day.upload_day, test_folder, measure, day.observed,
+    CASE WHEN measure = 'lines' THEN sum(earlier.observed) / count(*)
+        ELSE sum(earlier.observed) / nullif(sum(earlier.total), 0) * day.total END AS expected
+FROM measured AS day JOIN measured AS earlier USING (test_folder, measure)
+WHERE earlier.upload_day BETWEEN day.upload_day - 14 AND day.upload_day - 1
+GROUP BY day.upload_day, test_folder, measure, day.observed, day.total
+HAVING abs(day.observed - expected) >= 10
+    AND (day.observed >= 3 * expected OR expected >= 3 * day.observed)
+"""

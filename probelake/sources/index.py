@@ -1,4 +1,4 @@
-"""Targets for search documents: a search cluster's Spark connector, or a folder in its place."""
+"""Targets for search documents: a cluster's Spark connector, its bulk API, or a plain folder."""
 
 from collections.abc import Mapping
 from dataclasses import dataclass
@@ -7,11 +7,13 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from probelake.functions.common import empty_to_null
+from probelake.functions.common import empty_to_null, sums
+from probelake.functions.times import parse_day
 from probelake.operators.documents import with_fields
-from probelake.runtime import cached
+from probelake.runtime import cached, empty_frame
 from probelake.schema import LAKE_COLUMNS
-from probelake.sources.partitioned import PartitionedTable
+from probelake.sources.partitioned import PartitionedTable, write_partitions
+from probelake.sources.paths import any_match, escape_glob
 
 # entry_id is the arrival number of a document that was imported from an index export.
 STORED_DOCUMENT = {
@@ -31,24 +33,33 @@ class IndexTarget(Protocol):
 
 
 class IndexFolder:
-    """Indexes kept as files: one folder per index, with each document's id and JSON body."""
+    """Indexes kept as files: one folder per index, with each document's id and JSON body.
+
+    Files are sorted by the day that ids start with, so that a load compares its ids with those of
+    its own days and not with a whole year's.
+    """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.table = PartitionedTable(spark, str(path), STORED_DOCUMENT, ["index_name"])
+        columns = {**STORED_DOCUMENT, "id_day": "date"}
+        self.table = PartitionedTable(spark, str(path), columns, ["index_name"], ["id_day"])
 
     @staticmethod
     def _as_stored(documents: DataFrame) -> DataFrame:
-        """An empty index name is kept in the folder for null; ``read`` restores it."""
-        return documents.withColumn("index_name", empty_to_null("index_name"))
+        # An empty index name is kept in the folder for null; ``read`` restores it.
+        id_day = parse_day(F.substring("doc_id", 1, len("yyyy-MM-dd")))
+        return documents.withColumns({"index_name": empty_to_null("index_name"), "id_day": id_day})
+
+    def append(self, documents: DataFrame) -> None:
+        """Add documents whose ids are known to be new."""
+        self.table.append(self._as_stored(documents))
 
     def add(self, documents: DataFrame) -> None:
         """Append the documents whose id their index does not hold yet."""
-        documents = self._as_stored(documents)
         if not self.table.exists():
-            self.table.append(documents)
+            self.append(documents)
             return
-        with cached(documents):
-            self.table.insert_missing(documents, DOCUMENT_KEY)
+        with cached(self._as_stored(documents)) as offered:
+            self.table.insert_missing(offered, DOCUMENT_KEY, "id_day")
 
     def import_export(self, export: DataFrame) -> None:
         """Add the documents of an index export, with their ``entry_id`` as id."""
@@ -60,7 +71,46 @@ class IndexFolder:
 
     def read(self) -> DataFrame:
         """The documents of all indexes."""
-        return self.table.read().fillna({"index_name": ""})
+        return self.table.read().drop("id_day").fillna({"index_name": ""})
+
+
+@dataclass(frozen=True)
+class BulkFiles:
+    """Ready-made request bodies for a search cluster's bulk API, in one folder per index.
+
+    They need no connector: any HTTP client can post them. Each document is sent under its id, so
+    it does no harm if a repeated load writes it again or a file is posted twice.
+    """
+
+    path: str
+    documents_per_file: int = 20_000
+
+    def add(self, documents: DataFrame) -> None:
+        """Append an action line and a body line for each document."""
+        target = F.struct(F.col("index_name").alias("_index"), F.col("doc_id").alias("_id"))
+        request = F.concat_ws("\n", F.to_json(F.struct(target.alias("index"))), "body")
+        write_partitions(
+            documents.select("index_name", request.alias("request")),
+            str(self.path),
+            ["index_name"],
+            overwrite=False,
+            file_format="text",
+            options={"maxRecordsPerFile": str(self.documents_per_file)},
+        )
+
+    def manifest(self, spark: SparkSession) -> DataFrame:
+        """Per index: the files that wait to be posted, their documents and their bytes."""
+        columns = {"index_name": "string", "file_name": "string", "file_size": "bigint"}
+        lines = empty_frame(spark, columns)
+        if any_match(spark, f"{escape_glob(self.path)}/index_name=*"):
+            reader = spark.read.schema("value string, index_name string")
+            lines = reader.text(escape_glob(self.path)).select("index_name", "_metadata.*")
+        return (
+            lines.groupBy(*columns)
+            .agg((F.count("*") / 2).cast("bigint").alias("documents"))
+            .groupBy("index_name")
+            .agg(F.count("*").alias("files"), *sums("documents"), F.sum("file_size").alias("bytes"))
+        )
 
 
 @dataclass(frozen=True)

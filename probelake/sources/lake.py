@@ -1,6 +1,6 @@
 """The lake: all measurements as one partitioned Parquet table."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,7 +10,7 @@ from probelake.functions.common import empty_to_null
 from probelake.functions.times import month_of
 from probelake.runtime import cached, materialize
 from probelake.schema import DAY_PARTITION, LINE_KEY, MEASUREMENT, ORIGIN
-from probelake.sources.partitioned import PartitionedTable, distinct_values, folder_pattern, one_of
+from probelake.sources.partitioned import PartitionedTable, folder_pattern
 from probelake.sources.paths import partition_levels
 from probelake.sources.specs import APPS, extra_columns
 
@@ -91,11 +91,12 @@ class Lake:
         texts = {name: F.coalesce(f"_{name}", name) for name in self._text_levels}
         return stored.withColumns(texts).select(*self.columns)
 
-    def _folders(self, days: Collection[date | None]) -> set[str]:
+    def _folders(self, first_day: date, last_day: date) -> set[str]:
         def period(day: date) -> date | int:
             return {"date": day, "month": day.replace(day=1), "year": day.year}[self._period]
 
-        return {folder_pattern(day and period(day)) for day in days}
+        days = (first_day + timedelta(step) for step in range((last_day - first_day).days + 1))
+        return {folder_pattern(period(day)) for day in days}
 
     def read(self) -> DataFrame:
         """All rows, undated ones included."""
@@ -110,8 +111,8 @@ class Lake:
         ignore_missing_files: bool = False,
     ) -> DataFrame:
         """The rows of a range of dates and, if given, one app. Other folders stay unopened."""
-        days = [first_day + timedelta(step) for step in range((last_day - first_day).days + 1)]
-        stored = self.table.read(self._folders(days), ignoreMissingFiles=str(ignore_missing_files))
+        folders = self._folders(first_day, last_day)
+        stored = self.table.read(folders, ignoreMissingFiles=str(ignore_missing_files))
         stored = stored.where(F.col("date").between(first_day, last_day))
         if application is None:
             return self.from_stored(stored)
@@ -119,10 +120,6 @@ class Lake:
             stored = stored.where(F.col("application") == folder_name(F.lit(application)))
         return self.from_stored(stored).where(F.col("application") == application)
 
-    def _stored_on_days_of(self, rows: DataFrame) -> DataFrame:
-        days = distinct_values(rows, "date") if self.table.exists() else []
-        return self.table.read(self._folders(days)).where(one_of("date", days))
-
     def append(self, rows: DataFrame) -> None:
         """Add rows unconditionally."""
         self.table.append(self.to_stored(rows))
@@ -134,8 +131,9 @@ class Lake:
         Stored files are never rewritten: a merge that stops half way loses nothing, and running
         it again adds just what is still missing.
         """
-        known = self._stored_on_days_of(rows).select(*LINE_KEY)
-        self.append(rows.join(known, list(LINE_KEY), "anti"))
+        if undeclared := sorted(set(rows.columns) - set(self.columns)):
+            raise ValueError(f"the lake does not declare the columns {undeclared}")
+        self.table.insert_missing(self.to_stored(rows), LINE_KEY, "date")
 
     def overwrite_days(self, rows: DataFrame) -> None:
         """Replace all rows of each date, country and application that the batch has."""
@@ -162,7 +160,7 @@ class Lake:
         also finds rows whose files have since left the bucket.
         """
         batch = self.to_stored(rows)
-        searched = self.table.read() if sweep else self._stored_on_days_of(rows)
+        searched = self.table.read() if sweep else self.table.read_near(batch, "date")
         leftovers = self.table.partitions_of(searched.where(owned))
         if leftovers.isEmpty():
             self.table.append(batch)

@@ -6,6 +6,7 @@ at a time.
 """
 
 import re
+import secrets
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -32,6 +33,10 @@ _WRITE_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b",
 }
 
+# Finished tasks park their files in a folder named after this number, and a commit publishes all
+# that lies there. With the default of 0, that would include what a killed job has left behind.
+_ATTEMPT_SETTING = "mapreduce.job.application.attempt.id"
+
 
 def write_partitions(
     rows: DataFrame,
@@ -46,6 +51,7 @@ def write_partitions(
     """Write rows so that a small partition gets one file and a large one is split over tasks."""
     arranged = rows.hint("rebalance", *partition_by).sortWithinPartitions(*partition_by, *sort_by)
     writer = arranged.write.format(file_format).partitionBy(*partition_by).mode("append")
+    writer = writer.option(_ATTEMPT_SETTING, secrets.randbits(31))
     if overwrite:
         writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     with overriding(rows.sparkSession, _WRITE_SETTINGS):
@@ -108,11 +114,18 @@ class PartitionedTable:
         metadata = [f"_metadata.{name}" for name in about_file]
         return rows.where(F.col(_VACANT).isNull()).select(*self.columns, *metadata)
 
-    def read_near(self, rows: DataFrame) -> DataFrame:
-        """The stored rows that share a top-level folder with the given ones."""
+    def read_near(self, rows: DataFrame, day: str | None = None) -> DataFrame:
+        """The stored rows in the given rows' top-level folders and, if named, on their ``day``.
+
+        Files that are sorted by the day are then mostly skipped on their statistics.
+        """
         level = self.partition_by[0]
-        values = distinct_values(rows, level) if self.exists() else []
-        return self.read(set(map(folder_pattern, values))).where(one_of(level, values))
+        columns = [level] if day in (None, level) else [level, day]
+        places = rows.select(*columns).distinct().collect() if self.exists() else []
+        stored = self.read({folder_pattern(place[level]) for place in places})
+        for name in columns:
+            stored = stored.where(one_of(name, {place[name] for place in places}))
+        return stored
 
     def partitions_of(self, rows: DataFrame) -> DataFrame:
         """The distinct partitions that rows belong to."""
@@ -153,9 +166,9 @@ class PartitionedTable:
         placeholders = vacated.withColumn(_VACANT, F.lit(True))
         self._write(rows.unionByName(placeholders, allowMissingColumns=True), overwrite=True)
 
-    def insert_missing(self, rows: DataFrame, key: Sequence[str]) -> None:
-        """Append the rows whose key, which decides the partition, is not stored yet."""
-        self.append(join_null_safe(rows, self.read_near(rows).select(*key), key, "anti"))
+    def insert_missing(self, rows: DataFrame, key: Sequence[str], day: str) -> None:
+        """Append the rows whose key, which decides the partition and ``day``, is not stored yet."""
+        self.append(join_null_safe(rows, self.read_near(rows, day).select(*key), key, "anti"))
 
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Store rows in place of those with the same key, which decides the partition."""

@@ -19,16 +19,26 @@ class Quarantine:
     """Holds each rejected line once per place in a file, however often the file is loaded."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        columns = {**REJECTED_LINE, "upload_year": "int"}
+        columns = {**REJECTED_LINE, "upload_day": "date", "upload_year": "int"}
         self.table = PartitionedTable(spark, str(path), columns, ["upload_year"], _POSITION)
 
+    @staticmethod
+    def _as_stored(lines: DataFrame) -> DataFrame:
+        return lines.withColumn("upload_year", F.year("upload_day"))
+
     def add(self, checked_lines: DataFrame) -> None:
         """Store those of the checked lines that have a reason for rejection."""
         rejected = checked_lines.where(F.col("reason").isNotNull())
-        self.table.insert_missing(
-            rejected.select(*REJECTED_LINE, F.year("upload_day").alias("upload_year")), _POSITION
-        )
+        self.table.insert_missing(self._as_stored(rejected), _POSITION, "upload_day")
+
+    def release(self, lines: DataFrame) -> None:
+        """Take lines out, rewriting only the years that hold them."""
+        self.table.remove(self._as_stored(lines), _POSITION)
 
     def read(self) -> DataFrame:
         """All rejected lines, at full length."""
         return self.table.read().select(*REJECTED_LINE)
+
+    def lines_with_reason(self, reason: str) -> DataFrame:
+        """The lines that were rejected for a reason, as the numbered lines that loads take."""
+        return self.table.read().where(F.col("reason") == reason).drop("reason", "upload_year")

@@ -35,7 +35,8 @@ BROKEN_LINES = [
     *("", " \t ", "null", "42", '"text"', "{bad json", "<html>busy</html>", " ", "{}"),
     *(f"[{line()}]", line() + line(), line() + " trailing", line() + "," + line(), line()[:-9]),
     *(line() + "]}", line().replace('"', "'"), f"  {line()}\t", line() + "\r"),
-    '{"url":"ends with:","test_keys":{"a:":"b","a\\"b":1,"n":1,"n":"x"},"k":1,"k":[]}',
+    '{"probe_cc":"QF","url":"ends with:",'
+    '"test_keys":{"a:":"b","a\\"b":1,"n":1,"n":"x"},"k":1,"k":[]}',
 ]
 
 

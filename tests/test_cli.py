@@ -57,6 +57,8 @@ def test_loads_of_catalogued_days(spark, tmp_path, run):
         "refresh-catalog --bucket @bucket --catalog @catalog --years 2024 --output @changes",
         "start-dashboard --lake @lake --state @dashboard",
         f"merge {DAYS} --lake @lake --quarantine @quarantine",
+        "recover --quarantine @quarantine --lake @lake",
+        "index-all --lake @lake --index bulk:@requests --quarantine @undated",
         f"overwrite {DAYS} --lake @lake --output @effect",
         f"upsert-latest {DAYS} --state @latest",
         f"refresh-dashboard {DAYS} --state @dashboard --output @days",
@@ -66,6 +68,7 @@ def test_loads_of_catalogued_days(spark, tmp_path, run):
         assert run(text) == 0
     rows = {"changes": 1, "effect": 2, "latest": 2, "days": 2, "repeats": 1, "layers/dashboard": 1}
     assert {name: spark.read.parquet(f"{tmp_path}/{name}").count() for name in rows} == rows
+    assert spark.read.text(f"{tmp_path}/requests").count() == 4
 
 
 def test_streams_catch_up_with_the_bucket_and_end(spark, tmp_path, run):
@@ -89,7 +92,8 @@ def test_catching_up_loads_the_file_that_came_after_the_catalogue(spark, tmp_pat
 def test_listings_are_streamed_into_the_catalogue(spark, tmp_path, run):
     objects = frame(spark, "object_listing", [listed("raw/20240302/00/XA/signal/a.jsonl.gz")])
     objects.write.parquet(f"{tmp_path}/inbox")
-    run("stream-catalog --bucket @bucket --listing @inbox --catalog @catalog --state @seen")
+    folders = "--listing @inbox --catalog @catalog --state @seen"
+    assert run(f"stream-catalog --bucket @bucket {folders}") == 0
     assert Catalog(spark, tmp_path / "catalog").read().count() == 2
 
 

@@ -2,6 +2,7 @@
 
 import json
 from datetime import date
+from itertools import batched
 
 import pytest
 
@@ -10,7 +11,7 @@ from probelake.plans import index_upkeep
 from probelake.plans.indexing import load_all_indexes
 from probelake.reports.index import search
 from probelake.schema import LAKE_COLUMNS
-from probelake.sources.index import IndexConnector, IndexFolder, elasticsearch
+from probelake.sources.index import BulkFiles, IndexConnector, IndexFolder, elasticsearch
 from tests.comparing import bag, data_files, rows_of
 from tests.samples import blocked, document, frame, measurement
 
@@ -58,6 +59,25 @@ def test_a_connector_gets_flat_rows_with_index_and_id(spark, tmp_path):
     assert json.loads(sent) == {"index_name": index_name, "doc_id": doc_id, **json.loads(body)}
 
 
+def test_bulk_files_hold_whole_requests_in_bounded_numbers(spark, tmp_path):
+    records = [*[measurement()] * 4, blocked("2025-01-01", failure='two\nlines,\r"é"')]
+    documents = to_documents(frame(spark, "lake_rows", records))
+    requests = BulkFiles(tmp_path, documents_per_file=3)
+    requests.add(documents)
+
+    sent = []
+    for file in data_files(tmp_path):
+        *lines, end = file.read_text("utf-8").split("\n")
+        assert end == "" and len(lines) <= 6
+        for action, body in batched(lines, 2):
+            target = json.loads(action)["index"]
+            sent.append((target["_index"], target["_id"], body))
+    assert bag(sent) == bag(documents)
+    assert bag(requests.manifest(spark).drop("bytes")) == bag(
+        [("measurements-2024", 2, 4), ("measurements-2025", 1, 1)]
+    )
+
+
 def test_the_elasticsearch_target_routes_by_index_and_writes_by_id():
     options = elasticsearch("search.example", {"es.port": "9243"}).options
     assert options["es.resource"] == "{index_name}"

@@ -11,6 +11,7 @@ from probelake.plans.cataloging import build_catalog
 from probelake.plans.dashboard import DailyDashboard, LayerMismatchError, run_all_layers
 from probelake.plans.indexing import load_index_year
 from probelake.plans.merging import merge_delivery
+from probelake.plans.recovery import recover
 from probelake.plans.resubmissions import LatestMeasurements
 from probelake.schema import LAKE_COLUMNS
 from probelake.sources.archive import Bucket
@@ -229,12 +230,41 @@ def test_a_merge_only_ever_adds_files_and_only_where_lines_are_new(spark, tmp_pa
     assert quarantine.read().count() == 2
 
 
+def test_what_the_tasks_of_a_killed_merge_had_written_is_never_published(spark, tmp_path):
+    lines = lines_frame(spark, upload("2024-03-01", [line()]))
+    quarantine = Quarantine(spark, tmp_path / "quarantine")
+    # Finished tasks park their files here until the job commits; a killed job cannot clear them.
+    parked = tmp_path / "lake" / "_temporary" / "0" / "task_202403010000_0001_m_000000"
+    merge_delivery(lines, Lake(spark, parked), quarantine)
+
+    lake = Lake(spark, tmp_path / "lake")
+    merge_delivery(lines, lake, quarantine)
+    assert lake.read().count() == 1
+
+
 def test_a_merge_refuses_to_drop_a_sources_extra_columns(spark, tmp_path):
     lake, quarantine = Lake(spark, tmp_path / "lake"), Quarantine(spark, tmp_path / "quarantine")
     with pytest.raises(ValueError, match="url"):
         merge_delivery(lines_frame(spark, []), lake, quarantine, [WEB_CONNECTIVITY])
 
 
+def test_recovery_saves_only_what_can_be_dated_and_survives_a_stop(spark, tmp_path, monkeypatch):
+    clear = ["2024-3-1 9:00:00", "2024-03-01T23:59:59Z", "2024-03-01 00:00:00.25", "2024-03-01"]
+    clear += [1709287200]
+    doubtful = ["2024-03-01T23:00:00-05:00", "01/03/2024", "2024-02-30", 20240301, 10**18, "", None]
+    lake, quarantine = Lake(spark, tmp_path / "lake"), Quarantine(spark, tmp_path / "quarantine")
+    texts = list(map(line, [*clear, *clear, *doubtful]))
+    merge_delivery(lines_frame(spark, upload("2024-03-02", texts)), lake, quarantine)
+
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(quarantine, "release", stop)
+        recover(quarantine, lake)
+    assert [recover(quarantine, lake).count() for _ in range(2)] == [2 * len(clear), 0]
+
+    assert rows_of(lake.read().select("date")) == [(date(2024, 3, 1),)] * len(clear)
+    assert bag(quarantine.read().select("line")) == bag((line(time),) for time in doubtful)
+
+
 VERSIONS = [
     upload("2024-03-01", [line(measurement_uid="m", probe_asn="draft"), line(probe_asn="no uid")]),
     upload("2024-04-01", [line(measurement_uid="m", probe_asn="edited")], hour_folder="1"),

@@ -1,5 +1,6 @@
 """The models against brute force, held-out data and planted cases. All names are made up."""
 
+import json
 import math
 from collections import defaultdict
 from datetime import date
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from probelake.models import attribution, change_points, clusters, name_matching, risk
 from probelake.sources.datasets import lake_rows
 from probelake.sources.views_sql import COUNTS, LAKE
-from tests.comparing import assert_matches_sql, assert_same_rows, bag, connect, rows_of
+from tests.comparing import assert_matches_sql, assert_same_rows, bag, connect, data_files, rows_of
 from tests.samples import blocked, frame, measurement
 
 YEAR_2025 = date(2025, 1, 1), date(2025, 12, 31)
@@ -122,6 +123,9 @@ def test_risk_beats_the_per_app_rate_on_held_out_rows(spark, typical_dir, tmp_pa
     }
     assert losses["model"] < 0.95 * losses["baseline"]
     assert risk.RiskModel(spark, tmp_path / "model").log_losses(scored) == pytest.approx(losses)
+    (report,) = data_files(tmp_path / "model" / risk.EVALUATION_FOLDER)
+    period = {"first_day": "2025-01-01", "last_day": "2025-12-31"}
+    assert json.loads(report.read_text()) == pytest.approx({**period, **losses})
 
     blind = risk.score_period(with_2025_all_failed(rows), *YEAR_2025, tmp_path / "other")
     assert_same_rows(rows_of(blind.drop("blocked")), rows_of(scored.drop("blocked")))

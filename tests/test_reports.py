@@ -79,6 +79,18 @@ def test_an_unlisted_file_costs_only_the_lines_that_no_listed_file_has(spark):
     assert rows_of(report) == [(key_of(unknown[0]), date(2024, 3, 2), "signal", 5, 2, 1)]
 
 
+def test_a_day_without_uploads_and_a_day_of_broken_lines_are_unusual(spark):
+    rows = upload("2024-03-05", ["null"] * 20)
+    for day in (1, 2, 4):
+        rows += upload(f"2024-03-0{day}", [line(report_id=[day, number]) for number in range(20)])
+    assert bag(deliveries.unusual_days(lines_frame(spark, rows))) == bag(
+        [
+            (date(2024, 3, 3), "signal", "lines", 0, 20.0),
+            (date(2024, 3, 5), "signal", "quarantined", 20, 0.0),
+        ]
+    )
+
+
 def test_one_eager_network_does_not_decide_the_balanced_accessibility(spark):
     records = [blocked()] * 98 + [measurement(autonomous_system_number=n) for n in ("AS2", "AS3")]
     (month,) = reachability.balanced_by_network(frame(spark, "lake_rows", records)).collect()

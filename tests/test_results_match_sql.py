@@ -12,6 +12,7 @@ from probelake.plans import (
     index_upkeep,
     indexing,
     merging,
+    recovery,
     reloading,
     resubmissions,
 )
@@ -43,6 +44,7 @@ QUERIES = {
         cataloging.catalog_refresh,
         catch_up.catalog_catch_up,
         merging.quarantine_lines,
+        recovery.quarantine_recovery,
         merging.ingest_custom_source,
         resubmissions.resubmission_upsert,
         reloading.lake_partition_overwrite,
@@ -60,6 +62,7 @@ QUERIES = {
         deliveries.late_arrival_report,
         deliveries.overwrite_loss_audit,
         deliveries.unlisted_uploads,
+        deliveries.delivery_anomalies,
         quality.raw_field_census,
         quality.null_rates,
         quality.lake_partition_profile,
@@ -140,3 +143,8 @@ def test_yearly_indexes_hold_every_dated_row_under_its_own_id(spark, data_dir):
     documents = indexing.index_load_by_year(spark, data_dir)
     assert_matches_sql(documents.drop("doc_id"), plans_sql.YEARLY_INDEX_CONTENTS, data_dir)
     assert documents.select("doc_id").dropna().distinct().count() == documents.count()
+
+
+def test_the_bulk_export_holds_every_dated_row(spark, data_dir):
+    manifest = indexing.index_bulk_export(spark, data_dir)
+    assert_matches_sql(manifest.drop("files", "bytes"), plans_sql.DOCUMENTS_PER_INDEX, data_dir)
