@@ -10,6 +10,7 @@ a generator the text is parsed once; behind a plain projection, the optimizer wo
 into every filter that follows.
 """
 
+import secrets
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
@@ -20,22 +21,25 @@ _STRICT = """map(
     'allowNonNumericNumbers', 'false',
     'columnNameOfCorruptRecord', 'fault')"""
 
+# Anyone can upload, so the envelope's keys are ones that no text can know and imitate.
+_ITEMS, _CLOSED = (f"{name}_{secrets.token_hex(6)}" for name in ("items", "closed"))
+
 
 def _envelope(column: str, object_type: str) -> str:
-    wrapped = f"""concat('{{"items":[', `{column}`, ',null],"closed":true}}')"""
-    schema = f"items array<{object_type}>, closed boolean, fault string"
+    wrapped = f"""concat('{{"{_ITEMS}":[', `{column}`, ',null],"{_CLOSED}":true}}')"""
+    schema = f"{_ITEMS} array<{object_type}>, {_CLOSED} boolean, fault string"
     return f"array(from_json({wrapped}, r'{schema}', {_STRICT}))"
 
 
 def _is_intact(envelope: str) -> str:
-    return f"{envelope}.fault IS NULL AND {envelope}.closed AND size({envelope}.items) = 2"
+    return f"{envelope}.fault IS NULL AND {envelope}.{_CLOSED} AND size({envelope}.{_ITEMS}) = 2"
 
 
 def _object(column: str, object_type: str) -> str:
     return f"""transform({_envelope(column, object_type)}, typed -> CASE
-        WHEN {_is_intact("typed")} THEN get(typed.items, 0)
+        WHEN {_is_intact("typed")} THEN get(typed.{_ITEMS}, 0)
         WHEN exists({_envelope(column, "struct<>")}, untyped -> {_is_intact("untyped")})
-            THEN get(typed.items, 0)
+            THEN get(typed.{_ITEMS}, 0)
         END)"""
 
 
@@ -56,6 +60,7 @@ def read_fields(column: str, fields: Mapping[str, str | None]) -> Column:
 
     A JSON string gives its value and any other value its JSON text. A field is null if it is
     missing, JSON null or under a non-object, if its path is None, or if the text is no object.
+    Of a key given twice the last value counts, except that a wrongly typed one displaces no object.
     """
 
     def value(path: str | None) -> str:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from probelake.operators.documents import index_name_of, to_documents
 from probelake.operators.normalize import as_delivered, is_blank, normalize
 from probelake.runtime import cached, literal_frame
-from probelake.sources.archive import Bucket
+from probelake.sources.archive import Bucket, LineTable
 from probelake.sources.index import IndexFolder, IndexTarget
 from probelake.sources.lake import Lake, uploaded_between
 from probelake.sources.partitioned import PartitionedTable, folder_pattern
@@ -36,7 +36,11 @@ class LoadResult:
 
 
 def load_day(
-    bucket: Bucket, lake: Lake, index: IndexTarget, sources: Sequence[SourceSpec], run_date: date
+    bucket: Bucket | LineTable,
+    lake: Lake,
+    index: IndexTarget,
+    sources: Sequence[SourceSpec],
+    run_date: date,
 ) -> dict[str, LoadResult]:
     """Load what the sources' probes uploaded on the day before ``run_date``, in one scan.
 
@@ -57,7 +61,9 @@ def load_day(
             index_name = F.coalesce("index_name", index_name_of(F.lit(day)))
             index.add(to_documents(rows).withColumn("index_name", index_name))
     for folder in folders:
-        if folder not in loaded:
+        if folder in loaded:
+            log.info("%s uploads of %s: %s", folder, day, loaded[folder])
+        else:
             log.warning("no %s files were uploaded on %s", folder, day)
     return {folder: loaded.get(folder, LoadResult("no_input")) for folder in folders}
 
@@ -94,7 +100,7 @@ class RunLog:
 
 
 def run_daily(
-    bucket: Bucket,
+    bucket: Bucket | LineTable,
     lake: Lake,
     index: IndexTarget,
     run_log: RunLog,

@@ -10,7 +10,7 @@ from probelake.functions.common import span, sum_if, sums
 from probelake.functions.times import month_of
 from probelake.operators.normalize import check_lines, is_valid, line_hash, valid_measurements
 from probelake.runtime import materialize
-from probelake.schema import DAY_PARTITION, LINE_KEY
+from probelake.schema import DAY_PARTITION
 from probelake.sources.datasets import app_lines, read_table
 
 # Each band with the longest delay in days that it holds; longer delays are 'older'.
@@ -26,34 +26,31 @@ def repeated_lines(lines: DataFrame) -> DataFrame:
     return (
         check_lines(lines)
         .where(is_valid())
-        .groupBy(*LINE_KEY, "object_key", "upload_day")
+        .groupBy("test_folder", line_hash(), "object_key", "upload_day")
         .agg(F.count("*").alias("copies"))
-        .groupBy(*LINE_KEY)
+        .groupBy("test_folder", "line_hash")
         .agg(
+            F.lower(F.hex("line_hash")).alias("doc_id"),
             *sums("copies"),
             F.count("*").alias("files"),
             *span("upload_day"),
             F.min("object_key").alias("first_object_key"),
         )
         .where(F.col("copies") > 1)
+        .drop("line_hash")
     )
 
 
 def line_accounts(lines: DataFrame) -> DataFrame:
     """Account for the lines of each upload day and app as blank, quarantined, repeated or loaded.
 
-    One scan feeds both counts: each line is tallied under its file and, if valid, under its hash.
+    One scan feeds both counts: lines are tallied per file, and valid ones per hash as well.
     """
-    is_file = F.col("is_file")
+    per_file, per_hash = ["test_folder", "object_key"], ["test_folder", "line_hash"]
     tallies = (
         check_lines(lines)
-        .withColumn("is_file", F.explode(F.lit([True, False])))
-        .where(is_file | is_valid())
-        .groupBy(
-            "test_folder",
-            "is_file",
-            F.when(is_file, F.col("object_key").cast("binary")).otherwise(line_hash()),
-        )
+        .withColumn("line_hash", F.when(is_valid(), line_hash()))
+        .groupingSets([per_file, per_hash], *per_file, "line_hash")
         .agg(
             F.min("upload_day").alias("upload_day"),
             F.count("*").alias("lines"),
@@ -62,11 +59,11 @@ def line_accounts(lines: DataFrame) -> DataFrame:
         )
     )
     lines_in, quarantined, valid = (
-        sum_if(is_file, name) for name in ("lines", "quarantined", "valid")
+        sum_if(F.isnotnull("object_key"), name) for name in ("lines", "quarantined", "valid")
     )
-    loaded = F.count_if(~is_file)
+    loaded = F.count("line_hash")
     return tallies.groupBy("upload_day", "test_folder").agg(
-        F.count_if(is_file).alias("files"),
+        F.count("object_key").alias("files"),
         lines_in.alias("lines"),
         (lines_in - quarantined - valid).alias("blank"),
         quarantined.alias("quarantined"),
@@ -139,15 +136,12 @@ def overwrite_losses(lines: DataFrame) -> DataFrame:
     A line survives if its last delivery falls on its partition's last upload day. Each line is
     tallied under its hash, to find that delivery, and under its day, to count the days.
     """
-    partition, is_day = ["test_folder", *DAY_PARTITION], F.col("is_day")
+    partition = ["test_folder", *DAY_PARTITION]
+    per_day, per_hash = [*partition, "day"], [*partition, "line_hash"]
     last_deliveries = (
         valid_measurements(lines)
-        .withColumn("is_day", F.explode(F.lit([True, False])))
-        .groupBy(
-            *partition,
-            F.when(is_day, F.col("upload_day")).alias("day"),
-            F.when(~is_day, line_hash()).alias("line_hash"),
-        )
+        .select(*partition, "upload_day", F.col("upload_day").alias("day"), line_hash())
+        .groupingSets([per_day, per_hash], *per_day, "line_hash")
         .agg(F.max("upload_day").alias("upload_day"))
         .groupBy(*partition, "upload_day")
         .agg(F.count("line_hash").alias("measurements"))

@@ -15,6 +15,7 @@ from probelake.functions.keys import (
     MEASUREMENT_SUFFIX,
     day_prefix,
     has_usual_depth,
+    is_measurement_file,
     key_day,
     key_of_path,
     parent_folder,
@@ -126,6 +127,11 @@ class LineTable(Archive):
         # Entries are unique. A semi join would do, but the optimizer moves it back below the parse.
         return parse_delivery(lines, sources).join(files.select(*key), key)
 
+    def read_day(self, day: date, folders: Sequence[str]) -> DataFrame:
+        """The lines of one day's finished uploads in the folders."""
+        finished = self.lines.where(is_measurement_file(F.col("object_key")))
+        return finished.where((F.col("upload_day") == day) & F.col("test_folder").isin(*folders))
+
 
 def calendar(spark: SparkSession, first_day: date, last_day: date) -> DataFrame:
     """One row per ``day`` of a range, both ends included, with the day's key ``prefix``."""

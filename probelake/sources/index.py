@@ -24,6 +24,9 @@ STORED_DOCUMENT = {
 }
 DOCUMENT_KEY = ("index_name", "doc_id")
 
+# Bodies compress so well that a small file could hold millions, all for one task to parse.
+_DOCUMENTS_PER_FILE = 250_000
+
 
 class IndexTarget(Protocol):
     """Anything that takes documents and holds each id once per index."""
@@ -41,7 +44,9 @@ class IndexFolder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         columns = {**STORED_DOCUMENT, "id_day": "date"}
-        self.table = PartitionedTable(spark, str(path), columns, ["index_name"], ["id_day"])
+        self.table = PartitionedTable(
+            spark, str(path), columns, ["index_name"], ["id_day"], _DOCUMENTS_PER_FILE
+        )
 
     @staticmethod
     def _as_stored(documents: DataFrame) -> DataFrame:

@@ -83,6 +83,7 @@ class PartitionedTable:
 
     The first partition column takes few values (a calendar unit, an index name, a bucket number).
     Reads select folders on that level by name, so a job lists no more of the table than it needs.
+    A ``max_rows_per_file`` of 0 sets no limit.
     """
 
     spark: SparkSession
@@ -90,6 +91,7 @@ class PartitionedTable:
     columns: Mapping[str, str]
     partition_by: Sequence[str]
     sort_by: Sequence[str] = ()
+    max_rows_per_file: int = 0
 
     def _glob(self, folders: Collection[str]) -> str:
         return f"{escape_glob(self.path)}/{self.partition_by[0]}={{{','.join(sorted(folders))}}}"
@@ -145,7 +147,7 @@ class PartitionedTable:
             self.partition_by,
             overwrite=overwrite,
             sort_by=self.sort_by,
-            options={"compression": "snappy"},
+            options={"compression": "snappy", "maxRecordsPerFile": str(self.max_rows_per_file)},
         )
 
     def append(self, rows: DataFrame) -> None:

@@ -1,6 +1,9 @@
 """Reading raw lines. The corrupted lines below are made up for the tests."""
 
 import hashlib
+import json
+import random
+from contextlib import suppress
 from datetime import date, datetime
 
 import pytest
@@ -57,6 +60,12 @@ def test_a_wrongly_typed_object_costs_only_its_own_fields(spark):
     assert rows == [(None, None, "true", date(2024, 3, 1), None)] * len(wrong)
 
 
+def test_of_a_key_given_twice_the_last_value_of_the_right_type_counts(spark):
+    first = line(annotations={"platform": "ios"})[:-1]
+    lines = [f'{first},"annotations":{last}}}' for last in ('{"platform":"linux"}', "null", "7")]
+    assert read(spark, lines, "platform") == [("linux",), (None,), ("ios",)]
+
+
 def test_anything_but_exactly_one_object_is_malformed_and_all_null(spark):
     whole = line()
     texts = [whole[:-1], whole + whole, f"{whole},{whole}", f"{whole} x", f"[{whole}]", "null"]
@@ -121,3 +130,55 @@ def test_a_faulty_declaration_is_rejected(schema, extra, complaint):
 def test_a_declaration_must_fill_every_lake_column():
     with pytest.raises(ValueError, match="without a field"):
         declare_source("vpn", ["result"], {"status": "result"})
+
+
+def read_by_the_json_module(text: str) -> tuple:
+    """The reason, country, platform and failure of a Signal line."""
+
+    def reject(constant: str):
+        raise ValueError(constant)
+
+    def field(path: str) -> str | None:
+        value = record
+        for name in path.split("."):
+            value = value.get(name) if isinstance(value, dict) else None
+        compact = json.dumps(value, separators=(",", ":"), ensure_ascii=False)
+        return value if isinstance(value, str | None) else compact
+
+    try:
+        record = json.loads(text, parse_constant=reject)
+    except ValueError:
+        record = None
+    time = field("measurement_start_time")
+    reason = "missing_time" if isinstance(record, dict) else "malformed"
+    if time is not None:
+        reason = "bad_time"
+        with suppress(ValueError):
+            if str(datetime.strptime(time, "%Y-%m-%d %H:%M:%S")) == time:
+                reason = None
+    nested = field("annotations.platform"), field("test_keys.signal_backend_failure")
+    return reason, field("probe_cc") or None, *nested
+
+
+def test_randomly_damaged_lines_are_read_as_the_json_module_reads_them(spark):
+    rng = random.Random(5)
+    pieces = [*'{}[]",:\\ \t\r0-é', "null", "true", "NaN", "//", "],"]
+    pieces += ['],"items":[', ',null],"closed":true}']
+    values = ["null", '""', '"x"', "7", "[]", "[{}]", "{}", '{"platform":[1,{"a":null}]}']
+    names = ["probe_cc", "measurement_start_time", "fault", "items"]
+
+    def damaged() -> str:
+        annotations, failure = (json.loads(rng.choice(values)) for _ in range(2))
+        text = line(annotations=annotations, test_keys={"signal_backend_failure": failure})
+        for _ in range(rng.randrange(3)):
+            extra = f'"{rng.choice(names)}":{rng.choice(values)}'
+            text = rng.choice([f"{{{extra},{text[1:]}", f"{text[:-1]},{extra}}}"])
+        for _ in range(rng.randrange(3)):
+            place = rng.choice([0, len(text), len(text), rng.randrange(len(text))])
+            text = text[:place] + rng.choice(pieces + values) + text[place + rng.randrange(2) :]
+        return text
+
+    texts = [damaged() for _ in range(30_000)]
+    rows = read(spark, texts, "reason", "country", "platform", "failure")
+    wrong = [(text, row) for text, row in zip(texts, rows) if row != read_by_the_json_module(text)]
+    assert (len(rows), wrong) == (len(texts), [])
