@@ -1,6 +1,7 @@
 """Validated loading: bad lines go to quarantine, and all others into the lake exactly once."""
 
 from collections.abc import Sequence
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -35,12 +36,11 @@ def merge_parsed(
     with cached(parsed):
         quarantine.add(parsed)
         rows = distinct_measurements(parsed.where(is_valid()), extra_columns(sources))
-        if index is None:
+        read_once = index is None and not lake.table.exists()
+        with nullcontext() if read_once else cached(rows):
             lake.merge(rows)
-            return
-        with cached(rows):
-            lake.merge(rows)
-            index.add(to_documents(rows, distinct=True))
+            if index is not None:
+                index.add(to_documents(rows, distinct=True))
 
 
 def merge_delivery(

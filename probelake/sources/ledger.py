@@ -11,7 +11,7 @@ from probelake.functions.blocking import flag_raised, is_blocked
 from probelake.functions.times import month_of
 from probelake.operators.normalize import line_hash, valid_measurements
 from probelake.runtime import cached
-from probelake.sources.partitioned import PartitionedTable, distinct_values, folder_pattern, one_of
+from probelake.sources.partitioned import PartitionedTable
 
 _ENTRY = {
     "test_folder": "string",
@@ -49,8 +49,5 @@ class Ledger:
     def enter(self, entries: DataFrame) -> DataFrame:
         """Store the entries that are new, and return all stored entries of the days they touch."""
         with cached(entries.distinct()) as batch:
-            days = distinct_values(batch, "date")
-            months = {folder_pattern(day.replace(day=1)) for day in days}
-            known = self.table.read(months).where(one_of("date", days))
-            self.table.append(batch.join(known.select(*_KEY), _KEY, "anti"))
-        return self.table.read(months).where(one_of("date", days))
+            self.table.insert_missing(batch, _KEY, "date")
+            return self.table.read_near(batch, "date")

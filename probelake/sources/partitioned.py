@@ -7,9 +7,11 @@ at a time.
 
 import re
 import secrets
+from collections import Counter
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +24,9 @@ from probelake.sources.paths import any_match, escape_glob, listing_per_core
 # The folder name that Spark gives to a null partition value.
 NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
+# The most hashes that are ever broadcast; at eight bytes each, they take 16 MB.
+MAX_BROADCAST_KEYS = 2_000_000
+
 # An overwrite only reaches partitions that receive a row. One that has to end up empty therefore
 # receives a placeholder row with this column set, which reads skip.
 _VACANT = "_vacant"
@@ -77,6 +82,13 @@ def folder_pattern(value: object) -> str:
     return NULL_FOLDER if value is None else re.sub(r"[^A-Za-z0-9_-]+", "*", str(value))
 
 
+def _quiet_days(rows_per_day: Counter) -> set[date | None]:
+    """The emptiest days, as many as hold at most ``MAX_BROADCAST_KEYS`` rows together."""
+    days = sorted(rows_per_day, key=rows_per_day.get)
+    totals = accumulate(rows_per_day[day] for day in days)
+    return {day for day, total in zip(days, totals) if total <= MAX_BROADCAST_KEYS}
+
+
 @dataclass(frozen=True)
 class PartitionedTable:
     """A snappy Parquet table with a declared schema.
@@ -116,18 +128,35 @@ class PartitionedTable:
         metadata = [f"_metadata.{name}" for name in about_file]
         return rows.where(F.col(_VACANT).isNull()).select(*self.columns, *metadata)
 
+    def _read_around(self, rows: DataFrame, column: str) -> tuple[DataFrame, Counter]:
+        """The stored rows of a batch's top-level folders, and its rows per day or folder."""
+        level, folders, counts = self.partition_by[0], set(), Counter()
+        if self.exists():
+            for folder, value, count in rows.groupBy(level, column).count().collect():
+                folders.add(folder)
+                counts[value] += count
+        return self.read(set(map(folder_pattern, folders))).where(one_of(level, folders)), counts
+
     def read_near(self, rows: DataFrame, day: str | None = None) -> DataFrame:
         """The stored rows in the given rows' top-level folders and, if named, on their ``day``.
 
         Files that are sorted by the day are then mostly skipped on their statistics.
         """
-        level = self.partition_by[0]
-        columns = [level] if day in (None, level) else [level, day]
-        places = rows.select(*columns).distinct().collect() if self.exists() else []
-        stored = self.read({folder_pattern(place[level]) for place in places})
-        for name in columns:
-            stored = stored.where(one_of(name, {place[name] for place in places}))
-        return stored
+        stored, days = self._read_around(rows, day or self.partition_by[0])
+        return stored.where(one_of(day, days)) if day else stored
+
+    def candidate_keys(self, rows: DataFrame, key: Sequence[str], day: str) -> DataFrame:
+        """The stored keys that might equal those of the rows. The key decides folder and ``day``.
+
+        A few late rows can touch a year's worth of days. On a batch's quiet days, stored keys are
+        therefore sieved in the scan by a broadcast of hashes. Only its busy days yield them all.
+        """
+        stored, rows_per_day = self._read_around(rows, day)
+        quiet = _quiet_days(rows_per_day)
+        is_quiet, key_hash = one_of(day, quiet), F.xxhash64(*key)
+        hashes = F.broadcast(rows.where(is_quiet).select(key_hash.alias("offered")))
+        sieved = stored.where(is_quiet).join(hashes, key_hash == F.col("offered"), "semi")
+        return stored.where(one_of(day, rows_per_day.keys() - quiet)).union(sieved).select(*key)
 
     def partitions_of(self, rows: DataFrame) -> DataFrame:
         """The distinct partitions that rows belong to."""
@@ -169,8 +198,13 @@ class PartitionedTable:
         self._write(rows.unionByName(placeholders, allowMissingColumns=True), overwrite=True)
 
     def insert_missing(self, rows: DataFrame, key: Sequence[str], day: str) -> None:
-        """Append the rows whose key, which decides the partition and ``day``, is not stored yet."""
-        self.append(join_null_safe(rows, self.read_near(rows, day).select(*key), key, "anti"))
+        """Append the rows whose key, which decides the partition and ``day``, is not stored yet.
+
+        If the table exists, the rows are read three times; cache them if they are costly.
+        """
+        if self.exists():
+            rows = join_null_safe(rows, self.candidate_keys(rows, key, day), key, "anti")
+        self.append(rows)
 
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Store rows in place of those with the same key, which decides the partition."""

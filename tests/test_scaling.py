@@ -1,25 +1,23 @@
 """The shape of plans, and what happens when one key holds much of the data."""
 
 import re
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
 from probelake.cli.reports import REPORTS
-from probelake.operators.documents import to_documents
 from probelake.operators.normalize import valid_measurements
 from probelake.operators.versions import latest_versions
 from probelake.reports import deliveries, reachability
-from probelake.runtime import CHECKPOINT_SETTING, materialize, overriding
+from probelake.runtime import CHECKPOINT_SETTING, literal_frame, materialize, overriding
 from probelake.sources.archive import LineTable
 from probelake.sources.catalog import catalog_entries
 from probelake.sources.datasets import TABLES, read_table, uploaded_lines
-from probelake.sources.index import IndexFolder
 from probelake.sources.lake import Lake
 from probelake.sources.partitioned import PartitionedTable
 from probelake.sources.specs import APPS
-from tests.comparing import data_files
-from tests.samples import frame, measurement
+from tests.comparing import bag, data_files
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 REPORTS_OF_TABLES = [name for name, (_, *inputs) in REPORTS.items() if set(inputs) <= set(TABLES)]
@@ -101,20 +99,28 @@ def test_a_hot_partition_is_written_by_several_tasks_and_a_small_one_by_one(spar
     assert len(data_files(day / "country=QF")) == 1
 
 
-def test_an_index_load_compares_only_the_ids_of_its_own_days(spark, tmp_path, monkeypatch):
-    def documents(*days: str):
-        return to_documents(frame(spark, "lake_rows", list(map(measurement, days))))
-
-    def counting(*arguments):
-        stored = read_near(*arguments)
-        compared.append(stored.count())
-        return stored
-
-    index, read_near, compared = IndexFolder(spark, tmp_path), PartitionedTable.read_near, []
-    index.add(documents("2024-01-01", "2024-02-01", "2024-03-01"))
-    monkeypatch.setattr(PartitionedTable, "read_near", counting)
-    index.add(documents("2024-03-01", "2024-03-02"))
-    assert (compared, index.read().count()) == ([1], 4)
+@pytest.mark.parametrize(
+    ("budget", "compared"),
+    [(0, [*range(10, 30)]), (1, [10, *range(20, 30)]), (4, [10, 20, 21])],
+)
+def test_only_a_batchs_busy_days_yield_all_their_keys(
+    spark, tmp_path, monkeypatch, budget, compared
+):
+    columns = {"year": "int", "day": "date", "id": "int"}
+    days = [date(2024, 1, 1), None, date(2024, 3, 1)]
+
+    def rows(ids):
+        dated = [(number, days[min(number // 10, 2)]) for number in ids]
+        return literal_frame(spark, [(day and day.year, day, n) for n, day in dated], columns)
+
+    table = PartitionedTable(spark, str(tmp_path), columns, ["year"], ["day"])
+    table.append(rows(range(30)))
+    batch = rows([10, 20, 21, 99])
+    monkeypatch.setattr("probelake.sources.partitioned.MAX_BROADCAST_KEYS", budget)
+
+    assert bag(table.candidate_keys(batch, ["id"], "day")) == bag(zip(compared))
+    table.insert_missing(batch, ["id"], "day")
+    assert bag(table.read()) == bag(rows([*range(30), 99]))
 
 
 def test_lineage_is_cut_in_the_folder_that_the_cluster_names(spark, tmp_path):
