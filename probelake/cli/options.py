@@ -92,31 +92,41 @@ class Context:
     options: argparse.Namespace
 
     def bucket(self) -> Bucket:
+        """The bucket of uploads."""
         return Bucket(self.spark, self.options.bucket)
 
     def listing(self) -> DataFrame:
+        """The given listing or, without one, a fresh one of the chosen years."""
         if self.options.listing:
             return self.spark.read.schema(ddl(LISTING)).parquet(self.options.listing)
         years = self.options.years
         return self.bucket().list_objects(date(years[0], 1, 1), date(years[-1], 12, 31))
 
     def catalog(self) -> Catalog:
+        """The stored catalogue."""
         return Catalog(self.spark, self.options.catalog)
 
     def archive(self) -> GzipFiles:
+        """The reader of catalogued files."""
         return GzipFiles(self.options.ignore_missing_files)
 
     def lake(self) -> Lake:
+        """The lake, with the extra columns of all known and all declared sources."""
         extra = extra_columns([*SOURCES.values(), *getattr(self.options, "sources", ())])
         return Lake(self.spark, self.options.lake, LAYOUTS.get(self.options.layout), extra)
 
     def quarantine(self) -> Quarantine:
+        """The table of rejected lines."""
         return Quarantine(self.spark, self.options.quarantine)
 
     def index_folder(self) -> IndexFolder:
+        """The index as a folder, for commands that have to read it."""
+        if self.options.index.startswith((_CLUSTER_SCHEME, _BULK_SCHEME)):
+            raise SystemExit("this command reads the index, so --index has to be a plain folder")
         return IndexFolder(self.spark, self.options.index)
 
     def index(self) -> IndexTarget:
+        """Where loads send documents: a cluster, bulk request files or a folder."""
         target = self.options.index
         if target.startswith(_CLUSTER_SCHEME):
             options = dict(self.options.index_option or ())
@@ -126,10 +136,12 @@ class Context:
         return self.index_folder()
 
     def arriving_lines(self) -> DataFrame:
+        """A stream of the lines of new uploads."""
         folders = [source.folder for source in self.options.sources]
         return self.bucket().stream_lines(folders, self.options.days)
 
     def arriving_listing(self) -> DataFrame:
+        """A stream of the entries of new listing files."""
         reader = self.spark.readStream.schema(ddl(LISTING)).options(**ANY_FILE_AGE)
         return reader.parquet(self.options.listing)
 

@@ -35,7 +35,7 @@ def reroute(index: IndexFolder, quarantine: IndexTarget) -> DataFrame:
 
     Documents are added at their destination before they are removed, so none can get lost.
     """
-    misplaced = with_fields(index.read()).where(~_well_placed())
+    misplaced = with_fields(index.read(), ["date"]).where(~_well_placed())
     misplaced = materialize(
         misplaced.select(*STORED_DOCUMENT, "date", index_name_of().alias("to_index")),
         "misplaced-documents",

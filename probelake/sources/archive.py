@@ -209,5 +209,8 @@ class Bucket:
             .schema(_BINARY_FILE)
             .options(maxFilesPerTrigger=max_files_per_batch, **ANY_FILE_AGE)
             .load(f"{self._countries(day_pattern)}/{{{','.join(folders)}}}/*{MEASUREMENT_SUFFIX}")
+            .withColumn("test_folder", parent_folder(F.col("path")))
         )
-        return GzipFiles().read(files.withColumn("test_folder", parent_folder(F.col("path"))))
+        is_large = F.col("length") > LARGE_FILE_BYTES
+        small, large = (GzipFiles().read(files.where(kind)) for kind in (~is_large, is_large))
+        return small.union(large.repartition(parallelism(self.spark), "object_key", "line_no"))

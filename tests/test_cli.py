@@ -131,3 +131,8 @@ def test_every_report_gets_the_arguments_it_takes(spark, empty_dir, tmp_path, mo
 def test_a_report_names_the_input_that_it_lacks(spark):
     with pytest.raises(SystemExit, match="lake_rows"):
         main(["report", "facet_counts"])
+
+
+def test_a_command_that_reads_the_index_refuses_a_write_only_target(spark, tmp_path):
+    with pytest.raises(SystemExit, match="plain folder"):
+        main(["repair-index", "--lake", str(tmp_path), "--index", "es://search.example"])
