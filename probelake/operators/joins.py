@@ -1,10 +1,12 @@
-"""Joins on keys that may be null."""
+"""Joins on keys that may be null, or that very many rows share."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+SALTS = 4096
+
 
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -13,3 +15,21 @@ def join_null_safe(
     renamed = {key: f"right_{key}" for key in keys}
     condition = F.expr(" AND ".join(f"`{key}` <=> `{other}`" for key, other in renamed.items()))
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
+
+
+def salted_lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[Column | str],
+    how: str = "inner",
+) -> DataFrame:
+    """Join ``rows`` with a ``table`` of any size, however many of the rows share a key.
+
+    The values of ``spread_by`` deal each key's rows over ``SALTS`` salts. A table row is copied
+    only to the salts that ask for it, so rare keys cost nothing extra and hot ones need not be
+    known. ``rows`` is read twice. Null keys match nothing; ``how`` is ``inner`` or ``left``.
+    """
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(SALTS)))
+    copies = salted.select(*keys, "_salt").distinct().join(table, list(keys))
+    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
