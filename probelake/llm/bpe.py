@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tokenizers import pre_tokenizers
 
 from probelake.llm import tables
-from probelake.llm.batches import concatenate_runs, groups_by_size
+from probelake.llm.batches import as_list, concatenate_runs, groups_by_size
 from probelake.llm.columns import document_key, text_or_empty
 from probelake.llm.vocabulary import Vocabulary, tokenizer_file, unpack_ids
 from probelake.runtime import literal_frame
@@ -81,7 +81,7 @@ def word_table(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     @F.arrow_udf("binary")
     def ids_of(words: pa.Array) -> pa.Array:
-        return pa.array(shared().encode(words.to_pylist()), pa.binary())
+        return pa.array(shared().encode(as_list(words)), pa.binary())
 
     split = docs.select(split_words(text_or_empty(), _added_tokens(vocabulary)).alias("words"))
     counts = split.select(F.explode_outer("words").alias("word")).dropna().groupBy("word").count()
@@ -213,7 +213,7 @@ def decode(sequences: DataFrame, vocabulary: Vocabulary, ids: str = "ids") -> Da
 
     def assemble(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for heads, values, bounds in _regrouped(batches):
-            joined_bytes = concatenate_runs(values.fill_null(b""), bounds).to_pylist()
+            joined_bytes = as_list(concatenate_runs(values.fill_null(b""), bounds))
             texts = pa.array([data.decode(errors="replace") for data in joined_bytes], pa.string())
             yield pa.record_batch([*heads.flatten()[1:], texts], schema.names)
 

@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from probelake.llm.batches import concatenate_runs
+from probelake.llm.batches import as_list, concatenate_runs
 
 # What one Python worker remembers: under 100 MB.
 CACHED_WORDS, CACHED_WORD_CHARS = 400_000, 32
@@ -30,7 +30,7 @@ def tokenizer_file(name: str, folder: str | None = None) -> Path:
 def unpack_ids(packed: pa.Array, id_type: np.dtype) -> pa.ListArray:
     """Byte strings of ids as lists of 32-bit numbers."""
     counts = pc.binary_length(packed).to_numpy() // id_type.itemsize
-    ids = np.frombuffer(b"".join(packed.to_pylist()), id_type).astype(np.int32)
+    ids = np.frombuffer(b"".join(as_list(packed)), id_type).astype(np.int32)
     return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(counts)), pa.int32()), ids)
 
 
@@ -79,7 +79,7 @@ class Vocabulary:
         """``encode`` for a tokenizer that drops white space: recent words are not encoded again."""
         split = pc.ascii_split_whitespace(texts)
         occurrences = split.flatten().dictionary_encode()
-        words, recent = occurrences.dictionary.to_pylist(), self.recent_words
+        words, recent = as_list(occurrences.dictionary), self.recent_words
         ids = [recent.pop(word, None) for word in words]
         unknown = [place for place, known in enumerate(ids) if known is None]
         for place, packed in zip(unknown, self.encode([words[place] for place in unknown])):
