@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from probelake.functions.blocking import blocking_counts, has_network
 from probelake.functions.common import clean_name, sums
 from probelake.operators.graphs import connected_components, link_to_least, pagerank
+from probelake.operators.joins import salted_lookup
 from probelake.runtime import materialize
 from probelake.schema import NETWORK
 from probelake.sources.datasets import lake_rows
@@ -34,7 +35,8 @@ def families(rows: DataFrame) -> DataFrame:
         F.sum("measurements").alias("family_measurements"),
         F.sum("blocked").alias("family_blocked"),
     )
-    return networks.select(NETWORK, "component").join(totals, "component").drop("component")
+    members = networks.select(NETWORK, "component")
+    return salted_lookup(members, totals, ["component"], [NETWORK]).drop("component")
 
 
 def resolver_dependence(rows: DataFrame, iterations: int = 20) -> DataFrame:

@@ -1,16 +1,32 @@
 """Connected components and PageRank as repeated joins, with lineage cut in shared storage."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from probelake.operators.joins import join_null_safe
-from probelake.runtime import literal_frame, materialize
+from probelake.operators.joins import salted_lookup
+from probelake.runtime import materialize
+
+# What one task handles with ease. A graph no larger than this can have no key that is too hot.
+EDGES_PER_TASK = 250_000
 
 
 def link_to_least(members: DataFrame, group: str, node: str) -> DataFrame:
     """Edges ``(a, b)`` that connect each group: one from every member to the least member."""
     least = members.groupBy(group).agg(F.min(node).alias("b"))
-    return members.join(least, group).select(F.col(node).alias("a"), "b")
+    return salted_lookup(members, least, [group], [node]).select(F.col(node).alias("a"), "b")
+
+
+def _renamed(pairs: DataFrame, end: str, labels: DataFrame, tasks: int) -> DataFrame:
+    """Replace one end of each pair with its label, where ``labels`` has one for it."""
+    (other,) = pairs.drop(end).columns
+    table = labels.toDF(end, "label")
+    if tasks > 1:
+        joined = salted_lookup(pairs, table, [end], [other], "left")
+    else:
+        joined = pairs.join(table, end, "left")
+    return joined.withColumn(end, F.coalesce("label", end)).select(pairs.columns)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -24,42 +40,36 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     def simplified(graph: DataFrame) -> DataFrame:
         ends = graph.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-        return materialize(ends.where(F.col("a") != F.col("b")).distinct(), "component-edges")
+        return ends.where(F.col("a") != F.col("b")).distinct()
 
-    picks = []
-    graph = simplified(edges)
-    while not graph.isEmpty():
+    steps = []
+    graph = materialize(simplified(edges), "component-edges")
+    while tasks := math.ceil(graph.count() / EDGES_PER_TASK):
         ranked = [
-            F.struct(F.xxhash64(end, F.lit(len(picks))).alias("hash"), F.col(end).alias("node"))
+            F.struct(F.xxhash64(end, F.lit(len(steps))).alias("hash"), F.col(end).alias("node"))
             for end in "ab"
         ]
-        pick = (
+        picks = (
             graph.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ranked).alias("best"))
             .groupBy("node")
             .agg(F.min("best")["node"].alias("component"))
         )
-        picks.append(materialize(pick, "component-picks"))
-        for end in "ab":
-            merged = graph.join(picks[-1].withColumnRenamed("node", end), end)
-            graph = merged.drop(end).withColumnRenamed("component", end)
-        graph = simplified(graph)
-
-    labels = graph.toDF("node", "component").limit(0)
-    for pick in reversed(picks):
-        followed = pick.join(labels.toDF("component", "later"), "component", "left")
-        labels = followed.select("node", F.coalesce("later", "component").alias("component"))
+        picks = materialize(picks.coalesce(tasks), "component-picks")
+        steps.append((picks, tasks))
+        merged = _renamed(_renamed(graph, "a", picks, tasks), "b", picks, tasks)
+        graph = materialize(simplified(merged).coalesce(tasks), "component-edges")
+
+    labels = steps.pop()[0] if steps else graph.toDF("node", "component")
+    for picks, tasks in reversed(steps):
+        labels = _renamed(picks, "component", labels, tasks)
     return labels
 
 
-def pagerank(
-    edges: DataFrame, iterations: int, damping: float = 0.85, iterations_per_job: int = 10
-) -> DataFrame:
+def pagerank(edges: DataFrame, iterations: int, damping: float = 0.85) -> DataFrame:
     """The weighted PageRank ``score`` of each ``node`` on stored edges (source, target, weight).
 
     What is not passed along edges, the whole score of a node without any included, is spread
-    evenly. Rather than total that part in a separate job per iteration, it is carried by one
-    extra node, the null one: it stands for the amount that every node gets, and so sends what all
-    nodes together would. An iteration is then a single join and sum.
+    evenly. That part is one number per round, so a round is one join over the edges alone.
     """
     ends = edges.select(
         F.inline(
@@ -70,27 +80,20 @@ def pagerank(
         )
     )
     nodes = materialize(ends.groupBy("node").agg(F.sum("weight").alias("sent")), "rank-nodes")
-    even_share = 1 / max(nodes.count(), 1)
-
-    along_edges = edges.join(nodes, F.col("source") == F.col("node")).select(
-        "node", "target", (damping * F.col("weight") / F.col("sent")).alias("share")
-    )
-    not_passed_on = F.when(F.col("sent").isNull(), 1.0).otherwise(1 - damping)
-    links = along_edges.union(nodes.select("node", F.lit(None), not_passed_on * even_share))
-    from_all = links.groupBy("target").agg(F.sum("share").alias("share"))
-    links = materialize(links.unionByName(from_all, allowMissingColumns=True), "rank-links")
-
-    columns = {"node": dict(nodes.dtypes)["node"], "amount": "double"}
-    amounts = literal_frame(edges.sparkSession, [(None, even_share)], columns)
-    for done in range(1, iterations + 1):
-        amounts = (
-            join_null_safe(links, amounts, ["node"])
-            .groupBy(F.col("target").alias("node"))
-            .agg(F.sum(F.col("amount") * F.col("share")).alias("amount"))
-        )
-        if done % iterations_per_job == 0 or done == iterations:
-            amounts = materialize(amounts, "rank-amounts")
-
-    for_everyone = amounts.where(F.col("node").isNull()).select("amount").scalar()
-    score = F.coalesce("amount", F.lit(0.0)) + for_everyone
-    return nodes.join(amounts, "node", "left").select("node", score.alias("score"))
+    senders = salted_lookup(edges.withColumnRenamed("source", "node"), nodes, ["node"], ["target"])
+    share = (damping * F.col("weight") / F.col("sent")).alias("share")
+    links = materialize(senders.select("node", "target", share), "rank-links")
+
+    size = nodes.count()
+    received, for_everyone = nodes.select("node", F.lit(0.0).alias("amount")), 1 / max(size, 1)
+
+    def scored(rows: DataFrame) -> DataFrame:
+        score = F.coalesce("amount", F.lit(0.0)) + for_everyone
+        return rows.join(received, "node", "left").withColumn("score", score)
+
+    for _ in range(iterations if size else 0):
+        arriving = scored(links).groupBy(F.col("target").alias("node"))
+        amount = F.sum(F.col("score") * F.col("share")).alias("amount")
+        received = materialize(arriving.agg(amount), "rank-amounts")
+        for_everyone = (1 - received.agg(F.sum("amount")).first()[0]) / size
+    return scored(nodes).select("node", "score")

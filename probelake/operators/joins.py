@@ -23,13 +23,16 @@ def salted_lookup(
     keys: Sequence[str],
     spread_by: Sequence[Column | str],
     how: str = "inner",
+    keys_from: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows`` with a ``table`` of any size, however many of the rows share a key.
 
     The values of ``spread_by`` deal each key's rows over ``SALTS`` salts. A table row is copied
-    only to the salts that ask for it, so rare keys cost nothing extra and hot ones need not be
-    known. ``rows`` is read twice. Null keys match nothing; ``how`` is ``inner`` or ``left``.
+    only to the salts that ask for it, so rare keys cost little and hot ones need not be known.
+    To learn those salts ``rows`` is read a second time, or else ``keys_from``, a cheaper frame that
+    it derives from. Null keys match nothing. ``how`` is inner, left, semi or anti.
     """
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(SALTS)))
-    copies = salted.select(*keys, "_salt").distinct().join(table, list(keys))
-    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+    salt = F.pmod(F.xxhash64(*spread_by), F.lit(SALTS))
+    asking = rows if keys_from is None else keys_from
+    copies = asking.select(*keys, salt.alias("_salt")).distinct().join(table, list(keys))
+    return rows.withColumn("_salt", salt).join(copies, [*keys, "_salt"], how).drop("_salt")

@@ -62,6 +62,7 @@ def test_ranks_are_exact_even_where_doubles_cannot_tell_the_numbers_apart(spark)
 
 
 def test_components_of_a_long_chain_a_star_and_noise_take_few_steps(spark, monkeypatch):
+    monkeypatch.setattr(graphs, "EDGES_PER_TASK", 500)
     rng = random.Random(3)
     edges = [(node, node + 1) for node in range(1000)]
     edges += [(2000, node) for node in range(2001, 2500)]
@@ -106,7 +107,7 @@ def test_pagerank_equals_the_dense_power_iteration(spark):
         [(int(a), int(b), int(weights[a, b])) for a, b in zip(*weights.nonzero())],
         {"source": "int", "target": "int", "weight": "bigint"},
     )
-    scores = dict(rows_of(graphs.pagerank(edges, iterations=7, iterations_per_job=3)))
+    scores = dict(rows_of(graphs.pagerank(edges, iterations=7)))
     assert scores == pytest.approx(dict(enumerate(expected)), rel=1e-12)
 
 
