@@ -18,12 +18,13 @@ from probelake.llm.columns import text_or_empty
 from probelake.llm.html_tree import GROUPS, HEADINGS, PARAGRAPHS, Block, Element, parse_page
 
 # The share of a paragraph's points that its container and the ancestors above it receive.
-ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9)
+ANCESTOR_SHARES = (1, 1 / 3, 1 / 6, 1 / 9)
 FULL_PARAGRAPH_CHARS = 25
 # What an element gains by calling itself the article, and what is left of points inside furniture.
 ARTICLE_BONUS, FURNITURE_DISCOUNT = 5, 0.001
-# A sibling joins with this share of the best score, or as prose with at most this share of links.
-SIBLING_SHARE, SIBLING_LINK_DENSITY = 0.2, 0.25
+# A sibling needs this share of the best score and this many points, or, if it is built like the best
+# container, only the larger share. It may have at most this share of links.
+SIBLING_SHARE, SIBLING_POINTS, TWIN_SHARE, SIBLING_LINK_DENSITY = 0.2, 10, 0.4, 0.25
 # A list or box inside the article is navigation from this share of links.
 MENU_LINK_DENSITY = 0.5
 
@@ -31,7 +32,8 @@ MENU_LINK_DENSITY = 0.5
 def _points(block: Block) -> float:
     commas = sum(map(block.text.count, ",，、،"))
     length = len(block.text)
-    return min(length / FULL_PARAGRAPH_CHARS, 1) + min(length / 100, 3) + commas
+    earned = min(length / FULL_PARAGRAPH_CHARS, 1) + min(length / 100, 3) + commas
+    return earned * (1 - block.link_chars / length)
 
 
 class _ScoredTree:
@@ -39,7 +41,8 @@ class _ScoredTree:
 
     def __init__(self, elements: Sequence[Element], blocks: Sequence[Block]) -> None:
         self.elements = elements
-        self.chars, self.link_chars, self.points = ([0] * len(elements) for _ in range(3))
+        self.chars, self.link_chars = [0] * len(elements), [0] * len(elements)
+        self.points, self.own_points = [0.0] * len(elements), [0.0] * len(elements)
         # Furniture is discounted, not removed, because some sites wrap whole pages in a form.
         self.weight, self.container = [1.0], [0]
         for node, element in enumerate(elements[1:], 1):
@@ -50,16 +53,25 @@ class _ScoredTree:
             self.chars[block.element] += len(block.text)
             self.link_chars[block.element] += block.link_chars
             self._pass_up(block)
-        for node in range(len(elements) - 1, 0, -1):
-            if not elements[node].is_furniture:
-                self.chars[elements[node].parent] += self.chars[node]
-                self.link_chars[elements[node].parent] += self.link_chars[node]
+        # The core of a mere wrapper is the innermost element that holds all its text.
+        self.core, largest_child = list(range(len(elements))), {}
+        for node in range(len(elements) - 1, -1, -1):
+            child_chars, child = largest_child.get(node, (None, None))
+            if child_chars == self.chars[node]:
+                self.core[node] = self.core[child]
+            if node and not elements[node].is_furniture:
+                parent = elements[node].parent
+                self.chars[parent] += self.chars[node]
+                self.link_chars[parent] += self.link_chars[node]
+                largest_child[parent] = max(largest_child.get(parent, ()), (self.chars[node], node))
 
     def _is_prose(self, node: int) -> bool:
         return self.elements[node].tag in PARAGRAPHS or self.elements[node].tag in GROUPS
 
     def _pass_up(self, block: Block) -> None:
         points, node = _points(block) * self.weight[block.element], self.container[block.element]
+        for holder in {block.element, node}:
+            self.own_points[holder] += points
         for share in ANCESTOR_SHARES:
             self.points[node] += share * points
             if node == 0:
@@ -80,20 +92,32 @@ class _ScoredTree:
             node = self.elements[node].parent
         if node and self.weight[node] == self.weight[best]:
             return node
-        while best and self.chars[self.elements[best].parent] == self.chars[best]:
+        while best and self.core[self.elements[best].parent] == self.core[best]:
             best = self.elements[best].parent
         return best
 
+    def _own_score(self, node: int) -> float:
+        """The points of the paragraphs right inside an element, or inside what it merely wraps."""
+        core = self.core[node]
+        return self.own_points[core if self._is_prose(node) else self.container[core]]
+
     def continues(self, best: int, sibling: int) -> bool:
         """Whether a sibling of the best container belongs to the same article."""
-        element = self.elements[sibling]
+        element, chosen = self.elements[sibling], self.elements[best]
         if element.is_furniture or self.link_density(sibling) > SIBLING_LINK_DENSITY:
             return False
-        if self.elements[best].tag == "article" and element.tag != "article":
+        if chosen.tag == "article" and element.tag != "article":
             return element.tag == "h1" and sibling < best
-        if element.tag in HEADINGS:
-            return sibling < best
-        return self._is_prose(sibling) or self.score(sibling) >= SIBLING_SHARE * self.score(best)
+        in_common_box = self.elements[element.parent].tag not in ("root", "html", "body")
+        if self.elements[self.core[sibling]].tag in HEADINGS:
+            return sibling < best and (in_common_box or element.tag in HEADINGS)
+        if self._is_prose(sibling) and self.elements[element.parent].is_article:
+            return True
+        score, to_match = self._own_score(sibling), self._own_score(best)
+        if (element.tag, element.classes) == (chosen.tag, chosen.classes):
+            if element.is_article and element.classes or score >= TWIN_SHARE * to_match > 0:
+                return True
+        return score >= max(SIBLING_POINTS, SIBLING_SHARE * self.score(self.core[best]))
 
     def is_clutter(self, node: int) -> bool:
         """Whether an element inside the article is furniture or a box of links."""

@@ -44,6 +44,9 @@ ARTICLE_WORDS = frozenset("article blog content entry main post story".split())
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 # A class such as has-sidebar or tag-social describes its element without saying what it is.
 _MODIFIER = re.compile(r"(?:^|[-_])(?:has|with|no|tag|category)[-_]")
+_DISCUSSION = re.compile(
+    r"(?i)(?:\w+ )?(?:comments?|replies|responses|kommentare|commentaires|comentarios)[ :(\d)]*"
+)
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -52,6 +55,7 @@ class Element(NamedTuple):
 
     tag: str
     parent: int
+    classes: str = ""
     is_furniture: bool = False
     is_article: bool = False
 
@@ -105,7 +109,7 @@ class _TreeBuilder(HTMLParser):
 
     def _enter(self, tag: str, attributes: dict[str, str]) -> None:
         words = _naming_words(attributes) if attributes and tag not in ("html", "body") else set()
-        in_article = self._open_counts["article"] or self._open_counts["main"]
+        in_article = self._open_counts["article"] or self.elements[self._holders[-1]].is_article
         if tag == "header":
             words.add(tag)
         if in_article or words & ARTICLE_WORDS:
@@ -118,7 +122,8 @@ class _TreeBuilder(HTMLParser):
         elif tag in BLOCKS:
             self.end_block()
             article = not furniture and (tag in ("article", "main") or bool(words & ARTICLE_WORDS))
-            self.elements.append(Element(tag, self._holders[-1], furniture, article))
+            classes = attributes.get("class") or ""
+            self.elements.append(Element(tag, self._holders[-1], classes, furniture, article))
             self._holders.append(len(self.elements) - 1)
 
     def _end_implied(self, ended: set[str], stops: set[str]) -> None:
@@ -154,9 +159,17 @@ class _TreeBuilder(HTMLParser):
         """Close the run of text that is being gathered."""
         if self._pieces:
             if text := " ".join("".join(self._pieces).split()):
+                self._notice_discussion(text)
                 self.blocks.append(Block(self._holders[-1], text, self._link_chars))
             self._pieces, self._link_chars = [], 0
 
+    def _notice_discussion(self, text: str) -> None:
+        """A box that opens with a heading such as "3 comments" is furniture, whatever its name."""
+        holder = self.elements[self._holders[-1]]
+        opens_box = self.blocks and self.blocks[-1].element < holder.parent
+        if holder.tag in HEADINGS and opens_box and _DISCUSSION.fullmatch(text):
+            self.elements[holder.parent] = self.elements[holder.parent]._replace(is_furniture=True)
+
 
 def parse_page(html: str) -> tuple[list[Element], list[Block]]:
     """A page's block elements, from a root of its own, and its visible text in page order."""
