@@ -18,6 +18,9 @@ TIMEOUT_CLASS = "throttle_or_ip_filter"
 # Each mechanism has a flag column named <mechanism>_blocking.
 MECHANISMS = ("dns", "tcp")
 
+# The app whose DNS flag really tells whether HTTP requests got through.
+HTTP_FLAG_APP = "telegram"
+
 # The number that probes report when they cannot tell their network.
 UNKNOWN_NETWORK = "AS0"
 
@@ -59,6 +62,16 @@ def failure_class() -> Column:
     return label.when(failure.contains(TIMEOUT_WORD), TIMEOUT_CLASS).otherwise("other")
 
 
+def flagged_class() -> Column:
+    """The kind of interference that the flags point to; null if none is raised."""
+    is_http_flag = F.lower(F.trim("application")).eqNullSafe(HTTP_FLAG_APP)
+    return (
+        F.when(flag_raised("dns") & ~is_http_flag, "dns")
+        .when(flag_raised("tcp"), TIMEOUT_CLASS)
+        .when(flag_raised("dns"), "http_filter")
+    )
+
+
 def has_network() -> Column:
     """A filter for measurements whose network is known."""
     return F.col("autonomous_system_number") != UNKNOWN_NETWORK

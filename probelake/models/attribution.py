@@ -10,7 +10,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from probelake.functions.blocking import failure_class, is_blocked, mostly_blocked
+from probelake.functions.blocking import failure_class, flagged_class, is_blocked, mostly_blocked
 from probelake.functions.common import share_at_least, sums
 from probelake.operators.runs import number_runs
 from probelake.reports.series import SERIES, placed
@@ -40,13 +40,18 @@ _SYMPTOMS = ("tampering", "bad_certificate", "no_connection", "test_errors")
 
 
 def _symptom() -> Column:
-    """How a blocked measurement failed; null for the others."""
-    kind = failure_class()
+    """How a blocked measurement failed; null for the others.
+
+    Without a failure text, only a DNS flag shows tampering. Any other flag or a bare status says no
+    more than that the server was not reached, which is just as true in an outage.
+    """
+    failure = F.col("failure")
+    kind = F.when(failure.isNull(), flagged_class()).otherwise(failure_class())
     return (
         F.when(~is_blocked(), None)
-        .when(kind.isin("none", "dns", "tcp_reset"), "tampering")
+        .when(kind.isin("dns", "tcp_reset"), "tampering")
         .when(kind == "tls_mitm", "bad_certificate")
-        .when(F.col("failure").rlike(_NO_CONNECTION), "no_connection")
+        .when(failure.isNull() | failure.rlike(_NO_CONNECTION), "no_connection")
         .otherwise("test_errors")
     )
 

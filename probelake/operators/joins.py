@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SALTS = 4096
+_LINES_PER_STRETCH = 10_000
 
 
 def join_null_safe(
@@ -36,3 +37,14 @@ def salted_lookup(
     asking = rows if keys_from is None else keys_from
     copies = asking.select(*keys, salt.alias("_salt")).distinct().join(table, list(keys))
     return rows.withColumn("_salt", salt).join(copies, [*keys, "_salt"], how).drop("_salt")
+
+
+def lookup_by_file(
+    lines: DataFrame, files: DataFrame, keys: Sequence[str], unparsed: DataFrame | None = None
+) -> DataFrame:
+    """Join numbered lines with a table of their files, a large file in stretches of lines.
+
+    Where ``lines`` are parsed, give the ``unparsed`` ones too, so that none is parsed twice.
+    """
+    stretch = F.floor(F.col("line_no") / _LINES_PER_STRETCH)
+    return salted_lookup(lines, files, keys, [stretch], keys_from=unparsed)

@@ -398,33 +398,56 @@ network_days AS (
     SELECT country, application, network, date, 2 * count(*) FILTER (is_blocked) > count(*) AS bad
     FROM lake WHERE network IS NOT NULL GROUP BY country, application, network, date
 ),
-onsets AS (
-    SELECT country, application, start_date, end_date, network,
-        min(date) FILTER (bad) AS first_bad, min(date) FILTER (NOT bad) < first_bad AS late
-    FROM ({BLOCKING_EPISODES}) JOIN network_days USING (country, application)
-    WHERE date BETWEEN start_date AND end_date
+marked AS (
+    SELECT *, CASE WHEN NOT lag(bad) OVER w THEN lag(date) OVER w END AS clear_before,
+        coalesce(bad AND lag(bad) OVER w AND date - lag(date) OVER w <= 28, false) AS continues
+    FROM network_days WHERE date IS NOT NULL
+    WINDOW w AS (PARTITION BY country, application, network ORDER BY date)
+),
+stretches AS (
+    SELECT *, max(date) FILTER (NOT continues) OVER w AS onset
+    FROM marked WINDOW w AS (PARTITION BY country, application, network ORDER BY date)
+),
+firsts AS (
+    SELECT country, application, start_date, end_date, network, min(onset) FILTER (bad) AS date
+    FROM ({BLOCKING_EPISODES}) JOIN stretches USING (country, application)
+    WHERE stretches.date BETWEEN start_date AND end_date
     GROUP BY country, application, start_date, end_date, network
+),
+onsets AS (
+    SELECT *, min(date) OVER (PARTITION BY country, application, start_date) AS earliest,
+        clear_before >= earliest AS late, NOT late AND date - clear_before <= 3 AS prompt
+    FROM firsts LEFT JOIN marked USING (country, application, network, date)
 )
-SELECT country, application, start_date, end_date, count(*) AS networks,
-    count(first_bad) AS blocking_networks, count(*) FILTER (late) AS late_networks,
-    CAST(max(first_bad - start_date) FILTER (late) AS INTEGER) AS longest_lag_days,
+SELECT country, application, start_date, end_date, min(date) AS first_onset, count(*) AS networks,
+    count(date) AS blocking_networks, count(*) FILTER (prompt) AS prompt_networks,
+    count(*) FILTER (late) AS late_networks,
+    CAST(max(date - earliest) FILTER (late) AS INTEGER) AS longest_lag_days,
     CASE WHEN blocking_networks < 2 THEN 'undetermined'
         WHEN 3 * late_networks >= blocking_networks THEN 'staggered'
-        ELSE 'simultaneous' END AS rollout
+        WHEN 3 * prompt_networks > 2 * blocking_networks THEN 'simultaneous'
+        ELSE 'undetermined' END AS rollout
 FROM onsets GROUP BY country, application, start_date, end_date
 """
 
 TECHNIQUE_SHIFTS = f"""
 WITH {LAKE},
+techniques AS (
+    SELECT *, CASE WHEN failure_class NOT IN ('none', 'other') THEN failure_class
+        WHEN lower(dns_blocking) = 'true' AND lower(trim(application, ' ')) <> 'telegram' THEN 'dns'
+        WHEN lower(tcp_blocking) = 'true' THEN 'throttle_or_ip_filter'
+        WHEN lower(dns_blocking) = 'true' THEN 'http_filter' END AS technique
+    FROM lake
+),
 classes AS (
-    SELECT country, application, month, failure_class AS technique, count(*) AS failures,
+    SELECT country, application, month, technique, count(*) AS failures,
         CAST(sum(count(*)) OVER (PARTITION BY country, application, month) AS BIGINT)
             AS measurements
-    FROM lake WHERE {_PLACED} GROUP BY country, application, month, failure_class
+    FROM techniques WHERE {_PLACED} GROUP BY country, application, month, technique
 ),
 leaders AS (
     SELECT * FROM classes
-    WHERE technique NOT IN ('none', 'other') AND failures >= 5 AND 10 * failures >= measurements
+    WHERE technique IS NOT NULL AND failures >= 5 AND 10 * failures >= measurements
     QUALIFY row_number() OVER (
         PARTITION BY country, application, month ORDER BY failures DESC, technique) = 1
 )

@@ -3,11 +3,14 @@
 Lines are shuffled as their SHA-256, never as text, and copies are folded before the shuffle.
 """
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from probelake.functions.common import span, sum_if, sums
 from probelake.functions.times import month_of
+from probelake.operators.joins import lookup_by_file, salted_lookup
 from probelake.operators.normalize import check_lines, is_valid, line_hash, valid_measurements
 from probelake.runtime import materialize
 from probelake.schema import DAY_PARTITION
@@ -73,21 +76,29 @@ def line_accounts(lines: DataFrame) -> DataFrame:
 
 
 def unusual_days(
-    lines: DataFrame, baseline_days: int = 14, factor: int = 3, min_difference: int = 10
+    lines: DataFrame,
+    baseline_days: int = 14,
+    factor: int = 3,
+    min_difference: int = 10,
+    as_of: date | None = None,
 ) -> DataFrame:
     """The upload days on which an app's lines, rejections or repeats broke with the days before.
 
     The expected number of lines is the mean of the baseline days, and a day without uploads counts
     as one with no lines. Rejections and repeats are expected to keep their share. A ``measure`` is
     reported if it is off by ``factor`` in either direction, and by at least ``min_difference``.
+    Every app is followed up to ``as_of``, by default the last upload day of any app, so that one
+    whose uploads stop is noticed.
     """
     measures, key = ["lines", "quarantined", "duplicates"], ["upload_day", "test_folder"]
     timeline = Window.partitionBy("test_folder").orderBy(F.unix_date("upload_day"))
     baseline = timeline.rangeBetween(-baseline_days, -1)
-    eve_of_next = F.coalesce(F.date_sub(F.lead("upload_day").over(timeline), 1), "upload_day")
+    accounts = materialize(line_accounts(lines), "line-accounts")
+    last_day = F.lit(as_of or accounts.agg(F.max("upload_day")).first()[0]).cast("date")
+    eve_of_next = F.coalesce(F.date_sub(F.lead("upload_day").over(timeline), 1), last_day)
     had_uploads = F.col("day") == F.col("upload_day")
     every_day = (
-        line_accounts(lines)
+        accounts.where(F.col("upload_day") <= last_day)
         .withColumn("until", eve_of_next)
         .withColumn("day", F.explode(F.sequence("upload_day", "until")))
         .withColumns({name: F.when(had_uploads, F.col(name)).otherwise(0) for name in measures})
@@ -164,9 +175,7 @@ def upload_delays(lines: DataFrame, listing: DataFrame) -> DataFrame:
     delay = F.unix_seconds("last_modified") - F.unix_seconds("start_time")
     quantiles = F.percentile_approx(delay, list(DELAY_QUANTILES.values()), QUANTILE_ACCURACY)
     return (
-        check_lines(lines)
-        .where(is_valid())
-        .join(listing, "object_key")
+        lookup_by_file(check_lines(lines).where(is_valid()), listing, ["object_key"], lines)
         .groupBy("test_folder", F.year("upload_day").alias("year"))
         .agg(
             F.count("*").alias("measurements"),
@@ -188,10 +197,11 @@ def unlisted_files(lines: DataFrame, listing: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("lines"))
     )
     copies = materialize(copies, "lines-per-file")
-    covered = copies.join(listing, "object_key", "semi").groupBy(*line).count()
+    listed, unlisted = (
+        salted_lookup(copies, listing, ["object_key"], ["line_hash"], how) for how in ("semi", "anti")
+    )
     return (
-        copies.join(listing, "object_key", "anti")
-        .join(covered, line, "left")
+        salted_lookup(unlisted, listed.groupBy(*line).count(), line, ["object_key"], "left")
         .groupBy(*file)
         .agg(
             *sums("lines"),

@@ -5,7 +5,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from probelake.functions.blocking import failure_class, has_network, is_blocked
+from probelake.functions.blocking import failure_class, flagged_class, has_network, is_blocked
 from probelake.functions.common import joined_span, most_frequent, share_at_least, span, sums
 from probelake.reports.series import SERIES, dated, placed
 from probelake.sources.datasets import lake_rows
@@ -84,16 +84,17 @@ def intercepting_networks(rows: DataFrame) -> DataFrame:
 def technique_changes(rows: DataFrame, min_failures: int = 5) -> DataFrame:
     """The months in which a country turns to another technique against an app.
 
-    A month's technique is its most frequent known failure class, if that explains at least
-    ``min_failures`` measurements and a tenth of them all. Months without one are passed over.
+    A measurement's technique is its known failure class or else the one that its flags point to. A
+    month's is the most frequent one, if that explains at least ``min_failures`` measurements and a
+    tenth of them all. Months without one are passed over.
     """
     timeline = Window.partitionBy(*SERIES).orderBy("month")
-    kind, counted = F.col("failure_class"), F.col("count")
+    kind, counted = failure_class(), F.col("count")
+    technique = F.when(kind.isin("none", "other"), flagged_class()).otherwise(kind)
     return (
         placed(rows)
-        .groupBy(*SERIES, "month", failure_class().alias("failure_class"))
+        .groupBy(*SERIES, "month", technique.alias("technique"))
         .count()
-        .withColumn("technique", F.when(~kind.isin("none", "other"), kind))
         .groupBy(*SERIES, "month")
         .agg(
             most_frequent("technique", "count").alias("technique"),

@@ -20,6 +20,9 @@ INDEXED_DAYS = (date(2019, 1, 1), date(2025, 12, 31))
 # A block is staggered if at least this share of the networks that joined it came late.
 STAGGERED_SHARE = Fraction(1, 3)
 
+# A network is taken to have kept blocking between two bad days that are at most this far apart.
+MAX_UNSEEN_DAYS = 28
+
 
 def episodes(rows: DataFrame, max_gap_days: int = 3, min_bad_days: int = 2) -> DataFrame:
     """Runs of mostly blocked days per country and app, with the first clear day after each.
@@ -53,12 +56,25 @@ def _episodes_in(series: DataFrame, max_gap_days: int, min_bad_days: int) -> Dat
     )
 
 
+def _with_onsets(network_days: DataFrame) -> DataFrame:
+    """Add to a network's bad days the ``onset`` of their stretch: its first_bad and last_clear day."""
+    timeline, bad = Window.partitionBy(*SERIES, NETWORK).orderBy("date"), mostly_blocked()
+    was_bad, seen_before = F.lag(bad).over(timeline), F.lag("date").over(timeline)
+    continues = was_bad & (F.datediff("date", seen_before) <= MAX_UNSEEN_DAYS)
+    opening = F.struct(F.col("date").alias("first_bad"), F.when(~was_bad, seen_before).alias("last_clear"))
+    return network_days.withColumn(
+        "opening", F.when(bad & ~continues.eqNullSafe(True), opening)
+    ).withColumn("onset", F.when(bad, F.last("opening", ignorenulls=True).over(timeline)))
+
+
 def rollouts(rows: DataFrame, max_gap_days: int = 3, min_bad_days: int = 2) -> DataFrame:
     """How each episode of blocking spread over the country's networks.
 
-    A network is late if it had a clear day within the episode before its own first bad one.
-    Blocks that hit all networks at once point to central equipment, and staggered ones to an order
-    that each operator carries out. A single blocking network leaves the question open.
+    A network began to block between its own last clear and first bad day, which can lie before the
+    episode. It is *late* if it was still clear when another had begun, and otherwise *prompt* if
+    those two days are at most ``max_gap_days`` apart. Blocks that hit all networks at once point to
+    central equipment, and staggered ones to an order that each operator carries out. The rollout is
+    undetermined with a single blocking network, or if those that are neither could tip the answer.
     """
     network_days = placed(rows).groupBy(*SERIES, "date", NETWORK).agg(*blocking_counts())
     network_days = materialize(network_days, "network-days")
@@ -68,28 +84,32 @@ def rollouts(rows: DataFrame, max_gap_days: int = 3, min_bad_days: int = 2) -> D
     episode_days = _episodes_in(series, max_gap_days, min_bad_days).select(
         *episode, F.explode(F.sequence("start_date", "end_date")).alias("date")
     )
-    late = F.col("first_clear") < F.col("first_bad")
+    late = F.col("last_clear") >= F.col("first_onset")
+    prompt = ~late & (F.datediff("first_bad", "last_clear") <= max_gap_days)
     rollout = (
         F.when(F.col("blocking_networks") < 2, "undetermined")
         .when(share_at_least("late_networks", "blocking_networks", STAGGERED_SHARE), "staggered")
+        .when(share_at_least("maybe_late", "blocking_networks", STAGGERED_SHARE), "undetermined")
         .otherwise("simultaneous")
     )
     return (
-        network_days.where(has_network())
+        _with_onsets(network_days.where(has_network()))
         .join(episode_days, [*SERIES, "date"])
         .groupBy(*episode, NETWORK)
-        .agg(
-            F.min(F.when(mostly_blocked(), F.col("date"))).alias("first_bad"),
-            F.min(F.when(~mostly_blocked(), F.col("date"))).alias("first_clear"),
-        )
-        .groupBy(*episode)
+        .agg(F.min("onset").alias("onset"))
+        .select(*episode, "onset.*")
+        .withColumn("first_onset", F.min("first_bad").over(Window.partitionBy(*episode)))
+        .groupBy(*episode, "first_onset")
         .agg(
             F.count("*").alias("networks"),
             F.count("first_bad").alias("blocking_networks"),
+            F.count_if(prompt).alias("prompt_networks"),
             F.count_if(late).alias("late_networks"),
-            F.max(F.when(late, F.datediff("first_bad", "start_date"))).alias("longest_lag_days"),
+            F.max(F.when(late, F.datediff("first_bad", "first_onset"))).alias("longest_lag_days"),
         )
+        .withColumn("maybe_late", F.col("blocking_networks") - F.col("prompt_networks"))
         .withColumn("rollout", rollout)
+        .drop("maybe_late")
     )
 
 

@@ -235,7 +235,8 @@ DELIVERY_ANOMALIES = f"""
 WITH accounts AS ({INGEST_RECONCILIATION}),
 calendar AS (
     SELECT test_folder, CAST(unnest(
-        generate_series(min(upload_day), max(upload_day), INTERVAL 1 DAY)) AS DATE) AS upload_day
+        generate_series(min(upload_day), (SELECT max(upload_day) FROM accounts), INTERVAL 1 DAY)
+    ) AS DATE) AS upload_day
     FROM accounts GROUP BY test_folder
 ),
 measured AS (

@@ -1,6 +1,6 @@
 """What the reports on raw records must return, stated in DuckDB SQL."""
 
-from probelake.sources.views_sql import COUNTS, LINES
+from probelake.sources.views_sql import BLOCKED, COUNTS, LINES
 
 ENDPOINT_BLOCKING = f"""
 WITH {LINES},
@@ -81,3 +81,28 @@ FROM numbered AS a JOIN numbered AS b USING (test_folder, uid)
 WHERE a.version = 1 AND b.is_last AND a.line <> b.line
 GROUP BY ALL
 """
+
+WEBSITE_BLOCKING = f"""
+WITH {LINES},
+tests AS (
+    SELECT DISTINCT line, lower(regexp_extract(j ->> '$.input', '://([^/:?#]*)', 1)) AS site, country,
+        CAST(date_trunc('month', date) AS DATE) AS month, {BLOCKED} AS is_blocked
+    FROM mapped WHERE test_folder = 'webconnectivity' AND date IS NOT NULL
+),
+cells AS (
+    SELECT site, country, month, {COUNTS}
+    FROM tests WHERE site <> '' AND country IS NOT NULL GROUP BY site, country, month
+),
+compared AS (
+    SELECT here.*, CAST(coalesce(sum(abroad.measurements), 0) AS BIGINT) AS abroad_measurements,
+        CAST(coalesce(sum(abroad.blocked), 0) AS BIGINT) AS abroad_blocked
+    FROM cells AS here LEFT JOIN cells AS abroad
+        ON here.site = abroad.site AND here.month = abroad.month AND here.country <> abroad.country
+    GROUP BY ALL
+)
+SELECT *, CASE WHEN 2 * blocked <= measurements THEN 'reachable'
+    WHEN abroad_measurements = 0 THEN 'undetermined'
+    WHEN 2 * abroad_blocked > abroad_measurements THEN 'failing_abroad_too'
+    ELSE 'blocked_here' END AS verdict
+FROM compared
+"""

@@ -4,7 +4,15 @@ from datetime import date
 
 import pytest
 
-from probelake.reports import deliveries, failures, incidents, probes, quality, reachability
+from probelake.reports import (
+    deliveries,
+    failures,
+    incidents,
+    probes,
+    quality,
+    reachability,
+    websites,
+)
 from tests.comparing import bag, rows_of
 from tests.samples import (
     blocked,
@@ -98,16 +106,86 @@ def test_one_eager_network_does_not_decide_the_balanced_accessibility(spark):
     assert month.effective_networks == pytest.approx(1.04, abs=0.01)
 
 
-def test_a_network_is_late_only_if_it_was_seen_clear_during_the_episode(spark):
-    def seen(build, country: str, network: str, day: int) -> dict:
-        return build(f"2024-03-0{day}", country=country, autonomous_system_number=network)
+def test_an_app_whose_uploads_stop_is_flagged_while_the_others_go_on(spark):
+    def busy(day: int, folder: str) -> list[dict]:
+        return upload(f"2024-03-0{day}", [line(report_id=[day, n]) for n in range(30)], folder)
+
+    rows = [row for day in (1, 2, 3) for row in busy(day, "signal")] + busy(1, "telegram")
+    stopped = [(date(2024, 3, 2), "telegram", "lines", 0, 30.0)]
+    lines = lines_frame(spark, rows)
+    assert rows_of(deliveries.unusual_days(lines, as_of=date(2024, 3, 2))) == stopped
+    assert bag(deliveries.unusual_days(lines)) == bag(
+        [*stopped, (date(2024, 3, 3), "telegram", "lines", 0, 15.0)]
+    )
+
 
-    records = [seen(blocked, country, "AS1", day) for country in ("XA", "XB") for day in (1, 1, 3)]
-    records += [seen(blocked, country, "AS2", 3) for country in ("XA", "XB")]
-    records += [seen(measurement, "XA", "AS2", 1)]
+def test_a_rollout_goes_by_each_networks_own_onset(spark):
+    # One character per day of March: blocked (x), clear (.) or unmeasured.
+    countries = {
+        "spreading": ["..xxxxxxxxxxxx", ".....xxxxxxxxx", "........xxxxxx", "...........xxx"],
+        "at once": ["..xxxxx", "..xxxxx", ".  xxxx"],
+        "unseen before": ["..xxxxx", "      x"],
+        "long unseen": ["......xx", ".     xx"],
+        "seen clear": ["x x", "x x", ". x"],
+    }
+    records = [
+        (blocked if state == "x" else measurement)(
+            f"2024-03-{day:02}", country=country, autonomous_system_number=f"AS{network}"
+        )
+        for country, networks in countries.items()
+        for network, days in enumerate(networks, 1)
+        for day, state in enumerate(days, 1)
+        if state != " "
+    ]
     report = incidents.rollouts(frame(spark, "lake_rows", records))
     assert bag(report.select("country", "rollout", "longest_lag_days")) == bag(
-        [("XA", "staggered", 2), ("XB", "simultaneous", None)]
+        [
+            ("spreading", "staggered", 9),
+            ("at once", "simultaneous", None),
+            ("unseen before", "undetermined", None),
+            ("long unseen", "undetermined", None),
+            ("seen clear", "staggered", 2),
+        ]
+    )
+
+
+def test_a_change_of_technique_shows_in_flags_alone(spark):
+    records = [
+        measurement(f"2024-0{month}-15", application=app, **{f"{flag}_blocking": "true"})
+        for app in ("facebook_messenger", "telegram")
+        for month, flag in enumerate(["dns", "tcp"], start=1)
+    ]
+    changes = failures.technique_changes(frame(spark, "lake_rows", records * 5))
+    assert bag(changes.select("application", "previous_technique", "technique")) == bag(
+        [
+            ("facebook_messenger", "dns", "throttle_or_ip_filter"),
+            ("telegram", "http_filter", "throttle_or_ip_filter"),
+        ]
+    )
+
+
+def test_a_site_is_blocked_here_only_if_it_mostly_works_abroad(spark):
+    outcomes = {"a": {"XA": "x", "XB": "x."}, "b": {"XA": "x", "XB": "xx."}, "c": {"XA": "x"}}
+    texts = [
+        line(
+            probe_cc=country,
+            input=f"https://{site.upper()}:8/{number}",
+            test_keys={"page_status": "blocked" if state == "x" else "ok"},
+        )
+        for site, countries in outcomes.items()
+        for country, states in countries.items()
+        for number, state in enumerate(states)
+    ]
+    rows = upload("2024-03-01", [*texts, *texts, line(input="no scheme")], "webconnectivity")
+    verdicts = websites.site_verdicts(lines_frame(spark, rows))
+    assert bag(verdicts.select("site", "country", "measurements", "verdict")) == bag(
+        [
+            ("a", "XA", 1, "blocked_here"),
+            ("a", "XB", 2, "reachable"),
+            ("b", "XA", 1, "failing_abroad_too"),
+            ("b", "XB", 3, "failing_abroad_too"),
+            ("c", "XA", 1, "undetermined"),
+        ]
     )
 
 
