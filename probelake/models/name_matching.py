@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from probelake.functions.blocking import has_network
 from probelake.functions.common import empty_to_null, most_frequent, sum_if
 from probelake.operators.graphs import connected_components
+from probelake.operators.joins import salted_lookup
 from probelake.runtime import materialize
 from probelake.schema import NETWORK
-from probelake.sources.datasets import lake_rows
+from probelake.sources.datasets import lake_rows, read_table
 
 # Abbreviations of legal forms, without their dots.
 LEGAL_FORMS = (
@@ -26,6 +27,8 @@ LEGAL_FORMS = (
 # In shorter names, one letter is too large a part to be taken for a slip.
 MIN_LENGTH_FOR_SLIPS = 8
 
+_HASH_BASE, _HASH_PRIME = 0x1F3779B97F4A7C15, (1 << 61) - 1
+
 
 def _fold_case_and_form(text: Column) -> Column:
     """Unicode case folding and decomposition, for which Spark has no function."""
@@ -44,30 +47,60 @@ def name_key(name: Column) -> Column:
     return F.coalesce(empty_to_null(F.replace(words, F.lit(" "))), F.trim(name))
 
 
-def _slips(sightings: DataFrame) -> DataFrame:
+def _remainder_hashes(key: Column) -> Column:
+    """A hash of the key, and of what remains of it without each one letter; digits always stay.
+
+    The hash is a polynomial in the characters, so each remainder's follows from those of a prefix
+    and a suffix, and a name of any length takes linear time.
+    """
+
+    def hashes_of(text: str) -> list[int]:
+        prefixes = [0]
+        for character in text:
+            prefixes.append((prefixes[-1] * _HASH_BASE + ord(character) + 1) % _HASH_PRIME)
+        hashes, suffix, power = {prefixes.pop()}, 0, 1
+        for character in reversed(text):
+            prefix = prefixes.pop()
+            if not "0" <= character <= "9":
+                hashes.add((prefix * power + suffix) % _HASH_PRIME)
+            suffix = (suffix + (ord(character) + 1) * power) % _HASH_PRIME
+            power = power * _HASH_BASE % _HASH_PRIME
+        return list(hashes)
+
+    return F.pandas_udf(lambda keys: keys.map(hashes_of), "array<bigint>")(key)
+
+
+def _slips(sightings: DataFrame, min_length: int) -> DataFrame:
     """Edges from a key to an operator's key on the same network, if they differ by a slip.
 
     Keys differ by a slip if dropping at most one letter from each makes them equal. All keys with
     the same remainder match, so one edge per key connects them and no pairs are compared.
     """
-    key, place = F.col("key"), F.col("place")
+    key = F.col("key")
     remainders = (
-        sightings.where(has_network() & (F.length(key) >= MIN_LENGTH_FOR_SLIPS))
+        sightings.where(has_network() & (F.length(key) >= min_length))
         .groupBy(NETWORK, "key")
         .agg(F.bool_or("is_operator").alias("is_operator"))
-        .withColumn("place", F.explode(F.sequence(F.lit(1), F.length(key) + 1)))
-        .where(~F.substr(key, place, F.lit(1)).between("0", "9"))
-        .select(NETWORK, "key", "is_operator", F.overlay(key, F.lit(""), place, 1).alias("rest"))
+        .withColumn("rest", F.explode(_remainder_hashes(key)))
+        .select(NETWORK, _node(key).alias("a"), "is_operator", "rest")
     )
-    operators = remainders.where("is_operator").groupBy(NETWORK, "rest").agg(F.min(key).alias("b"))
-    return remainders.join(operators, [NETWORK, "rest"]).select(key.alias("a"), "b")
+    remainders = materialize(remainders, "name-remainders")
+    operators = remainders.where("is_operator").groupBy(NETWORK, "rest").agg(F.min("a").alias("b"))
+    return remainders.join(operators, [NETWORK, "rest"]).select("a", "b")
+
+
+def _node(key: Column) -> Column:
+    """What stands for a key beside each of its remainders, however long it is."""
+    return F.unhex(F.md5(key))
 
 
-def match_names(rows: DataFrame) -> DataFrame:
+def match_names(rows: DataFrame, min_length_for_slips: int = MIN_LENGTH_FOR_SLIPS) -> DataFrame:
     """One row per ``name`` as it is spelled in the lake, with the ``company`` to show instead.
 
     The company goes by its most frequent spelling. ``matched_by`` is 'same' for that spelling,
     'form' for one that differs only in form, and 'slip' for one that needed a letter forgiven.
+    A slip is forgiven only between names of at least ``min_length_for_slips`` letters and digits,
+    since short names of different companies are often one letter apart; 0 forgives it in all.
     """
     is_operator = F.col("is_operator")
     sightings = (
@@ -80,11 +113,12 @@ def match_names(rows: DataFrame) -> DataFrame:
             "name",
             "count",
             (F.col("role") == "telecommunication_company").alias("is_operator"),
-            name_key(F.col("name")).alias("key"),
         )
     )
     sightings = materialize(sightings, "name-sightings")
-    components = connected_components(_slips(sightings)).withColumnRenamed("node", "key")
+    names = sightings.select("name").distinct().withColumn("key", name_key(F.col("name")))
+    sightings = materialize(salted_lookup(sightings, names, ["name"], [NETWORK]), "name-keys")
+    components = connected_components(_slips(sightings, min_length_for_slips))
     spellings = (
         sightings.groupBy("name", "key")
         .agg(
@@ -92,8 +126,9 @@ def match_names(rows: DataFrame) -> DataFrame:
             sum_if(~is_operator, "count").alias("as_resolver"),
             F.sum("count").alias("mentions"),
         )
-        .join(components, "key", "left")
-        .withColumn("component", F.coalesce("component", "key"))
+        .withColumn("node", _node(F.col("key")))
+        .join(components, "node", "left")
+        .withColumn("component", F.coalesce("component", "node"))
     )
     companies = spellings.groupBy("component").agg(
         F.trim(most_frequent("name", "mentions")).alias("company"),
@@ -118,3 +153,8 @@ def match_names(rows: DataFrame) -> DataFrame:
 def operator_name_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map each spelling in a dataset's lake to one company, so that dashboards do not split it."""
     return match_names(lake_rows(spark, data_dir))
+
+
+def signup_name_matching(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Map the operator and resolver names that volunteers typed by hand to one company each."""
+    return match_names(read_table(spark, data_dir, "probe_signups"))

@@ -29,6 +29,14 @@ TABLES = {
     "lake_rows": MEASUREMENT,
     "index_docs": {"entry_id": "bigint", "index_name": "string", "body": "string"},
     "countries": {"country": "string", "country_name": "string", "map_region": "string"},
+    "probe_signups": {
+        "signup_id": "bigint",
+        "signup_day": "date",
+        "autonomous_system_number": "string",
+        "country": "string",
+        "telecommunication_company": "string",
+        "resolver_network": "string",
+    },
 }
 
 

@@ -202,6 +202,15 @@ def test_planted_incidents_get_their_causes(spark):
     assert bag(bursts.select(bursts.columns[:5])) == bag(expected)
 
 
+def test_a_bare_flag_everywhere_is_an_outage_and_a_dns_flag_in_one_country_is_not(spark):
+    countries = ["XA", "XB", "XC", "XD", "XE"]
+    records = [measurement(country=country, tcp_blocking="true") for country in countries]
+    records += [measurement("2024-04-01", country=country, status="blocked") for country in countries]
+    records += [measurement("2024-05-01", dns_blocking="true")]
+    bursts = attribution.attribute_bursts(frame(spark, "lake_rows", records * 3))
+    assert bag(bursts.select("cause")) == {("service_outage",): 10, ("deliberate_blocking",): 1}
+
+
 def test_a_test_that_errs_everywhere_explains_small_bursts_but_not_large_ones(spark):
     def rejected(day: str, country: str) -> dict:
         return measurement(day, country=country, failure="ssl_unknown_authority")
@@ -253,6 +262,32 @@ def test_spellings_are_matched_and_lookalike_companies_are_not(spark):
     )
 
 
+@pytest.mark.parametrize(("min_length", "companies"), [(8, 3), (0, 2)])
+def test_slips_are_forgiven_in_very_long_names_and_on_request_in_short_ones(
+    spark, min_length, companies
+):
+    pasted = "Norvia Telecom " * 5000
+    names = [pasted, pasted.replace("v", "w", 1), "Korva", "Korvia"]
+    records = [measurement(telecommunication_company=name) for name in names]
+    matches = name_matching.match_names(frame(spark, "lake_rows", records), min_length)
+    assert matches.select("company").distinct().count() == companies
+
+
+def test_most_names_that_volunteers_typed_resolve_to_a_spelling_that_probes_report(
+    spark, typical_dir
+):
+    key = name_matching.name_key
+    reported = name_matching.operator_name_matching(spark, typical_dir).select(key(F.col("name")))
+    typed = name_matching.signup_name_matching(spark, typical_dir)
+    known = set(rows_of(reported))
+
+    def unknown(column: str) -> int:
+        mentions = rows_of(typed.select(key(F.col(column)), "as_operator"))
+        return sum(count for name, count in mentions if (name,) not in known)
+
+    assert unknown("company") < 0.7 * unknown("name")
+
+
 def test_every_name_in_the_lake_is_resolved_once(spark, data_dir):
     sql = """
         SELECT name, count(*) FILTER (own) AS as_operator, count(*) FILTER (NOT own) AS as_resolver
