@@ -22,3 +22,10 @@ def expand_copies(counted: DataFrame, chunk_size: int = 100_000) -> DataFrame:
     )
     numbers = F.sequence(first, F.least(copies, first + (chunk_size - 1)))
     return few.unionByName(many).withColumn("copy", F.explode(numbers)).drop("copies", "first_copy")
+
+
+def subtract_copies(rows: DataFrame, taken: DataFrame) -> DataFrame:
+    """The rows with one copy less for each equal row in ``taken``, which has all their columns."""
+    signed = rows.withColumn("copies", F.lit(1)).union(taken.select(*rows.columns, F.lit(-1)))
+    left = signed.groupBy(*rows.columns).agg(F.sum("copies").alias("copies"))
+    return expand_copies(left.where(F.col("copies") > 0)).drop("copy")

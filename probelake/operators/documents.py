@@ -26,32 +26,48 @@ def index_name_of(day: Column | str = "date") -> Column:
     return F.concat(F.lit(INDEX_PREFIX), F.lpad(F.year(day).cast("string"), 4, "0"))
 
 
-def document_body() -> Column:
+def document_body(extra: Sequence[str] = ()) -> Column:
     """A row's lake columns as JSON. Two rows have the same body exactly if they are equal."""
-    return F.to_json(F.struct(*LAKE_COLUMNS), {"ignoreNullFields": "true"})
+    return F.to_json(F.struct(*LAKE_COLUMNS, *extra), {"ignoreNullFields": "true"})
 
 
-def to_documents(rows: DataFrame, *, distinct: bool = False) -> DataFrame:
-    """One document per lake row, routed to its year's index (null for undated rows).
-
-    The id is the row's date, a hash of its values and origin, and its number among equal rows. It
-    depends on neither the order of the rows nor the job that sends them, so sending a row again is
-    harmless. ``distinct`` promises that no row repeats, which saves the shuffle.
-    """
+def count_documents(
+    rows: DataFrame, *, distinct: bool = False, extra: Sequence[str] = ()
+) -> DataFrame:
+    """The first half of ``to_documents``: each different document once, with its ``copies``."""
     origin = [name for name in _IDENTIFYING_ORIGIN if name in rows.columns]
     if distinct:
         counted = rows.withColumn("copies", F.lit(1))
     else:
-        counted = rows.groupBy(*LAKE_COLUMNS, *origin).agg(F.count("*").alias("copies"))
-    originals = counted.withColumn("body", document_body()).select(
+        counted = rows.groupBy(*LAKE_COLUMNS, *extra, *origin).agg(F.count("*").alias("copies"))
+    content = F.coalesce("doc_id", "body") if "doc_id" in origin else F.col("body")
+    load = [name for name in origin if name != "doc_id"]
+    return counted.withColumn("body", document_body(extra)).select(
         index_name_of().alias("index_name"),
-        F.sha2(F.concat_ws("/", "body", *origin), 256).alias("fingerprint"),
+        F.sha2(F.concat_ws("/", content, *load), 256).alias("fingerprint"),
         "date",
         "body",
         "copies",
     )
-    doc_id = F.concat_ws("-", "date", "fingerprint", "copy").alias("doc_id")
-    return expand_copies(originals).select("index_name", doc_id, "body")
+
+
+def number_documents(counted: DataFrame) -> DataFrame:
+    """The second half of ``to_documents``: a row per ``copy``, with its ``doc_id``."""
+    return expand_copies(counted).withColumn("doc_id", F.concat_ws("-", "date", "fingerprint", "copy"))
+
+
+def to_documents(
+    rows: DataFrame, *, distinct: bool = False, extra: Sequence[str] = ()
+) -> DataFrame:
+    """One document per lake row, routed to its year's index (null for undated rows).
+
+    The id is the row's date, a hash of its origin and raw line (or, without one, its values), and
+    its number among equal rows. It depends on neither the order of the rows, nor the job that sends
+    them, nor the mapping, so sending a row again is harmless. ``distinct`` promises that no row
+    repeats, which saves the shuffle. ``extra`` columns go into the body too.
+    """
+    counted = count_documents(rows, distinct=distinct, extra=extra)
+    return number_documents(counted).select("index_name", "doc_id", "body")
 
 
 def with_fields(documents: DataFrame, names: Sequence[str] = LAKE_COLUMNS) -> DataFrame:

@@ -95,9 +95,16 @@ def parse_delivery(lines: DataFrame, sources: Sequence[SourceSpec] = APPS) -> Da
     )
 
 
-def as_delivered(measurements: DataFrame, sources: Sequence[SourceSpec]) -> DataFrame:
-    """The columns that a load which keeps repeats stores: the values and the load's origin."""
-    return measurements.select(*LAKE_COLUMNS, *extra_columns(sources), "test_folder", "upload_day")
+def for_merging(parsed: DataFrame) -> DataFrame:
+    """Parsed lines without what a merge has no use for: blank lines, and where valid ones lay."""
+    rejected = F.col("reason").isNotNull()
+    places = {name: F.when(rejected, F.col(name)) for name in ("object_key", "line_no")}
+    return parsed.where(rejected | is_valid()).withColumns(places)
+
+
+def as_delivered(measurements: DataFrame, sources: Sequence[SourceSpec], *more: str) -> DataFrame:
+    """The columns that a load which keeps repeats stores: the values and their origin."""
+    return measurements.select(*LAKE_COLUMNS, *extra_columns(sources), *LINE_KEY, "upload_day", *more)
 
 
 def distinct_measurements(measurements: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
@@ -106,6 +113,8 @@ def distinct_measurements(measurements: DataFrame, extra: Sequence[str] = ()) ->
     The line decides all other columns. Grouping by them too keeps this a hash aggregation, which
     folds a line's copies on each task before anything is shuffled.
     """
-    return measurements.groupBy(*LINE_KEY, *LAKE_COLUMNS, *extra).agg(
-        F.min("upload_day").alias("first_upload_day")
+    return (
+        measurements.groupBy("test_folder", F.unhex("doc_id").alias("doc_id"), *LAKE_COLUMNS, *extra)
+        .agg(F.min("upload_day").alias("first_upload_day"))
+        .withColumn("doc_id", F.lower(F.hex("doc_id")))
     )

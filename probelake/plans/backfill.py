@@ -1,13 +1,13 @@
 """Bulk loads of the files that the catalogue names."""
 
 import logging
-from collections.abc import Iterable, Sequence
+from collections import Counter
+from collections.abc import Iterable, Iterator, Sequence
 from datetime import date
-from functools import reduce
 from itertools import batched, product
-from operator import or_
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from probelake.functions.common import span
@@ -17,20 +17,29 @@ from probelake.plans.merging import merge_parsed
 from probelake.runtime import cached, literal_frame
 from probelake.sources.archive import Archive, GzipFiles
 from probelake.sources.catalog import SECTION, Catalog, Section, entry_day
-from probelake.sources.lake import Lake, uploaded_between
-from probelake.sources.partitioned import PartitionedTable
+from probelake.sources.lake import Lake, Uploads
+from probelake.sources.partitioned import PartitionedTable, one_of
 from probelake.sources.quarantine import Quarantine
+from probelake.sources.register import CopyRegister
 from probelake.sources.specs import APPS, SourceSpec, extra_columns
 
 log = logging.getLogger(__name__)
 
+# The compressed bytes that one step of a merge takes on. A single larger day is a step of its own.
+STEP_BYTES = 256 << 30
 
-def _loaded_from(sections: Sequence[Section]) -> Column:
-    """A filter for the lake rows of catalogue sections, which Parquet statistics can answer."""
-    years = [
-        uploaded_between([test], date(year, 1, 1), date(year, 12, 31)) for year, test in sections
-    ]
-    return reduce(or_, years)
+
+def _uploads_of(sections: Sequence[Section]) -> list[Uploads]:
+    return [Uploads(test, date(year, 1, 1), date(year, 12, 31)) for year, test in sections]
+
+
+def _load_as_delivered(
+    files: DataFrame, year: int, lake: Lake, sources: Sequence[SourceSpec], archive: Archive
+) -> Counter[str]:
+    archive = archive.salvaging(lake.fault_dir)
+    with cached(as_delivered(normalize(archive.lines_of(files), sources), sources)) as rows:
+        lake.replace_load(rows, _uploads_of([(year, source.folder) for source in sources]))
+    return archive.report_faults(files.sparkSession)
 
 
 def backfill_year(
@@ -41,18 +50,30 @@ def backfill_year(
     lake_dir: str,
     archive: Archive = GzipFiles(),
     layout: Sequence[str] | None = None,
-) -> None:
+) -> Counter[str]:
     """Load one test's catalogued uploads of one year as they were delivered.
 
-    Every non-blank line becomes a row, repeats and undated lines included. Running it again
-    replaces this load's rows and leaves those of other years and apps in place. A new lake is
-    partitioned by date, country and application unless another layout is given.
+    Every non-blank line becomes a row, repeats and undated lines included. The rows replace this
+    load's earlier ones and the legacy rows of the partitions written; those of other years and apps
+    stay. A new lake is partitioned by date, country and application unless another layout is given.
+    Returns the number of files per fault. They are listed in the lake's ``fault_dir``, and their
+    whole lines are loaded.
     """
-    sections = [(year, source.folder)]
-    lines = archive.lines_of(Catalog(spark, catalog_dir).read(sections))
-    rows = as_delivered(normalize(lines, [source]), [source])
-    lake = Lake(spark, lake_dir, layout, extra_columns([*APPS, source]))
-    lake.replace_load(rows, _loaded_from(sections), sweep=True)
+    files = Catalog(spark, catalog_dir).read([(year, source.folder)])
+    lake = Lake(spark, lake_dir, layout, extra_columns([source]))
+    return _load_as_delivered(files, year, lake, [source], archive)
+
+
+def backfill_sources(
+    catalog: Catalog,
+    lake: Lake,
+    year: int,
+    sources: Sequence[SourceSpec] = APPS,
+    archive: Archive = GzipFiles(),
+) -> Counter[str]:
+    """``backfill_year`` for several sources, in one scan and one write."""
+    files = _files_to_load(catalog, [(year, source.folder) for source in sources])
+    return _load_as_delivered(files, year, lake, sources, archive)
 
 
 def files_of_tests(entries: DataFrame, tests: Iterable[str]) -> DataFrame:
@@ -74,6 +95,50 @@ def files_of_days(
     return entries.where(entry_day().between(first_day, last_day))
 
 
+class CataloguedDay(NamedTuple):
+    """An upload day's files in short. The checksum changes if any is added, removed or rewritten."""
+
+    upload_day: date
+    size: int
+    checksum: int
+
+
+class MergedDays:
+    """The lasting record of the upload days whose catalogued files are all merged."""
+
+    _COLUMNS = {"upload_day": "date", "size": "bigint", "checksum": "bigint"}
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.table = PartitionedTable(spark, str(path), {**self._COLUMNS, "year": "int"}, ["year"])
+
+    def finished(self) -> set[CataloguedDay]:
+        """The days, each as it was when it was merged."""
+        return {CataloguedDay(*row) for row in self.table.read().select(*self._COLUMNS).collect()}
+
+    def record(self, days: Sequence[CataloguedDay]) -> None:
+        """Mark days as merged."""
+        records = literal_frame(self.table.spark, days, self._COLUMNS)
+        self.table.append(records.withColumn("year", F.year("upload_day")))
+
+
+def _catalogued_days(files: DataFrame) -> set[CataloguedDay]:
+    checksum = F.bit_xor(F.xxhash64("path", "size", "last_modified"))
+    days = files.groupBy(entry_day()).agg(F.sum("size"), checksum)
+    return {CataloguedDay(*row) for row in days.collect()}
+
+
+def _steps(days: Iterable[CataloguedDay], step_bytes: int) -> Iterator[list[CataloguedDay]]:
+    step, size = [], 0
+    for day in sorted(days):
+        if step and size + day.size > step_bytes:
+            yield step
+            step, size = [], 0
+        step.append(day)
+        size += day.size
+    if step:
+        yield step
+
+
 def backfill_days(
     catalog: Catalog,
     lake: Lake,
@@ -82,10 +147,31 @@ def backfill_days(
     last_day: date,
     sources: Sequence[SourceSpec] = APPS,
     archive: Archive = GzipFiles(),
-) -> None:
-    """Merge the catalogued uploads of a range of days into the lake, all sources in one scan."""
+    *,
+    progress: MergedDays | None = None,
+    register: CopyRegister | None = None,
+    step_bytes: int = STEP_BYTES,
+) -> Counter[str]:
+    """Merge the catalogued uploads of a range of days into the lake, and count the faulty files.
+
+    The days are taken in order, in steps of about ``step_bytes`` that each scan all sources once
+    and are committed on their own. Any step size gives the same lake. With ``progress``, a later run
+    skips the days of steps that finished without a fault, unless their files have changed.
+    """
     files = files_of_days(catalog, first_day, last_day, sources)
-    merge_parsed(archive.parsed_lines_of(files, sources), lake, quarantine, sources)
+    pending = _catalogued_days(files) - (progress.finished() if progress else set())
+    all_faults = Counter()
+    for step in _steps(pending, step_bytes):
+        reader = archive.salvaging(lake.fault_dir)
+        on_days = one_of("upload_day", [day.upload_day for day in step])
+        chosen = files.withColumn("upload_day", entry_day()).where(on_days)
+        parsed = reader.parsed_lines_of(chosen, sources)
+        merge_parsed(parsed, lake, quarantine, sources, register=register)
+        all_faults += (faults := reader.report_faults(catalog.spark))
+        if progress and not faults:
+            progress.record(step)
+        log.info("merged the uploads from %s to %s", step[0].upload_day, step[-1].upload_day)
+    return all_faults
 
 
 class BackfillProgress:
@@ -117,25 +203,26 @@ def resume_backfill(
     sources: Sequence[SourceSpec] = APPS,
     archive: Archive = GzipFiles(),
     units_per_step: int = 4,
-) -> None:
+) -> Counter[str]:
     """Load the valid lines of every unit that is not recorded as finished, repeats kept.
 
     The units of a step share one scan and are recorded after their rows are committed. If the
     job stops in between, the next run replaces those rows. Larger steps use a cluster better;
-    smaller ones lose less work.
+    smaller ones lose less work. Returns the number of files per fault.
     """
     if unknown := sorted({test for _, test in units} - {source.folder for source in sources}):
         raise ValueError(f"no source is declared for {unknown}")
-    finished = progress.finished()
+    finished, archive = progress.finished(), archive.salvaging(lake.fault_dir)
     run = max(finished.values(), default=0) + 1
     pending = [unit for unit in dict.fromkeys(units) if unit not in finished]
     for step in batched(pending, units_per_step):
         lines = archive.parsed_lines_of(_files_to_load(catalog, step), sources)
-        with cached(lines.drop("line_no", "line", "doc_id", "reason")) as parsed:
+        with cached(lines.drop("line_no", "line", "reason")) as parsed:
             rows = as_delivered(parsed.where(is_valid()), sources)
-            lake.replace_load(rows, _loaded_from(step), sweep=True)
+            lake.replace_load(rows, _uploads_of(step))
             progress.record(step, run, parsed)
         log.info("run %d finished %s", run, step)
+    return archive.report_faults(catalog.spark)
 
 
 def backfill_status(lake: Lake, progress: BackfillProgress) -> DataFrame:

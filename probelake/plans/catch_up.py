@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from probelake.plans.backfill import files_of_tests
 from probelake.plans.cataloging import apply_changes, build_catalog, compare_catalog
-from probelake.plans.merging import merge_delivery
+from probelake.plans.merging import merge_parsed
 from probelake.runtime import scratch_folder
 from probelake.schema import LAKE_COLUMNS, LINE_KEY
 from probelake.sources.archive import Archive, GzipFiles, LineTable
@@ -15,9 +15,19 @@ from probelake.sources.catalog import BUCKET_URI, CATALOG_YEARS, Catalog
 from probelake.sources.datasets import app_lines, read_table
 from probelake.sources.lake import BY_MONTH, Lake
 from probelake.sources.quarantine import Quarantine
+from probelake.sources.register import CopyRegister
 from probelake.sources.specs import APPS, SourceSpec
 
 
+def _as_if_unseen(changes: DataFrame, faults: DataFrame) -> DataFrame:
+    """The changes without those of the faulty files, whose entries stay as they were."""
+    earlier = {name: F.col(f"old_{name}") for name in ("size", "last_modified")}
+    known = changes.join(faults, "path", "semi").where(F.col("change") != "added")
+    return changes.join(faults, "path", "anti").unionByName(
+        known.withColumns({**earlier, "change": F.lit("unchanged")})
+    )
+
+
 def catch_up(
     listing: DataFrame,
     catalog: Catalog,
@@ -27,17 +37,23 @@ def catch_up(
     years: Collection[int] = CATALOG_YEARS,
     bucket_uri: str = BUCKET_URI,
     archive: Archive = GzipFiles(),
+    register: CopyRegister | None = None,
 ) -> DataFrame:
     """Merge the files that a new listing shows as added or rewritten, and return their entries.
 
     Files turn up under day folders that are years old, where no daily run looks. The catalogue is
     updated last and so serves as the record of progress: after a stop, the same files are found
-    again, and merging them twice is harmless. Rows of files that left the bucket stay in the lake.
+    again, as are those that could not be read whole, and merging them twice is harmless. Rows of
+    files that left the bucket stay in the lake.
     """
     folders = [source.folder for source in sources]
     changes = compare_catalog(listing, catalog, years, folders, bucket_uri)
     arrived = files_of_tests(changes.where(F.col("change").isin("added", "changed")), folders)
-    merge_delivery(archive.lines_of(arrived), lake, quarantine, sources)
+    archive = archive.salvaging(lake.fault_dir)
+    parsed = archive.parsed_lines_of(arrived, sources)
+    merge_parsed(parsed, lake, quarantine, sources, register=register)
+    if archive.report_faults(catalog.spark):
+        changes = _as_if_unseen(changes, archive.faults(catalog.spark))
     apply_changes(catalog, changes)
     return arrived
 

@@ -13,7 +13,7 @@ from probelake.operators.joins import join_null_safe
 from probelake.runtime import materialize, parallelism, scratch_folder
 from probelake.schema import LAKE_COLUMNS, MEASUREMENT, ORIGIN
 from probelake.sources.datasets import lake_rows
-from probelake.sources.lake import BY_MONTH_AND_APP, Lake, folder_name
+from probelake.sources.lake import BY_MONTH_AND_APP, Lake
 from probelake.sources.paths import any_match, escape_glob
 
 TARGET_FILE_BYTES = 128 << 20
@@ -123,6 +123,8 @@ def compact(rows: DataFrame, target_dir: str, target_bytes: int = TARGET_FILE_BY
 
     if mismatch := first_difference(before, after, _FOLDER):
         raise CompactionError(f"rows changed in {mismatch.month}, {mismatch.application}")
+    lake.open_for_writing()
+    lake.record_load(lake.read())
     after.write.parquet(f"{target_dir}/{MANIFEST_FOLDER}")
     return after
 
@@ -135,7 +137,7 @@ def compaction_report(lake: Lake, manifest: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("measurements"))
         .groupBy("application", month_of().alias("month"))
         .agg(*sums("measurements"), F.count("*").alias("distinct_rows"), *span("date"))
-        .withColumn("folder", folder_name(F.col("application")))
+        .withColumn("folder", lake.folder_name(F.col("application")))
     )
     sizes = manifest.select("month", F.col("application").alias("folder"), "files", "bytes")
     return join_null_safe(contents, sizes, ["month", "folder"]).drop("folder")

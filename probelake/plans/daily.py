@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from probelake.operators.documents import index_name_of, to_documents
-from probelake.operators.normalize import as_delivered, is_blank, normalize
+from probelake.operators.normalize import as_delivered, normalize
 from probelake.runtime import cached, literal_frame
-from probelake.sources.archive import Bucket, LineTable
+from probelake.sources.archive import Bucket, GzipFiles
 from probelake.sources.index import IndexFolder, IndexTarget
-from probelake.sources.lake import Lake, uploaded_between
+from probelake.sources.lake import Lake, Uploads
 from probelake.sources.partitioned import PartitionedTable, folder_pattern
 from probelake.sources.specs import APPS, SourceSpec
 
@@ -31,12 +31,32 @@ class LoadResult:
     files: int = 0
     rows_loaded: int = 0
     undated_rows: int = 0
+    faulty_files: int = 0
     error: str | None = None
     attempts: int = 1
 
 
+def _results(files: DataFrame, rows: DataFrame, archive: GzipFiles) -> dict[str, LoadResult]:
+    """Read the files, and sum up each folder that has any. It fails if all are faulty and empty."""
+    read = rows.groupBy("test_folder").agg(F.count("*"), F.count_if(F.isnull("date")))
+    counts = {folder: numbers for folder, *numbers in read.collect()}
+    faulty = dict(archive.faults(files.sparkSession).groupBy("test_folder").count().collect())
+    results = {}
+    for folder, n_files in files.groupBy("test_folder").count().collect():
+        result = LoadResult("loaded", n_files, *counts.get(folder, ()))
+        if n_faulty := faulty.get(folder):
+            result = replace(
+                result,
+                outcome="loaded" if result.rows_loaded or n_faulty < n_files else "failed",
+                faulty_files=n_faulty,
+                error=f"{n_faulty} files could not be read whole; see {archive.fault_dir}",
+            )
+        results[folder] = result
+    return results
+
+
 def load_day(
-    bucket: Bucket | LineTable,
+    bucket: Bucket,
     lake: Lake,
     index: IndexTarget,
     sources: Sequence[SourceSpec],
@@ -45,24 +65,25 @@ def load_day(
     """Load what the sources' probes uploaded on the day before ``run_date``, in one scan.
 
     Every non-blank line becomes one lake row and one document. The files are parsed once for
-    both. Late lines are added to their own date without displacing what is there, and a retry
-    doubles nothing. Documents without a date go to the index of the upload's year.
+    both. Late lines are added to their own date, where they displace only legacy rows, and a retry
+    doubles nothing. Documents without a date go to the index of the upload's year. Of a damaged
+    file the whole lines are loaded, and it is listed in the lake's ``fault_dir``.
     """
     day, folders = run_date - timedelta(days=1), [source.folder for source in sources]
-    parsed = normalize(bucket.read_day(day, folders), sources, keep_blank=True)
-    with cached(parsed.withColumn("loaded", ~is_blank()).drop("line", "doc_id")) as lines:
-        counts = lines.groupBy("test_folder").agg(
-            F.count_distinct("object_key"), F.count_if("loaded"), F.count("reason")
-        )
-        loaded = {folder: LoadResult("loaded", *numbers) for folder, *numbers in counts.collect()}
-        if loaded:
-            rows = as_delivered(lines.where("loaded"), sources)
-            lake.replace_load(rows, uploaded_between(list(loaded), day, day))
+    archive = GzipFiles().salvaging(lake.fault_dir)
+    with (
+        cached(bucket.uploads_of_day(day, folders)) as files,
+        cached(as_delivered(normalize(archive.lines_of(files), sources), sources)) as rows,
+    ):
+        loaded = _results(files, rows, archive)
+        if readable := [folder for folder in loaded if loaded[folder].outcome == "loaded"]:
+            stored = lake.replace_load(rows, [Uploads(folder, day, day) for folder in readable])
             index_name = F.coalesce("index_name", index_name_of(F.lit(day)))
-            index.add(to_documents(rows).withColumn("index_name", index_name))
+            index.add(to_documents(stored).withColumn("index_name", index_name))
     for folder in folders:
         if folder in loaded:
-            log.info("%s uploads of %s: %s", folder, day, loaded[folder])
+            level = logging.WARNING if loaded[folder].error else logging.INFO
+            log.log(level, "%s uploads of %s: %s", folder, day, loaded[folder])
         else:
             log.warning("no %s files were uploaded on %s", folder, day)
     return {folder: loaded.get(folder, LoadResult("no_input")) for folder in folders}
@@ -80,6 +101,7 @@ class RunLog:
             "files": "bigint",
             "rows_loaded": "bigint",
             "undated_rows": "bigint",
+            "faulty_files": "bigint",
             "error": "string",
             "attempts": "int",
         }
@@ -100,7 +122,7 @@ class RunLog:
 
 
 def run_daily(
-    bucket: Bucket | LineTable,
+    bucket: Bucket,
     lake: Lake,
     index: IndexTarget,
     run_log: RunLog,

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from probelake.functions.blocking import accessibility, blocking_counts, mechanism_counts
-from probelake.functions.common import empty_to_null
+from probelake.functions.common import empty_to_null, sums
 from probelake.functions.times import month_of
 from probelake.operators.documents import index_name_of, to_documents
+from probelake.operators.normalize import line_hash
 from probelake.plans.backfill import backfill_days
 from probelake.plans.cataloging import build_catalog
 from probelake.runtime import cached, scratch_folder
@@ -18,13 +19,28 @@ from probelake.sources.catalog import BUCKET_URI, CATALOG_YEARS, Catalog
 from probelake.sources.datasets import app_lines, read_table
 from probelake.sources.index import IndexFolder
 from probelake.sources.lake import BY_MONTH, Lake
-from probelake.sources.ledger import Ledger, ledger_entries
-from probelake.sources.partitioned import PartitionedTable
+from probelake.sources.ledger import LEDGER_KEY, Ledger, ledger_entries
+from probelake.sources.partitioned import PartitionedTable, distinct_values, one_of
 from probelake.sources.quarantine import Quarantine
 
 _COUNTERS = ("base_measurements", "base_blocked", "new_measurements", "new_blocked")
 
 
+def _base_counts(rows: DataFrame) -> DataFrame:
+    texts = [empty_to_null(name).alias(name) for name in ("country", "application")]
+    return (
+        rows.groupBy(F.year("date").alias("year"), "date", *texts)
+        .agg(*blocking_counts())
+        .withColumnsRenamed({"measurements": "base_measurements", "blocked": "base_blocked"})
+    )
+
+
+def _new_counts(entries: DataFrame) -> DataFrame:
+    return entries.groupBy(F.year("date").alias("year"), *DAY_PARTITION).agg(
+        F.count("*").alias("new_measurements"), F.count_if("blocked").alias("new_blocked")
+    )
+
+
 class DailyDashboard:
     """Measurements and blocking per date, country and app, kept current without rereading the lake.
 
@@ -47,30 +63,37 @@ class DailyDashboard:
         """Write the summary of a lake's dated rows into a dashboard that is still empty."""
         if self.ledger.table.exists():
             raise RuntimeError("this dashboard has taken deliveries; start one in a new folder")
-        texts = [empty_to_null(name).alias(name) for name in ("country", "application")]
-        summary = rows.where(F.col("date").isNotNull()).groupBy("date", *texts)
-        self.table.overwrite_partitions(
-            summary.agg(*blocking_counts())
-            .withColumnsRenamed({"measurements": "base_measurements", "blocked": "base_blocked"})
-            .withColumn("year", F.year("date"))
-        )
+        self.table.overwrite_partitions(_base_counts(rows.where(F.col("date").isNotNull())))
 
     def fold_in(self, lines: DataFrame) -> None:
         """Count a delivery's new and late lines. Only the years it touches are rewritten."""
-        recounted = (
-            self.ledger.enter(ledger_entries(lines))
-            .groupBy(F.year("date").alias("year"), *DAY_PARTITION)
-            .agg(F.count("*").alias("new_measurements"), F.count_if("blocked").alias("new_blocked"))
-        )
+        recounted = _new_counts(self.ledger.enter(ledger_entries(lines)))
+        self.table.recover()
         with cached(recounted):
             both = self.table.read_near(recounted).unionByName(recounted, allowMissingColumns=True)
-            # The ledger only grows, so of a stored and a recounted number the greater is current.
-            self.table.overwrite_partitions(
-                both.groupBy("year", *DAY_PARTITION).agg(
-                    *[F.max(name).alias(name) for name in _COUNTERS]
-                )
+            # A delivery only adds lines, so of a stored and a recounted number the greater is right.
+            greatest = [F.max(name).alias(name) for name in _COUNTERS]
+            self.table.replace_partitions(
+                self.table.partitions_of(recounted),
+                both.groupBy("year", *DAY_PARTITION).agg(*greatest),
             )
 
+    def forget(self, erased: DataFrame, lake: Lake) -> None:
+        """Count the dates of lines that were erased from the lake anew; emptied groups vanish."""
+        days = distinct_values(erased, "date")
+        if not days:
+            return
+        self.ledger.remove(erased)
+        delivered = self.ledger.read_days(days)
+        earlier = lake.read_days(days).select("*", line_hash()).join(delivered, LEDGER_KEY, "anti")
+        both = _base_counts(earlier).unionByName(_new_counts(delivered), allowMissingColumns=True)
+        recounted = both.groupBy("year", *DAY_PARTITION).agg(*sums(*_COUNTERS))
+
+        self.table.recover()
+        years = erased.select(F.year("date").alias("year")).distinct()
+        kept = self.table.read_partitions(years).where(~one_of("date", days))
+        self.table.replace_partitions(years, kept.unionByName(recounted))
+
     def read(self) -> DataFrame:
         """The table as the dashboard shows it."""
         return (

@@ -1,24 +1,23 @@
 """Putting an index right after loads that failed, ran twice or wrote to the wrong year."""
 
-import uuid
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from probelake.operators.checksums import content, first_difference
-from probelake.operators.copies import expand_copies
 from probelake.operators.documents import (
     copies_on_both_sides,
+    count_documents,
     document_body,
     index_name_of,
+    number_documents,
     with_fields,
 )
-from probelake.operators.joins import join_null_safe
+from probelake.operators.joins import salted_lookup
 from probelake.operators.order_statistics import rank_within
 from probelake.runtime import materialize, scratch_folder
 from probelake.schema import LAKE_COLUMNS
 from probelake.sources.datasets import lake_rows, read_table
-from probelake.sources.index import STORED_DOCUMENT, IndexFolder, IndexTarget
+from probelake.sources.index import DOCUMENT_KEY, STORED_DOCUMENT, IndexFolder, IndexTarget
 
 
 class IndexMismatchError(RuntimeError):
@@ -35,6 +34,7 @@ def reroute(index: IndexFolder, quarantine: IndexTarget) -> DataFrame:
 
     Documents are added at their destination before they are removed, so none can get lost.
     """
+    index.table.recover()
     misplaced = with_fields(index.read(), ["date"]).where(~_well_placed())
     misplaced = materialize(
         misplaced.select(*STORED_DOCUMENT, "date", index_name_of().alias("to_index")),
@@ -53,37 +53,76 @@ def reroute(index: IndexFolder, quarantine: IndexTarget) -> DataFrame:
     )
 
 
-def _surplus(placed: DataFrame, differences: DataFrame) -> DataFrame:
-    """The documents beyond the lake's number of copies; those that arrived first stay."""
-    too_many = differences.where(F.col("in_index") > F.col("in_lake"))
-    # Documents without an arrival number come last, in an arbitrary but repeatable order.
-    unnumbered = F.shiftrightunsigned(F.xxhash64("doc_id"), 2) + (1 << 62)
-    candidates = join_null_safe(placed, too_many, LAKE_COLUMNS).withColumn(
-        "arrival", F.coalesce("entry_id", unnumbered)
-    )
-    ranked = rank_within(
-        materialize(candidates, "doubled-documents"), LAKE_COLUMNS, ["arrival", "doc_id"]
-    )
-    return ranked.where(F.col("rank") > F.col("in_lake")).select(*placed.columns)
+def _first_per_value(candidates: DataFrame, order: Column) -> DataFrame:
+    """Add ``within_quota``: whether a row is among the first ``quota`` of its ``value``."""
+    ordered = materialize(candidates.withColumn("order", order), "repair-candidates")
+    ranked = rank_within(ordered, ["value"], ["order", "doc_id"])
+    return ranked.withColumn("within_quota", F.col("rank") <= F.col("quota"))
+
+
+def _scattered(bits: int) -> Column:
+    """An arbitrary but repeatable number of so many bits for each document."""
+    return F.shiftrightunsigned(F.xxhash64("doc_id"), 64 - bits)
+
+
+class _Comparison:
+    """An index beside the lake rows that it should hold. Stays valid while the index is changed.
+
+    A ``value`` is the hash of all lake columns.
+    """
+
+    def __init__(self, rows: DataFrame, index: IndexFolder) -> None:
+        index.table.recover()
+        rows, value = rows.where(F.col("date").isNotNull()), F.sha2(document_body(), 256)
+        self.documents = materialize(with_fields(index.read()).drop("body"), "document-fields")
+        self.placed = self.documents.where(_well_placed()).withColumn("value", value)
+        counts = copies_on_both_sides(rows, self.placed).where("in_lake != in_index")
+        self.differences = materialize(
+            counts.select(value.alias("value"), "in_lake", "in_index"), "differences"
+        )
+        counted = count_documents(rows).withColumn("value", F.sha2("body", 256))
+        concerned = salted_lookup(counted, self.differences, ["value"], ["fingerprint"])
+        self.from_loads = materialize(number_documents(concerned), "wanted-documents")
+
+    def missing(self) -> DataFrame:
+        """The documents that the index lacks, under the free ids with the lowest copy numbers."""
+        short = self.from_loads.withColumn("quota", F.col("in_lake") - F.col("in_index"))
+        partly_there = short.where((F.col("quota") > 0) & (F.col("in_index") > 0))
+        free = partly_there.join(self.placed, list(DOCUMENT_KEY), "anti")
+        chosen = _first_per_value(free, F.shiftleft("copy", 24) + _scattered(24))
+        document = [*DOCUMENT_KEY, "body"]
+        absent = short.where(F.col("in_index") == 0)
+        return absent.select(*document).union(chosen.where("within_quota").select(*document))
+
+    def surplus(self) -> DataFrame:
+        """Misplaced documents, and those beyond the lake's number of copies.
+
+        Those that arrived first stay, then those whose ids a load would send again.
+        """
+        too_many = self.differences.where("in_index > in_lake").withColumnRenamed("in_lake", "quota")
+        wanted = self.from_loads.select(*DOCUMENT_KEY, F.lit(True).alias("wanted"))
+        candidates = salted_lookup(self.placed, too_many, ["value"], ["doc_id"])
+        unnumbered = F.when(F.col("wanted"), 2 << 61).otherwise(3 << 61) + _scattered(61)
+        ranked = _first_per_value(
+            candidates.join(wanted, list(DOCUMENT_KEY), "left"), F.coalesce("entry_id", unnumbered)
+        )
+        doubled = ranked.where(~F.col("within_quota")).select(*self.documents.columns)
+        return self.documents.where(~_well_placed()).union(doubled)
+
+
+def missing_documents(rows: DataFrame, index: IndexFolder) -> DataFrame:
+    """The documents of dated lake rows that the index lacks, going by their values, not their ids."""
+    return _Comparison(rows, index).missing()
 
 
 def plan_repair(rows: DataFrame, index: IndexFolder) -> tuple[DataFrame, DataFrame]:
     """The fewest deletes and inserts that make the index equal to the dated lake rows.
 
-    Both are drawn from stored results, so they stay valid while the index is changed.
+    Inserts have the ids that loads give them, so a later load adds nothing. Both are drawn from
+    stored results, and stay valid while the index is changed.
     """
-    documents = materialize(with_fields(index.read()).drop("body"), "document-fields")
-    placed = documents.where(_well_placed())
-    counts = copies_on_both_sides(rows.where(F.col("date").isNotNull()), placed)
-    differences = materialize(counts.where(F.col("in_lake") != F.col("in_index")), "differences")
-
-    deletes = documents.where(~_well_placed()).union(_surplus(placed, differences))
-    missing = differences.where(F.col("in_lake") > F.col("in_index")).select(
-        index_name_of().alias("index_name"),
-        *LAKE_COLUMNS,
-        (F.col("in_lake") - F.col("in_index")).alias("copies"),
-    )
-    return materialize(deletes, "surplus-documents"), expand_copies(missing)
+    comparison = _Comparison(rows, index)
+    return materialize(comparison.surplus(), "surplus-documents"), comparison.missing()
 
 
 def verify_index(rows: DataFrame, index: IndexFolder) -> None:
@@ -99,13 +138,12 @@ def repair(rows: DataFrame, index: IndexFolder) -> DataFrame:
     """Make the index equal to the dated lake rows, verify that, and return one row per change."""
     deletes, inserts = plan_repair(rows, index)
     index.remove(deletes)
-    # Ids are unique to this repair, so that they cannot clash with a copy that is there already.
-    new_id = F.concat_ws("-", F.sha2("body", 256), F.lit(uuid.uuid4().hex[:12]), "copy")
-    index.append(inserts.withColumn("body", document_body()).withColumn("doc_id", new_id))
+    index.append(inserts)
     verify_index(rows, index)
+    inserted = with_fields(inserts).withColumn("action", F.lit("insert"))
     return (
         deletes.withColumn("action", F.lit("delete"))
-        .unionByName(inserts.withColumn("action", F.lit("insert")), allowMissingColumns=True)
+        .unionByName(inserted, allowMissingColumns=True)
         .select("action", "entry_id", "index_name", *LAKE_COLUMNS)
     )
 

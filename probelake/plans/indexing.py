@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from probelake.functions.common import empty_to_null
 from probelake.operators.documents import to_documents, with_fields
+from probelake.plans.index_upkeep import missing_documents
 from probelake.runtime import scratch_folder
 from probelake.schema import LAKE_COLUMNS
 from probelake.sources.datasets import lake_rows
@@ -17,6 +18,14 @@ from probelake.sources.lake import BY_YEAR_AND_APP, Lake
 UNDATED_INDEX = "undated"
 
 
+def _send(rows: DataFrame, index: IndexTarget) -> None:
+    """Add the documents of dated rows. Imported documents have other ids, and count by value."""
+    if isinstance(index, IndexFolder) and index.has_imports():
+        index.add(missing_documents(rows, index))
+    else:
+        index.add(to_documents(rows))
+
+
 def load_index_year(lake: Lake, index: IndexTarget, year: int, application: str) -> None:
     """Send one year of one app to its index; equal rows stay separate documents.
 
@@ -27,13 +36,13 @@ def load_index_year(lake: Lake, index: IndexTarget, year: int, application: str)
         date(year, 1, 1), date(year, 12, 31), application, ignore_missing_files=True
     )
     # A lake with country folders cannot tell empty from null; give all layouts the same documents.
-    index.add(to_documents(rows.withColumn("country", empty_to_null("country"))))
+    _send(rows.withColumn("country", empty_to_null("country")), index)
 
 
 def load_all_indexes(rows: DataFrame, index: IndexTarget, quarantine: IndexTarget) -> None:
     """Send each dated lake row to its own year's index, and the undated ones to quarantine."""
     dated = F.col("date").isNotNull()
-    index.add(to_documents(rows.where(dated)))
+    _send(rows.where(dated), index)
     quarantine.add(to_documents(rows.where(~dated)).withColumn("index_name", F.lit(UNDATED_INDEX)))
 
 

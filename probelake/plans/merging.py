@@ -9,6 +9,7 @@ from probelake.operators.documents import to_documents
 from probelake.operators.normalize import (
     check_lines,
     distinct_measurements,
+    for_merging,
     is_valid,
     parse_delivery,
 )
@@ -18,6 +19,7 @@ from probelake.sources.datasets import app_lines, read_table, uploaded_lines
 from probelake.sources.index import IndexTarget
 from probelake.sources.lake import BY_MONTH, Lake
 from probelake.sources.quarantine import Quarantine
+from probelake.sources.register import CopyRegister
 from probelake.sources.specs import APPS, WEB_CONNECTIVITY, SourceSpec, extra_columns
 
 
@@ -27,20 +29,26 @@ def merge_parsed(
     quarantine: Quarantine,
     sources: Sequence[SourceSpec] = APPS,
     index: IndexTarget | None = None,
+    register: CopyRegister | None = None,
 ) -> None:
     """Merge parsed lines into the lake and, if given, send the same rows on to an index.
 
     Late lines join their own date and repeated lines add nothing, so deliveries may overlap and
-    a stopped merge may simply be run again. The raw text is read once for all targets.
+    a stopped merge may simply be run again. The raw text is read once for all targets. Lines that
+    are stored as delivered already have their rows and documents. A ``register`` notes which files
+    hold each line, so that files can be withdrawn later.
     """
-    with cached(parsed):
-        quarantine.add(parsed)
-        rows = distinct_measurements(parsed.where(is_valid()), extra_columns(sources))
-        read_once = index is None and not lake.table.exists()
-        with nullcontext() if read_once else cached(rows):
+    with cached(parsed if register else for_merging(parsed)) as lines:
+        quarantine.add(lines)
+        if register is not None:
+            register.add(lines.where(is_valid()))
+        rows = distinct_measurements(lines.where(is_valid()), extra_columns(sources))
+        is_first_load = not lake.table.exists()
+        with nullcontext() if is_first_load and index is None else cached(rows):
             lake.merge(rows)
             if index is not None:
-                index.add(to_documents(rows, distinct=True))
+                merged = rows if is_first_load else lake.not_loaded_as_delivered(rows)
+                index.add(to_documents(merged, distinct=True))
 
 
 def merge_delivery(
@@ -49,9 +57,10 @@ def merge_delivery(
     quarantine: Quarantine,
     sources: Sequence[SourceSpec] = APPS,
     index: IndexTarget | None = None,
+    register: CopyRegister | None = None,
 ) -> None:
     """Parse numbered lines and merge them as ``merge_parsed`` does."""
-    merge_parsed(parse_delivery(lines, sources), lake, quarantine, sources, index)
+    merge_parsed(parse_delivery(lines, sources), lake, quarantine, sources, index, register)
 
 
 def quarantine_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,6 +22,7 @@ def recover(quarantine: Quarantine, lake: Lake, sources: Sequence[SourceSpec] =
     this job saves the measurements. They are merged before they leave the quarantine, so a stop in
     between loses nothing and doubles nothing.
     """
+    quarantine.table.recover()
     timed = [source.with_columns(written_time=START_TIME_FIELD) for source in sources]
     readable = (
         normalize(quarantine.lines_with_reason("bad_time"), timed)

@@ -10,7 +10,7 @@ from probelake.operators.normalize import as_delivered, valid_measurements
 from probelake.runtime import cached, materialize, scratch_folder
 from probelake.schema import DAY_PARTITION
 from probelake.sources.datasets import app_lines, lake_rows
-from probelake.sources.lake import BY_MONTH, Lake
+from probelake.sources.lake import BY_DATE, Lake
 from probelake.sources.specs import APPS
 
 
@@ -25,6 +25,7 @@ def overwrite_partitions(lake: Lake, batch: DataFrame) -> DataFrame:
     Returns one row per partition of the lake, with its ``action`` ('kept', 'replaced' or
     'created') and its rows as counted in the stored lake before and after.
     """
+    lake.open_for_writing()
     with cached(batch):
         before = (
             _partition_keys(lake.read(), F.lit(1).alias("rows_before"), F.lit(0).alias("incoming"))
@@ -60,7 +61,7 @@ def lake_partition_overwrite(
     spark: SparkSession, data_dir: str, upload_day: date = date(2025, 4, 10)
 ) -> DataFrame:
     """Reload one upload day of a dataset into a stored copy of its lake, and report the effect."""
-    lake = Lake(spark, scratch_folder(spark, "lake"), BY_MONTH)
+    lake = Lake(spark, scratch_folder(spark, "lake"), BY_DATE)
     lake.append(lake_rows(spark, data_dir))
     lines = app_lines(spark, data_dir).where(F.col("upload_day") == upload_day)
     return overwrite_partitions(lake, as_delivered(valid_measurements(lines), APPS))

@@ -6,27 +6,27 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from probelake.functions.times import month_of
 from probelake.operators.versions import MEASUREMENT_KEY, POSITION, latest_versions
 from probelake.runtime import cached, materialize, scratch_folder
 from probelake.schema import LAKE_COLUMNS, MEASUREMENT
 from probelake.sources.datasets import app_lines
-from probelake.sources.partitioned import PartitionedTable
+from probelake.sources.partitioned import PartitionedTable, sieve
 from probelake.sources.specs import APPS, SourceSpec
 
 _KEY = list(MEASUREMENT_KEY)
 
 
 class LatestMeasurements:
-    """A stored table with one row per measurement, in folders by the month of its upload.
+    """A stored table with one row per measurement, in folders by the day of its upload.
 
     A correction can change any value, the date included, so earlier versions are found by a
-    narrow scan of ids. Only the months that hold a superseded version are rewritten.
+    narrow scan of ids, which a small delivery sieves before anything is shuffled. Only the days
+    that hold a superseded version are rewritten.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        columns = {**MEASUREMENT_KEY, **POSITION, **MEASUREMENT, "upload_month": "date"}
-        self.table = PartitionedTable(spark, str(path), columns, ["upload_month"], ["upload_day"])
+        columns = {**MEASUREMENT_KEY, **POSITION, **MEASUREMENT}
+        self.table = PartitionedTable(spark, str(path), columns, ["upload_day"])
 
     def upsert(self, lines: DataFrame, sources: Sequence[SourceSpec] = APPS) -> None:
         """Take in a delivery. Order and repetition of deliveries do not change the result.
@@ -34,19 +34,18 @@ class LatestMeasurements:
         New versions are stored before old ones are removed, so a stop in between loses nothing
         and the repeated upsert finishes the removal.
         """
-        incoming = latest_versions(lines, sources).withColumn(
-            "upload_month", month_of("upload_day")
-        )
+        incoming = latest_versions(lines, sources)
+        self.table.recover()
         if not self.table.exists():
             self.table.append(incoming)
             return
         position = F.struct(*POSITION)
         with cached(incoming):
             met = (
-                self.table.read()
+                sieve(self.table.read(), incoming, _KEY)
                 .join(incoming.select(*_KEY, position.alias("offered")), _KEY)
                 .withColumn("superseded", position < F.col("offered"))
-                .select(*_KEY, *POSITION, "upload_month", "superseded")
+                .select(*_KEY, *POSITION, "superseded")
             )
             met = materialize(met, "known-measurements")
             self.table.append(incoming.join(met.where(~F.col("superseded")), _KEY, "anti"))

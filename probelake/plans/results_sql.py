@@ -162,3 +162,33 @@ DOCUMENTS_PER_INDEX = f"""
 SELECT {INDEX_NAME} AS index_name, count(*) AS documents
 FROM lake_rows WHERE date IS NOT NULL GROUP BY ALL
 """
+
+WITHDRAWN_FILES_PURGE = f"""
+WITH {LINES},
+fates AS (
+    SELECT date, country, application, is_blocked, bool_or(listed) AS stays,
+        bool_or(NOT listed) AS touched
+    FROM (SELECT *, object_key IN (SELECT object_key FROM object_listing) AS listed FROM valid)
+    GROUP BY test_folder, line, date, country, application, is_blocked
+)
+SELECT date, country, application, count(*) AS measurements_before,
+    count(*) FILTER (NOT stays) AS removed, count(*) FILTER (stays AND touched) AS spared,
+    count(*) FILTER (stays) AS lake_after, lake_after AS index_after, lake_after AS dashboard_after,
+    count(*) FILTER (stays AND is_blocked) AS blocked_after
+FROM fates GROUP BY date, country, application
+"""
+
+MAPPING_UPGRADE = f"""
+WITH {LINES},
+upgraded AS (
+    SELECT * REPLACE (CASE WHEN test_folder <> 'telegram' THEN dns_blocking END AS dns_blocking),
+        CASE WHEN test_folder = 'telegram' THEN once.dns_blocking END AS http_blocking,
+        CASE WHEN test_folder = 'whatsapp' THEN j ->> '$.test_keys.registration_server_status' END
+            AS registration_status
+    FROM once
+)
+SELECT test_folder, doc_id, {LAKE_COLUMNS}, http_blocking, registration_status,
+    CASE WHEN test_folder IN ('telegram', 'whatsapp') THEN 2 ELSE 1 END AS mapping_version,
+    coalesce(http_blocking, registration_status) IS NOT NULL AS changed
+FROM upgraded
+"""

@@ -19,13 +19,16 @@ MEASUREMENT = {
 LAKE_COLUMNS = tuple(MEASUREMENT)
 NETWORK = "autonomous_system_number"
 
-# Where a lake row came from. Loads that keep repeats fill the first two columns, so that a rerun
-# finds its own rows. Merges fill test_folder and the last two, so that a line is stored once.
+# Where a lake row came from. Every load fills test_folder and doc_id. Those that keep repeats add
+# upload_day, so that a rerun finds its own rows; merges add first_upload_day. An upgrade of the
+# mapping notes the version that it read the line with, and the last one that changed a value.
 ORIGIN = {
     "test_folder": "string",
     "upload_day": "date",
     "doc_id": "string",
     "first_upload_day": "date",
+    "mapping_version": "int",
+    "changed_in_version": "int",
 }
 
 # The identity of a raw line: byte-equal lines of one test folder are the same measurement.

@@ -1,18 +1,21 @@
 """The raw archive: gzip JSON-lines files in a bucket, or a table that holds their lines."""
 
+import logging
 import math
+import uuid
 from abc import ABC, abstractmethod
+from collections import Counter
 from collections.abc import Sequence
-from dataclasses import dataclass
-from datetime import date
+from dataclasses import dataclass, replace
+from datetime import UTC, date, datetime
 from functools import partial
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from probelake.functions.common import span
 from probelake.functions.keys import (
-    MEASUREMENT_SUFFIX,
     day_prefix,
     has_usual_depth,
     is_measurement_file,
@@ -20,23 +23,20 @@ from probelake.functions.keys import (
     key_of_path,
     parent_folder,
 )
+from probelake.operators.joins import lookup_by_file
 from probelake.operators.normalize import parse_delivery
 from probelake.runtime import empty_frame, parallelism
 from probelake.schema import LISTING, ddl
-from probelake.sources.object_store import S3A_SETTINGS, ObjectStore
-from probelake.sources.paths import (
-    ANY_FILE_AGE,
-    any_match,
-    escape_glob,
-    hadoop_settings,
-    listing_per_core,
-    qualified,
-)
+from probelake.sources.object_store import SETTING_PREFIXES, ObjectStore
+from probelake.sources.paths import any_match, escape_glob, hadoop_settings, qualified
 from probelake.sources.specs import SourceSpec
 
+log = logging.getLogger(__name__)
+
+_FILE_KEY = ["object_key", "test_folder"]
 _FILE_ORIGIN = {"object_key": "string", "upload_day": "date", "test_folder": "string"}
 _NUMBERED_LINE = {**_FILE_ORIGIN, "line_no": "bigint", "line": "string"}
-_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+_FAULT = dict.fromkeys(("path", "test_folder", "fault", "reason"), "string")
 
 # A task reads about this many compressed bytes; opening a file counts as some bytes too.
 _TASK_BYTES = 64 << 20
@@ -49,15 +49,14 @@ LARGE_FILE_BYTES = 64 << 20
 
 def object_store(spark: SparkSession) -> ObjectStore:
     """Access for tasks to the storage that the session is configured for."""
-    return ObjectStore(hadoop_settings(spark, S3A_SETTINGS))
+    return ObjectStore(hadoop_settings(spark, SETTING_PREFIXES))
 
 
 def _files(entries: DataFrame) -> DataFrame:
-    return (
-        entries.withColumn("object_key", key_of_path(F.col("path")))
-        .withColumn("upload_day", key_day(F.col("object_key")))
-        .select("path", *_FILE_ORIGIN)
-    )
+    if "object_key" not in entries.columns:
+        entries = entries.withColumn("object_key", key_of_path(F.col("path")))
+    dated = entries.withColumn("upload_day", key_day(F.col("object_key")))
+    return dated.select("path", *_FILE_ORIGIN)
 
 
 class Archive(ABC):
@@ -71,16 +70,29 @@ class Archive(ABC):
         """The same lines after ``parse_delivery``."""
         return parse_delivery(self.lines_of(entries), sources)
 
+    def salvaging(self, folder: str) -> Self:
+        """This archive for one load: faulty files stop nothing, and are recorded below a folder."""
+        return self
+
+    def faults(self, spark: SparkSession) -> DataFrame:
+        """The files that could not be read whole so far: path, test_folder, fault and reason."""
+        return empty_frame(spark, _FAULT)
+
+    def report_faults(self, spark: SparkSession) -> Counter[str]:
+        """Log the number of files that were 'missing', 'truncated' or 'corrupt', and return it."""
+        return Counter()
+
 
 @dataclass(frozen=True)
 class GzipFiles(Archive):
     """Reads files straight from their paths, without listing the bucket.
 
-    Paths stay in a DataFrame, and each task streams its share of the files. Objects that were
-    deleted after they were catalogued fail the job unless ``ignore_missing_files`` is set.
+    Paths stay in a DataFrame, and each task streams its share of the files. With a ``fault_dir``, a
+    file that is missing or damaged yields its whole lines and is recorded there. Without one it
+    fails the job, so no input is ever lost unnoticed.
     """
 
-    ignore_missing_files: bool = False
+    fault_dir: str | None = None
     large_file_bytes: int = LARGE_FILE_BYTES
 
     def lines_of(self, entries: DataFrame) -> DataFrame:
@@ -98,15 +110,46 @@ class GzipFiles(Archive):
             lines = lines.unionByName(part)
         return lines
 
+    def stream_lines(self, entries: DataFrame) -> DataFrame:
+        """``lines_of`` for a stream of entries. Each write of an object is read once."""
+
+        def first_sightings(of_size: DataFrame) -> DataFrame:
+            return self.read(of_size.dropDuplicates(["path", "size", "last_modified"]))
+
+        is_large = F.col("size") > self.large_file_bytes
+        small, large = (first_sightings(entries.where(kind)) for kind in (~is_large, is_large))
+        tasks = parallelism(entries.sparkSession)
+        return small.union(large.repartition(tasks, "object_key", "line_no"))
+
     def read(self, entries: DataFrame) -> DataFrame:
-        """Like ``lines_of``, for entries that are spread over tasks already. Works on streams."""
-        store = object_store(entries.sparkSession)
+        """Like ``lines_of``, for entries that are spread over tasks already."""
+        spark = entries.sparkSession
+        fault_dir = self.fault_dir and qualified(spark, self.fault_dir)
         lines = _files(entries).mapInArrow(
-            partial(store.read_lines, ignore_missing=self.ignore_missing_files),
+            partial(object_store(spark).read_lines, fault_dir=fault_dir),
             ddl({**_NUMBERED_LINE, "line": "binary"}),
         )
         return lines.withColumn("line", F.col("line").cast("string"))
 
+    def salvaging(self, folder: str) -> Self:
+        """A reader that records faults in a new folder below its ``fault_dir``, or else ``folder``."""
+        run = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+        return replace(self, fault_dir=f"{self.fault_dir or folder}/{run}")
+
+    def faults(self, spark: SparkSession) -> DataFrame:
+        """What is recorded in ``fault_dir`` and below it, each fault once."""
+        if not self.fault_dir or not any_match(spark, escape_glob(self.fault_dir)):
+            return super().faults(spark)
+        reader = spark.read.schema(ddl(_FAULT)).option("recursiveFileLookup", "true")
+        return reader.json(f"{escape_glob(self.fault_dir)}/[^_]*").distinct()
+
+    def report_faults(self, spark: SparkSession) -> Counter[str]:
+        """Log the number of files that were 'missing', 'truncated' or 'corrupt', and return it."""
+        counts = Counter(dict(self.faults(spark).groupBy("fault").count().collect()))
+        for fault, files in counts.items():
+            log.warning("%d files are %s; they are listed in %s", files, fault, self.fault_dir)
+        return counts
+
 
 @dataclass(frozen=True)
 class LineTable(Archive):
@@ -114,23 +157,22 @@ class LineTable(Archive):
 
     lines: DataFrame
 
+    def _of_days(self, files: DataFrame) -> DataFrame:
+        first_day, last_day = files.agg(*span("upload_day")).first()
+        return self.lines.where(F.col("upload_day").between(first_day, last_day))
+
     def lines_of(self, entries: DataFrame) -> DataFrame:
         """The numbered lines of the files that catalogue entries name."""
-        return self.lines.join(_files(entries), ["object_key", "test_folder"], "semi")
+        files = _files(entries)
+        return lookup_by_file(self._of_days(files), files.select(*_FILE_KEY), _FILE_KEY)
 
     def parsed_lines_of(self, entries: DataFrame, sources: Sequence[SourceSpec]) -> DataFrame:
         """Parse the lines of the entries' days first, so that the join shuffles no raw text."""
         files = _files(entries)
-        first_day, last_day = files.agg(*span("upload_day")).first()
-        lines = self.lines.where(F.col("upload_day").between(first_day, last_day))
-        key = ["object_key", "test_folder"]
+        lines = self._of_days(files)
         # Entries are unique. A semi join would do, but the optimizer moves it back below the parse.
-        return parse_delivery(lines, sources).join(files.select(*key), key)
-
-    def read_day(self, day: date, folders: Sequence[str]) -> DataFrame:
-        """The lines of one day's finished uploads in the folders."""
-        finished = self.lines.where(is_measurement_file(F.col("object_key")))
-        return finished.where((F.col("upload_day") == day) & F.col("test_folder").isin(*folders))
+        parsed = parse_delivery(lines, sources)
+        return lookup_by_file(parsed, files.select(*_FILE_KEY), _FILE_KEY, unparsed=lines)
 
 
 def calendar(spark: SparkSession, first_day: date, last_day: date) -> DataFrame:
@@ -147,70 +189,46 @@ class Bucket:
         self.spark = spark
         self.uri = qualified(spark, uri)
 
-    def list_objects(self, first_day: date, last_day: date) -> DataFrame:
-        """Key, size and time of every object under a range of days. No object is opened.
+    def _opened(self, listing: DataFrame, tasks: int, recursive: bool = False) -> DataFrame:
+        """A listing with each of its folders replaced by what lies in it."""
+        lister = object_store(self.spark).list_folders
+        return listing.repartition(tasks, "object_key").mapInArrow(
+            partial(lister, bucket_uri=self.uri, recursive=recursive), ddl(LISTING)
+        )
 
-        Tasks list the days, then the hour folders, then everything in the country folders, so
-        the listing of even one very busy day is spread over the cluster.
-        """
+    def _down_to_countries(self, first_day: date, last_day: date) -> DataFrame:
         prefixes = calendar(self.spark, first_day, last_day).select(
             F.rtrim(F.col("prefix"), F.lit("/")).alias("object_key")
         )
-        listing = empty_frame(self.spark, LISTING).unionByName(prefixes, allowMissingColumns=True)
-        store = object_store(self.spark)
-        for recursive in (False, False, True):
-            listing = listing.repartition(parallelism(self.spark), "object_key").mapInArrow(
-                partial(store.list_folders, bucket_uri=self.uri, recursive=recursive), ddl(LISTING)
-            )
-        return listing
-
-    def _countries(self, day_pattern: str) -> str:
-        return f"{escape_glob(self.uri)}/raw/{day_pattern}/*/*"
-
-    def read_day(
-        self, day: date, folders: Sequence[str], large_file_bytes: int = LARGE_FILE_BYTES
-    ) -> DataFrame:
-        """The lines of one day's finished uploads in the folders; no rows if there are none.
-
-        Only the hour and country folders are matched one by one. Tasks list what lies in them,
-        and the files of other tests are dropped by their path, unopened.
-        """
-        countries = self._countries(f"{day:%Y%m%d}")
-        if not any_match(self.spark, countries):
-            return empty_frame(self.spark, {**_FILE_ORIGIN, "line": "string"})
-        with listing_per_core(self.spark):
-            text = self.spark.read.text(
-                countries,
-                lineSep="\n",
-                recursiveFileLookup=True,
-                pathGlobFilter=f"*{MEASUREMENT_SUFFIX}",
-            )
-        key = key_of_path(F.col("_metadata.file_path"))
-        lines = text.where(has_usual_depth(key) & parent_folder(key).isin(list(folders))).select(
-            key.alias("object_key"),
-            F.lit(day).alias("upload_day"),
-            parent_folder(key).alias("test_folder"),
-            F.expr(r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS line"),
-            (F.col("_metadata.file_size") > large_file_bytes).alias("in_large_file"),
-        )
-        dealt_out = lines.where("in_large_file").repartition(parallelism(self.spark))
-        return lines.where("NOT in_large_file").union(dealt_out).drop("in_large_file")
+        days = empty_frame(self.spark, LISTING).unionByName(prefixes, allowMissingColumns=True)
+        cores = parallelism(self.spark)
+        hours = self._opened(days, 1 if first_day == last_day else cores)
+        return self._opened(hours, cores)
 
-    def stream_lines(
-        self, folders: Sequence[str], day_pattern: str = "*", max_files_per_batch: int = 100_000
-    ) -> DataFrame:
-        """A stream of the numbered lines of each finished upload that appears in the folders.
+    def list_objects(self, first_day: date, last_day: date) -> DataFrame:
+        """Key, size and time of every object under a range of days. No object is opened.
 
-        The stream lists all matching days at every trigger, so narrow ``day_pattern`` (such as
-        '2025*') to the days that can still receive uploads.
+        Tasks list the days, then the hour folders, then everything in the country folders, so
+        the listing of even one very busy day is spread over the cluster.
         """
-        files = (
-            self.spark.readStream.format("binaryFile")
-            .schema(_BINARY_FILE)
-            .options(maxFilesPerTrigger=max_files_per_batch, **ANY_FILE_AGE)
-            .load(f"{self._countries(day_pattern)}/{{{','.join(folders)}}}/*{MEASUREMENT_SUFFIX}")
-            .withColumn("test_folder", parent_folder(F.col("path")))
-        )
-        is_large = F.col("length") > LARGE_FILE_BYTES
-        small, large = (GzipFiles().read(files.where(kind)) for kind in (~is_large, is_large))
-        return small.union(large.repartition(parallelism(self.spark), "object_key", "line_no"))
+        countries = self._down_to_countries(first_day, last_day)
+        return self._opened(countries, parallelism(self.spark), recursive=True)
+
+    def entries(self, listing: DataFrame) -> DataFrame:
+        """A listing of this bucket with each object's ``path`` and ``test_folder``."""
+        key = F.col("object_key")
+        path = F.concat(F.lit(f"{self.uri}/"), key)
+        return listing.withColumns({"path": path, "test_folder": parent_folder(key)})
+
+    def uploads_in(self, listing: DataFrame, folders: Sequence[str]) -> DataFrame:
+        """The ``entries`` of the finished uploads in the folders. Works on streams."""
+        key = F.col("object_key")
+        is_upload = is_measurement_file(key) & has_usual_depth(key) & key_day(key).isNotNull()
+        return self.entries(listing.where(is_upload & parent_folder(key).isin(list(folders))))
+
+    def uploads_of_day(self, day: date, folders: Sequence[str]) -> DataFrame:
+        """The ``entries`` of one day's finished uploads. The folders of other tests stay unlisted."""
+        countries = self._down_to_countries(day, day).where(F.col("size").isNull())
+        tests = F.array(*[F.concat("object_key", F.lit(f"/{folder}")) for folder in folders])
+        wanted = countries.withColumn("object_key", F.explode(tests))
+        return self.uploads_in(self._opened(wanted, parallelism(self.spark)), folders)

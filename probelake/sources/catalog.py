@@ -81,6 +81,10 @@ class Catalog:
     def _has(self, year: int | str = "*", test: str = "*") -> bool:
         return any_match(self.spark, f"{escape_glob(self.path)}/year={year}/test_folder={test}")
 
+    def exists(self) -> bool:
+        """Whether anything has been catalogued yet."""
+        return self._has()
+
     def read(self, sections: Collection[Section] | None = None) -> DataFrame:
         """The entries of the given years and tests, or all of them."""
         if not self._has():

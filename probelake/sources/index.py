@@ -1,9 +1,10 @@
 """Targets for search documents: a cluster's Spark connector, its bulk API, or a plain folder."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Protocol
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,6 +35,9 @@ class IndexTarget(Protocol):
     def add(self, documents: DataFrame) -> None:
         """Send documents; those that are there already must not be doubled."""
 
+    def replace(self, documents: DataFrame) -> None:
+        """Send documents in place of those that have their ids."""
+
 
 class IndexFolder:
     """Indexes kept as files: one folder per index, with each document's id and JSON body.
@@ -66,6 +70,15 @@ class IndexFolder:
         with cached(self._as_stored(documents)) as offered:
             self.table.insert_missing(offered, DOCUMENT_KEY, "id_day")
 
+    def replace(self, documents: DataFrame) -> None:
+        """Store documents in place of those with their ids, rewriting only their indexes."""
+        with cached(self._as_stored(documents)) as offered:
+            self.table.upsert(offered, DOCUMENT_KEY)
+
+    def has_imports(self) -> bool:
+        """Whether some documents came from an export, and so have ids that no load makes."""
+        return self.table.exists() and not self.read().where(F.isnotnull("entry_id")).isEmpty()
+
     def import_export(self, export: DataFrame) -> None:
         """Add the documents of an index export, with their ``entry_id`` as id."""
         self.add(export.withColumn("doc_id", F.col("entry_id").cast("string")))
@@ -84,11 +97,39 @@ class BulkFiles:
     """Ready-made request bodies for a search cluster's bulk API, in one folder per index.
 
     They need no connector: any HTTP client can post them. Each document is sent under its id, so
-    it does no harm if a repeated load writes it again or a file is posted twice.
+    it does no harm if a repeated load writes it again or a file is posted twice. No file exceeds
+    ``max_file_bytes``, unless it holds a single document that does.
     """
 
     path: str
-    documents_per_file: int = 20_000
+    max_file_bytes: int = 10 << 20
+
+    def _packed(self, requests: DataFrame) -> DataFrame:
+        """Join each task's sorted requests into one row per file, as many as fit."""
+        budget = self.max_file_bytes
+
+        def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            def file_of(name: str | None, texts: list[str]) -> pa.RecordBatch:
+                columns = [pa.array([name], pa.string()), pa.array(["\n".join(texts)])]
+                return pa.record_batch(columns, ["index_name", "request"])
+
+            current, waiting, size = None, [], 0
+            for batch in batches:
+                for name, request in zip(*(c.to_numpy(zero_copy_only=False) for c in batch.columns)):
+                    length = len(request.encode()) + 1
+                    if waiting and (name != current or size + length > budget):
+                        yield file_of(current, waiting)
+                        waiting, size = [], 0
+                    current, size = name, size + length
+                    waiting.append(request)
+            if waiting:
+                yield file_of(current, waiting)
+
+        return requests.mapInArrow(pack, "index_name string, request string")
+
+    def replace(self, documents: DataFrame) -> None:
+        """The same as ``add``: a cluster replaces what it holds under an id."""
+        self.add(documents)
 
     def add(self, documents: DataFrame) -> None:
         """Append an action line and a body line for each document."""
@@ -100,7 +141,8 @@ class BulkFiles:
             ["index_name"],
             overwrite=False,
             file_format="text",
-            options={"maxRecordsPerFile": str(self.documents_per_file)},
+            options={"maxRecordsPerFile": "1"},
+            finish=self._packed,
         )
 
     def manifest(self, spark: SparkSession) -> DataFrame:
@@ -124,16 +166,23 @@ class IndexConnector:
 
     source_format: str
     options: Mapping[str, str]
+    fields: Sequence[str] = LAKE_COLUMNS
 
     def add(self, documents: DataFrame) -> None:
         """Hand the connector one flat row per document."""
-        fields = [F.col(name).cast("string") for name in LAKE_COLUMNS]
-        rows = with_fields(documents).select(*DOCUMENT_KEY, *fields)
+        fields = [F.col(name).cast("string") for name in self.fields]
+        rows = with_fields(documents, self.fields).select(*DOCUMENT_KEY, *fields)
         rows.write.format(self.source_format).options(**self.options).mode("append").save()
 
+    def replace(self, documents: DataFrame) -> None:
+        """The same as ``add``: a cluster replaces what it holds under an id."""
+        self.add(documents)
+
 
-def elasticsearch(nodes: str, options: Mapping[str, str] | None = None) -> IndexConnector:
-    """An Elasticsearch cluster. Its Spark connector has to be on the class path."""
+def elasticsearch(
+    nodes: str, options: Mapping[str, str] | None = None, extra: Sequence[str] = ()
+) -> IndexConnector:
+    """An Elasticsearch cluster. A connector built for Spark 4 has to be on the class path."""
     defaults = {
         "es.nodes": nodes,
         "es.port": "9200",
@@ -142,4 +191,5 @@ def elasticsearch(nodes: str, options: Mapping[str, str] | None = None) -> Index
         "es.mapping.id": "doc_id",
         "es.mapping.exclude": ",".join(DOCUMENT_KEY),
     }
-    return IndexConnector("org.elasticsearch.spark.sql", {**defaults, **(options or {})})
+    settings = {**defaults, **(options or {})}
+    return IndexConnector("org.elasticsearch.spark.sql", settings, (*LAKE_COLUMNS, *extra))

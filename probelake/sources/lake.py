@@ -1,54 +1,90 @@
-"""The lake: all measurements as one partitioned Parquet table."""
+"""The lake: all measurements as one partitioned Parquet table.
 
-from collections.abc import Sequence
+Beside the partitions lie the lake's own records, whose names make other readers skip them:
+``_columns`` names its extra columns, ``_loads`` holds the dates that each load wrote to, and
+``_faults`` lists the files that loads could not read whole.
+"""
+
+from collections.abc import Collection, Sequence
 from datetime import date, timedelta
+from functools import reduce
+from operator import or_
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from probelake.functions.common import empty_to_null
 from probelake.functions.times import month_of
-from probelake.runtime import cached, materialize
+from probelake.operators.copies import subtract_copies
+from probelake.runtime import materialize
 from probelake.schema import DAY_PARTITION, LINE_KEY, MEASUREMENT, ORIGIN
-from probelake.sources.partitioned import PartitionedTable, folder_pattern
-from probelake.sources.paths import partition_levels
+from probelake.sources.partitioned import PartitionedTable, distinct_values, folder_pattern, one_of
+from probelake.sources.paths import (
+    any_match,
+    escape_glob,
+    partition_levels,
+    read_note,
+    takes_unicode_names,
+    write_note,
+)
 from probelake.sources.specs import APPS, extra_columns
 
 # Folder layouts. All hold the same rows; coarser ones give fewer and larger files.
 BY_DAY = DAY_PARTITION
+BY_DATE = ("date",)
 BY_MONTH = ("month",)
 BY_MONTH_AND_APP = ("month", "application")
 BY_YEAR_AND_APP = ("year", "application")
 LAYOUTS = {
     "day": BY_DAY,
+    "date": BY_DATE,
     "month": BY_MONTH,
     "month-app": BY_MONTH_AND_APP,
     "year-app": BY_YEAR_AND_APP,
 }
 
 _PERIOD_TYPES = {"date": "date", "month": "date", "year": "int"}
+_LOAD_RECORD = {"upload_year": "int", "upload_day": "date", "test_folder": "string", "date": "date"}
+
+# File systems take names of up to 255 bytes. Spark writes each of these characters as three.
+_MAX_VALUE_BYTES = 255 - len("application=")
+_ESCAPED = r"""["#%'*/:=?\\{\[\]^]"""
+
+
+class Uploads(NamedTuple):
+    """What was uploaded to one test folder on a range of days."""
 
-# Probes can send any text as country or application. Text that a file system might refuse as a
-# folder name, or that looks like a reserved one, is filed under its hash and kept in a column.
-_FOLDER_SAFE = r"\A(?!__)[ -~]{0,64}\z"
+    folder: str
+    first_day: date
+    last_day: date
 
 
-def folder_name(text: Column) -> Column:
-    """The partition value under which a country or application is stored."""
-    hashed = F.concat(F.lit("__"), F.sha2(text, 256))
-    return F.when(text.rlike(_FOLDER_SAFE), empty_to_null(text)).otherwise(hashed)
+def _taken_from(load: Sequence[Uploads], day: str = "upload_day") -> Column:
+    """A filter for the rows of a load's uploads, which Parquet statistics can answer."""
+    parts = (
+        F.col(day).between(part.first_day, part.last_day) & (F.col("test_folder") == part.folder)
+        for part in load
+    )
+    return reduce(or_, parts, F.lit(False))
 
 
-def uploaded_between(folders: Sequence[str], first_day: date, last_day: date) -> Column:
-    """A filter for the rows that loads took from the folders' uploads of a range of days."""
-    on_days = F.col("upload_day").between(first_day, last_day)
-    return on_days & F.col("test_folder").isin(list(folders))
+def _day_partition() -> Column:
+    texts = [empty_to_null(name).alias(name) for name in ("country", "application")]
+    return F.struct("date", *texts).alias("partition")
+
+
+def _by_day_partitions(stored: DataFrame, batch: DataFrame, how: str) -> DataFrame:
+    """The stored rows inside ('semi') or outside ('anti') the batch's dates, countries and apps."""
+    written = batch.select(_day_partition()).distinct()
+    return stored.select("*", _day_partition()).join(written, "partition", how).drop("partition")
 
 
 class Lake:
     """Reads and repeatable writes of measurements, whichever layout stores them.
 
-    An existing lake keeps its layout. A new one gets the given layout, by default ``BY_DAY``.
+    An existing lake keeps its layout and its extra columns. A new one gets the given layout, by
+    default ``BY_DAY``. Rows that other jobs wrote, with none of the origin columns, are *legacy*.
     """
 
     def __init__(
@@ -56,14 +92,23 @@ class Lake:
         spark: SparkSession,
         path: str,
         layout: Sequence[str] | None = None,
-        extra: Sequence[str] = extra_columns(APPS),
+        extra: Sequence[str] = (),
     ) -> None:
         stored_layout = partition_levels(spark, path)
         layout = tuple(layout or stored_layout or BY_DAY)
         if stored_layout not in ((), layout):
             raise ValueError(f"{path} is partitioned by {stored_layout}, not by {layout}")
-        self.columns = {**MEASUREMENT, **ORIGIN, **dict.fromkeys(extra, "string")}
+        is_flat = not stored_layout and any_match(spark, f"{escape_glob(path)}/part-*")
+        if is_flat or layout[0] not in _PERIOD_TYPES:
+            raise ValueError(f"{path} is not in folders by date; adopt it into a new lake first")
+
+        self.fault_dir, self._columns_note = f"{path}/_faults", f"{path}/_columns"
+        self._noted = [*extra_columns(APPS), *read_note(spark, self._columns_note).split()]
+        self.extra = list(dict.fromkeys([*self._noted, *extra]))
+        self.columns = {**MEASUREMENT, **ORIGIN, **dict.fromkeys(self.extra, "string")}
         self._period, *self._text_levels = layout
+        self._name_character = r"\P{Cc}" if takes_unicode_names(spark, path) else "[ -~]"
+        self._loads = PartitionedTable(spark, f"{path}/_loads", _LOAD_RECORD, ["upload_year"])
         self.table = PartitionedTable(
             spark,
             str(path),
@@ -74,16 +119,31 @@ class Lake:
             },
             partition_by=layout,
             sort_by=[name for name in DAY_PARTITION if name not in layout],
+            hex_columns=["doc_id"],
         )
 
+    def _can_name_folder(self, text: Column) -> Column:
+        stored_bytes = F.octet_length(text) + 2 * F.regexp_count(text, F.lit(_ESCAPED))
+        allowed = text.rlike(rf"\A(?!__){self._name_character}*\z")
+        return allowed & (stored_bytes <= _MAX_VALUE_BYTES)
+
+    def folder_name(self, text: Column) -> Column:
+        """The partition value under which a country or application is stored.
+
+        Probes can send any text. One that the file system cannot take as a folder's name, or that
+        looks like a reserved one, is filed under its hash and kept in a column.
+        """
+        hashed = F.concat(F.lit("__"), F.sha2(text, 256))
+        return F.when(self._can_name_folder(text), empty_to_null(text)).otherwise(hashed)
+
     def to_stored(self, rows: DataFrame) -> DataFrame:
         """Add the columns that name each row's folder."""
         columns = {"month": month_of(), "year": F.year("date")}
         columns = {name: value for name, value in columns.items() if name == self._period}
         for name in self._text_levels:
             text = F.col(name)
-            columns[f"_{name}"] = F.when(~text.rlike(_FOLDER_SAFE), text)
-            columns[name] = folder_name(text)
+            columns[f"_{name}"] = F.when(~self._can_name_folder(text), text)
+            columns[name] = self.folder_name(text)
         return rows.withColumns(columns)
 
     def from_stored(self, stored: DataFrame) -> DataFrame:
@@ -91,17 +151,27 @@ class Lake:
         texts = {name: F.coalesce(f"_{name}", name) for name in self._text_levels}
         return stored.withColumns(texts).select(*self.columns)
 
-    def _folders(self, first_day: date, last_day: date) -> set[str]:
+    def _folders(self, days: Collection[date | None]) -> set[str]:
         def period(day: date) -> date | int:
             return {"date": day, "month": day.replace(day=1), "year": day.year}[self._period]
 
-        days = (first_day + timedelta(step) for step in range((last_day - first_day).days + 1))
-        return {folder_pattern(period(day)) for day in days}
+        return {folder_pattern(day and period(day)) for day in days}
+
+    def _stored_on(self, days: Collection[date | None]) -> DataFrame:
+        return self.table.read(self._folders(days)).where(one_of("date", days))
 
     def read(self) -> DataFrame:
         """All rows, undated ones included."""
         return self.from_stored(self.table.read())
 
+    def read_days(self, days: Collection[date | None]) -> DataFrame:
+        """The rows of the given dates. Other folders stay unopened."""
+        return self.from_stored(self._stored_on(days))
+
+    def read_load(self, load: Sequence[Uploads]) -> DataFrame:
+        """The rows that are stored as delivered from the given uploads."""
+        return self.read_days(self._days_of(load)).where(_taken_from(load))
+
     def read_range(
         self,
         first_day: date,
@@ -111,21 +181,29 @@ class Lake:
         ignore_missing_files: bool = False,
     ) -> DataFrame:
         """The rows of a range of dates and, if given, one app. Other folders stay unopened."""
-        folders = self._folders(first_day, last_day)
-        stored = self.table.read(folders, ignoreMissingFiles=str(ignore_missing_files))
+        days = [first_day + timedelta(step) for step in range((last_day - first_day).days + 1)]
+        stored = self.table.read(self._folders(days), ignoreMissingFiles=str(ignore_missing_files))
         stored = stored.where(F.col("date").between(first_day, last_day))
         if application is None:
             return self.from_stored(stored)
         if "application" in self._text_levels:
-            stored = stored.where(F.col("application") == folder_name(F.lit(application)))
+            stored = stored.where(F.col("application") == self.folder_name(F.lit(application)))
         return self.from_stored(stored).where(F.col("application") == application)
 
+    def open_for_writing(self) -> None:
+        """Finish an overwrite that was stopped, and note new columns so that no rewrite drops them."""
+        self.table.recover()
+        if set(self.extra) - set(self._noted):
+            write_note(self.table.spark, self._columns_note, "\n".join(self.extra))
+            self._noted = self.extra
+
     def append(self, rows: DataFrame) -> None:
         """Add rows unconditionally."""
+        self.open_for_writing()
         self.table.append(self.to_stored(rows))
 
     def merge(self, rows: DataFrame) -> None:
-        """Add the distinct lines that are not stored yet, each under its own date.
+        """Add the distinct lines that no load has stored yet, each under its own date.
 
         Copies of a line share their date, so only the ids on the batch's dates are compared.
         Stored files are never rewritten: a merge that stops half way loses nothing, and running
@@ -133,42 +211,89 @@ class Lake:
         """
         if undeclared := sorted(set(rows.columns) - set(self.columns)):
             raise ValueError(f"the lake does not declare the columns {undeclared}")
+        self.open_for_writing()
         self.table.insert_missing(self.to_stored(rows), LINE_KEY, "date")
 
+    def not_loaded_as_delivered(self, rows: DataFrame) -> DataFrame:
+        """Those of the distinct lines that ``replace_load`` has not stored."""
+        stored = self.table.candidates(self.to_stored(rows), LINE_KEY, "date")
+        delivered = stored.where(F.col("upload_day").isNotNull()).select(*LINE_KEY)
+        return rows.join(delivered, list(LINE_KEY), "anti")
+
+    def rewrite(self, outdated: Column, days: Collection[date | None], rows: DataFrame) -> None:
+        """Put ``rows`` in place of the ``outdated`` ones of the given dates."""
+        self.open_for_writing()
+        batch, outdated = self.to_stored(rows), outdated & one_of("date", days)
+        partitions = self._partitions_of(batch, self._stored_on(days).where(outdated))
+        kept = self.table.read_partitions(partitions).where(~outdated.eqNullSafe(True))
+        self.table.replace_partitions(partitions, kept.unionByName(batch, allowMissingColumns=True))
+
+    def remove_lines(self, rows: DataFrame) -> None:
+        """Take the given rows' lines out, rewriting only the partitions that hold them."""
+        self.table.remove(self.to_stored(rows), LINE_KEY)
+
     def overwrite_days(self, rows: DataFrame) -> None:
         """Replace all rows of each date, country and application that the batch has."""
+        self.open_for_writing()
         batch = self.to_stored(rows)
+        if "upload_day" in rows.columns:
+            self.record_load(rows)
         if self.table.partition_by == BY_DAY:
             self.table.overwrite_partitions(batch)
             return
-        stored = self.from_stored(self.table.read_partitions(self.table.partitions_of(batch)))
-        partition = F.struct(
-            "date", *[empty_to_null(name).alias(name) for name in ("country", "application")]
-        )
-        replaced = rows.select(partition.alias("partition")).distinct()
-        kept = stored.withColumn("partition", partition).join(replaced, "partition", "anti")
-        self.table.overwrite_partitions(
-            self.to_stored(kept).unionByName(batch, allowMissingColumns=True)
-        )
+        partitions = self.table.partitions_of(batch)
+        kept = _by_day_partitions(self.table.read_partitions(partitions), batch, "anti")
+        self.table.replace_partitions(partitions, kept.unionByName(batch, allowMissingColumns=True))
+
+    def record_load(self, rows: DataFrame) -> None:
+        """Note on which dates rows that are stored as delivered lie, before they are written."""
+        dates = rows.select("upload_day", "test_folder", "date").dropna(subset="upload_day")
+        self._loads.append(dates.distinct().withColumn("upload_year", F.year("upload_day")))
+
+    def _days_of(self, load: Sequence[Uploads]) -> list[date | None]:
+        """The dates that any attempt at a load has written to, or is about to."""
+        years = {
+            str(year) for part in load for year in range(part.first_day.year, part.last_day.year + 1)
+        }
+        return distinct_values(self._loads.read(years).where(_taken_from(load)), "date")
 
-    def replace_load(self, rows: DataFrame, owned: Column, *, sweep: bool = False) -> None:
-        """Store a load's rows in place of what an earlier attempt at the same load left.
+    def _partitions_of(self, coming: DataFrame, going: DataFrame) -> DataFrame:
+        partitions = self.table.partitions_of(coming).union(self.table.partitions_of(going))
+        return materialize(partitions.distinct(), "rewritten-partitions")
 
-        ``owned`` recognises the load's rows by their origin columns. A first attempt only adds
-        files. A later one overwrites the partitions concerned and carries other loads' rows over.
-        Leftovers are looked for on the batch's dates, or with ``sweep`` in the whole lake, which
-        also finds rows whose files have since left the bucket.
+    def replace_load(self, rows: DataFrame, load: Sequence[Uploads]) -> DataFrame:
+        """Store the cached rows of a load as delivered, and return those that it has to index.
+
+        They replace what earlier attempts took from the same uploads, even from files that have
+        since left the bucket, and the legacy rows of their dates, countries and applications. The
+        rows of other loads stay. Where a merge has already stored a line of these uploads, that
+        row stands for one of its copies. Only the dates that the load touches are opened.
         """
+        self.open_for_writing()
+        self.record_load(rows)
+        if not self.table.exists():
+            self.table.append(self.to_stored(rows))
+            return rows
+
+        owned, merged = _taken_from(load), _taken_from(load, "first_upload_day")
+        is_legacy = F.col("test_folder").isNull()
+        near, whole = self._stored_on(self._days_of(load)), self.to_stored(rows)
+        found = near.where(owned | merged | is_legacy)
+        n_merged, n_outdated = found.agg(F.count_if(merged), F.count_if(owned | is_legacy)).first()
+        if n_merged:
+            copies = self.from_stored(near.where(merged)).withColumn(
+                "upload_day", F.col("first_upload_day")
+            )
+            rows = materialize(subtract_copies(rows, copies), "unmerged-rows")
         batch = self.to_stored(rows)
-        searched = self.table.read() if sweep else self.table.read_near(batch, "date")
-        leftovers = self.table.partitions_of(searched.where(owned))
-        if leftovers.isEmpty():
+        if not n_outdated:
             self.table.append(batch)
-            return
-        with cached(batch):
-            partitions = self.table.partitions_of(batch).union(leftovers).distinct()
-            partitions = materialize(partitions, "reloaded-partitions")
-            others = self.table.read_partitions(partitions).where(~F.coalesce(owned, F.lit(False)))
-            self.table.replace_partitions(
-                partitions, others.unionByName(batch, allowMissingColumns=True)
-            )
+            return rows
+
+        partitions = self._partitions_of(whole, near.where(owned))
+        stored = self.table.read_partitions(partitions)
+        kept = stored.where(~is_legacy & ~owned.eqNullSafe(True)).unionByName(
+            _by_day_partitions(stored.where(is_legacy), whole, "anti")
+        )
+        self.table.replace_partitions(partitions, kept.unionByName(batch, allowMissingColumns=True))
+        return rows

@@ -5,13 +5,16 @@ new lines are entered here once, and the days that a batch touches are counted a
 the same summary whatever the order, batching and repetition, and no line is ever too late.
 """
 
+from collections.abc import Collection
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from probelake.functions.blocking import flag_raised, is_blocked
 from probelake.functions.times import month_of
 from probelake.operators.normalize import line_hash, valid_measurements
 from probelake.runtime import cached
-from probelake.sources.partitioned import PartitionedTable
+from probelake.sources.partitioned import PartitionedTable, folder_pattern, one_of
 
 _ENTRY = {
     "test_folder": "string",
@@ -25,7 +28,7 @@ _ENTRY = {
     "dns_blocked": "boolean",
     "tcp_blocked": "boolean",
 }
-_KEY = ["test_folder", "line_hash"]
+LEDGER_KEY = ["test_folder", "line_hash"]
 
 
 def ledger_entries(lines: DataFrame) -> DataFrame:
@@ -49,5 +52,15 @@ class Ledger:
     def enter(self, entries: DataFrame) -> DataFrame:
         """Store the entries that are new, and return all stored entries of the days they touch."""
         with cached(entries.distinct()) as batch:
-            self.table.insert_missing(batch, _KEY, "date")
+            self.table.insert_missing(batch, LEDGER_KEY, "date")
             return self.table.read_near(batch, "date")
+
+    def read_days(self, days: Collection[date]) -> DataFrame:
+        """The entries of the given dates."""
+        months = {folder_pattern(day.replace(day=1)) for day in days}
+        return self.table.read(months).where(one_of("date", days))
+
+    def remove(self, lines: DataFrame) -> None:
+        """Take out the entries of lines, given by test folder, ``doc_id`` and date."""
+        keys = lines.select("test_folder", line_hash(), month_of().alias("month"))
+        self.table.remove(keys, LEDGER_KEY)

@@ -1,58 +1,66 @@
 """What tasks do to the object store: list folders and read gzip files, through Arrow.
 
-Spark's file sources need every path in one process before a scan starts. Here the paths come from
-the rows of a DataFrame instead, so any number of files can be listed or read.
+Spark's file sources need every path in one process before a scan starts, and hide files whose names
+begin with ``_`` or ``.``. Here the paths come from the rows of a DataFrame instead, so any number
+of files of any name can be listed or read.
 """
 
+import json
 import re
 import sys
+import uuid
 from collections.abc import Iterator, Mapping
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import cloudpickle
 
+from probelake.sources import gzip_lines, s3_settings
+from probelake.sources.gzip_lines import MISSING, DamagedFileError, line_chunks
+from probelake.sources.s3_settings import arrow_options
+
 # The code travels with each task, so executors need no copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-# Hadoop's S3A settings, and the names under which Arrow's S3 client takes them.
-S3A_OPTIONS = {
-    "fs.s3a.access.key": "access_key",
-    "fs.s3a.secret.key": "secret_key",
-    "fs.s3a.session.token": "session_token",
-    "fs.s3a.endpoint": "endpoint_override",
-    "fs.s3a.endpoint.region": "region",
-}
-S3A_CREDENTIALS_PROVIDER = "fs.s3a.aws.credentials.provider"
-S3A_SETTINGS = (*S3A_OPTIONS, S3A_CREDENTIALS_PROVIDER)
+for module in (sys.modules[__name__], gzip_lines, s3_settings):
+    cloudpickle.register_pickle_by_value(module)
+
+_MOUNT_TABLES = "fs.viewfs.mounttable."
+SETTING_PREFIXES = (s3_settings.PREFIX, _MOUNT_TABLES)
 
 CHUNK_BYTES = 8 << 20
-_BYTE_ORDER_MARK = b"\xef\xbb\xbf"
 
 Batches = Iterator[pa.RecordBatch]
 
 
 class ObjectStore:
-    """Reaches S3 with the given S3A settings, and any other file system that Arrow knows."""
+    """Reaches S3 and mount tables as Hadoop settings say, and any file system that Arrow knows."""
 
-    def __init__(self, s3a_settings: Mapping[str, str] | None = None) -> None:
-        settings = s3a_settings or {}
-        self.s3_options = {S3A_OPTIONS[key]: settings[key] for key in S3A_OPTIONS & settings.keys()}
-        if settings.get(S3A_CREDENTIALS_PROVIDER, "").endswith("AnonymousAWSCredentialsProvider"):
-            self.s3_options["anonymous"] = "access_key" not in self.s3_options
+    def __init__(self, hadoop_settings: Mapping[str, str] | None = None) -> None:
+        self._settings = dict(hadoop_settings or {})
         self._connections: dict[tuple[str, str], tuple[fs.FileSystem, str]] = {}
 
     def _connect(self, scheme: str, authority: str) -> tuple[fs.FileSystem, str]:
         if scheme not in ("s3", "s3a", "s3n"):
             return fs.FileSystem.from_uri(f"{scheme}://{authority}/")
-        options = dict(self.s3_options)
+        options = arrow_options(self._settings, authority)
         if not options.keys() & {"region", "endpoint_override"}:
             options["region"] = fs.resolve_s3_region(authority)
         return fs.S3FileSystem(**options), authority
 
+    def _behind_mount(self, table: str, path: str) -> str:
+        """Where a path of a mount table really lies."""
+        links, mount = f"{_MOUNT_TABLES}{table or 'default'}.link", path
+        while mount and f"{links}.{mount}" not in self._settings:
+            mount = mount.rpartition("/")[0]
+        target = self._settings.get(f"{links}.{mount}" if mount else f"{links}Fallback")
+        if target is None:
+            raise ValueError(f"the mount table {table!r} has no link for {path}")
+        return target.rstrip("/") + path.removeprefix(mount)
+
     def locate(self, uri: str) -> tuple[fs.FileSystem, str]:
         """The file system of a qualified path, and the path within it, not percent-decoded."""
         scheme, authority, path = re.fullmatch(r"(?s)(\w+):(?://([^/]*))?(.*)", uri).groups("")
+        if scheme == "viewfs":
+            return self.locate(self._behind_mount(authority, path))
         if (scheme, authority) not in self._connections:
             self._connections[scheme, authority] = self._connect(scheme, authority)
         file_system, base = self._connections[scheme, authority]
@@ -76,42 +84,52 @@ class ObjectStore:
                     times = [info.mtime for info in found]
                     yield pa.record_batch([keys, sizes, times], batch.schema)
 
-    def read_lines(self, file_batches: Batches, ignore_missing: bool = False) -> Batches:
-        """Repeat each row for every line of the file at its ``path``, adding line_no and line."""
+    def read_lines(self, file_batches: Batches, fault_dir: str | None = None) -> Batches:
+        """Repeat each row for every line of the file at its ``path``, adding line_no and line.
+
+        Missing and damaged files are recorded in ``fault_dir``, or without one fail the task.
+        """
         for files in file_batches:
-            owners, numbers, lines, size = [], [], [], 0
+            owners, numbers, lines, size, faults = [], [], [], 0, []
             for position, uri in enumerate(files["path"].to_pylist()):
                 seen = 0
-                for chunk in self._line_chunks(uri, ignore_missing):
-                    owners += [position] * len(chunk)
-                    numbers += range(seen + 1, seen + len(chunk) + 1)
-                    lines += chunk
-                    seen += len(chunk)
-                    size += sum(map(len, chunk)) + len(uri) * len(chunk)
-                    if size >= CHUNK_BYTES:
-                        yield _line_batch(files, owners, numbers, lines)
-                        owners, numbers, lines, size = [], [], [], 0
+                try:
+                    for chunk in self._line_chunks(uri):
+                        owners += [position] * len(chunk)
+                        numbers += range(seen + 1, seen + len(chunk) + 1)
+                        lines += chunk
+                        seen += len(chunk)
+                        size += sum(map(len, chunk)) + len(uri) * len(chunk)
+                        if size >= CHUNK_BYTES:
+                            yield _line_batch(files, owners, numbers, lines)
+                            owners, numbers, lines, size = [], [], [], 0
+                except DamagedFileError as error:
+                    fault, reason = error.args
+                    if fault_dir is None:
+                        raise OSError(f"{uri} is {fault}: {reason}") from error
+                    folder = files["test_folder"][position].as_py()
+                    faults.append(dict(path=uri, test_folder=folder, fault=fault, reason=reason))
+            if faults:
+                self._write_records(fault_dir, faults)
             yield _line_batch(files, owners, numbers, lines)
 
-    def _line_chunks(self, uri: str, ignore_missing: bool) -> Iterator[list[bytes]]:
-        """The lines of a gzip file without their ends, a few megabytes at a time."""
+    def _line_chunks(self, uri: str) -> Iterator[list[bytes]]:
         file_system, path = self.locate(uri)
         try:
-            stream = file_system.open_input_stream(path, compression="gzip")
-        except FileNotFoundError:
-            if ignore_missing:
-                return
-            raise
+            stream = file_system.open_input_stream(path, compression=None)
+        except (FileNotFoundError, NotADirectoryError) as error:
+            raise DamagedFileError(MISSING, "the bucket has no such object") from error
         with stream:
-            rest = stream.read(len(_BYTE_ORDER_MARK)).removeprefix(_BYTE_ORDER_MARK)
-            while True:
-                chunk = stream.read(CHUNK_BYTES)
-                *lines, rest = (rest + chunk).split(b"\n")
-                if not chunk and rest:
-                    lines.append(rest)
-                yield [line.removesuffix(b"\r") for line in lines]
-                if not chunk:
-                    return
+            yield from line_chunks(stream, CHUNK_BYTES)
+
+    def _write_records(self, folder_uri: str, records: list[dict]) -> None:
+        """Add a JSON-lines file to a folder. Readers skip it until it is whole."""
+        file_system, folder = self.locate(folder_uri)
+        name = f"{uuid.uuid4().hex}.json"
+        file_system.create_dir(folder)
+        with file_system.open_output_stream(f"{folder}/_{name}") as stream:
+            stream.write("".join(json.dumps(record) + "\n" for record in records).encode())
+        file_system.move(f"{folder}/_{name}", f"{folder}/{name}")
 
 
 def _line_batch(

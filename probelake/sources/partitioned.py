@@ -1,14 +1,16 @@
 """Partitioned folders of files, and the repeatable ways in which jobs change them.
 
 Every change is one Spark write: an append, or an overwrite of just the partitions that receive
-rows. Spark's commit protocol makes either safe against lost executors. A table takes one writer
-at a time.
+rows. Spark's commit protocol makes either safe against lost executors. An overwrite is not safe
+against the end of the whole application, though, so one that carries stored rows over first stages
+its result below ``_staged`` and names it in ``_pending``; the next writer finishes it from there.
+A table takes one writer at a time.
 """
 
 import re
 import secrets
 from collections import Counter
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 from itertools import accumulate
@@ -19,7 +21,14 @@ from pyspark.sql import functions as F
 from probelake.operators.joins import join_null_safe
 from probelake.runtime import empty_frame, overriding
 from probelake.schema import ddl
-from probelake.sources.paths import any_match, escape_glob, listing_per_core
+from probelake.sources.paths import (
+    any_match,
+    escape_glob,
+    listing_per_core,
+    read_note,
+    working_folder,
+    write_note,
+)
 
 # The folder name that Spark gives to a null partition value.
 NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
@@ -52,10 +61,14 @@ def write_partitions(
     sort_by: Sequence[str] = (),
     file_format: str = "parquet",
     options: Mapping[str, str] | None = None,
+    finish: Callable[[DataFrame], DataFrame] = lambda arranged: arranged,
 ) -> None:
-    """Write rows so that a small partition gets one file and a large one is split over tasks."""
+    """Write rows so that a small partition gets one file and a large one is split over tasks.
+
+    ``finish`` is a last step on each task's sorted rows, after the shuffle.
+    """
     arranged = rows.hint("rebalance", *partition_by).sortWithinPartitions(*partition_by, *sort_by)
-    writer = arranged.write.format(file_format).partitionBy(*partition_by).mode("append")
+    writer = finish(arranged).write.format(file_format).partitionBy(*partition_by).mode("append")
     writer = writer.option(_ATTEMPT_SETTING, secrets.randbits(31))
     if overwrite:
         writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -89,13 +102,25 @@ def _quiet_days(rows_per_day: Counter) -> set[date | None]:
     return {day for day, total in zip(days, totals) if total <= MAX_BROADCAST_KEYS}
 
 
+def _sieved(stored: DataFrame, offered: DataFrame, key: Sequence[str]) -> DataFrame:
+    key_hash = F.xxhash64(*key)
+    hashes = F.broadcast(offered.select(key_hash.alias("offered_hash")))
+    return stored.join(hashes, key_hash == F.col("offered_hash"), "semi")
+
+
+def sieve(stored: DataFrame, offered: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Drop, in the scan, stored rows whose key is surely not offered, if few enough keys are."""
+    return _sieved(stored, offered, key) if offered.count() <= MAX_BROADCAST_KEYS else stored
+
+
 @dataclass(frozen=True)
 class PartitionedTable:
     """A snappy Parquet table with a declared schema.
 
     The first partition column takes few values (a calendar unit, an index name, a bucket number).
     Reads select folders on that level by name, so a job lists no more of the table than it needs.
-    A ``max_rows_per_file`` of 0 sets no limit.
+    A ``max_rows_per_file`` of 0 sets no limit. ``hex_columns`` hold hashes, which are shuffled as
+    bytes of half the length.
     """
 
     spark: SparkSession
@@ -104,6 +129,7 @@ class PartitionedTable:
     partition_by: Sequence[str]
     sort_by: Sequence[str] = ()
     max_rows_per_file: int = 0
+    hex_columns: Sequence[str] = ()
 
     def _glob(self, folders: Collection[str]) -> str:
         return f"{escape_glob(self.path)}/{self.partition_by[0]}={{{','.join(sorted(folders))}}}"
@@ -145,18 +171,21 @@ class PartitionedTable:
         stored, days = self._read_around(rows, day or self.partition_by[0])
         return stored.where(one_of(day, days)) if day else stored
 
-    def candidate_keys(self, rows: DataFrame, key: Sequence[str], day: str) -> DataFrame:
-        """The stored keys that might equal those of the rows. The key decides folder and ``day``.
+    def candidates(self, rows: DataFrame, key: Sequence[str], day: str) -> DataFrame:
+        """The stored rows whose key might be that of a given one. It decides folder and ``day``.
 
-        A few late rows can touch a year's worth of days. On a batch's quiet days, stored keys are
+        A few late rows can touch a year's worth of days. On a batch's quiet days, stored rows are
         therefore sieved in the scan by a broadcast of hashes. Only its busy days yield them all.
         """
         stored, rows_per_day = self._read_around(rows, day)
         quiet = _quiet_days(rows_per_day)
-        is_quiet, key_hash = one_of(day, quiet), F.xxhash64(*key)
-        hashes = F.broadcast(rows.where(is_quiet).select(key_hash.alias("offered")))
-        sieved = stored.where(is_quiet).join(hashes, key_hash == F.col("offered"), "semi")
-        return stored.where(one_of(day, rows_per_day.keys() - quiet)).union(sieved).select(*key)
+        is_quiet = one_of(day, quiet)
+        sieved = _sieved(stored.where(is_quiet), rows.where(is_quiet), key)
+        return stored.where(one_of(day, rows_per_day.keys() - quiet)).union(sieved)
+
+    def candidate_keys(self, rows: DataFrame, key: Sequence[str], day: str) -> DataFrame:
+        """The keys of the ``candidates``."""
+        return self.candidates(rows, key, day).select(*key)
 
     def partitions_of(self, rows: DataFrame) -> DataFrame:
         """The distinct partitions that rows belong to."""
@@ -169,52 +198,77 @@ class PartitionedTable:
             return near
         return join_null_safe(near, partitions, self.partition_by, "semi")
 
+    def _declared(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*[name for name in self.columns if name in rows.columns])
+
     def _write(self, rows: DataFrame, *, overwrite: bool) -> None:
+        hashes = [name for name in self.hex_columns if name in rows.columns]
         write_partitions(
-            rows.select(*[name for name in (*self.columns, _VACANT) if name in rows.columns]),
+            rows.withColumns({name: F.unhex(name) for name in hashes}),
             self.path,
             self.partition_by,
             overwrite=overwrite,
             sort_by=self.sort_by,
             options={"compression": "snappy", "maxRecordsPerFile": str(self.max_rows_per_file)},
+            finish=lambda rows: rows.withColumns({name: F.lower(F.hex(name)) for name in hashes}),
         )
 
+    def recover(self) -> None:
+        """Finish the staged overwrite that ``_pending`` names, if there is one."""
+        if name := read_note(self.spark, f"{self.path}/_pending"):
+            folder = escape_glob(f"{self.path}/_staged/{name}")
+            rows = self.spark.read.parquet(f"{folder}/rows")
+            is_placeholder = F.col(_VACANT).isNotNull()
+            filled = self.partitions_of(rows.where(~is_placeholder))
+            vacated = join_null_safe(rows.where(is_placeholder), filled, self.partition_by, "anti")
+            self._write(rows.where(~is_placeholder).union(vacated), overwrite=True)
+            write_note(self.spark, f"{self.path}/_pending", "")
+
     def append(self, rows: DataFrame) -> None:
         """Add rows. Declared columns that they lack read back as null."""
-        self._write(rows, overwrite=False)
+        self.recover()
+        self._write(self._declared(rows), overwrite=False)
 
     def overwrite_partitions(self, rows: DataFrame) -> None:
-        """Replace the partitions that the rows belong to, and leave all others alone."""
+        """Replace the partitions that the rows belong to, with rows that a rerun can make again."""
+        self.recover()
         # An overwrite commits folder by folder; with nothing to replace, an append is quicker.
-        self._write(rows, overwrite=self.exists())
+        self._write(self._declared(rows), overwrite=self.exists())
 
     def replace_partitions(self, partitions: DataFrame, rows: DataFrame) -> None:
-        """Like ``overwrite_partitions``, but given partitions that get no row end up empty."""
+        """Overwrite the rows' partitions by way of staging, and empty the other given ones."""
         if not self.exists():
             self.append(rows)
             return
-        vacated = join_null_safe(partitions, self.partitions_of(rows), self.partition_by, "anti")
-        placeholders = vacated.withColumn(_VACANT, F.lit(True))
-        self._write(rows.unionByName(placeholders, allowMissingColumns=True), overwrite=True)
+        self.recover()
+        placeholders = partitions.withColumn(_VACANT, F.lit(True))
+        staged = self._declared(rows).unionByName(placeholders, allowMissingColumns=True)
+        with working_folder(self.spark, f"{self.path}/_staged") as folder:
+            staged.write.parquet(f"{folder}/rows")
+            write_note(self.spark, f"{self.path}/_pending", folder.rpartition("/")[2])
+            self.recover()
 
     def insert_missing(self, rows: DataFrame, key: Sequence[str], day: str) -> None:
         """Append the rows whose key, which decides the partition and ``day``, is not stored yet.
 
         If the table exists, the rows are read three times; cache them if they are costly.
         """
+        self.recover()
         if self.exists():
             rows = join_null_safe(rows, self.candidate_keys(rows, key, day), key, "anti")
-        self.append(rows)
+        self._write(self._declared(rows), overwrite=False)
 
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Store rows in place of those with the same key, which decides the partition."""
-        stored = self.read_partitions(self.partitions_of(rows))
-        untouched = join_null_safe(stored, rows.select(*key), key, "anti")
-        self.overwrite_partitions(untouched.unionByName(rows.select(*self.columns)))
+        self.recover()
+        partitions = self.partitions_of(rows)
+        untouched = join_null_safe(self.read_partitions(partitions), rows.select(*key), key, "anti")
+        self.replace_partitions(partitions, untouched.unionByName(rows, allowMissingColumns=True))
 
     def remove(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Rewrite the partitions of the given rows without the rows that have their keys."""
-        if rows.isEmpty():
+        self.recover()
+        if rows.isEmpty() or not self.exists():
             return
         partitions = self.partitions_of(rows)
         kept = join_null_safe(self.read_partitions(partitions), rows.select(*key), key, "anti")

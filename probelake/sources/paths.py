@@ -1,8 +1,10 @@
 """Paths on whichever file system the session is configured for."""
 
+import json
 import re
-from collections.abc import Iterable
-from contextlib import AbstractContextManager
+import uuid
+from collections.abc import Iterable, Iterator
+from contextlib import AbstractContextManager, closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -26,10 +28,51 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(_hadoop_conf(spark)), location
 
 
-def hadoop_settings(spark: SparkSession, keys: Iterable[str]) -> dict[str, str]:
-    """Those of the given file-system settings that the session has a value for."""
+def hadoop_settings(spark: SparkSession, prefixes: Iterable[str]) -> dict[str, str]:
+    """The file-system settings that start with one of the prefixes and have a value."""
     conf = _hadoop_conf(spark)
-    return {key: value for key in keys if (value := conf.getTrimmed(key))}
+    # One call for each map as JSON, where reading it entry by entry would take hundreds.
+    writer = getattr(spark._jvm, "com.fasterxml.jackson.databind.ObjectMapper")()
+    return {
+        prefix + name: value.strip()
+        for prefix in prefixes
+        for name, value in json.loads(
+            writer.writeValueAsString(conf.getPropsWithPrefix(prefix))
+        ).items()
+        if value and value.strip()
+    }
+
+
+def takes_unicode_names(spark: SparkSession, path: str) -> bool:
+    """Whether folders below a path can have any letters. On local disks the JVM's locale decides."""
+    encoding = getattr(spark._jvm, "java.lang.System").getProperty("sun.jnu.encoding")
+    return encoding == "UTF-8" or not qualified(spark, path).startswith(("file:", "viewfs:"))
+
+
+def read_note(spark: SparkSession, path: str) -> str:
+    """The text of a small file; empty if there is none."""
+    file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        return ""
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Set the text of a small file."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location, True)) as stream:
+        stream.write(text.encode())
+
+
+@contextmanager
+def working_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a folder with a new name, and remove it if the block ends well. A failure leaves it."""
+    path = f"{parent}/{uuid.uuid4().hex}"
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+    yield path
+    file_system.delete(location, True)
 
 
 def any_match(spark: SparkSession, pattern: str) -> bool:

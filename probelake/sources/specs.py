@@ -2,7 +2,8 @@
 
 import re
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from typing import Self
 
 from probelake.schema import LAKE_COLUMNS, ORIGIN
 
@@ -29,18 +30,20 @@ class SourceSpec:
     """How to read one test type.
 
     ``schema`` lists the raw fields as dotted paths; all are read as text and others are skipped.
-    ``mapping`` names the field behind each column. Columns beyond the lake's own are stored as
-    extra columns. Use ``declare_source`` to start from the fields that all tests share.
+    ``mapping`` names the field behind each column, or None for one that stays null. Columns beyond
+    the lake's own are stored as extra columns. Use ``declare_source`` to start from the fields that
+    all tests share.
     """
 
     folder: str
     schema: tuple[str, ...]
-    mapping: Mapping[str, str]
+    mapping: Mapping[str, str | None]
+    version: int = 1
 
     def __post_init__(self) -> None:
         if not re.fullmatch(r"[\w.-]+", self.folder):
             raise ValueError(f"not a folder name: {self.folder!r}")
-        if outside := sorted({START_TIME_FIELD, *self.mapping.values()} - set(self.schema)):
+        if outside := sorted({START_TIME_FIELD, *self.mapping.values()} - {None, *self.schema}):
             raise ValueError(f"{self.folder}: fields outside the schema: {outside}")
         if unmapped := sorted(set(LAKE_COLUMNS) - {"date"} - set(self.mapping)):
             raise ValueError(f"{self.folder}: lake columns without a field: {unmapped}")
@@ -53,16 +56,27 @@ class SourceSpec:
             if any(other.startswith(f"{field}.") for other in self.schema):
                 raise ValueError(f"{self.folder}: {field!r} is declared as text and as an object")
 
-    def with_columns(self, **mapping: str) -> "SourceSpec":
+    def with_columns(self, **mapping: str | None) -> Self:
         """The same source with further columns, each given by the field that fills it."""
-        schema = dict.fromkeys([*self.schema, *mapping.values()])
-        return SourceSpec(self.folder, tuple(schema), {**self.mapping, **mapping})
+        schema = dict.fromkeys([*self.schema, *filter(None, mapping.values())])
+        return replace(self, schema=tuple(schema), mapping={**self.mapping, **mapping})
 
+    def without_extra_columns(self) -> Self:
+        """The same source with only the lake's own columns."""
+        own = {name: field for name, field in self.mapping.items() if name in LAKE_COLUMNS}
+        return replace(self, mapping=own)
 
-def declare_source(folder: str, schema: Sequence[str], mapping: Mapping[str, str]) -> SourceSpec:
+    def revised(self, **mapping: str | None) -> Self:
+        """The next version of this source, with columns added or mapped anew."""
+        return replace(self.with_columns(**mapping), version=self.version + 1)
+
+
+def declare_source(
+    folder: str, schema: Sequence[str], mapping: Mapping[str, str | None], version: int = 1
+) -> SourceSpec:
     """Declare a test type by what it adds to the fields and columns that all tests share."""
     fields = dict.fromkeys([START_TIME_FIELD, *COMMON_MAPPING.values(), *schema])
-    return SourceSpec(folder, tuple(fields), {**COMMON_MAPPING, **mapping})
+    return SourceSpec(folder, tuple(fields), {**COMMON_MAPPING, **mapping}, version)
 
 
 def extra_columns(sources: Sequence[SourceSpec]) -> tuple[str, ...]:

@@ -1,7 +1,9 @@
 """Listing and reading the bucket."""
 
 import gzip
+import io
 import os
+import zlib
 from datetime import date, datetime
 
 import pyarrow as pa
@@ -13,7 +15,9 @@ from pyspark.sql import functions as F
 from probelake.runtime import overriding, parallelism
 from probelake.sources.archive import Bucket, GzipFiles, object_store
 from probelake.sources.catalog import catalog_entries
+from probelake.sources.gzip_lines import DamagedFileError, line_chunks
 from probelake.sources.object_store import ObjectStore
+from probelake.sources.s3_settings import UnsupportedSettingError, arrow_options
 from tests.comparing import bag, rows_of
 from tests.samples import frame, key_of, listed, upload, write_files
 
@@ -31,6 +35,10 @@ def read_listed(bucket: Bucket):
     return GzipFiles().lines_of(entries)
 
 
+def read_day(bucket: Bucket, day: date, folders: list[str], reader=GzipFiles()):
+    return reader.lines_of(bucket.uploads_of_day(day, folders))
+
+
 def test_listing_finds_objects_at_any_depth_under_the_chosen_days(spark, tmp_path):
     inside = {
         "raw/20240229/note.txt": b"abc",
@@ -55,7 +63,7 @@ def test_files_come_back_line_for_line_with_their_origin(spark, tmp_path):
     )
 
 
-def test_both_readers_agree_on_line_ends_marks_and_joined_gzip_members(spark, tmp_path):
+def test_both_listings_agree_on_line_ends_marks_and_joined_gzip_members(spark, tmp_path):
     folder = "raw/20240229/00/XA/signal"
     put(tmp_path, f"{folder}/windows.jsonl.gz", gzip.compress(b"\xef\xbb\xbfa\r\nb\rc\r\n\r\nd"))
     put(tmp_path, f"{folder}/joined.jsonl.gz", gzip.compress(b"e\nf") + gzip.compress(b"g\n"))
@@ -64,7 +72,7 @@ def test_both_readers_agree_on_line_ends_marks_and_joined_gzip_members(spark, tm
     bucket = Bucket(spark, str(tmp_path))
     expected = bag((text,) for text in ["a", "b\rc", "", "d", "e", "fg", "h"])
     assert bag(read_listed(bucket).select("line")) == expected
-    assert bag(bucket.read_day(DAY, ["signal"]).select("line")) == expected
+    assert bag(read_day(bucket, DAY, ["signal"]).select("line")) == expected
 
 
 def test_a_large_file_is_streamed_in_bounded_batches(tmp_path, monkeypatch):
@@ -79,15 +87,41 @@ def test_a_large_file_is_streamed_in_bounded_batches(tmp_path, monkeypatch):
     assert max(batch.num_rows for batch in batches) < 10
 
 
-def test_a_deleted_file_fails_the_read_unless_that_is_waived(spark, tmp_path):
-    bucket = Bucket(spark, str(tmp_path))
-    listing = frame(spark, "object_listing", [listed("raw/20240229/00/XA/signal/gone.jsonl.gz")])
-    entries = catalog_entries(listing, bucket_uri=bucket.uri)
-    assert GzipFiles(ignore_missing_files=True).lines_of(entries).count() == 0
+def test_a_deleted_file_fails_the_read_unless_it_is_recorded(spark, tmp_path):
+    bucket, key = Bucket(spark, str(tmp_path)), "raw/20240229/00/XA/signal/gone.jsonl.gz"
+    entries = catalog_entries(frame(spark, "object_listing", [listed(key)]), bucket_uri=bucket.uri)
+    reader = GzipFiles().salvaging(f"{tmp_path}/_faults")
+    assert [reader.lines_of(entries).count() for _ in range(2)] == [0, 0]
+    assert reader.report_faults(spark) == {"missing": 1}
+    assert rows_of(reader.faults(spark).select("path")) == [(f"{bucket.uri}/{key}",)]
     with pytest.raises(PythonException, match="gone.jsonl.gz"):
         GzipFiles().lines_of(entries).count()
 
 
+@pytest.mark.parametrize("chunk_bytes", [5, 1 << 20])
+def test_a_file_that_is_cut_anywhere_yields_all_its_whole_lines(chunk_bytes):
+    packed = gzip.compress(b"".join(b"line %d\n" % number**3 for number in range(40)))
+    for length in range(1, len(packed)):
+        *expected, _ = zlib.decompressobj(31).decompress(packed[:length]).split(b"\n")
+        lines = []
+        with pytest.raises(DamagedFileError, match="truncated"):
+            for chunk in line_chunks(io.BytesIO(packed[:length]), chunk_bytes):
+                lines += chunk
+        assert lines == expected
+
+
+def test_a_day_is_listed_with_hidden_names_and_without_opening_other_tests(spark, tmp_path):
+    names = ["a.jsonl.gz", "_b.jsonl.gz", ".c.jsonl.gz"]
+    rows = [row for name in names for row in upload("2024-02-29", ["x"], name=name, hour_folder="_1")]
+    bucket = Bucket(spark, write_files(tmp_path, rows))
+    # A link to itself fails any attempt to list it.
+    other = tmp_path / "raw/20240229/_1/XA/webconnectivity"
+    other.mkdir()
+    (other / "loop").symlink_to(other / "loop")
+    found = bucket.uploads_of_day(DAY, ["signal"]).select("object_key")
+    assert bag(found) == bag((key_of(row),) for row in rows)
+
+
 def test_a_day_holds_only_that_tests_finished_uploads(spark, tmp_path):
     rows = upload("2024-02-29", ["wanted"]) + upload("2024-03-01", ["next day"])
     rows += upload("2024-02-29", ["unfinished"], name="a.jsonl.gz.tmp")
@@ -95,9 +129,9 @@ def test_a_day_holds_only_that_tests_finished_uploads(spark, tmp_path):
     rows += upload("2024-02-29", ["too deep"], "signal/signal")
     bucket = Bucket(spark, write_files(tmp_path, rows))
     put(tmp_path, "raw/20240229/00/XA/whatsapp/a.jsonl.gz", b"made-up damage that is never read")
-    assert rows_of(bucket.read_day(DAY, ["signal"]).select("line")) == [("wanted",)]
-    assert bucket.read_day(DAY, ["telegram"]).isEmpty()
-    assert bucket.read_day(date(2024, 1, 1), ["signal"]).isEmpty()
+    assert rows_of(read_day(bucket, DAY, ["signal"]).select("line")) == [("wanted",)]
+    assert read_day(bucket, DAY, ["telegram"]).isEmpty()
+    assert read_day(bucket, date(2024, 1, 1), ["signal"]).isEmpty()
 
 
 def test_only_the_lines_of_large_files_are_dealt_out_for_parsing(spark, tmp_path):
@@ -107,7 +141,7 @@ def test_only_the_lines_of_large_files_are_dealt_out_for_parsing(spark, tmp_path
     entries = catalog_entries(bucket.list_objects(DAY, DAY), bucket_uri=bucket.uri)
     for lines in (
         GzipFiles(large_file_bytes=1000).lines_of(entries),
-        bucket.read_day(DAY, ["signal", "telegram"], large_file_bytes=1000),
+        read_day(bucket, DAY, ["signal", "telegram"], GzipFiles(large_file_bytes=1000)),
     ):
         assert bag(lines.select("line")) == bag((row["line"],) for row in rows)
         placed = lines.select("test_folder", F.spark_partition_id()).distinct()
@@ -131,4 +165,49 @@ def test_tasks_reach_s3_with_the_sessions_settings(spark):
         secret_key="made-up-secret",
         endpoint_override="storage.example",
         region="eu-central-1",
+        scheme="https",
+        force_virtual_addressing=True,
     )
+
+
+PROVIDER = "aws.credentials.provider"
+
+
+@pytest.mark.parametrize(
+    ("settings", "expected"),
+    [
+        ({"connection.ssl.enabled": "false"}, {"scheme": "http"}),
+        ({"endpoint": "http://s.example:9000"}, {"scheme": "http", "endpoint_override": "s.example:9000"}),
+        ({"endpoint": "s.example", "path.style.access": "true"}, {"force_virtual_addressing": False}),
+        ({"path.style.access": "true"}, {"endpoint_override": "s3.us-east-1.amazonaws.com"}),
+        ({"endpoint.region": "a", "bucket.archive.endpoint.region": "b"}, {"region": "b"}),
+        ({"endpoint.region": "a", "bucket.other.endpoint.region": "b"}, {"region": "a"}),
+        ({PROVIDER: "a.AnonymousAWSCredentialsProvider"}, {"anonymous": True}),
+        ({PROVIDER: "a.DefaultAWSCredentialsProviderChain"}, {"scheme": "https"}),
+        ({PROVIDER: "a.AssumedRoleCredentialProvider", "assumed.role.arn": "r"}, {"role_arn": "r"}),
+    ],
+)
+def test_each_storage_setting_reaches_the_tasks_client(settings, expected):
+    options = arrow_options({f"fs.s3a.{name}": value for name, value in settings.items()}, "archive")
+    assert options.items() >= expected.items()
+
+
+def test_a_proxy_is_used():
+    proxy = arrow_options({"fs.s3a.proxy.host": "proxy.example"}, "archive")["proxy_options"]
+    assert (proxy["scheme"], proxy["host"], proxy["port"]) == ("http", "proxy.example", 80)
+
+
+@pytest.mark.parametrize(
+    ("name", "value"),
+    [
+        (PROVIDER, "example.OwnProvider"),
+        ("encryption.algorithm", "SSE-C"),
+        ("requester.pays.enabled", "true"),
+        ("signing-algorithm", "S3SignerType"),
+    ],
+)
+def test_a_setting_that_tasks_cannot_honour_is_refused(spark, name, value):
+    with overriding(spark, {f"fs.s3a.{name}": value}):
+        store = object_store(spark)
+    with pytest.raises(UnsupportedSettingError, match=name):
+        store.locate("s3a://archive/raw")

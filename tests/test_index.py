@@ -59,22 +59,23 @@ def test_a_connector_gets_flat_rows_with_index_and_id(spark, tmp_path):
     assert json.loads(sent) == {"index_name": index_name, "doc_id": doc_id, **json.loads(body)}
 
 
-def test_bulk_files_hold_whole_requests_in_bounded_numbers(spark, tmp_path):
+def test_bulk_files_hold_whole_requests_within_their_byte_budget(spark, tmp_path):
     records = [*[measurement()] * 4, blocked("2025-01-01", failure='two\nlines,\r"é"')]
+    records += [blocked("2023-01-01", failure="é" * size) for size in (200, 200, 2000)]
     documents = to_documents(frame(spark, "lake_rows", records))
-    requests = BulkFiles(tmp_path, documents_per_file=3)
+    requests = BulkFiles(tmp_path, max_file_bytes=800)
     requests.add(documents)
 
     sent = []
     for file in data_files(tmp_path):
         *lines, end = file.read_text("utf-8").split("\n")
-        assert end == "" and len(lines) <= 6
+        assert end == "" and (file.stat().st_size <= 800 or len(lines) == 2)
         for action, body in batched(lines, 2):
             target = json.loads(action)["index"]
             sent.append((target["_index"], target["_id"], body))
     assert bag(sent) == bag(documents)
     assert bag(requests.manifest(spark).drop("bytes")) == bag(
-        [("measurements-2024", 2, 4), ("measurements-2025", 1, 1)]
+        [("measurements-2023", 3, 3), ("measurements-2024", 2, 4), ("measurements-2025", 1, 1)]
     )
 
 
@@ -125,6 +126,16 @@ def test_a_repair_keeps_the_earliest_copies_and_is_done_after_one_run(spark, tmp
     assert rows_of(index_upkeep.repair(fewer, index).select("action")) == [("delete",)]
 
 
+@pytest.mark.parametrize("imported", [[], [document(1, measurement())]])
+def test_a_load_after_a_repair_adds_nothing(spark, tmp_path, imported):
+    index, quarantine = stored(spark, tmp_path / "index", *imported), IndexFolder(spark, tmp_path / "q")
+    for copies in (2, 4, 3):
+        rows = frame(spark, "lake_rows", [measurement()] * copies + [blocked()])
+        index_upkeep.repair(rows, index)
+    load_all_indexes(rows, index, quarantine)
+    assert bag(with_fields(index.read()).select(*LAKE_COLUMNS)) == bag(rows)
+
+
 def test_a_search_matches_whole_words_and_counts_hits_beyond_its_page(spark):
     documents = frame(
         spark,

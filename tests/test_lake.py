@@ -38,6 +38,20 @@ def test_any_text_survives_as_country_and_application(spark, tmp_path, layout):
         assert rows_of(found.select("country")) == [(text,)]
 
 
+def test_only_text_that_cannot_name_a_folder_is_hashed(spark, tmp_path):
+    fitting, too_long = ["x" * 243, "/" * 81], ["x" * 244, "/" * 82]
+    records = [measurement(application=text) for text in fitting + too_long]
+    Lake(spark, tmp_path).append(rows(spark, *records))
+    plain = spark.read.parquet(str(tmp_path)).where(~F.col("application").startswith("__"))
+    assert bag(plain.select("application")) == bag(zip(fitting))
+
+
+def test_a_lake_without_folders_is_refused(spark, tmp_path):
+    rows(spark, measurement()).write.parquet(f"{tmp_path}/flat")
+    with pytest.raises(ValueError, match="adopt"):
+        Lake(spark, tmp_path / "flat")
+
+
 def test_an_existing_lake_keeps_its_layout(spark, tmp_path):
     Lake(spark, tmp_path, BY_MONTH_AND_APP).append(rows(spark, measurement()))
     assert Lake(spark, tmp_path).read().count() == 1

@@ -5,23 +5,20 @@ from itertools import permutations
 
 import pytest
 
-from probelake.operators.documents import with_fields
 from probelake.plans import backfill, catch_up, daily
-from probelake.plans.cataloging import build_catalog
 from probelake.plans.dashboard import DailyDashboard, LayerMismatchError, run_all_layers
 from probelake.plans.indexing import load_index_year
 from probelake.plans.merging import merge_delivery
 from probelake.plans.recovery import recover
 from probelake.plans.resubmissions import LatestMeasurements
-from probelake.schema import LAKE_COLUMNS
 from probelake.sources.archive import Bucket
-from probelake.sources.catalog import Catalog
 from probelake.sources.index import IndexFolder
 from probelake.sources.lake import BY_DAY, BY_MONTH, Lake
 from probelake.sources.partitioned import PartitionedTable
 from probelake.sources.quarantine import Quarantine
 from probelake.sources.specs import SIGNAL, TELEGRAM, WEB_CONNECTIVITY
 from tests.comparing import bag, data_files, rows_of
+from tests.loading import Stopped, assert_index_equals_lake, catalogued, networks, stop
 from tests.samples import (
     blocked,
     document,
@@ -37,25 +34,6 @@ from tests.samples import (
 )
 
 
-class Stopped(Exception):
-    """Stands for a job that is killed."""
-
-
-def stop(*_):
-    raise Stopped
-
-
-def networks(lake):
-    return sorted(row[0] or "" for row in rows_of(lake.read().select("autonomous_system_number")))
-
-
-def catalogued(spark, tmp_path, rows) -> Catalog:
-    bucket = Bucket(spark, write_files(tmp_path / "bucket", rows))
-    listing = frame(spark, "object_listing", [listed(key) for key in set(map(key_of, rows))])
-    build_catalog(listing, str(tmp_path / "catalog"), bucket_uri=bucket.uri)
-    return Catalog(spark, tmp_path / "catalog")
-
-
 def test_a_backfill_keeps_repeats_and_replaces_only_its_own_rows(spark, tmp_path):
     own = upload("2024-03-01", [line(probe_asn="own")] * 2 + ["{cut off", ""])
     withdrawn = upload("2024-06-01", [line("2024-06-01 00:00:00", probe_asn="withdrawn")])
@@ -141,12 +119,6 @@ def targets(spark, tmp_path):
     return Lake(spark, tmp_path / "lake"), IndexFolder(spark, tmp_path / "index")
 
 
-def assert_index_equals_lake(index, lake):
-    assert bag(with_fields(index.read()).select(*LAKE_COLUMNS)) == bag(
-        lake.read().select(*LAKE_COLUMNS)
-    )
-
-
 def test_daily_loads_add_late_lines_and_survive_retries(spark, tmp_path, targets):
     lake, index = targets
     rows = upload("2024-03-01", [line(), line(), "{cut off"])
@@ -288,6 +260,14 @@ def test_the_latest_version_wins_in_any_order_of_deliveries(spark, tmp_path, ord
     assert bag(table.read().select("date", "autonomous_system_number")) == LATEST
 
 
+def test_a_correction_rewrites_only_the_upload_day_of_what_it_supersedes(spark, tmp_path):
+    table = LatestMeasurements(spark, tmp_path)
+    table.upsert(lines_frame(spark, VERSIONS[0] + upload("2024-03-02", [line()])))
+    before = data_files(tmp_path)
+    table.upsert(lines_frame(spark, VERSIONS[1]))
+    assert {file.parent.name for file in before - data_files(tmp_path)} == {"upload_day=2024-03-01"}
+
+
 def test_an_upsert_that_stopped_half_way_is_finished_by_repeating_it(spark, tmp_path, monkeypatch):
     table = LatestMeasurements(spark, tmp_path)
     table.upsert(lines_frame(spark, VERSIONS[0]))
@@ -309,7 +289,7 @@ def test_the_dashboard_counts_a_delivery_once_even_if_it_stopped_half_way(
     delivery = lines_frame(spark, upload("2024-03-05", texts))
 
     with monkeypatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr(PartitionedTable, "overwrite_partitions", stop)
+        patch.setattr(PartitionedTable, "replace_partitions", stop)
         dashboard.fold_in(delivery)
     for _ in range(2):
         dashboard.fold_in(delivery)

@@ -12,9 +12,11 @@ from probelake.plans import (
     index_upkeep,
     indexing,
     merging,
+    purge,
     recovery,
     reloading,
     resubmissions,
+    upgrade,
 )
 from probelake.plans import results_sql as plans_sql
 from probelake.reports import (
@@ -32,6 +34,7 @@ from probelake.reports import (
     probes_sql,
     quality,
     reachability,
+    websites,
 )
 from probelake.streaming import board, catalog, ingest, monitor
 from probelake.streaming import results_sql as streaming_sql
@@ -52,6 +55,8 @@ QUERIES = {
         indexing.index_load,
         index_upkeep.index_reroute,
         index_upkeep.index_repair,
+        purge.withdrawn_files_purge,
+        upgrade.mapping_upgrade,
     ],
     operations_sql: [
         archive.catalog_day_coverage,
@@ -75,6 +80,7 @@ QUERIES = {
         probes.probe_release_health,
         probes.misfiled_lines,
         probes.resubmission_changes,
+        websites.website_blocking,
     ],
     blocking_sql: [
         failures.failure_classify,

@@ -7,8 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from probelake.cli.reports import REPORTS
+from probelake.operators.joins import salted_lookup
 from probelake.operators.normalize import valid_measurements
 from probelake.operators.versions import latest_versions
+from probelake.plans import catch_up
 from probelake.reports import deliveries, reachability
 from probelake.runtime import CHECKPOINT_SETTING, literal_frame, materialize, overriding
 from probelake.sources.archive import LineTable
@@ -85,6 +87,26 @@ def test_choosing_catalogued_files_from_a_table_shuffles_no_raw_text(spark, tabl
     assert shuffled_columns(plan) and raw_text(plan) not in shuffled_columns(plan)
 
 
+def test_catching_up_shuffles_no_raw_text(spark, awkward_dir, plan_of, monkeypatch):
+    plans = []
+    monkeypatch.setattr(
+        catch_up, "merge_parsed", lambda lines, *_, **__: plans.append(plan_of(lines, "formatted"))
+    )
+    with overriding(spark, NO_BROADCASTS):
+        catch_up.catalog_catch_up(spark, awkward_dir)
+    assert shuffled_columns(plans[0]) and raw_text(plans[0]) not in shuffled_columns(plans[0])
+
+
+def test_a_lookup_spreads_a_hot_key_over_all_tasks(spark):
+    rows = spark.range(3000).select("id", F.greatest(F.col("id") - 2000, F.lit(0)).alias("key"))
+    table = spark.range(500).select(F.col("id").alias("key"), (-F.col("id")).alias("value"))
+    with overriding(spark, {**NO_BROADCASTS, "spark.sql.adaptive.enabled": "false"}):
+        joined = salted_lookup(rows, table, ["key"], ["id"], "left")
+        per_task = bag(joined.select(F.spark_partition_id()))
+        assert bag(joined) == bag(rows.join(table, "key", "left"))
+    assert max(per_task.values()) < 1.3 * 3000 / 8
+
+
 def test_a_hot_partition_is_written_by_several_tasks_and_a_small_one_by_one(spark, tmp_path):
     rows = spark.range(0, 60_000, numPartitions=8).select(
         F.lit("2024-03-01").cast("date").alias("date"),
