@@ -25,4 +25,5 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("probelake").setLevel(logging.INFO)
-    return options.run(Context(build_session(), options)) or 0
+    context = Context(build_session(), options)
+    return options.run(context) or context.reading_status()

@@ -4,16 +4,20 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 
-from probelake.cli.options import Context, command
+from probelake.cli.options import FAULTY_INPUT, Context, command
 from probelake.operators.normalize import as_delivered, valid_measurements
 from probelake.plans import backfill as backfills
-from probelake.plans import cataloging, compaction, index_upkeep, indexing, recovery
+from probelake.plans import cataloging, compaction, index_upkeep, indexing, recovery, takeover
 from probelake.plans import catch_up as catching_up
+from probelake.plans import purge as purging
+from probelake.plans import salvage as salvaging
 from probelake.plans.daily import RunLog, run_daily
 from probelake.plans.dashboard import DailyDashboard, run_all_layers
 from probelake.plans.reloading import overwrite_partitions
 from probelake.plans.resubmissions import LatestMeasurements
+from probelake.plans.upgrade import upgrade_mapping
 from probelake.reports import index as index_reports
+from probelake.schema import MEASUREMENT, ddl
 from probelake.sources.index import IndexFolder
 from probelake.streaming.board import NetworkBoard
 from probelake.streaming.catalog import LiveCatalog
@@ -29,7 +33,15 @@ def _catalogued_lines(context: Context) -> DataFrame:
     files = backfills.files_of_days(
         context.catalog(), options.first_day, options.last_day, options.sources
     )
-    return context.archive().lines_of(files)
+    return context.archive.lines_of(files)
+
+
+@command("bucket listing first-day last-day")
+def list_objects(context: Context) -> None:
+    """Add what lies under some upload days to a folder of listings, for streams to pick up."""
+    options = context.options
+    listing = context.bucket().list_objects(options.first_day, options.last_day)
+    listing.write.mode("append").parquet(options.listing)
 
 
 @command("bucket catalog", "listing years tests")
@@ -54,18 +66,11 @@ def refresh_catalog(context: Context) -> None:
 @command("catalog lake years", f"layout {_READING}")
 def backfill(context: Context) -> None:
     """Load catalogued years as they were delivered, repeats and undated lines included."""
-    options, layout = context.options, context.lake().table.partition_by
+    options = context.options
     for year in options.years:
-        for source in options.sources:
-            backfills.backfill_year(
-                context.spark,
-                source,
-                year,
-                options.catalog,
-                options.lake,
-                context.archive(),
-                layout,
-            )
+        backfills.backfill_sources(
+            context.catalog(), context.lake(), year, options.sources, context.archive
+        )
 
 
 @command("catalog lake state", f"years layout output {_READING}")
@@ -75,7 +80,7 @@ def resume_backfill(context: Context) -> None:
     progress = backfills.BackfillProgress(context.spark, options.state)
     units = [(year, source.folder) for year in options.years for source in options.sources]
     backfills.resume_backfill(
-        context.catalog(), lake, progress, units, options.sources, context.archive()
+        context.catalog(), lake, progress, units, options.sources, context.archive
     )
     context.deliver(backfills.backfill_status(lake, progress))
 
@@ -93,10 +98,12 @@ def daily(context: Context) -> int:
         options.sources,
         retry_delay=options.retry_delay,
     )
-    return int(any(result.outcome == "failed" for result in results.values()))
+    if any(result.outcome == "failed" for result in results.values()):
+        return 1
+    return FAULTY_INPUT if any(result.faulty_files for result in results.values()) else 0
 
 
-@command(f"{_DAYS} lake quarantine", f"layout {_READING}")
+@command(f"{_DAYS} lake quarantine", f"layout state register {_READING}")
 def merge(context: Context) -> None:
     """Merge catalogued upload days into the lake, validated and without repeated lines."""
     options = context.options
@@ -107,11 +114,13 @@ def merge(context: Context) -> None:
         options.first_day,
         options.last_day,
         options.sources,
-        context.archive(),
+        context.archive,
+        progress=backfills.MergedDays(context.spark, options.state) if options.state else None,
+        register=context.register(),
     )
 
 
-@command("bucket catalog lake quarantine", f"listing years layout output {_READING}")
+@command("bucket catalog lake quarantine", f"listing years layout register output {_READING}")
 def catch_up(context: Context) -> None:
     """Merge the files that are new or rewritten since the last cataloguing, and catalogue them."""
     options = context.options
@@ -123,11 +132,45 @@ def catch_up(context: Context) -> None:
         options.sources,
         options.years,
         context.bucket().uri,
-        context.archive(),
+        context.archive,
+        context.register(),
     )
     context.deliver(arrived)
 
 
+@command("bucket lake quarantine", "listing years layout sources output")
+def salvage(context: Context) -> None:
+    """Load all that can be read of the listed uploads, unfinished ones too; account for each."""
+    lake, sources = context.lake(salvaging.FILE_COLUMN), context.options.sources
+    context.deliver(
+        salvaging.salvage(context.listing(), context.bucket(), lake, context.quarantine(), sources)
+    )
+
+
+@command("legacy lake", "layout")
+def adopt(context: Context) -> None:
+    """Copy an old lake that is not in folders by date into one that loads can take over."""
+    legacy_rows = context.spark.read.schema(ddl(MEASUREMENT)).parquet(context.options.legacy)
+    takeover.adopt(legacy_rows, context.lake())
+
+
+@command("withdrawn register lake index state", "layout output")
+def purge(context: Context) -> None:
+    """Erase the measurements of withdrawn files from lake, index and the daily dashboard."""
+    keys = context.spark.read.parquet(context.options.withdrawn)
+    dashboard = DailyDashboard(context.spark, context.options.state)
+    context.deliver(
+        purging.purge(keys, context.register(), context.lake(), context.index_folder(), dashboard)
+    )
+
+
+@command(f"{_DAYS} lake index sources", "layout index-option ignore-missing-files")
+def upgrade(context: Context) -> None:
+    """Read upload days again with declarations of a higher version, and update lake and index."""
+    lines = _catalogued_lines(context)
+    upgrade_mapping(lines, context.lake(), context.index(), context.options.sources)
+
+
 @command("quarantine lake", "layout sources output")
 def recover(context: Context) -> None:
     """Move quarantined lines whose time is only written unusually into the lake."""
@@ -168,7 +211,7 @@ def all_layers(context: Context) -> None:
     """Build catalogue, lake, indexes and the monthly dashboard in one go."""
     options = context.options
     run_all_layers(
-        context.listing(), options.state, options.years, context.bucket().uri, context.archive()
+        context.listing(), options.state, options.years, context.bucket().uri, context.archive
     )
 
 
@@ -221,9 +264,9 @@ def search(context: Context) -> None:
     )
 
 
-@command("bucket lake index quarantine state", "sources layout index-option days every")
+@command("bucket listing lake index quarantine state", f"layout index-option every {_READING}")
 def stream_ingest(context: Context) -> None:
-    """Load uploads into lake and index as they appear."""
+    """Load uploads into lake and index as listings name them."""
     options = context.options
     ingest = Ingest(
         context.lake(), context.index(), context.quarantine(), options.state, options.sources
@@ -241,7 +284,7 @@ def stream_catalog(context: Context) -> None:
     ).awaitTermination()
 
 
-@command("bucket state", "sources days every")
+@command("bucket listing state", f"every {_READING}")
 def stream_blocking(context: Context) -> None:
     """Keep hourly counts, alerts and sessions of blocking current."""
     spark, state = context.spark, context.options.state
@@ -250,7 +293,7 @@ def stream_blocking(context: Context) -> None:
     monitor.follow(context.arriving_lines(), context.options.every).awaitTermination()
 
 
-@command("bucket state", "sources days every")
+@command("bucket listing state", f"every {_READING}")
 def stream_board(context: Context) -> None:
     """Keep the board of each app's state on each network current."""
     board = NetworkBoard(context.spark, context.options.state)
@@ -258,6 +301,7 @@ def stream_board(context: Context) -> None:
 
 
 COMMANDS = (
+    list_objects,
     catalog,
     refresh_catalog,
     backfill,
@@ -265,6 +309,10 @@ COMMANDS = (
     daily,
     merge,
     catch_up,
+    salvage,
+    adopt,
+    purge,
+    upgrade,
     recover,
     overwrite,
     upsert_latest,

@@ -5,21 +5,28 @@ import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
+from functools import cached_property
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from probelake.plans.compaction import TARGET_FILE_BYTES
 from probelake.plans.daily import RETRY_DELAY
+from probelake.runtime import scratch_folder
 from probelake.schema import LISTING, ddl
 from probelake.sources.archive import Bucket, GzipFiles
 from probelake.sources.catalog import CATALOG_TESTS, CATALOG_YEARS, Catalog
+from probelake.sources.gzip_lines import MISSING
 from probelake.sources.index import BulkFiles, IndexFolder, IndexTarget, elasticsearch
 from probelake.sources.lake import LAYOUTS, Lake
 from probelake.sources.paths import ANY_FILE_AGE
 from probelake.sources.quarantine import Quarantine
+from probelake.sources.register import CopyRegister
 from probelake.sources.specs import APPS, SOURCES, SourceSpec, declare_source, extra_columns
 
+# The exit status of a job that finished, but could not read some files whole.
+FAULTY_INPUT = 3
+
 _CLUSTER_SCHEME = "es://"
 _BULK_SCHEME = "bulk:"
 
@@ -47,7 +54,7 @@ def _source(text: str) -> SourceSpec:
 
 _OPTIONS = {
     "bucket": {"help": "URI of the bucket or folder that holds raw/"},
-    "listing": {"help": "Parquet listing to use instead of listing the bucket"},
+    "listing": {"help": "folder of Parquet listings of the bucket, which streams follow"},
     "catalog": {"help": "folder of the catalogue"},
     "lake": {"help": "folder of the lake"},
     "layout": {"choices": LAYOUTS, "help": "the folders of a new lake (default: day)"},
@@ -74,10 +81,12 @@ _OPTIONS = {
     "last-day": {"type": date.fromisoformat, "help": "last day, as yyyy-MM-dd"},
     "run-date": {"type": date.fromisoformat, "help": "default: today in UTC"},
     "application": {"help": "the app as its measurements name it"},
-    "ignore-missing-files": {"action": "store_true", "help": "skip files deleted since listing"},
+    "ignore-missing-files": {"action": "store_true", "help": "exit with 0 though files are missing"},
+    "register": {"help": "folder that records which files hold each line, for purges"},
+    "withdrawn": {"help": "Parquet table with the object_key of each withdrawn file"},
+    "legacy": {"help": "Parquet folder of the lake that earlier jobs wrote"},
     "retry-delay": {"type": _seconds, "default": RETRY_DELAY, "metavar": "SECONDS"},
     "target-bytes": {"type": int, "default": TARGET_FILE_BYTES, "help": "file size to aim at"},
-    "days": {"default": "*", "help": "pattern of the day folders to watch, such as '2025*'"},
     "every": {"type": _seconds, "metavar": "SECONDS", "help": "keep running at this interval"},
     "word": {"help": "the word to search for"},
     "size": {"type": int, "default": 500, "help": "the number of hits to return"},
@@ -91,6 +100,24 @@ class Context:
     spark: SparkSession
     options: argparse.Namespace
 
+    @cached_property
+    def archive(self) -> GzipFiles:
+        """The reader of raw files. It records faulty ones with the job's tables, or as scratch."""
+        home = getattr(self.options, "lake", None) or getattr(self.options, "state", None)
+        is_report = "name" in self.options
+        return GzipFiles().salvaging(
+            scratch_folder(self.spark, "faults") if is_report else f"{home}/_faults"
+        )
+
+    def reading_status(self) -> int:
+        """The exit status that the files read so far call for."""
+        if "archive" not in vars(self):
+            return 0
+        faults = self.archive.report_faults(self.spark)
+        if getattr(self.options, "ignore_missing_files", False):
+            del faults[MISSING]
+        return FAULTY_INPUT if faults else 0
+
     def bucket(self) -> Bucket:
         """The bucket of uploads."""
         return Bucket(self.spark, self.options.bucket)
@@ -106,14 +133,15 @@ class Context:
         """The stored catalogue."""
         return Catalog(self.spark, self.options.catalog)
 
-    def archive(self) -> GzipFiles:
-        """The reader of catalogued files."""
-        return GzipFiles(self.options.ignore_missing_files)
+    def register(self) -> CopyRegister | None:
+        """The register of copies, if one is kept."""
+        return CopyRegister(self.spark, self.options.register) if self.options.register else None
 
-    def lake(self) -> Lake:
+    def lake(self, *more_columns: str) -> Lake:
         """The lake, with the extra columns of all known and all declared sources."""
         extra = extra_columns([*SOURCES.values(), *getattr(self.options, "sources", ())])
-        return Lake(self.spark, self.options.lake, LAYOUTS.get(self.options.layout), extra)
+        layout = LAYOUTS.get(self.options.layout)
+        return Lake(self.spark, self.options.lake, layout, [*extra, *more_columns])
 
     def quarantine(self) -> Quarantine:
         """The table of rejected lines."""
@@ -130,15 +158,16 @@ class Context:
         target = self.options.index
         if target.startswith(_CLUSTER_SCHEME):
             options = dict(self.options.index_option or ())
-            return elasticsearch(target.removeprefix(_CLUSTER_SCHEME), options)
+            extra = extra_columns(getattr(self.options, "sources", ()))
+            return elasticsearch(target.removeprefix(_CLUSTER_SCHEME), options, extra)
         if target.startswith(_BULK_SCHEME):
             return BulkFiles(target.removeprefix(_BULK_SCHEME))
         return self.index_folder()
 
     def arriving_lines(self) -> DataFrame:
-        """A stream of the lines of new uploads."""
+        """A stream of the lines of the uploads that new listing files name."""
         folders = [source.folder for source in self.options.sources]
-        return self.bucket().stream_lines(folders, self.options.days)
+        return self.archive.stream_lines(self.bucket().uploads_in(self.arriving_listing(), folders))
 
     def arriving_listing(self) -> DataFrame:
         """A stream of the entries of new listing files."""

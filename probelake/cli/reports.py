@@ -27,8 +27,13 @@ from probelake.reports import (
     probes,
     quality,
     reachability,
+    websites,
 )
 from probelake.sources.datasets import read_table, uploaded_lines
+from probelake.sources.specs import APPS, WEB_CONNECTIVITY
+
+# The inputs that are raw lines, and the tests whose lines they are.
+_LINES_OF = {"raw_lines": APPS, "web_lines": [WEB_CONNECTIVITY]}
 
 # Each report with its arguments in order: tables, or options of the command.
 REPORTS = {
@@ -46,6 +51,7 @@ REPORTS = {
     "resubmission_changes": (probes.corrections, "raw_lines"),
     "probe_release_health": (probes.release_comparison, "raw_lines"),
     "endpoint_blocking": (probes.filtered_endpoints, "raw_lines"),
+    "website_blocking": (websites.site_verdicts, "web_lines"),
     "raw_field_census": (quality.field_census, "raw_lines"),
     "null_rates": (quality.column_fill, "lake_rows"),
     "lake_partition_profile": (quality.partition_profile, "lake_rows"),
@@ -83,6 +89,7 @@ REPORTS = {
     "operator_families": (operator_graphs.families, "lake_rows"),
     "resolver_dependence_rank": (operator_graphs.resolver_dependence, "lake_rows"),
     "operator_name_matching": (name_matching.match_names, "lake_rows"),
+    "signup_name_matching": (name_matching.match_names, "probe_signups"),
     "accessibility_change_points": (change_points.steady_periods, "lake_rows"),
     "blocking_rules": (rules.mine_rules, "lake_rows"),
     "country_blocking_clusters": (clusters.technique_clusters, "lake_rows"),
@@ -100,14 +107,17 @@ def _table(context: Context, name: str) -> DataFrame:
         return context.index_folder().read()
     if name == "object_listing" and (options.bucket or options.listing):
         return context.listing()
-    if name == "raw_lines" and options.catalog:
+    if name in _LINES_OF and options.catalog:
         first_day = options.first_day or date(options.years[0], 1, 1)
         last_day = options.last_day or date(options.years[-1], 12, 31)
-        return context.archive().lines_of(files_of_days(context.catalog(), first_day, last_day))
+        files = files_of_days(context.catalog(), first_day, last_day, _LINES_OF[name])
+        return context.archive.lines_of(files)
     if not options.data_dir:
         raise SystemExit(f"{options.name} reads {name}; give its location or --data-dir")
-    table = read_table(context.spark, options.data_dir, name)
-    return uploaded_lines(table) if name == "raw_lines" else table
+    if name in _LINES_OF:
+        raw_lines = read_table(context.spark, options.data_dir, "raw_lines")
+        return uploaded_lines(raw_lines, _LINES_OF[name])
+    return read_table(context.spark, options.data_dir, name)
 
 
 def _argument(context: Context, name: str) -> object:

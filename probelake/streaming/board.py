@@ -9,27 +9,23 @@ from pyspark.sql.streaming import StreamingQuery
 from probelake.functions.blocking import is_blocked
 from probelake.functions.common import bucket_of
 from probelake.operators.normalize import valid_measurements
-from probelake.runtime import cached, scratch_folder
+from probelake.runtime import scratch_folder
 from probelake.schema import NETWORK
 from probelake.sources.datasets import app_line_stream
 from probelake.sources.partitioned import PartitionedTable
 from probelake.streaming.runner import start_stream
 
 _KEY = ("country", NETWORK, "application")
-_CELL = {
-    **dict.fromkeys((*_KEY, "state"), "string"),
-    **dict.fromkeys(("last_seen", "last_blocked", "last_accessible"), "timestamp"),
-}
+_TIMES = ("last_seen", "last_blocked", "last_accessible")
 
 
-def latest_states(measurements: DataFrame) -> DataFrame:
-    """Per country, network and app: the result of the latest measurement; blocked wins ties.
+def latest_times(measurements: DataFrame) -> DataFrame:
+    """Per country, network and app: when it was last measured, blocked and accessible.
 
     Greatest times do not change when a line comes again, so a stream needs no memory of lines.
     Its state is one small row per cell of the board.
     """
     time, blocked = F.col("start_time"), F.col("blocked")
-    state = F.when(F.col("last_blocked") == F.col("last_seen"), "blocked").otherwise("accessible")
     return (
         measurements.withColumn("blocked", is_blocked())
         .groupBy(*_KEY)
@@ -38,32 +34,43 @@ def latest_states(measurements: DataFrame) -> DataFrame:
             F.max(F.when(blocked, time)).alias("last_blocked"),
             F.max(F.when(~blocked, time)).alias("last_accessible"),
         )
-        .withColumn("state", state)
     )
 
 
 class NetworkBoard:
-    """The stored board. Each batch replaces the cells that it changed."""
+    """The stored board. Each batch appends the cells that it changed, and the latest times count.
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int = 8) -> None:
+    Once there are ``max_files`` more files than buckets, superseded cells are cleared out.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, buckets: int = 8, max_files: int = 1000
+    ) -> None:
         self.checkpoint_dir = f"{path}/checkpoint"
-        self._bucket = bucket_of(_KEY, buckets)
-        columns = {**_CELL, "bucket": "int"}
-        self.table = PartitionedTable(spark, f"{path}/cells", columns, ["bucket"], _KEY)
+        self._bucket, self._max_files = bucket_of(_KEY, buckets), buckets + max_files
+        columns = {**dict.fromkeys(_KEY, "string"), **dict.fromkeys(_TIMES, "timestamp")}
+        self.table = PartitionedTable(spark, f"{path}/cells", {**columns, "bucket": "int"}, ["bucket"])
+
+    def _current(self) -> DataFrame:
+        return self.table.read().groupBy(*_KEY).agg(*[F.max(name).alias(name) for name in _TIMES])
 
     def take(self, changed: DataFrame) -> None:
         """Store the cells that a batch changed."""
-        with cached(changed.withColumn("bucket", self._bucket)) as cells:
-            self.table.upsert(cells, _KEY)
+        self.table.append(changed.withColumn("bucket", self._bucket))
+        stored = self.table.read()
+        if len(stored.inputFiles()) >= self._max_files:
+            cells = self._current().withColumn("bucket", self._bucket)
+            self.table.replace_partitions(self.table.partitions_of(stored), cells)
 
     def follow(self, lines: DataFrame, every: timedelta | None = None) -> StreamingQuery:
         """Keep the board current from a stream of lines."""
-        changes = latest_states(valid_measurements(lines))
+        changes = latest_times(valid_measurements(lines))
         return start_stream(changes, self.take, self.checkpoint_dir, every, "update")
 
     def read(self) -> DataFrame:
-        """The board as it stands."""
-        return self.table.read().select(*_CELL)
+        """The board as it stands, with the ``state`` of each cell; blocked wins ties."""
+        state = F.when(F.col("last_blocked") == F.col("last_seen"), "blocked").otherwise("accessible")
+        return self._current().select(*_KEY, state.alias("state"), *_TIMES)
 
 
 def stream_network_state(spark: SparkSession, data_dir: str) -> DataFrame:

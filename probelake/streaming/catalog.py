@@ -7,15 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from probelake.runtime import cached, scratch_folder
+from probelake.runtime import cached, materialize, scratch_folder
 from probelake.sources.catalog import (
     BUCKET_URI,
     CATALOG_TESTS,
     CATALOG_YEARS,
+    ENTRY,
     ENTRY_KEY,
-    SECTION,
     Catalog,
-    Section,
     catalog_entries,
     entry_day,
     in_sections,
@@ -23,6 +22,7 @@ from probelake.sources.catalog import (
 )
 from probelake.sources.datasets import stream_table
 from probelake.sources.partitioned import PartitionedTable
+from probelake.sources.paths import read_note, write_note
 from probelake.streaming.runner import start_stream
 
 _DAILY_TOTAL = {
@@ -32,45 +32,69 @@ _DAILY_TOTAL = {
     "bytes": "bigint",
     "newest_modified": "timestamp",
 }
+_KEY = ["upload_day", *ENTRY_KEY]
+_VERSION = ("last_modified", "size")
+
+# What the state note says. Before the first batch it is empty.
+_WRITING, _IN_STEP = "writing", "in step"
 
 
 def _newest(entries: DataFrame) -> DataFrame:
-    version = F.max(F.struct("last_modified", "size")).alias("version")
-    return entries.groupBy(*ENTRY_KEY).agg(version).select(*ENTRY_KEY, "version.*")
+    version = F.max(F.struct(*_VERSION)).alias("version")
+    return entries.groupBy(*_KEY).agg(version).select(*_KEY, "version.*")
+
+
+def _daily_totals(entries: DataFrame) -> DataFrame:
+    return entries.groupBy("upload_day", "test_folder").agg(
+        F.count("*").alias("objects"),
+        F.sum("size").alias("bytes"),
+        F.max("last_modified").alias("newest_modified"),
+    )
 
 
 class LiveCatalog:
-    """A catalogue that takes each object once, at its newest write, and totals per day and test."""
+    """A catalogue that takes each object once, at its newest write, and totals per day and test.
+
+    Entries are also kept as Parquet by upload day, so a batch looks up and totals only its own days
+    and parses no CSV. The first batch starts that table from whatever the catalogue holds; from
+    then on the stream has to be the catalogue's only writer.
+    """
 
     def __init__(self, catalog: Catalog, state_dir: str) -> None:
         self.catalog = catalog
         self.checkpoint_dir = f"{state_dir}/checkpoint"
-        self.totals = PartitionedTable(
-            catalog.spark, f"{state_dir}/totals", {**_DAILY_TOTAL, **SECTION}, tuple(SECTION)
-        )
+        self._state_note = f"{state_dir}/_state"
+        spark, by_day = catalog.spark, ["upload_day"]
+        self.keys = PartitionedTable(spark, f"{state_dir}/keys", {**ENTRY, "upload_day": "date"}, by_day)
+        self.totals = PartitionedTable(spark, f"{state_dir}/totals", _DAILY_TOTAL, by_day)
 
     def take(self, entries: DataFrame) -> None:
-        """Fold in a batch. New objects are appended; only rewritten ones cause an overwrite."""
-        with cached(_newest(entries)) as batch:
-            sections = sections_of(batch)
-            if rewritten := self._sections_with_rewrites(batch, sections):
-                incoming = batch.where(in_sections(rewritten))
-                self.catalog.overwrite(_newest(self.catalog.read(rewritten).unionByName(incoming)))
-            self.catalog.append(batch.join(self.catalog.read(sections), list(ENTRY_KEY), "anti"))
-        self.totals.overwrite_partitions(
-            self.catalog.read(sections)
-            .groupBy(*SECTION, entry_day().alias("upload_day"))
-            .agg(
-                F.count("*").alias("objects"),
-                F.sum("size").alias("bytes"),
-                F.max("last_modified").alias("newest_modified"),
-            )
-        )
-
-    def _sections_with_rewrites(self, batch: DataFrame, sections: set[Section]) -> set[Section]:
-        version = F.struct("last_modified", "size")
-        stored = self.catalog.read(sections).select(*ENTRY_KEY, version.alias("stored"))
-        return sections_of(batch.join(stored, list(ENTRY_KEY)).where(version > F.col("stored")))
+        """Fold in a batch. New objects are appended to the CSV files.
+
+        A section is written anew only if one of its objects was, or if the batch is replayed after
+        a stop that may have left the files behind the keys.
+        """
+        spark = self.catalog.spark
+        state = read_note(spark, self._state_note)
+        if not state and self.catalog.exists():
+            known = self.catalog.read().withColumn("upload_day", entry_day())
+            self.keys.overwrite_partitions(known)
+            self.totals.overwrite_partitions(_daily_totals(known))
+
+        write_note(spark, self._state_note, _WRITING)
+        with cached(_newest(entries.withColumn("upload_day", entry_day()))) as batch:
+            stored = _newest(self.keys.read_near(batch))
+            earlier = stored.select(*_KEY, F.struct(*_VERSION).alias("earlier"))
+            is_news = F.coalesce(F.struct(*_VERSION) > F.col("earlier"), F.lit(True))
+            news = materialize(batch.join(earlier, _KEY, "left").where(is_news), "catalog-news")
+            stale = sections_of(batch if state == _WRITING else news.dropna(subset="earlier"))
+            self.totals.overwrite_partitions(_daily_totals(_newest(stored.unionByName(batch))))
+        self.keys.append(news)
+        self.catalog.append(news.where(~in_sections(stale)))
+        if stale:
+            years = self.keys.read({f"{year:04}-*" for year, _ in stale})
+            self.catalog.overwrite(_newest(years.where(in_sections(stale))))
+        write_note(spark, self._state_note, _IN_STEP)
 
     def follow(
         self,

@@ -1,9 +1,11 @@
 """Live blocking per country and app: hourly counts, and the alerts and sessions drawn from them.
 
 Only the hourly table is counted from measurements. Alerts and sessions are derived from its rows,
-whose number the calendar bounds however busy one country is.
+whose number the calendar bounds however busy one country is. All three are stored by day, so a
+batch costs what it changes, however long the history is.
 """
 
+import math
 from collections.abc import Sequence
 from datetime import timedelta
 from typing import Protocol
@@ -13,14 +15,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from probelake.functions.blocking import mostly_blocked
-from probelake.functions.common import bucket_of, joined_span, sums
+from probelake.functions.common import joined_span, sums
 from probelake.functions.times import utc_day, utc_hour
 from probelake.operators.runs import number_runs
 from probelake.reports.series import SERIES
-from probelake.runtime import cached, literal_frame, scratch_folder
+from probelake.runtime import cached, scratch_folder
 from probelake.sources.datasets import app_line_stream
 from probelake.sources.ledger import Ledger, ledger_entries
-from probelake.sources.partitioned import PartitionedTable, distinct_values, folder_pattern
+from probelake.sources.partitioned import PartitionedTable, distinct_values, folder_pattern, one_of
 from probelake.streaming.runner import start_stream
 
 _SERIES_TYPES = dict.fromkeys(SERIES, "string")
@@ -37,7 +39,7 @@ class HourlyView(Protocol):
     """A stored table that follows the hourly counts."""
 
     def refresh(self, hourly: PartitionedTable, changed: DataFrame) -> None:
-        """Catch up with the ``changed`` hours, which are already stored in ``hourly``."""
+        """Catch up with ``changed``: all hours of some days, as ``hourly`` now has them."""
 
 
 class Alerts:
@@ -60,7 +62,8 @@ class Alerts:
             "measurements": "bigint",
             "blocked": "bigint",
         }
-        self.table = PartitionedTable(spark, str(path), {**self._columns, "year": "int"}, ["year"])
+        self._days_reached = range(math.ceil(window_hours / 24) + 1)
+        self.table = PartitionedTable(spark, str(path), {**self._columns, "date": "date"}, ["date"])
 
     def _in_windows(self, hours: DataFrame) -> DataFrame:
         return (
@@ -68,22 +71,23 @@ class Alerts:
             .withColumnRenamed("window_start", "hour")
             .select(self._window, *SERIES, "measurements", "blocked")
             .withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end")})
-            .withColumn("year", F.year(utc_day("window_start")))
+            .withColumn("date", utc_day("window_start"))
         )
 
     def refresh(self, hourly: PartitionedTable, changed: DataFrame) -> None:
-        """Decide the windows of the years concerned anew, which withdraws disproved alerts."""
-        years = distinct_values(self._in_windows(changed), "year")
-        hours = hourly.read({folder_pattern(year + step) for year in years for step in (0, 1)})
+        """Decide the windows around the changed days anew, which withdraws disproved alerts."""
+        starts = self._in_windows(changed).select("date").distinct()
+        reached = F.explode(F.array(*[F.date_add("date", step) for step in self._days_reached]))
+        days = distinct_values(starts, "date")
         alerts = (
-            self._in_windows(hours)
-            .where(F.col("year").isin(years))
-            .groupBy("year", "window_start", "window_end", *SERIES)
+            self._in_windows(hourly.read_near(starts.select(reached.alias("date"))))
+            .where(one_of("date", days))
+            .groupBy("date", "window_start", "window_end", *SERIES)
             .agg(*sums("measurements", "blocked"))
             .where((F.col("measurements") >= self._min_measurements) & mostly_blocked())
         )
-        partitions = literal_frame(self.table.spark, [[year] for year in years], {"year": "int"})
-        self.table.replace_partitions(partitions, alerts)
+        standing = self.table.read(set(map(folder_pattern, days)))
+        self.table.replace_partitions(self.table.partitions_of(standing), alerts)
 
     def read(self) -> DataFrame:
         """The alerts that stand."""
@@ -91,40 +95,35 @@ class Alerts:
 
 
 class Sessions:
-    """Blocked measurements grouped into incidents that end after a pause of over ``gap_hours``."""
+    """Blocked measurements grouped into incidents that end after a pause of over ``gap_hours``.
 
-    def __init__(
-        self, spark: SparkSession, path: str, gap_hours: int = 6, buckets: int = 8
-    ) -> None:
+    An incident can last for years. It is therefore stored as one session per day, so that a batch
+    rewrites only its own days, and reading joins the sessions that run on over midnight.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, gap_hours: int = 6) -> None:
         if gap_hours < 1:
             raise ValueError("sessions are built from whole hours; the gap must be at least one")
         self._gap = timedelta(hours=gap_hours)
-        self._bucket = bucket_of(SERIES, buckets)
         self._columns = {**_SERIES_TYPES, **_BLOCKED_SPAN, "blocked": "bigint"}
-        columns = {**self._columns, "bucket": "int"}
-        self.table = PartitionedTable(spark, str(path), columns, ["bucket"], SERIES)
+        columns = {**self._columns, "date": "date"}
+        self.table = PartitionedTable(spark, str(path), columns, ["date"], SERIES)
 
-    def _blocked_hours(self, hours: DataFrame) -> DataFrame:
-        known = hours.dropna(subset=SERIES)
-        return known.where(F.col("blocked") > 0).withColumn("bucket", self._bucket)
+    def _chained(self, spans: DataFrame, *group: str) -> DataFrame:
+        timeline = Window.partitionBy(*group).orderBy("first_blocked")
+        previous_end = F.lag(F.unix_seconds("last_blocked")).over(timeline)
+        continues = F.unix_seconds("first_blocked") - previous_end <= self._gap.total_seconds()
+        runs = number_runs(spans, timeline, continues).groupBy(*group, "run")
+        return runs.agg(*joined_span("blocked"), *sums("blocked"))
 
     def refresh(self, hourly: PartitionedTable, changed: DataFrame) -> None:
-        """Chain the blocked hours of the series concerned anew; a late line can join sessions."""
-        buckets = distinct_values(self._blocked_hours(changed), "bucket")
-        hours = self._blocked_hours(hourly.read()).where(F.col("bucket").isin(buckets))
-        timeline = Window.partitionBy(*SERIES).orderBy("window_start")
-        pause = F.unix_seconds("first_blocked") - F.lag(F.unix_seconds("last_blocked")).over(
-            timeline
-        )
-        self.table.overwrite_partitions(
-            number_runs(hours, timeline, pause <= self._gap.total_seconds())
-            .groupBy("bucket", *SERIES, "run")
-            .agg(*joined_span("blocked"), *sums("blocked"))
-        )
+        """Chain the blocked hours of the changed days anew; a late line can join sessions."""
+        hours = changed.dropna(subset=SERIES).where(F.col("blocked") > 0)
+        self.table.overwrite_partitions(self._chained(hours, "date", *SERIES))
 
     def read(self) -> DataFrame:
         """All sessions, those that may still grow included."""
-        return self.table.read().select(*self._columns)
+        return self._chained(self.table.read(), *SERIES).select(*self._columns)
 
 
 class BlockingMonitor:
@@ -134,17 +133,15 @@ class BlockingMonitor:
         self.views = views
         self.checkpoint_dir = f"{path}/checkpoint"
         self.ledger = Ledger(spark, f"{path}/ledger")
-        columns = {**_HOUR, **_BLOCKED_SPAN, "year": "int"}
-        self.hourly = PartitionedTable(spark, f"{path}/hourly", columns, ["year"], ["window_start"])
+        columns = {**_HOUR, **_BLOCKED_SPAN, "date": "date"}
+        self.hourly = PartitionedTable(spark, f"{path}/hourly", columns, ["date"], ["window_start"])
 
     def take(self, entries: DataFrame) -> None:
         """Fold in a batch of ledger entries by recounting the days that it touches."""
         blocked_at = F.when(F.col("blocked"), F.col("start_time"))
         recounted = (
             self.ledger.enter(entries)
-            .groupBy(
-                F.year("date").alias("year"), utc_hour("start_time").alias("window_start"), *SERIES
-            )
+            .groupBy("date", utc_hour("start_time").alias("window_start"), *SERIES)
             .agg(
                 F.count("*").alias("measurements"),
                 *[F.count_if(flag).alias(flag) for flag in _FLAGS],
@@ -153,7 +150,7 @@ class BlockingMonitor:
             )
         )
         with cached(recounted):
-            self.hourly.upsert(recounted, ["window_start", *SERIES])
+            self.hourly.overwrite_partitions(recounted)
             for view in self.views:
                 view.refresh(self.hourly, recounted)
 

@@ -2,17 +2,19 @@
 
 import json
 import shlex
+from dataclasses import asdict
 
 import pytest
 
 from probelake.cli import main
-from probelake.cli.options import Context
+from probelake.cli.options import FAULTY_INPUT, Context
 from probelake.cli.reports import REPORTS
 from probelake.sources.catalog import Catalog
 from probelake.sources.index import IndexFolder
 from probelake.sources.lake import BY_MONTH, BY_MONTH_AND_APP, Lake
-from tests.comparing import rows_of
-from tests.samples import failed_line, frame, line, listed, upload, write_files
+from probelake.sources.specs import SIGNAL
+from tests.comparing import bag, rows_of
+from tests.samples import failed_line, frame, line, listed, measurement, upload, write_files
 
 DAYS = "--catalog @catalog --first-day 2024-03-01 --last-day 2024-03-02"
 
@@ -72,10 +74,12 @@ def test_loads_of_catalogued_days(spark, tmp_path, run):
 
 
 def test_streams_catch_up_with_the_bucket_and_end(spark, tmp_path, run):
+    feed = "--bucket @bucket --listing @listings"
     for text in [
-        "stream-ingest --bucket @bucket --lake @lake --index @index --quarantine @q --state @seen",
-        "stream-blocking --bucket @bucket --state @live",
-        "stream-board --bucket @bucket --state @board",
+        f"list-objects {feed} --first-day 2024-03-01 --last-day 2024-03-02",
+        f"stream-ingest {feed} --lake @lake --index @index --quarantine @q --state @seen",
+        f"stream-blocking {feed} --state @live",
+        f"stream-board {feed} --state @board",
     ]:
         assert run(text) == 0
     rows = {"lake": 2, "live/hourly": 2, "live/sessions": 1, "board/cells": 1}
@@ -119,6 +123,33 @@ def test_the_daily_run_exits_with_an_error_if_an_app_stays_failed(tmp_path, run)
     assert run(f"daily {targets} --run-date 2024-03-03 --retry-delay 0") == 1
 
 
+def test_a_load_of_files_that_are_gone_does_not_pass_for_a_success(tmp_path, run):
+    (tmp_path / "bucket/raw/20240301/00/XA/signal/a.jsonl.gz").unlink()
+    load = "backfill --catalog @catalog --lake @lake --years 2024"
+    assert [run(load), run(f"{load} --ignore-missing-files")] == [FAULTY_INPUT, 0]
+
+
+def test_upgrade_and_purge_follow_a_merge(spark, tmp_path, run):
+    revised = SIGNAL.revised(network="probe_asn")
+    (tmp_path / "signal.json").write_text(json.dumps(asdict(revised)))
+    withdrawn = frame(spark, "object_listing", [listed("raw/20240301/00/XA/signal/a.jsonl.gz")])
+    withdrawn.write.parquet(f"{tmp_path}/withdrawn")
+    run(f"merge {DAYS} --lake @lake --quarantine @q --register @register --state @steps")
+    run(f"upgrade {DAYS} --lake @lake --index @index --sources @signal.json")
+    lake, index = Lake(spark, tmp_path / "lake"), IndexFolder(spark, tmp_path / "index")
+    assert rows_of(lake.read().select("network")) == [("AS1",)] and index.read().count() == 1
+    run("purge --withdrawn @withdrawn --register @register --lake @lake --index @index --state @d")
+    assert lake.read().isEmpty() and index.read().isEmpty()
+
+
+def test_an_adopted_lake_is_salvaged_into(spark, tmp_path, run):
+    frame(spark, "lake_rows", [measurement(), {}]).write.parquet(f"{tmp_path}/old")
+    assert run("adopt --legacy @old --lake @lake --layout date") == 0
+    assert run("salvage --bucket @bucket --years 2024 --lake @lake --quarantine @q --output @files") == 0
+    assert bag(spark.read.parquet(f"{tmp_path}/files").select("loaded")) == bag([(2,), (1,)])
+    assert Lake(spark, tmp_path / "lake").read().count() == 4
+
+
 @pytest.mark.parametrize("name", REPORTS)
 def test_every_report_gets_the_arguments_it_takes(spark, empty_dir, tmp_path, monkeypatch, name):
     results = []

@@ -1,6 +1,5 @@
 """Streams under restarts, replays, repeats and late lines."""
 
-import os
 import random
 import uuid
 from datetime import date, datetime
@@ -11,23 +10,34 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from probelake.operators.documents import index_name_of, with_fields
+from probelake.operators.normalize import valid_measurements
 from probelake.plans import results_sql as plans_sql
-from probelake.runtime import overriding
 from probelake.schema import LAKE_COLUMNS, LINE_KEY
-from probelake.sources.archive import Bucket
-from probelake.sources.catalog import Catalog
+from probelake.sources.archive import Bucket, GzipFiles
+from probelake.sources.catalog import Catalog, catalog_entries
 from probelake.sources.datasets import stream_table, uploaded_lines
 from probelake.sources.index import IndexFolder
 from probelake.sources.lake import BY_MONTH, Lake
+from probelake.sources.ledger import ledger_entries
 from probelake.sources.quarantine import Quarantine
 from probelake.streaming import results_sql
-from probelake.streaming.board import NetworkBoard
+from probelake.streaming.board import NetworkBoard, latest_times
 from probelake.streaming.catalog import LiveCatalog
 from probelake.streaming.ingest import Ingest
 from probelake.streaming.monitor import Alerts, BlockingMonitor, Sessions
 from tests.awkward import awkward_tables
 from tests.comparing import assert_matches_sql, bag, data_files, rows_of
-from tests.samples import arrow_table, failed_line, line, listed, upload, write_files
+from tests.samples import (
+    arrow_table,
+    failed_line,
+    frame,
+    key_of,
+    line,
+    lines_frame,
+    listed,
+    upload,
+    write_files,
+)
 
 
 def deliver(spark, inbox: Path, job, records, table="raw_lines") -> None:
@@ -144,19 +154,75 @@ def test_a_late_line_joins_two_sessions_after_a_clock_from_the_future(spark, tmp
     )
 
 
-def test_ingest_picks_up_new_files_of_any_age_without_loading_them_whole(spark, tmp_path, ingest):
-    folder = tmp_path / "bucket"
-    bucket = Bucket(spark, write_files(folder, upload("2024-03-01", [line(), "null"])))
+def test_ingest_reads_each_listed_file_once_whatever_its_age_or_name(spark, tmp_path, ingest):
+    folder, inbox = tmp_path / "bucket", tmp_path / "object_listing.parquet"
+    first = upload("2024-03-01", [line(), "null"])
+    later = upload("2020-01-01", [line()], "telegram", "_a b%20.jsonl.gz")
+    later += upload("2024-03-02", [line(probe_asn="AS2")], name="a.jsonl.gz.tmp")
+    bucket = Bucket(spark, write_files(folder, first + later))
 
-    def catch_up():
-        with overriding(spark, {"spark.sql.sources.binaryFile.maxLength": 1}):
-            ingest.follow(bucket.stream_lines(["signal", "telegram"])).awaitTermination()
+    def catch_up(rows):
+        listing = frame(spark, "object_listing", list(map(listed, set(map(key_of, rows)))))
+        listing.write.mode("append").parquet(str(inbox))
+        uploads = bucket.uploads_in(stream_table(spark, tmp_path, "object_listing"), ["signal", "telegram"])
+        ingest.follow(GzipFiles().stream_lines(uploads)).awaitTermination()
 
-    catch_up()
-    write_files(folder, upload("2024-03-02", [line()], "telegram", "a b%20.jsonl.gz"))
-    write_files(folder, upload("2024-03-02", [line(probe_asn="AS2")], name="a.jsonl.gz.tmp"))
-    os.utime(folder / "raw/20240302/00/XA/telegram/a b%20.jsonl.gz", (86_400, 86_400))
-    catch_up()
+    catch_up(first)
+    (folder / key_of(first[0])).write_bytes(b"made-up damage that fails a second read")
+    catch_up(first + later)
 
     assert bag(ingest.lake.read().select("test_folder")) == bag([("signal",), ("telegram",)])
     assert rows_of(ingest.quarantine.read().select("line_no", "reason")) == [(2, "malformed")]
+
+
+HISTORY = [f"{year}-{month:02}-15" for year in (2023, 2024) for month in range(1, 13)]
+
+
+def test_one_late_line_leaves_the_monitors_other_days_untouched(spark, tmp_path, monitor):
+    texts = [failed_line(f"{day} 10:00:0{second}") for day in HISTORY for second in range(5)]
+    monitor.take(ledger_entries(lines_frame(spark, upload("2025-01-01", texts))))
+    before = data_files(tmp_path)
+    late = upload("2025-01-02", [failed_line("2024-03-15 11:00:00")])
+    monitor.take(ledger_entries(lines_frame(spark, late)))
+    replaced = {file.parent.name for file in before - data_files(tmp_path)}
+    assert replaced == {"date=2024-03-14", "date=2024-03-15"}
+    assert [view.read().where("blocked = 6").count() for view in monitor.views] == [4, 1]
+
+
+def test_one_new_object_rewrites_only_its_days_totals_and_parses_no_csv(spark, tmp_path):
+    live = LiveCatalog(Catalog(spark, tmp_path / "catalog"), str(tmp_path))
+
+    def take(name: str, days: list[str]) -> None:
+        keys = [f"raw/{day.replace('-', '')}/00/XA/signal/{name}.jsonl.gz" for day in days]
+        live.take(catalog_entries(frame(spark, "object_listing", list(map(listed, keys)))))
+
+    take("a", HISTORY)
+    before = data_files(tmp_path)
+    for file in data_files(tmp_path / "catalog"):
+        file.write_bytes(b"made-up damage that fails any read of this file")
+    take("b", ["2024-03-15"])
+    replaced = {file.parent for file in before - data_files(tmp_path)}
+    assert replaced == {tmp_path / "totals" / "upload_day=2024-03-15"}
+    assert live.daily_totals().where("objects = 2").count() == 1
+
+
+def test_the_catalogue_catches_up_with_its_keys_after_a_stop(spark, tmp_path, monkeypatch):
+    live = LiveCatalog(Catalog(spark, tmp_path / "catalog"), str(tmp_path))
+    listing = frame(spark, "object_listing", [listed("raw/20240301/00/XA/signal/a.jsonl.gz")])
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(Catalog, "append", lambda *_: 1 / 0)
+        live.take(catalog_entries(listing))
+    live.take(catalog_entries(listing))
+    assert bag(live.catalog.read()) == bag(catalog_entries(listing))
+
+
+def test_the_board_only_appends_until_it_has_too_many_files(spark, tmp_path):
+    board, files = NetworkBoard(spark, str(tmp_path), buckets=1, max_files=2), []
+    for hour, build in [(11, line), (12, failed_line), (10, line)]:
+        lines = lines_frame(spark, upload("2024-03-01", [build(f"2024-03-01 {hour}:00:00")]))
+        board.take(latest_times(valid_measurements(lines)))
+        files.append(data_files(tmp_path))
+    assert files[0] < files[1] and len(files[2]) == 1
+    assert rows_of(board.read().select("state", "last_accessible")) == [
+        ("blocked", datetime(2024, 3, 1, 11))
+    ]
