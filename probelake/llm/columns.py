@@ -19,7 +19,7 @@ def document_key() -> Column:
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with the value computed once, not anew for each element that a lambda sees."""
+    """``body(value)`` with the value computed once, not anew for each element of a lambda."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 

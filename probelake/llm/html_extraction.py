@@ -22,8 +22,8 @@ ANCESTOR_SHARES = (1, 1 / 3, 1 / 6, 1 / 9)
 FULL_PARAGRAPH_CHARS = 25
 # What an element gains by calling itself the article, and what is left of points inside furniture.
 ARTICLE_BONUS, FURNITURE_DISCOUNT = 5, 0.001
-# A sibling needs this share of the best score and this many points, or, if it is built like the best
-# container, only the larger share. It may have at most this share of links.
+# A sibling needs this share of the best score and this many points, or, if it is built like the
+# best container, only the larger share. It may have at most this share of links.
 SIBLING_SHARE, SIBLING_POINTS, TWIN_SHARE, SIBLING_LINK_DENSITY = 0.2, 10, 0.4, 0.25
 # A list or box inside the article is navigation from this share of links.
 MENU_LINK_DENSITY = 0.5
@@ -155,5 +155,5 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per page: its article and the article's length in code points."""
-    extracted = extract_main_text(tables.pages(spark, data_dir))
-    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+    extracted = extract_main_text(tables.pages(spark, data_dir)).select("page_id", "url", "text")
+    return extracted.withColumn("n_chars", F.length("text").cast("long"))

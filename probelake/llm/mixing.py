@@ -1,20 +1,20 @@
-"""Interleave sources so that every prefix of the stream has their target weights (Pfair scheduling).
+"""Pfair scheduling: interleave sources so that every prefix has their target weights.
 
 After Baruah, Cohen, Plaxton and Varvel, "Proportionate progress", 1996. Each source's documents are
 shuffled and cut into blocks. Block k (from 0) of a source with the share w is released at slot
 floor(k / w) and has the deadline ceil((k + 1) / w). Each slot goes to the released block with the
 earliest deadline, so after t slots every source has had w * t blocks, give or take less than one.
 
-With whole-number weights that schedule repeats after as many slots as the weights add up to. Only one
-period is worked out step by step, and every block finds its slot from it by arithmetic. All of it is
-Spark SQL, and no task ever holds a whole source.
+With whole-number weights that schedule repeats after as many slots as the weights add up to. Only
+one period is worked out step by step, and every block finds its slot from it by arithmetic. All of
+it is Spark SQL, and no task ever holds a whole source.
 """
 
 import json
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from probelake.llm import tables
@@ -25,7 +25,7 @@ MAX_PERIOD = 4096
 
 
 class Targets(NamedTuple):
-    """Whole-number weights by source. All sources that are not named share the weight ``others``."""
+    """Whole-number weights by source. Sources that are not named share the weight ``others``."""
 
     weights: Mapping[str, int]
     others: int = 0
@@ -91,7 +91,8 @@ def period_schedule(spark: SparkSession, weights: Sequence[int]) -> DataFrame:
             served = F.transform(
                 state["served"], lambda count, lane: count + (lane == winner["lane"]).cast("long")
             )
-            return F.struct(served.alias("served"), F.array_append(state["won"], winner).alias("won"))
+            won = F.array_append(state["won"], winner)
+            return F.struct(served.alias("served"), won.alias("won"))
 
         return let(F.array_min(F.transform(state["served"], bid)), granted)
 
@@ -114,11 +115,13 @@ def _queued(entries: DataFrame, seed: int) -> DataFrame:
     draw = F.xxhash64("doc_id", "source", F.lit(seed))
     banded = entries.withColumn("band", F.shiftright(draw, 62 - partitions.bit_length()))
 
-    def before(window: Window) -> Column:
-        return F.sum("amount").over(window.rowsBetween(Window.unboundedPreceding, 0)) - F.col("amount")
+    def before(window: WindowSpec) -> Column:
+        so_far = window.rowsBetween(Window.unboundedPreceding, 0)
+        return F.sum("amount").over(so_far) - F.col("amount")
 
     bands = banded.groupBy("lane", "band").agg(F.sum("amount").alias("amount"))
-    bands = bands.select("lane", "band", before(Window.partitionBy("lane").orderBy("band")).alias("base"))
+    in_lane = Window.partitionBy("lane").orderBy("band")
+    bands = bands.select("lane", "band", before(in_lane).alias("base"))
     in_band = Window.partitionBy("lane", "band").orderBy(draw, "doc_id", "source")
     start = (F.col("base") + before(in_band)).alias("start")
     return banded.join(bands, ["lane", "band"]).select(*entries.columns, start)
@@ -134,15 +137,15 @@ def schedule_sources(
     """Give every document its place in the mixed stream.
 
     Returns ``doc_id``, ``source``, its ``target_share``, the ``block`` with its ``release``,
-    ``deadline`` and ``slot``, the document's ``place`` in the block, and whether it is ``selected``.
-    The stream is ordered by slot and place. It ends at the first slot whose source has run dry, since
-    the weights cannot be held from there on; later documents are not selected.
-
-    Blocks hold ``block_size`` documents, or that much of ``size``, such as tokens. A document belongs
-    to the block that it starts in, and counts at least 1, also if its size is null. A null source is
-    the source ``""``. Sources without documents are left out of the weights, and those with the
-    weight 0 get no slot. Rows with the same id and source, null ones too, are one entry that counts
-    for all of them. Texts and other columns are not read.
+    ``deadline`` and ``slot``, the document's ``place`` in the block, and whether it is
+    ``selected``. The stream is ordered by slot and place. It ends at the first slot whose source
+    has run dry, since the weights cannot be held from there on; later documents are not selected.
+
+    Blocks hold ``block_size`` documents, or that much of ``size``, such as tokens. A document
+    belongs to the block that it starts in, and counts at least 1, also if its size is null. A null
+    source is the source ``""``. Sources without documents are left out of the weights, and those
+    with the weight 0 get no slot. Rows with the same id and source, null ones too, are one entry
+    that counts for all of them. Texts and other columns are not read.
     """
     names = sorted(targets.weights)
     weights = [targets.others, *(targets.weights[name] for name in names)]
@@ -162,8 +165,11 @@ def schedule_sources(
     turns = F.broadcast(tables.stored(period_schedule(docs.sparkSession, weights), "mixing-period"))
 
     def with_slot(rows: DataFrame) -> DataFrame:
-        placed = rows.withColumn("turn", F.col("block") % weight).join(turns, ["lane", "turn"], "left")
-        return placed.withColumn("slot", floor_div(F.col("block"), weight) * period + F.col("offset"))
+        return (
+            rows.withColumn("turn", F.col("block") % weight)
+            .join(turns, ["lane", "turn"], "left")
+            .withColumn("slot", floor_div(F.col("block"), weight) * period + F.col("offset"))
+        )
 
     missing = _constant([lengths.get(lane, 0) for lane in range(len(weights))], "long")
     first_missing = docs.sparkSession.range(1).select(F.posexplode(missing).alias("lane", "block"))

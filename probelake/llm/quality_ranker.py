@@ -1,9 +1,10 @@
 """Learn a quality score from preferences between documents (Bradley and Terry, 1952).
 
 A document's strength is a weighted sum of features of its text, and the chance that one document is
-preferred to another is the sigmoid of the difference. The weights minimise the logistic loss over all
-pairs. Pairs say nothing about where good ends and bad begins, so the corpus is then cut at a quantile
-of its strengths. Texts are read once; every later step works on a dozen counts per document.
+preferred to another is the sigmoid of the difference. The weights minimise the logistic loss over
+all pairs. Pairs say nothing about where good ends and bad begins, so the corpus is then cut at a
+quantile of its strengths. Texts are read once; every later step works on a dozen counts per
+document.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
@@ -55,7 +56,7 @@ def features(measures: Column) -> list[Column]:
 
 
 def preference_pairs(graded: DataFrame, rounds: int = PAIRING_ROUNDS) -> DataFrame:
-    """The measures of ``winner`` and ``loser`` for random pairs of documents with unequal ``label``.
+    """The measures of ``winner`` and ``loser`` in random pairs with unequal ``label``.
 
     In each round the documents are shuffled into small pools, and each meets its neighbour. So all
     take part, and the pairs grow only in proportion to them.
@@ -109,7 +110,8 @@ def fit_weights(pairs: DataFrame, ridge: float = RIDGE) -> list[float]:
 
 def strength(measures: Column, weights: Sequence[float]) -> Column:
     """A document's Bradley-Terry strength, on the scale of log odds."""
-    return sum(weight * feature for weight, feature in zip(weights, features(measures), strict=True))
+    terms = zip(weights, features(measures), strict=True)
+    return sum(weight * feature for weight, feature in terms)
 
 
 class Cut(NamedTuple):
@@ -147,14 +149,16 @@ def quantile_cut(ranked: DataFrame, drop_share: float | None = None) -> Cut:
     return Cut(float(edge / _BINS_PER_UNIT), float(below[np.searchsorted(bins, edge)] / below[-1]))
 
 
-def rank_by_quality(docs: DataFrame, labels: DataFrame, drop_share: float | None = None) -> DataFrame:
-    """Per row: ``doc_id``, ``strength``, ``score`` and ``predicted``, learnt from ``quality`` labels.
+def rank_by_quality(
+    docs: DataFrame, labels: DataFrame, drop_share: float | None = None
+) -> DataFrame:
+    """Learn from ``quality`` labels, and give each row ``strength``, ``score`` and ``predicted``.
 
     The score is the chance of being preferred to a document right at the ``quantile_cut``, and the
-    prediction is 1 from 0.5 on. Only the text decides it: equal texts tie, null counts as empty, and
-    long texts count whole. Null labels are ignored and repeated ones averaged. Without two kinds of
-    label all documents tie, and are predicted 1 unless all labels are 0. Repeated rows and null ids
-    are scored like any other. Other columns are ignored.
+    prediction is 1 from 0.5 on. Only the text decides it: equal texts tie, null counts as empty,
+    and long texts count whole. Null labels are ignored and repeated ones averaged. Without two
+    kinds of label all documents tie, and are predicted 1 unless all labels are 0. Repeated rows and
+    null ids are scored like any other. Other columns are ignored.
     """
     measured = docs.select("doc_id", measures_of().alias("measures"))
     grades = labels.groupBy("doc_id").agg(F.avg("quality").alias("label"))

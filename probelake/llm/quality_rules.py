@@ -92,7 +92,7 @@ def apply_policy(ledger: DataFrame, policy: Policy = STANDARD) -> DataFrame:
 
 
 def keep_passing(docs: DataFrame, policy: Policy = STANDARD) -> DataFrame:
-    """The rows that a policy keeps, with exactly the columns they came with. Nothing is shuffled."""
+    """The rows that a policy keeps, with the columns they came with. Nothing is shuffled."""
     wrapped = docs.select("text", F.struct("*").alias("row"))
     return evaluate_rules(wrapped).where(policy.keeps()).select("row.*")
 
@@ -102,8 +102,8 @@ def ablations(ledger: DataFrame, policy: Policy = STANDARD) -> DataFrame:
 
     ``n_failed`` documents fail the rule. The policy keeps ``n_kept``, and would keep
     ``n_kept_if_switched`` without the rule if it is ``enforced``, or else with it. ``implied_bits``
-    are the rules that all its failing documents fail too, which shows redundant rules. The ledger is
-    folded to its few distinct bit patterns first. An empty ledger gives counts of zero.
+    are the rules that all its failing documents fail too, which shows redundant rules. The ledger
+    is folded to its few distinct bit patterns first. An empty ledger gives counts of zero.
     """
     bits = F.col("failure_bits")
 

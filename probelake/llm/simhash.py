@@ -83,7 +83,7 @@ def _fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
 
 
 def _groups(fingerprints: DataFrame, max_distance: int) -> DataFrame:
-    """Per distinct ``fingerprint``: the least key with it (``first``) and in its group (``head``)."""
+    """Per ``fingerprint``: the least key with it (``first``) and in its group (``head``)."""
     distinct = tables.stored(
         fingerprints.groupBy("fingerprint").agg(F.min("key").alias("first")), "simhash-distinct"
     )

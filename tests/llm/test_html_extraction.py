@@ -21,16 +21,22 @@ LAYOUTS = {
     f"<aside><p>{CHATTER}</aside></main><footer>{CHATTER}</footer>",
     "named boxes": f"<div id=cookieNotice><p>{CHATTER}</div><div class='page has-sidebar'>"
     f"<div class=post-body>{ARTICLE}</div><div class=sidebar><p>{CHATTER}</div></div>",
-    "nameless boxes": f"<div><ul>{LINKS}</ul></div><div>{ARTICLE}</div><div>All rights reserved</div>",
-    "table": f"<table><tr><td><ul>{LINKS}</ul><td>{ONE}<br><br>{TWO}<br>{THREE}<tr><td>Imprint</table>",
-    "long discussion": f"<div>{ARTICLE}</div><section id=comments><h2>Comments</h2>{COMMENTS}</section>",
-    "nameless discussion": f"<div>{ARTICLE}</div><div>{COMMENTS.replace('=comment', '=c7')[:2000]}</div>",
+    "nameless boxes": f"<div><ul>{LINKS}</ul></div><div>{ARTICLE}</div>"
+    "<div>All rights reserved</div>",
+    "table": f"<table><tr><td><ul>{LINKS}</ul><td>{ONE}<br><br>{TWO}<br>{THREE}"
+    "<tr><td>Imprint</table>",
+    "long discussion": f"<div>{ARTICLE}</div>"
+    f"<section id=comments><h2>Comments</h2>{COMMENTS}</section>",
+    "nameless discussion": f"<div>{ARTICLE}</div>"
+    f"<div>{COMMENTS.replace('=comment', '=c7')[:2000]}</div>",
     "headed discussion": f"<div>{ARTICLE}<div><h3>9 Comments</h3>{f'<p>{CHATTER}' * 9}</div></div>",
     "nameless notice": f"<div><p>We use cookies, sadly.</div><div>{ARTICLE}</div><p>Made in 2024.",
-    "split by an advert": f"<div><p>{ONE}<p>{TWO}</div><div class=ad>{CHATTER}</div><div><p>{THREE}</div>",
+    "split by an advert": f"<div><p>{ONE}<p>{TWO}</div><div class=ad>{CHATTER}</div>"
+    f"<div><p>{THREE}</div>",
     "wrapped paragraphs": "".join(f"<div><div><p>{text}</div></div>" for text in (ONE, TWO, THREE)),
     "clutter inside": f"<article><p>{ONE}<div class=share>Share this</div><p>{TWO}<ul>{LINKS}</ul>"
-    f"<form><p>Sign up, now<input></form><p hidden>Unseen<p>{THREE}<script>a='</p>'</script></article>",
+    f"<form><p>Sign up, now<input></form><p hidden>Unseen<p>{THREE}"
+    "<script>a='</p>'</script></article>",
     "all in a form": f"<form><div class=menu>{LINKS}</div><div>{ARTICLE}</div></form>",
     "no containers": f"<title>Site</title><style>p {{}}</style><!-- <p>old -->{ARTICLE}",
     "deeply nested": "<div>" * 20_000 + ARTICLE,
@@ -57,7 +63,7 @@ def test_commas_win_and_links_lose():
     assert main_text(page(plain, f"<a href=x>{listed}</a>.")) == plain.strip()
 
 
-FRAGMENTS = "< > </ <p> </p> <div </div> <a> <li> <td> <nav> <!-- --> <![x <? &# &#x & ; ' \" = text"
+FRAGMENTS = "< > </ <p> </p> <div </div> <a> <li> <td> <nav> <!-- --> <![x <? &# &#x & ; ' \" = x"
 
 
 @given(st.lists(st.sampled_from([*FRAGMENTS.split(), " ", "\n", "9" * 5000, " class=ad>"])))

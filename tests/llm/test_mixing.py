@@ -12,7 +12,7 @@ from probelake.llm import mixing
 from probelake.llm.mixing import Targets, balanced_targets, mixed_stream, schedule_sources
 from probelake.runtime import overriding
 from tests.comparing import bag, rows_of
-from tests.llm.corpus import ODD_ROWS, documents, physical_plan
+from tests.llm.corpus import ODD_ROWS, documents
 
 
 def corpus(spark, sizes: dict):
@@ -35,12 +35,16 @@ def earliest_deadline_first(shares: dict, blocks: dict) -> list[tuple]:
 
 
 @pytest.mark.parametrize(
-    "weights", [{"hot": 7, "a": 1, "b": 1, "c": 1, "d": 1}, {"hot": 31, "a": 17, "b": 5, "c": 29, "d": 2}]
+    "weights", [
+        {"hot": 7, "a": 1, "b": 1, "c": 1, "d": 1}, {"hot": 31, "a": 17, "b": 5, "c": 29, "d": 2}
+    ]
 )
 def test_the_stream_is_that_of_earliest_deadline_first_and_never_a_block_off(spark, weights):
     sizes = {"hot": 900, "a": 200, "b": 150, "c": 301, "d": 150}
     schedule = schedule_sources(corpus(spark, sizes), Targets(weights), block_size=3)
-    placed = rows_of(schedule.where("selected").select("slot", "source", "block", "release", "deadline"))
+    placed = rows_of(
+        schedule.where("selected").select("slot", "source", "block", "release", "deadline")
+    )
     shares = {source: Fraction(weight, sum(weights.values())) for source, weight in weights.items()}
     stream = earliest_deadline_first(shares, {s: math.ceil(n / 3) for s, n in sizes.items()})
     assert sorted(set(placed)) == stream
@@ -53,16 +57,13 @@ def test_the_stream_is_that_of_earliest_deadline_first_and_never_a_block_off(spa
         assert all(abs(share * (slot + 1) - served[name]) < 1 for name, share in shares.items())
 
 
-def test_the_seed_decides_the_order_and_the_partitioning_does_not(spark, monkeypatch):
-    plans, stored = [], mixing.tables.stored
-    monkeypatch.setattr(
-        mixing.tables, "stored", lambda rows, name: plans.append(physical_plan(rows)) or stored(rows, name)
-    )
+def test_the_seed_decides_the_order_and_the_partitioning_does_not(spark, stored_plans):
     docs, targets = corpus(spark, {"a": 90, "b": 40}), Targets({"a": 2, "b": 1})
     first = bag(schedule_sources(docs, targets))
     with overriding(spark, {"spark.sql.shuffle.partitions": 1}):
-        assert bag(schedule_sources(docs, targets)) == first != bag(schedule_sources(docs, targets, seed=1))
-    assert not re.search("Python|Arrow|Pandas", "".join(plans))
+        assert bag(schedule_sources(docs, targets)) == first
+        assert bag(schedule_sources(docs, targets, seed=1)) != first
+    assert not re.search("Python|Arrow|Pandas", "".join(stored_plans))
 
 
 def test_balancing_caps_a_dominant_source_and_pools_tiny_ones(spark, monkeypatch):
@@ -84,10 +85,11 @@ def test_absent_sources_are_left_out_and_unweighted_ones_get_no_slot(spark):
 
 
 def test_sizes_weigh_documents_and_a_long_one_fills_several_blocks(spark):
-    rows = [(n, "x" * 30, "long") for n in range(10)] + [(n, "x" * 5, "short") for n in range(10, 100)]
+    rows = [(n, "x" * 30, "long") for n in range(10)]
+    rows += [(n, "x" * 5, "short") for n in range(10, 100)]
     targets = Targets({"long": 1, "short": 1})
     schedule = schedule_sources(documents(spark, rows), targets, 10, F.col("n_chars"))
-    assert dict(rows_of(schedule.where("selected").groupBy("source").count())) == {"long": 10, "short": 60}
+    assert bag(schedule.where("selected").select("source")) == {("long",): 10, ("short",): 60}
 
 
 def test_odd_rows_reach_the_stream_unchanged_and_in_order(spark):

@@ -3,7 +3,7 @@
 import pytest
 
 import corpus_pipeline
-from probelake.llm import bpe
+from probelake.llm import bpe, mixing
 from tests.comparing import bag
 from tests.llm.corpus import ODD_ROWS, documents, documents_table, prose, write_corpus
 
@@ -19,8 +19,11 @@ def test_every_stages_decision_shows_in_the_tokens(spark, tmp_path):
 
     tokenizer = bpe.default_vocabulary().tokenizer
     texts = {row.doc_id: tokenizer.decode(row.ids) for row in result.collect()}
-    assert {n: text for n, text in texts.items() if n < 100} == {1: leaky.format("[REDACTED]"), **clean}
-    assert sum(number >= 100 for number in texts) == (8 + 40) // 2
+    from_small = {number: text for number, text in texts.items() if number < 100}
+    assert from_small == {1: leaky.format("[REDACTED]"), **clean}
+    # The hot source weighs as much as the average one: 24 documents against the other's 8.
+    from_hot = sum(number >= 100 for number in texts)
+    assert from_hot < 40 and abs(from_hot - 24 / 32 * len(texts)) < mixing.BLOCK_SIZE
 
 
 @pytest.mark.parametrize(
@@ -41,4 +44,5 @@ def test_stages_pass_on_odd_rows_with_the_columns_they_came_with(spark, stage, r
 
 
 def test_an_empty_corpus_gives_no_tokens(spark, tmp_path):
-    assert corpus_pipeline.run(spark, write_corpus(tmp_path, documents=documents_table([]))).isEmpty()
+    folder = write_corpus(tmp_path, documents=documents_table([]))
+    assert corpus_pipeline.run(spark, folder).isEmpty()

@@ -26,7 +26,9 @@ def test_held_out_documents_are_predicted_and_their_labels_are_not_read(spark, t
     good = {number: number % 4 > 0 for number in range(240)}
     rows = [(n, prose(n, 30 + n) if good[n] else SPOILERS[n % 3](prose(n, 30 + n))) for n in good]
     held_out = {n for n in good if zlib.crc32(str(n).encode()) % 3 == 1}
-    misleading = pa.table({"doc_id": list(good), "quality": [int(good[n] != (n in held_out)) for n in good]})
+    misleading = pa.table(
+        {"doc_id": list(good), "quality": [int(good[n] != (n in held_out)) for n in good]}
+    )
     folder = write_corpus(tmp_path, documents=documents_table(rows), labels=misleading)
     scored = quality_ranker.quality_scores(spark, folder)
     assert bag(scored.select("doc_id", "held_out", "predicted")) == bag(
@@ -51,7 +53,9 @@ def test_the_weights_minimise_the_loss_on_feature_differences(spark):
         drawn = {name: rng.randrange(1, 100) for name in Measures._fields}
         return {**drawn, "n_symbols": rng.randrange(most_symbols)}
 
-    table = pa.Table.from_pylist([{"winner": measures(20), "loser": measures(60)} for _ in range(500)])
+    table = pa.Table.from_pylist(
+        [{"winner": measures(20), "loser": measures(60)} for _ in range(500)]
+    )
     pairs = spark.createDataFrame(table).coalesce(2)
     weights = np.array(quality_ranker.fit_weights(pairs, ridge=0.01))
     won, lost = (np.array(rows_of(pairs.select(features(F.col(side))))) for side in pairs.columns)

@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from itertools import batched
 
 import pytest
 
@@ -32,7 +33,7 @@ BREAKING = {
     "long_words": " ".join(word * 4 for word in WORDS),
     "some_repeats": " ".join(WORDS[:75] + WORDS[:25]),
     "some_repeated_lines": " ".join(WORDS) + "\nMore." * 2,
-    "unfinished_lines": " etc\n".join(WORDS[n] + " " + WORDS[n + 1] + " " + WORDS[n + 2] for n in range(0, 90, 3)),
+    "unfinished_lines": " etc\n".join(map(" ".join, batched(WORDS, 3))),
     "too_long": prose(8, 100_001),
 }
 AT_THE_LIMIT = [" ".join(WORDS[:50]), " ".join(WORDS[:75] + WORDS[:25]), " ".join(WORDS) + "#" * 10]
@@ -75,8 +76,8 @@ def test_each_rule_sets_its_bit_and_policies_differ_only_in_their_mask(spark):
     kept = quality_rules.keep_passing(docs)
     assert kept.columns == docs.columns
     assert bag(kept.select("text", "row")) == bag((t, "clash") for t in tolerated + AT_THE_LIMIT)
-    assert not set(rows_of(quality_rules.keep_passing(docs, STRICT).select("text"))) & set(zip(tolerated))
-    assert physical_plan(kept).count("ArrowEvalPython") == 1 and "Exchange" not in physical_plan(kept)
+    assert not bag(quality_rules.keep_passing(docs, STRICT).select("text")) & bag(zip(tolerated))
+    assert re.findall("ArrowEvalPython|Exchange", physical_plan(kept)) == ["ArrowEvalPython"]
 
 
 @pytest.mark.parametrize("patterns", [[], [0] * 5 + [1, 3, 3, 6, 512, 514, 1024, 4096 + 1024]])

@@ -50,7 +50,12 @@ def expected(rows):
     assert any(len(group) > 3 for group in groups.values())
     named = [(doc_id, own) for (doc_id, _), own in zip(rows, prints) if doc_id is not None]
     return [
-        (doc_id, own, min((n for n, other in named if other in groups[own]), default=None), groups[own])
+        (
+            doc_id,
+            own,
+            min((n for n, other in named if other in groups[own]), default=None),
+            groups[own],
+        )
         for (doc_id, _), own in zip(rows, prints)
     ]
 

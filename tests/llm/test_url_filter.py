@@ -2,18 +2,18 @@
 
 import math
 import random
+import re
 from collections import Counter, defaultdict
 
 import pytest
 
-from probelake.llm import url_filter
 from probelake.llm.url_filter import SITE_RULES, Rule, apply_rules, filter_urls, gram_log_ratios
 from probelake.runtime import literal_frame
 from tests.comparing import bag, rows_of
 from tests.llm.corpus import physical_plan
 
 RULED = {
-    "https://WWW.Example.ORG/en/12?x=/#y": ("www.example.org", "/en/12", "example.org/en/1", "block"),
+    "https://M.Example.ORG/en/12?x=/#y": ("m.example.org", "/en/12", "example.org/en/1", "block"),
     "https://example.org/es/": ("example.org", "/es/", "example.org/es/", "block"),
     "https://notexample.org/es/": ("notexample.org", "/es/", "org/", "allow"),
     "https://example.org/ES/\n": ("example.org", "/ES/\n", "org/", "allow"),
@@ -89,19 +89,17 @@ def test_unruled_urls_are_judged_like_the_ruled_ones_they_resemble_by_either_joi
     assert bag(filter_urls(table, rules, max_broadcast_grams=0)) == bag(judged)
 
 
-def test_odd_urls_each_get_a_verdict_and_no_step_runs_python(spark, monkeypatch):
-    plans, stored = [], url_filter.tables.stored
-    monkeypatch.setattr(
-        url_filter.tables, "stored", lambda rows, name: plans.append(physical_plan(rows)) or stored(rows, name)
-    )
+def test_odd_urls_each_get_a_verdict_and_no_step_runs_python(spark, stored_plans):
     urls = [*RULED, *RULED, "http://long.example/" + "é/" * 20_000]
     clashing = dict.fromkeys(["verdict", "Host", "log_ratio", "address", "gram"], "clash")
     judged = filter_urls(pages(spark, urls, **clashing), SITE_RULES)
     assert bag(judged.select("url", "address")) == bag((url, "clash") for url in urls)
     verdicts = set(rows_of(judged.select("url", "verdict")))
     assert len(verdicts) == len(set(urls))
-    assert {(url, verdict or "block") for url, (host, *_, verdict) in RULED.items() if verdict or not host} < verdicts
-    assert not any(word in plan for plan in plans for word in ("Python", "Arrow", "Pandas"))
+    for url, (host, *_, verdict) in RULED.items():
+        if verdict or not host:
+            assert (url, verdict or "block") in verdicts
+    assert not re.search("Python|Arrow|Pandas", "".join([*stored_plans, physical_plan(judged)]))
 
 
 def test_without_training_urls_everything_ties_and_is_allowed(spark):
