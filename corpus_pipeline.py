@@ -1,7 +1,8 @@
 """From raw documents to training tokens: filter, deduplicate, redact, mix and encode.
 
 Each stage takes ``(spark, docs, sf_dir)``. Its result is written as Parquet to the shared scratch
-space and read back as the next stage's documents, so a lost executor never repeats an earlier stage.
+space and read back as the next stage's documents, so a lost executor never repeats an earlier
+stage.
 """
 
 from pyspark.sql import DataFrame, SparkSession
