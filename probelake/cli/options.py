@@ -81,7 +81,7 @@ _OPTIONS = {
     "last-day": {"type": date.fromisoformat, "help": "last day, as yyyy-MM-dd"},
     "run-date": {"type": date.fromisoformat, "help": "default: today in UTC"},
     "application": {"help": "the app as its measurements name it"},
-    "ignore-missing-files": {"action": "store_true", "help": "exit with 0 though files are missing"},
+    "ignore-missing-files": {"action": "store_true", "help": "exit with 0 despite missing files"},
     "register": {"help": "folder that records which files hold each line, for purges"},
     "withdrawn": {"help": "Parquet table with the object_key of each withdrawn file"},
     "legacy": {"help": "Parquet folder of the lake that earlier jobs wrote"},

@@ -53,7 +53,8 @@ def count_documents(
 
 def number_documents(counted: DataFrame) -> DataFrame:
     """The second half of ``to_documents``: a row per ``copy``, with its ``doc_id``."""
-    return expand_copies(counted).withColumn("doc_id", F.concat_ws("-", "date", "fingerprint", "copy"))
+    doc_id = F.concat_ws("-", "date", "fingerprint", "copy")
+    return expand_copies(counted).withColumn("doc_id", doc_id)
 
 
 def to_documents(

@@ -104,7 +104,8 @@ def for_merging(parsed: DataFrame) -> DataFrame:
 
 def as_delivered(measurements: DataFrame, sources: Sequence[SourceSpec], *more: str) -> DataFrame:
     """The columns that a load which keeps repeats stores: the values and their origin."""
-    return measurements.select(*LAKE_COLUMNS, *extra_columns(sources), *LINE_KEY, "upload_day", *more)
+    values = [*LAKE_COLUMNS, *extra_columns(sources)]
+    return measurements.select(*values, *LINE_KEY, "upload_day", *more)
 
 
 def distinct_measurements(measurements: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
@@ -114,7 +115,8 @@ def distinct_measurements(measurements: DataFrame, extra: Sequence[str] = ()) ->
     folds a line's copies on each task before anything is shuffled.
     """
     return (
-        measurements.groupBy("test_folder", F.unhex("doc_id").alias("doc_id"), *LAKE_COLUMNS, *extra)
+        measurements.groupBy("test_folder", line_hash(), *LAKE_COLUMNS, *extra)
         .agg(F.min("upload_day").alias("first_upload_day"))
-        .withColumn("doc_id", F.lower(F.hex("doc_id")))
+        .withColumn("doc_id", F.lower(F.hex("line_hash")))
+        .drop("line_hash")
     )

@@ -96,7 +96,7 @@ def files_of_days(
 
 
 class CataloguedDay(NamedTuple):
-    """An upload day's files in short. The checksum changes if any is added, removed or rewritten."""
+    """An upload day's files in short. The checksum changes if any comes, goes or changes."""
 
     upload_day: date
     size: int
@@ -155,8 +155,8 @@ def backfill_days(
     """Merge the catalogued uploads of a range of days into the lake, and count the faulty files.
 
     The days are taken in order, in steps of about ``step_bytes`` that each scan all sources once
-    and are committed on their own. Any step size gives the same lake. With ``progress``, a later run
-    skips the days of steps that finished without a fault, unless their files have changed.
+    and are committed on their own. Any step size gives the same lake. With ``progress``, a later
+    run skips the days of steps that finished without a fault, unless their files have changed.
     """
     files = files_of_days(catalog, first_day, last_day, sources)
     pending = _catalogued_days(files) - (progress.finished() if progress else set())

@@ -71,7 +71,7 @@ class DailyDashboard:
         self.table.recover()
         with cached(recounted):
             both = self.table.read_near(recounted).unionByName(recounted, allowMissingColumns=True)
-            # A delivery only adds lines, so of a stored and a recounted number the greater is right.
+            # Deliveries only add lines, so the greater of a stored and a new count is right.
             greatest = [F.max(name).alias(name) for name in _COUNTERS]
             self.table.replace_partitions(
                 self.table.partitions_of(recounted),

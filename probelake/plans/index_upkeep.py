@@ -99,7 +99,7 @@ class _Comparison:
 
         Those that arrived first stay, then those whose ids a load would send again.
         """
-        too_many = self.differences.where("in_index > in_lake").withColumnRenamed("in_lake", "quota")
+        too_many = self.differences.withColumnRenamed("in_lake", "quota").where("in_index > quota")
         wanted = self.from_loads.select(*DOCUMENT_KEY, F.lit(True).alias("wanted"))
         candidates = salted_lookup(self.placed, too_many, ["value"], ["doc_id"])
         unnumbered = F.when(F.col("wanted"), 2 << 61).otherwise(3 << 61) + _scattered(61)
@@ -111,7 +111,7 @@ class _Comparison:
 
 
 def missing_documents(rows: DataFrame, index: IndexFolder) -> DataFrame:
-    """The documents of dated lake rows that the index lacks, going by their values, not their ids."""
+    """The documents of dated lake rows that the index lacks, going by values and not by ids."""
     return _Comparison(rows, index).missing()
 
 

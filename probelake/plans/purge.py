@@ -72,8 +72,8 @@ def withdrawn_files_purge(spark: SparkSession, data_dir: str) -> DataFrame:
     lines, quarantine = app_lines(spark, data_dir), Quarantine(spark, f"{root}/quarantine")
     merge_delivery(lines, lake, quarantine, index=index, register=register)
     dashboard.start_from(lake.read())
-    before = dashboard.read().select(*DAY_PARTITION, F.col("measurements").alias("measurements_before"))
-    before = materialize(before, "counts-before")
+    shown = dashboard.read().withColumnRenamed("measurements", "measurements_before")
+    before = materialize(shown.select(*DAY_PARTITION, "measurements_before"), "counts-before")
 
     listing = read_table(spark, data_dir, "object_listing")
     unlisted = lines.select("object_key").subtract(listing.select("object_key"))

@@ -43,8 +43,8 @@ def salvage(
     if FILE_COLUMN not in lake.columns:
         raise ValueError(f"the lake does not declare the column {FILE_COLUMN}")
     spark = bucket.spark
-    uploads = listings.where(is_upload(sources)).groupBy("object_key").agg(F.max("size").alias("size"))
-    files = materialize(bucket.entries(uploads), "salvaged-files")
+    uploads = listings.where(is_upload(sources)).groupBy("object_key")
+    files = materialize(bucket.entries(uploads.agg(F.max("size").alias("size"))), "salvaged-files")
     dated = files.withColumn("day", key_day(F.col("object_key"))).dropna(subset="day")
     load = [Uploads(*row) for row in dated.groupBy("test_folder").agg(*span("day")).collect()]
 

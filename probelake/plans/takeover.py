@@ -24,7 +24,7 @@ def adopt(legacy_rows: DataFrame, lake: Lake) -> None:
 
 
 def takeover_status(lake: Lake, index: IndexFolder, first_daily_upload: date) -> DataFrame:
-    """Every lake row with the job that it was ``loaded_by``, and the index's number of documents."""
+    """Every lake row with the job that it was ``loaded_by``, and the size of the index."""
     loaded_by = (
         F.when(F.col("test_folder").isNull(), "legacy")
         .when(F.col("upload_day") >= first_daily_upload, "daily")

@@ -51,18 +51,16 @@ def upgrade_mapping(
     reread = materialize(reread.select(*LINE_KEY, F.struct(*values).alias("new")), "reread-lines")
     days = distinct_values(reread, "new.date")
     found = F.col("new").isNotNull()
-    differs = found & (F.col("new") != F.struct(*values))
+    updates = {
+        "mapping_version": F.when(found, target),
+        "changed_in_version": F.when(F.col("new") != F.struct(*values), target),
+        **{name: F.when(found, F.col(f"new.{name}")) for name in values},
+    }
     rows = (
         lake.read_days(days)
         .where(outdated)
         .join(reread, list(LINE_KEY), "left")
-        .withColumns(
-            {
-                "mapping_version": F.when(found, target).otherwise(F.col("mapping_version")),
-                "changed_in_version": F.when(differs, target).otherwise(F.col("changed_in_version")),
-                **{name: F.when(found, F.col(f"new.{name}")).otherwise(F.col(name)) for name in values},
-            }
-        )
+        .withColumns({name: update.otherwise(F.col(name)) for name, update in updates.items()})
     )
     rows = materialize(rows.drop("new"), "upgraded-rows")
     if not rows.isEmpty():

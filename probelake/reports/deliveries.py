@@ -198,7 +198,8 @@ def unlisted_files(lines: DataFrame, listing: DataFrame) -> DataFrame:
     )
     copies = materialize(copies, "lines-per-file")
     listed, unlisted = (
-        salted_lookup(copies, listing, ["object_key"], ["line_hash"], how) for how in ("semi", "anti")
+        salted_lookup(copies, listing, ["object_key"], ["line_hash"], how)
+        for how in ("semi", "anti")
     )
     return (
         salted_lookup(unlisted, listed.groupBy(*line).count(), line, ["object_key"], "left")

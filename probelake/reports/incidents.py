@@ -57,14 +57,14 @@ def _episodes_in(series: DataFrame, max_gap_days: int, min_bad_days: int) -> Dat
 
 
 def _with_onsets(network_days: DataFrame) -> DataFrame:
-    """Add to a network's bad days the ``onset`` of their stretch: its first_bad and last_clear day."""
+    """Add to a network's bad days the ``onset`` of their stretch: first_bad and last_clear."""
     timeline, bad = Window.partitionBy(*SERIES, NETWORK).orderBy("date"), mostly_blocked()
     was_bad, seen_before = F.lag(bad).over(timeline), F.lag("date").over(timeline)
     continues = was_bad & (F.datediff("date", seen_before) <= MAX_UNSEEN_DAYS)
-    opening = F.struct(F.col("date").alias("first_bad"), F.when(~was_bad, seen_before).alias("last_clear"))
-    return network_days.withColumn(
-        "opening", F.when(bad & ~continues.eqNullSafe(True), opening)
-    ).withColumn("onset", F.when(bad, F.last("opening", ignorenulls=True).over(timeline)))
+    last_clear = F.when(~was_bad, seen_before).alias("last_clear")
+    onset = F.struct(F.col("date").alias("first_bad"), last_clear)
+    marked = network_days.withColumn("onset", F.when(bad & ~continues.eqNullSafe(True), onset))
+    return marked.withColumn("onset", F.when(bad, F.last("onset", ignorenulls=True).over(timeline)))
 
 
 def rollouts(rows: DataFrame, max_gap_days: int = 3, min_bad_days: int = 2) -> DataFrame:

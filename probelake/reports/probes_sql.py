@@ -85,8 +85,8 @@ GROUP BY ALL
 WEBSITE_BLOCKING = f"""
 WITH {LINES},
 tests AS (
-    SELECT DISTINCT line, lower(regexp_extract(j ->> '$.input', '://([^/:?#]*)', 1)) AS site, country,
-        CAST(date_trunc('month', date) AS DATE) AS month, {BLOCKED} AS is_blocked
+    SELECT DISTINCT line, lower(regexp_extract(j ->> '$.input', '://([^/:?#]*)', 1)) AS site,
+        country, CAST(date_trunc('month', date) AS DATE) AS month, {BLOCKED} AS is_blocked
     FROM mapped WHERE test_folder = 'webconnectivity' AND date IS NOT NULL
 ),
 cells AS (

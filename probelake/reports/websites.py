@@ -30,7 +30,8 @@ def site_verdicts(lines: DataFrame) -> DataFrame:
     )
     return (
         valid_measurements(lines, [WEB_CONNECTIVITY])
-        .select(line_hash(), site, "country", month_of().alias("month"), is_blocked().alias("failed"))
+        .withColumns({"month": month_of(), "failed": is_blocked()})
+        .select(line_hash(), site, "country", "month", "failed")
         .where((F.col("site") != "") & F.col("country").isNotNull())
         .distinct()
         .groupBy("site", "country", "month")

@@ -132,7 +132,7 @@ class GzipFiles(Archive):
         return lines.withColumn("line", F.col("line").cast("string"))
 
     def salvaging(self, folder: str) -> Self:
-        """A reader that records faults in a new folder below its ``fault_dir``, or else ``folder``."""
+        """A reader that records faults in a new folder below its ``fault_dir`` or ``folder``."""
         run = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
         return replace(self, fault_dir=f"{self.fault_dir or folder}/{run}")
 
@@ -227,7 +227,7 @@ class Bucket:
         return self.entries(listing.where(is_upload & parent_folder(key).isin(list(folders))))
 
     def uploads_of_day(self, day: date, folders: Sequence[str]) -> DataFrame:
-        """The ``entries`` of one day's finished uploads. The folders of other tests stay unlisted."""
+        """The ``entries`` of one day's finished uploads. Other tests' folders stay unlisted."""
         countries = self._down_to_countries(day, day).where(F.col("size").isNull())
         tests = F.array(*[F.concat("object_key", F.lit(f"/{folder}")) for folder in folders])
         wanted = countries.withColumn("object_key", F.explode(tests))

@@ -115,7 +115,8 @@ class BulkFiles:
 
             current, waiting, size = None, [], 0
             for batch in batches:
-                for name, request in zip(*(c.to_numpy(zero_copy_only=False) for c in batch.columns)):
+                columns = (column.to_numpy(zero_copy_only=False) for column in batch.columns)
+                for name, request in zip(*columns):
                     length = len(request.encode()) + 1
                     if waiting and (name != current or size + length > budget):
                         yield file_of(current, waiting)

@@ -191,7 +191,7 @@ class Lake:
         return self.from_stored(stored).where(F.col("application") == application)
 
     def open_for_writing(self) -> None:
-        """Finish an overwrite that was stopped, and note new columns so that no rewrite drops them."""
+        """Finish a stopped overwrite, and note new columns so that no rewrite drops them."""
         self.table.recover()
         if set(self.extra) - set(self._noted):
             write_note(self.table.spark, self._columns_note, "\n".join(self.extra))
@@ -253,7 +253,9 @@ class Lake:
     def _days_of(self, load: Sequence[Uploads]) -> list[date | None]:
         """The dates that any attempt at a load has written to, or is about to."""
         years = {
-            str(year) for part in load for year in range(part.first_day.year, part.last_day.year + 1)
+            str(year)
+            for part in load
+            for year in range(part.first_day.year, part.last_day.year + 1)
         }
         return distinct_values(self._loads.read(years).where(_taken_from(load)), "date")
 

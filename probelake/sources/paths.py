@@ -44,7 +44,7 @@ def hadoop_settings(spark: SparkSession, prefixes: Iterable[str]) -> dict[str, s
 
 
 def takes_unicode_names(spark: SparkSession, path: str) -> bool:
-    """Whether folders below a path can have any letters. On local disks the JVM's locale decides."""
+    """Whether folders below a path can have any letters. On local disks the locale decides."""
     encoding = getattr(spark._jvm, "java.lang.System").getProperty("sun.jnu.encoding")
     return encoding == "UTF-8" or not qualified(spark, path).startswith(("file:", "viewfs:"))
 

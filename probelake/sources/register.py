@@ -33,7 +33,7 @@ class CopyRegister:
 
     def add(self, valid_lines: DataFrame) -> None:
         """Note the files of parsed lines. Noting them again changes nothing."""
-        with cached(valid_lines.select(*_COPY).distinct().withColumn("month", month_of())) as copies:
+        with cached(valid_lines.select(*_COPY, month_of().alias("month")).distinct()) as copies:
             self.copies.insert_missing(copies, ["object_key", *LINE_KEY], "date")
 
     def withdraw(self, keys: DataFrame) -> DataFrame:
@@ -48,10 +48,12 @@ class CopyRegister:
         )
 
         def in_files(copies: DataFrame, table: DataFrame, how: str) -> DataFrame:
-            chosen = salted_lookup(copies, table.select("object_key"), ["object_key"], ["doc_id"], how)
+            named = table.select("object_key")
+            chosen = salted_lookup(copies, named, ["object_key"], ["doc_id"], how)
             return chosen.select(*LINE_KEY, "date").distinct()
 
-        of_days = self.copies.read().where(one_of("upload_day", distinct_values(files, "upload_day")))
+        upload_days = distinct_values(files, "upload_day")
+        of_days = self.copies.read().where(one_of("upload_day", upload_days))
         touched = materialize(in_files(of_days, files, "semi"), "withdrawn-lines")
         near = self.copies.candidates(touched.withColumn("month", month_of()), LINE_KEY, "date")
         elsewhere = in_files(near, self.withdrawn.read(), "anti").withColumn("spared", F.lit(True))

@@ -49,7 +49,9 @@ class NetworkBoard:
         self.checkpoint_dir = f"{path}/checkpoint"
         self._bucket, self._max_files = bucket_of(_KEY, buckets), buckets + max_files
         columns = {**dict.fromkeys(_KEY, "string"), **dict.fromkeys(_TIMES, "timestamp")}
-        self.table = PartitionedTable(spark, f"{path}/cells", {**columns, "bucket": "int"}, ["bucket"])
+        self.table = PartitionedTable(
+            spark, f"{path}/cells", {**columns, "bucket": "int"}, ["bucket"]
+        )
 
     def _current(self) -> DataFrame:
         return self.table.read().groupBy(*_KEY).agg(*[F.max(name).alias(name) for name in _TIMES])
@@ -69,7 +71,8 @@ class NetworkBoard:
 
     def read(self) -> DataFrame:
         """The board as it stands, with the ``state`` of each cell; blocked wins ties."""
-        state = F.when(F.col("last_blocked") == F.col("last_seen"), "blocked").otherwise("accessible")
+        blocked_last = F.col("last_blocked") == F.col("last_seen")
+        state = F.when(blocked_last, "blocked").otherwise("accessible")
         return self._current().select(*_KEY, state.alias("state"), *_TIMES)
 
 

@@ -65,7 +65,9 @@ class LiveCatalog:
         self.checkpoint_dir = f"{state_dir}/checkpoint"
         self._state_note = f"{state_dir}/_state"
         spark, by_day = catalog.spark, ["upload_day"]
-        self.keys = PartitionedTable(spark, f"{state_dir}/keys", {**ENTRY, "upload_day": "date"}, by_day)
+        self.keys = PartitionedTable(
+            spark, f"{state_dir}/keys", {**ENTRY, "upload_day": "date"}, by_day
+        )
         self.totals = PartitionedTable(spark, f"{state_dir}/totals", _DAILY_TOTAL, by_day)
 
     def take(self, entries: DataFrame) -> None:

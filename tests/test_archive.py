@@ -112,7 +112,9 @@ def test_a_file_that_is_cut_anywhere_yields_all_its_whole_lines(chunk_bytes):
 
 def test_a_day_is_listed_with_hidden_names_and_without_opening_other_tests(spark, tmp_path):
     names = ["a.jsonl.gz", "_b.jsonl.gz", ".c.jsonl.gz"]
-    rows = [row for name in names for row in upload("2024-02-29", ["x"], name=name, hour_folder="_1")]
+    rows = [
+        row for name in names for row in upload("2024-02-29", ["x"], name=name, hour_folder="_1")
+    ]
     bucket = Bucket(spark, write_files(tmp_path, rows))
     # A link to itself fails any attempt to list it.
     other = tmp_path / "raw/20240229/_1/XA/webconnectivity"
@@ -177,8 +179,14 @@ PROVIDER = "aws.credentials.provider"
     ("settings", "expected"),
     [
         ({"connection.ssl.enabled": "false"}, {"scheme": "http"}),
-        ({"endpoint": "http://s.example:9000"}, {"scheme": "http", "endpoint_override": "s.example:9000"}),
-        ({"endpoint": "s.example", "path.style.access": "true"}, {"force_virtual_addressing": False}),
+        (
+            {"endpoint": "http://s.example:9000"},
+            {"scheme": "http", "endpoint_override": "s.example:9000"},
+        ),
+        (
+            {"endpoint": "s.example", "path.style.access": "true"},
+            {"force_virtual_addressing": False},
+        ),
         ({"path.style.access": "true"}, {"endpoint_override": "s3.us-east-1.amazonaws.com"}),
         ({"endpoint.region": "a", "bucket.archive.endpoint.region": "b"}, {"region": "b"}),
         ({"endpoint.region": "a", "bucket.other.endpoint.region": "b"}, {"region": "a"}),
@@ -188,7 +196,9 @@ PROVIDER = "aws.credentials.provider"
     ],
 )
 def test_each_storage_setting_reaches_the_tasks_client(settings, expected):
-    options = arrow_options({f"fs.s3a.{name}": value for name, value in settings.items()}, "archive")
+    options = arrow_options(
+        {f"fs.s3a.{name}": value for name, value in settings.items()}, "archive"
+    )
     assert options.items() >= expected.items()
 
 

@@ -33,7 +33,9 @@ def test_bad_days_three_days_apart_are_an_episode_and_four_apart_are_not(spark):
 
 def test_exactly_four_fifths_of_the_networks_are_nationwide(spark):
     records = [
-        (blocked if state == "x" else measurement)(country=states, autonomous_system_number=f"AS{n}")
+        (blocked if state == "x" else measurement)(
+            country=states, autonomous_system_number=f"AS{n}"
+        )
         for states in ("xxxx.", "xxx.", "x.", "x", "..")
         for n, state in enumerate(states, 1)
     ]
@@ -63,7 +65,9 @@ def test_a_silence_takes_three_days_and_28_rows_in_the_fortnight_before(spark):
         "one too early": [1, *[15] * 27, 19],
         "too short": [*[15] * 28, 18],
     }
-    records = [measurement(f"2024-03-{day:02}", country=name) for name in days for day in days[name]]
+    records = [
+        measurement(f"2024-03-{day:02}", country=name) for name in days for day in days[name]
+    ]
     assert rows_of(incidents.silences(frame(spark, "lake_rows", records))) == [
         ("enough", date(2024, 3, 16), date(2024, 3, 18), 3, 28, 1)
     ]

@@ -145,7 +145,9 @@ def test_upgrade_and_purge_follow_a_merge(spark, tmp_path, run):
 def test_an_adopted_lake_is_salvaged_into(spark, tmp_path, run):
     frame(spark, "lake_rows", [measurement(), {}]).write.parquet(f"{tmp_path}/old")
     assert run("adopt --legacy @old --lake @lake --layout date") == 0
-    assert run("salvage --bucket @bucket --years 2024 --lake @lake --quarantine @q --output @files") == 0
+    assert run(
+        "salvage --bucket @bucket --years 2024 --lake @lake --quarantine @q --output @files"
+    ) == 0
     assert bag(spark.read.parquet(f"{tmp_path}/files").select("loaded")) == bag([(2,), (1,)])
     assert Lake(spark, tmp_path / "lake").read().count() == 4
 

@@ -128,7 +128,9 @@ def test_a_repair_keeps_the_earliest_copies_and_is_done_after_one_run(spark, tmp
 
 @pytest.mark.parametrize("imported", [[], [document(1, measurement())]])
 def test_a_load_after_a_repair_adds_nothing(spark, tmp_path, imported):
-    index, quarantine = stored(spark, tmp_path / "index", *imported), IndexFolder(spark, tmp_path / "q")
+    index, quarantine = stored(
+        spark, tmp_path / "index", *imported
+    ), IndexFolder(spark, tmp_path / "q")
     for copies in (2, 4, 3):
         rows = frame(spark, "lake_rows", [measurement()] * copies + [blocked()])
         index_upkeep.repair(rows, index)

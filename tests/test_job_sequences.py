@@ -88,7 +88,9 @@ def test_a_daily_load_and_a_merge_of_the_same_files_double_nothing(
     assert_index_equals_lake(index, lake)
 
 
-def test_a_stop_in_the_middle_of_an_overwrite_loses_no_other_loads_rows(spark, tmp_path, monkeypatch):
+def test_a_stop_in_the_middle_of_an_overwrite_loses_no_other_loads_rows(
+    spark, tmp_path, monkeypatch
+):
     rows = upload("2024-03-01", [line(probe_asn="own")])
     rows += upload("2024-03-01", [line(probe_asn="other")], "telegram")
     catalog, lake = catalogued(spark, tmp_path, rows), Lake(spark, tmp_path / "lake")
@@ -146,7 +148,9 @@ def test_a_range_is_merged_in_steps_and_a_rerun_skips_the_finished_ones(
 
     def run() -> dict:
         span = date(2024, 3, 1), date(2024, 3, 3)
-        return backfill.backfill_days(catalog, lake, quarantine, *span, progress=progress, step_bytes=20)
+        return backfill.backfill_days(
+            catalog, lake, quarantine, *span, progress=progress, step_bytes=20
+        )
 
     record = progress.record
     with monkeypatch.context() as patch, pytest.raises(Stopped):
@@ -159,9 +163,13 @@ def test_a_range_is_merged_in_steps_and_a_rerun_skips_the_finished_ones(
     assert lake.read().where("first_upload_day = '2024-03-01'").count() == 2
 
 
-def test_salvage_goes_by_content_not_by_name_and_can_be_repeated(spark, tmp_path, bucket, quarantine):
+def test_salvage_goes_by_content_not_by_name_and_can_be_repeated(
+    spark, tmp_path, bucket, quarantine
+):
     texts = [line(), "", "null", line()]
-    whole, cut = (upload("2024-03-01", texts, name=name) for name in ("a.jsonl.gz.tmp", "b.jsonl.gz"))
+    whole, cut = (
+        upload("2024-03-01", texts, name=name) for name in ("a.jsonl.gz.tmp", "b.jsonl.gz")
+    )
     write_files(tmp_path / "bucket", whole + cut)
     cut_off(tmp_path / "bucket" / key_of(cut[0]))
     keys = [key_of(whole[0]), key_of(cut[0]), "raw/no day/00/XA/signal/c.jsonl.gz"]
@@ -183,7 +191,9 @@ def test_a_line_is_purged_with_its_last_file_even_across_requests_and_stops(
     second, third = upload("2024-03-02", [shared]), upload("2024-03-03", [other_day])
     lake, register = Lake(spark, tmp_path / "lake", BY_DATE), CopyRegister(spark, tmp_path)
     dashboard = DailyDashboard(spark, str(tmp_path / "dashboard"))
-    merge_delivery(lines_frame(spark, first + second + third), lake, quarantine, APPS, index, register)
+    merge_delivery(
+        lines_frame(spark, first + second + third), lake, quarantine, APPS, index, register
+    )
     dashboard.start_from(lake.read().where("date < '2024-03-01'"))
     dashboard.fold_in(lines_frame(spark, second))
 
@@ -210,11 +220,15 @@ def test_an_upgrade_keeps_ids_and_other_apps_files_and_survives_a_stop(
     results = {"telegram_http_blocking": True, "registration_server_status": "ok"}
     rows = upload("2024-03-01", [line(test_keys=results)])
     for app in ("telegram", "whatsapp"):
-        rows += upload("2024-03-01", [line(test_name=app, test_keys=results), line(test_name=app)], app)
+        rows += upload(
+            "2024-03-01", [line(test_name=app, test_keys=results), line(test_name=app)], app
+        )
     lines, extra = lines_frame(spark, rows), extra_columns(SECOND_VERSION)
     merge_delivery(lines, Lake(spark, tmp_path / "lake"), quarantine, index=index)
     ids = bag(index.read().select("doc_id"))
-    signal_files = {file for file in data_files(tmp_path) if file.parent.name == "application=signal"}
+    signal_files = {
+        file for file in data_files(tmp_path) if file.parent.name == "application=signal"
+    }
 
     lake = Lake(spark, tmp_path / "lake", extra=extra)
     with monkeypatch.context() as patch, pytest.raises(Stopped):
@@ -228,7 +242,8 @@ def test_an_upgrade_keeps_ids_and_other_apps_files_and_survives_a_stop(
     assert bag(index.read().select("doc_id")) == ids
     reopened = Lake(spark, tmp_path / "lake")
     assert_index_equals_lake(index, reopened, [*LAKE_COLUMNS, *extra])
-    assert bag(reopened.read().select("dns_blocking", *extra, "mapping_version", "changed_in_version")) == {
+    shown = ["dns_blocking", *extra, "mapping_version", "changed_in_version"]
+    assert bag(reopened.read().select(shown)) == {
         (None, "true", None, 2, 2): 1,
         (None, None, "ok", 2, 2): 1,
         (None, None, None, 2, None): 2,

@@ -205,7 +205,9 @@ def test_planted_incidents_get_their_causes(spark):
 def test_a_bare_flag_everywhere_is_an_outage_and_a_dns_flag_in_one_country_is_not(spark):
     countries = ["XA", "XB", "XC", "XD", "XE"]
     records = [measurement(country=country, tcp_blocking="true") for country in countries]
-    records += [measurement("2024-04-01", country=country, status="blocked") for country in countries]
+    records += [
+        measurement("2024-04-01", country=country, status="blocked") for country in countries
+    ]
     records += [measurement("2024-05-01", dns_blocking="true")]
     bursts = attribution.attribute_bursts(frame(spark, "lake_rows", records * 3))
     assert bag(bursts.select("cause")) == {("service_outage",): 10, ("deliberate_blocking",): 1}

@@ -164,7 +164,9 @@ def test_ingest_reads_each_listed_file_once_whatever_its_age_or_name(spark, tmp_
     def catch_up(rows):
         listing = frame(spark, "object_listing", list(map(listed, set(map(key_of, rows)))))
         listing.write.mode("append").parquet(str(inbox))
-        uploads = bucket.uploads_in(stream_table(spark, tmp_path, "object_listing"), ["signal", "telegram"])
+        uploads = bucket.uploads_in(
+            stream_table(spark, tmp_path, "object_listing"), ["signal", "telegram"]
+        )
         ingest.follow(GzipFiles().stream_lines(uploads)).awaitTermination()
 
     catch_up(first)
