@@ -12,7 +12,7 @@ from probelake.runtime import scratch_folder
 from probelake.schema import LAKE_COLUMNS, LINE_KEY
 from probelake.sources.archive import Archive, GzipFiles, LineTable
 from probelake.sources.catalog import BUCKET_URI, CATALOG_YEARS, Catalog
-from probelake.sources.datasets import app_lines, read_table
+from probelake.sources.datasets import read_table, uploaded_lines
 from probelake.sources.lake import BY_MONTH, Lake
 from probelake.sources.quarantine import Quarantine
 from probelake.sources.register import CopyRegister
@@ -68,6 +68,6 @@ def catalog_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
         catalog,
         lake,
         Quarantine(spark, f"{root}/quarantine"),
-        archive=LineTable(app_lines(spark, data_dir)),
+        archive=LineTable(uploaded_lines(read_table(spark, data_dir, "raw_lines"))),
     )
     return lake.read().select(*LINE_KEY, "first_upload_day", *LAKE_COLUMNS)
