@@ -30,12 +30,15 @@ def as_list(values: pa.Array) -> list:
     return values.to_numpy(zero_copy_only=False).tolist()
 
 
-def slices_by_size(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
-    """Cut a batch into runs of rows that hold about ``WORKING_BYTES`` in a column without nulls."""
-    lengths = pc.binary_length(batch[column]).to_numpy()
-    _, firsts = np.unique((np.cumsum(lengths) - lengths) // WORKING_BYTES, return_index=True)
-    for first, end in pairwise([*firsts, len(batch)]):
-        yield batch.slice(first, end - first)
+def slices_by_size(
+    batches: Iterable[pa.RecordBatch], row_bytes: Callable[[pa.RecordBatch], pa.Array]
+) -> Iterator[pa.RecordBatch]:
+    """Cut batches into runs of rows that take about ``WORKING_BYTES``."""
+    for batch in batches:
+        sizes = row_bytes(batch).fill_null(0).to_numpy()
+        _, firsts = np.unique((np.cumsum(sizes) - sizes) // WORKING_BYTES, return_index=True)
+        for first, end in pairwise([*firsts, len(batch)]):
+            yield batch.slice(first, end - first)
 
 
 def groups_by_size[T](items: Iterable[T], size_of: Callable[[T], int]) -> Iterator[list[T]]:

@@ -1,26 +1,30 @@
 """Byte-level BPE through a table of distinct words, and decoding through a table of pieces.
 
-Spark splits texts into words and counts them, and the tokenizer sees each distinct word once. The ids
-then go back to the words' positions along two paths. Frequent words, which would be hot keys, are
-joined by a broadcast of bounded size. All other words, however many, are joined by a shuffle, and
-reach their document as one list in order of position. Decoding joins ids with the vocabulary.
+Spark splits texts into words and counts them, and the tokenizer sees each distinct word once. The
+ids then go back to the words' positions along two paths. Frequent words, which would be hot keys,
+are looked up in a broadcast part of the table whose size is bounded. All other words, however many,
+are joined by a shuffle and reach their document as one list in order of position. Texts are never
+shuffled: a document travels as the compressed places of its words in the broadcast part.
 
-A broadcast join keeps the rows of a document together and in order. So the rows for single words and
-ids are put together again in the task that made them, and never shuffled.
+Decoding joins ids with the table of pieces, once per distinct id in each block of documents.
 """
 
 import re
+import zlib
 from collections.abc import Iterable, Iterator, Sequence
+from functools import reduce
+from operator import or_
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import pre_tokenizers
 
 from probelake.llm import tables
-from probelake.llm.batches import as_list, concatenate_runs, groups_by_size
+from probelake.llm.batches import as_list, concatenate_runs, slices_by_size
 from probelake.llm.columns import document_key, text_or_empty
 from probelake.llm.vocabulary import Vocabulary, tokenizer_file, unpack_ids
 from probelake.runtime import literal_frame
@@ -30,8 +34,8 @@ MAX_PIECES = 1 << 20
 
 # Unicode's white space.
 _SPACE = r"\x09-\x0D\x20\x85\xA0\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"
-# Cuts only where the byte-level pre-tokenizer cuts too, and leaves any further cuts to it. That is so
-# around apostrophes, and around characters that are newer than the JVM's Unicode tables (Cn).
+# Cuts only where the byte-level pre-tokenizer cuts too, and leaves any further cuts to it. That is
+# so around apostrophes, and around characters that are newer than the JVM's Unicode tables (Cn).
 _WORD = "|".join(
     (
         r" ?\p{L}++(?!\p{Cn})",
@@ -42,6 +46,7 @@ _WORD = "|".join(
     )
 )
 _ROW_OVERHEAD_BYTES = 48
+_BYTES_PER_WORD = 8
 
 
 def _added_tokens(vocabulary: Vocabulary) -> list[str]:
@@ -72,7 +77,15 @@ def split_words(text: Column, added_tokens: Sequence[str] = ()) -> Column:
     around_added = F.transform(
         stretches, lambda s: F.when(s.isin(*added_tokens), F.array(s)).otherwise(words_of(s))
     )
-    return F.when(text.rlike(added), F.flatten(around_added)).otherwise(words_of(text))
+    openings = {token[:2] for token in added_tokens}
+    may_have_added = reduce(or_, map(text.contains, sorted(openings)))
+    return F.when(may_have_added, F.flatten(around_added)).otherwise(words_of(text))
+
+
+def _split(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Each document's ``key`` and ``words``."""
+    keyed = docs.select(document_key().alias("key"), text_or_empty().alias("text"))
+    return keyed.select("key", split_words(F.col("text"), _added_tokens(vocabulary)).alias("words"))
 
 
 def word_table(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -83,7 +96,7 @@ def word_table(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     def ids_of(words: pa.Array) -> pa.Array:
         return pa.array(shared().encode(as_list(words)), pa.binary())
 
-    split = docs.select(split_words(text_or_empty(), _added_tokens(vocabulary)).alias("words"))
+    split = _split(docs, vocabulary)
     counts = split.select(F.explode_outer("words").alias("word")).dropna().groupBy("word").count()
     return counts.withColumn("ids", ids_of("word"))
 
@@ -100,83 +113,87 @@ def _worth_broadcasting(words: DataFrame, budget: int) -> Column:
     return F.lit(True)
 
 
-def _join_in_place(rows: DataFrame, table: DataFrame) -> DataFrame:
-    """Join each of the ``items`` of a row with the ``value`` that a small table has for that ``item``.
+def _rare_word_ids(split: DataFrame, frequent: DataFrame, rare: DataFrame) -> DataFrame:
+    """Per document ``key``: the ids of its words that are not frequent, in order of position."""
+    found = (
+        split.select("key", F.posexplode_outer("words").alias("position", "word"))
+        .join(F.broadcast(frequent.select("word")), "word", "left_anti")
+        .join(rare, "word")
+    )
+    in_order = F.sort_array(F.collect_set(F.struct("position", "ids")))
+    return found.groupBy("key").agg(in_order["ids"].alias("rare"))
 
-    The result has at least one row per input row, the first of them with the input's ``head``.
-    """
-    items = rows.select("head", F.posexplode_outer("items").alias("position", "item"))
-    head = F.when(F.coalesce("position", F.lit(0)) == 0, F.col("head"))
-    return items.join(F.broadcast(table), "item", "left").select(head.alias("head"), "value")
 
+def _compressed(places: np.ndarray) -> bytes:
+    """Numbers byte plane by byte plane, which makes the small ones compress well."""
+    return zlib.compress(places.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
 
-def _regrouped(
-    batches: Iterable[pa.RecordBatch],
-) -> Iterator[tuple[pa.StructArray, pa.Array, np.ndarray]]:
-    """The result of ``_join_in_place`` by whole input rows: heads, values and the rows' bounds."""
 
-    def parts(whole: pa.RecordBatch) -> tuple[pa.StructArray, pa.Array, np.ndarray]:
-        starts = pc.indices_nonzero(whole["head"].is_valid()).to_numpy().astype(np.int32)
-        return whole["head"].take(starts), whole["value"], np.append(starts, len(whole))
+def _decompressed(data: bytes) -> np.ndarray:
+    planes = np.frombuffer(zlib.decompress(data), np.uint8).reshape(4, -1)
+    return np.frombuffer(planes.T.tobytes(), "<u4")
 
-    unfinished: list[pa.RecordBatch] = []
-    for batch in map(pa.concat_batches, groups_by_size(batches, lambda batch: batch.nbytes)):
-        starts = pc.indices_nonzero(batch["head"].is_valid())
-        if len(starts):
-            last = starts[-1].as_py()
-            yield parts(pa.concat_batches([*unfinished, batch.slice(0, last)]))
-            unfinished, batch = [], batch.slice(last)
-        unfinished.append(batch)
-    if unfinished:
-        yield parts(pa.concat_batches(unfinished))
 
+def _places_among(frequent_words: Broadcast, words: Column) -> Column:
+    """The place of each word among the frequent ones, from 1, or 0 for a rare one; compressed."""
+
+    @F.arrow_udf("binary")
+    def places_of(lists: pa.Array) -> pa.Array:
+        places = pc.index_in(lists.flatten(), frequent_words.value).fill_null(-1).to_numpy() + 1
+        ends = np.cumsum(lists.value_lengths())
+        return pa.array(map(_compressed, np.split(places, ends)[:-1]), pa.binary())
+
+    return places_of(words)
 
-def _rare_word_ids(split: DataFrame, frequent: DataFrame, rare: DataFrame) -> DataFrame:
-    """Per document ``key``: the ids of its words that are not frequent, in order of position."""
-    found = (
-        split.select("key", F.posexplode_outer("items").alias("position", "item"))
-        .join(F.broadcast(frequent.select("item")), "item", "left_anti")
-        .join(rare, "item")
-    )
-    in_order = F.sort_array(F.collect_set(F.struct("position", "value")))
-    return found.groupBy("key").agg(in_order["value"].alias("rare"))
+
+def _ids_by_position(block: pa.RecordBatch, frequent_ids: pa.Array) -> pa.Array:
+    """Each document's packed ids, from its ``places`` and the ids of its ``rare`` words."""
+    per_document = list(map(_decompressed, as_list(block["places"])))
+    places, rare_ids = np.concatenate(per_document).astype(np.int64) - 1, block["rare"].flatten()
+    if np.count_nonzero(places < 0) != len(rare_ids):
+        raise RuntimeError("the documents changed while they were being encoded")
+    places[places < 0] = len(frequent_ids) + np.arange(len(rare_ids))
+    ids = pa.concat_arrays([frequent_ids, rare_ids]).take(places)
+    return concatenate_runs(ids, np.cumsum([0, *map(len, per_document)]))
 
 
 def encode(
     docs: DataFrame, vocabulary: Vocabulary, broadcast_bytes: int = BROADCAST_BYTES
 ) -> DataFrame:
-    """Per row: ``doc_id``, the ``ids`` of its whole text, and the same as ``id_bytes`` (uint32, LE).
+    """Per row: ``doc_id``, the ``ids`` of its text, and those as little-endian uint32 ``id_bytes``.
 
-    The ids are those that the tokenizer gives the text as a whole; ``broadcast_bytes`` changes only
-    the plan. Null and empty texts have no ids. Repeated rows and null or repeated ids each get their
-    own result. Other columns are ignored.
+    The ids are what the tokenizer gives the whole text; ``broadcast_bytes`` changes only the plan.
+    Null and empty texts have no ids. Repeated rows and null or repeated ids each get their own
+    result. Other columns are ignored.
     """
     words = tables.stored(word_table(docs, vocabulary), "bpe-words")
     is_frequent = _worth_broadcasting(words, broadcast_bytes)
-    frequent, rare = (
-        words.where(side).select(F.col("word").alias("item"), F.col("ids").alias("value"))
-        for side in (is_frequent, ~is_frequent)
+    frequent, rare = words.where(is_frequent), words.where(~is_frequent)
+    split = _split(docs, vocabulary)
+    rare_ids = tables.stored(_rare_word_ids(split, frequent, rare), "bpe-rare-words")
+
+    by_count = frequent.toArrow().sort_by([("count", "descending")])
+    frequent_words, frequent_ids = (
+        docs.sparkSession.sparkContext.broadcast(by_count[name].combine_chunks())
+        for name in ("word", "ids")
     )
-    items = split_words(text_or_empty(), _added_tokens(vocabulary)).alias("items")
-    keyed = docs.select(document_key().alias("key"), "text")
-    rare_ids = tables.stored(_rare_word_ids(keyed.select("key", items), frequent, rare), "bpe-rare")
-
-    # A text without words has one row without a value, which is filled like a rare word's.
-    no_words = F.when(text_or_empty() == "", F.array(F.lit(b"")))
-    head = F.struct("key.doc_id", F.coalesce("rare", no_words).alias("rare")).alias("head")
-    positions = _join_in_place(keyed.join(rare_ids, "key", "left").select(head, items), frequent)
     id_type = vocabulary.id_type
 
     def assemble(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for heads, values, bounds in _regrouped(batches):
-            filled = pc.replace_with_mask(values, values.is_null(), heads.field("rare").flatten())
-            ids = unpack_ids(concatenate_runs(filled, bounds), id_type)
+        for block in slices_by_size(batches, lambda batch: batch["size"]):
+            ids = unpack_ids(_ids_by_position(block, frequent_ids.value), id_type)
             id_bytes = [row.values.to_numpy().astype("<u4").tobytes() for row in ids]
-            columns = [heads.field("doc_id"), ids, pa.array(id_bytes, pa.binary())]
+            columns = [block["doc_id"], ids, pa.array(id_bytes, pa.binary())]
             yield pa.record_batch(columns, ["doc_id", "ids", "id_bytes"])
 
-    doc_id_type = docs.select("doc_id").dtypes[0][1]
-    return positions.mapInArrow(assemble, f"doc_id {doc_id_type}, ids array<int>, id_bytes binary")
+    placed = split.select(
+        "key",
+        _places_among(frequent_words, F.col("words")).alias("places"),
+        (F.size("words").cast("long") * _BYTES_PER_WORD).alias("size"),
+    )
+    whole = placed.join(rare_ids, "key", "left").select("key.doc_id", "places", "size", "rare")
+    id_column = whole.select("doc_id").schema.toDDL()
+    return whole.mapInArrow(assemble, f"{id_column}, ids array<int>, id_bytes binary")
 
 
 def _byte_alphabet() -> dict[str, int]:
@@ -196,42 +213,66 @@ def piece_table(spark: SparkSession, vocabulary: Vocabulary) -> DataFrame:
         return bytes(map(alphabet.get, token)) if alphabet.keys() >= set(token) else token.encode()
 
     records = [(number, bytes_of(token)) for token, number in entries.items()]
-    return literal_frame(spark, records, {"id": "int", "piece": "binary"})
+    return literal_frame(spark, records, {"id": "long", "piece": "binary"})
 
 
-def decode(sequences: DataFrame, vocabulary: Vocabulary, ids: str = "ids") -> DataFrame:
-    """Replace the column of ``ids`` with the ``decoded`` text, special tokens included.
+def _serialized(block: pa.RecordBatch) -> bytes:
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, block.schema) as writer:
+        writer.write(block)
+    return sink.getvalue().to_pybytes()
 
-    Null and empty sequences give an empty text, null and unknown ids are skipped, and bytes that are
-    not UTF-8 become U+FFFD. Every row and all other columns stay.
+
+def _with_texts(block: pa.RecordBatch, pieces: dict[int, bytes]) -> pa.RecordBatch:
+    """Add the ``decoded`` text of each row's ``ids``, given the pieces of all that occur."""
+    places = pc.index_in(block["ids"].flatten(), pa.array([*pieces, None], pa.int64()))
+    if places.null_count:
+        raise RuntimeError("a block of ids arrived without its pieces")
+    bounds = np.append(0, np.cumsum(block["ids"].value_lengths().fill_null(0)))
+    joined = concatenate_runs(pa.array([*pieces.values(), b""]).take(places), bounds)
+    texts = [data.decode(errors="replace") for data in as_list(joined)]
+    return block.append_column("decoded", pa.array(texts, pa.string()))
+
+
+def decode(sequences: DataFrame, vocabulary: Vocabulary, keep_ids: bool = False) -> DataFrame:
+    """Add the ``decoded`` text of each row's ``ids``, special tokens included.
+
+    Null and empty sequences give an empty text, null and unknown ids are skipped, and bytes that
+    are not UTF-8 become U+FFFD. Every row and all other columns stay.
     """
-    others = sequences.drop(ids, "decoded")
-    head = F.struct(F.lit(True), *(sequences[f"`{name}`"] for name in others.columns))
-    pieces = piece_table(sequences.sparkSession, vocabulary).toDF("item", "value")
-    joined = _join_in_place(sequences.select(head.alias("head"), F.col(ids).alias("items")), pieces)
-    schema = others.withColumn("decoded", F.lit("")).schema
+    sequences = sequences.drop("decoded")
+    schema = sequences.withColumn("decoded", F.lit("")).drop(*([] if keep_ids else ["ids"])).schema
+
+    def ask_for_pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in slices_by_size(batches, lambda b: pc.multiply(b["ids"].value_lengths(), 4)):
+            wanted = pc.unique(block["ids"].flatten()).drop_null().cast(pa.int64())
+            yield pa.record_batch({"id": wanted, "block": pa.nulls(len(wanted), pa.binary())})
+            yield pa.record_batch({"id": [-1], "block": [_serialized(block)]})
 
     def assemble(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for heads, values, bounds in _regrouped(batches):
-            joined_bytes = as_list(concatenate_runs(values.fill_null(b""), bounds))
-            texts = pa.array([data.decode(errors="replace") for data in joined_bytes], pa.string())
-            yield pa.record_batch([*heads.flatten()[1:], texts], schema.names)
+        pieces = {}
+        for number, block, piece in (row for b in batches for row in zip(*map(as_list, b.columns))):
+            if block is None:
+                pieces[number] = piece or b""
+            else:
+                rows = pa.ipc.open_stream(block).read_next_batch()
+                yield _with_texts(rows, pieces).select(schema.names)
+                pieces = {}
 
-    return joined.mapInArrow(assemble, schema)
+    # A broadcast join keeps each task's rows in order, so a block arrives right after its pieces.
+    requests = sequences.mapInArrow(ask_for_pieces, "id long, block binary")
+    pieces = F.broadcast(piece_table(sequences.sparkSession, vocabulary))
+    return requests.join(pieces, "id", "left").mapInArrow(assemble, schema)
 
 
 def round_trip(docs: DataFrame, vocabulary: Vocabulary, keep_ids: bool = False) -> DataFrame:
-    """Encode and decode: ``doc_id``, ``n_tokens``, the SHA-256 of both results and maybe ``ids``."""
+    """Encode and decode: ``doc_id``, ``n_tokens``, both results' SHA-256 and maybe ``ids``."""
+    n_tokens, digest = F.size("ids").cast("long"), F.sha2("id_bytes", 256)
     encoded = encode(docs, vocabulary).select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2("id_bytes", 256).alias("ids_sha256"),
-        F.col("ids").alias("to_decode"),
-        *["ids"] * keep_ids,
+        "doc_id", "ids", n_tokens.alias("n_tokens"), digest.alias("ids_sha256")
     )
-    decoded = decode(encoded, vocabulary, "to_decode")
-    digest = F.sha2("decoded", 256).alias("decoded_sha256")
-    return decoded.select("doc_id", "n_tokens", "ids_sha256", digest, *["ids"] * keep_ids)
+    decoded = decode(encoded, vocabulary, keep_ids)
+    return decoded.withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
 
 
 def default_vocabulary() -> Vocabulary:

@@ -18,6 +18,7 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -105,7 +106,7 @@ class RecordFiles:
         end = np.array([end_id], vocabulary.id_type).tobytes()
 
         def sequences(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int | None, bytes]]:
-            for part in chain.from_iterable(slices_by_size(batch, "text") for batch in batches):
+            for part in slices_by_size(batches, lambda batch: pc.binary_length(batch["text"])):
                 if by_word:
                     encoded = shared().encode_by_word(part["text"]).to_pylist()
                 else:
