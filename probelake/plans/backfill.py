@@ -33,12 +33,18 @@ def _uploads_of(sections: Sequence[Section]) -> list[Uploads]:
     return [Uploads(test, date(year, 1, 1), date(year, 12, 31)) for year, test in sections]
 
 
+def _is_unreachable(lines: DataFrame, archive: Archive) -> bool:
+    """Whether there were only faults, as with a wrong address. That must not empty the lake."""
+    return lines.isEmpty() and not archive.faults(lines.sparkSession).isEmpty()
+
+
 def _load_as_delivered(
     files: DataFrame, year: int, lake: Lake, sources: Sequence[SourceSpec], archive: Archive
 ) -> Counter[str]:
     archive = archive.salvaging(lake.fault_dir)
     with cached(as_delivered(normalize(archive.lines_of(files), sources), sources)) as rows:
-        lake.replace_load(rows, _uploads_of([(year, source.folder) for source in sources]))
+        if not (lake.table.exists() and _is_unreachable(rows, archive)):
+            lake.replace_load(rows, _uploads_of([(year, source.folder) for source in sources]))
     return archive.report_faults(files.sparkSession)
 
 
@@ -212,17 +218,20 @@ def resume_backfill(
     """
     if unknown := sorted({test for _, test in units} - {source.folder for source in sources}):
         raise ValueError(f"no source is declared for {unknown}")
-    finished, archive = progress.finished(), archive.salvaging(lake.fault_dir)
+    finished, all_faults = progress.finished(), Counter()
     run = max(finished.values(), default=0) + 1
     pending = [unit for unit in dict.fromkeys(units) if unit not in finished]
     for step in batched(pending, units_per_step):
-        lines = archive.parsed_lines_of(_files_to_load(catalog, step), sources)
+        reader = archive.salvaging(lake.fault_dir)
+        lines = reader.parsed_lines_of(_files_to_load(catalog, step), sources)
         with cached(lines.drop("line_no", "line", "reason")) as parsed:
-            rows = as_delivered(parsed.where(is_valid()), sources)
-            lake.replace_load(rows, _uploads_of(step))
-            progress.record(step, run, parsed)
-        log.info("run %d finished %s", run, step)
-    return archive.report_faults(catalog.spark)
+            if not _is_unreachable(parsed, reader):
+                rows = as_delivered(parsed.where(is_valid()), sources)
+                lake.replace_load(rows, _uploads_of(step))
+                progress.record(step, run, parsed)
+                log.info("run %d finished %s", run, step)
+        all_faults += reader.report_faults(catalog.spark)
+    return all_faults
 
 
 def backfill_status(lake: Lake, progress: BackfillProgress) -> DataFrame:

@@ -17,6 +17,8 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
+            # Without its native library, Hadoop starts a process for each local file it makes.
+            "spark.driver.extraJavaOptions": "-Djdk.lang.Process.launchMechanism=vfork",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
         },

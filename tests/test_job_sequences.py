@@ -139,6 +139,17 @@ def test_loads_take_hidden_names_and_what_is_whole_of_damaged_files(spark, tmp_p
     assert rows_of(recorded) == [(f"{bucket.uri}/{key_of(files[2][0])}", "truncated")]
 
 
+def test_a_backfill_that_finds_none_of_its_files_leaves_the_lake_alone(spark, tmp_path):
+    rows = upload("2024-03-01", [line()])
+    catalog, lake = catalogued(spark, tmp_path, rows), Lake(spark, tmp_path / "lake")
+    backfill.backfill_sources(catalog, lake, 2024)
+    (tmp_path / "bucket" / key_of(rows[0])).unlink()
+    progress = backfill.BackfillProgress(spark, tmp_path / "progress")
+    assert backfill.backfill_sources(catalog, lake, 2024) == {"missing": 1}
+    assert backfill.resume_backfill(catalog, lake, progress, [(2024, "signal")]) == {"missing": 1}
+    assert networks(lake) == ["AS1"] and not progress.finished()
+
+
 def test_a_range_is_merged_in_steps_and_a_rerun_skips_the_finished_ones(
     spark, tmp_path, quarantine, monkeypatch
 ):
