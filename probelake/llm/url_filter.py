@@ -183,12 +183,12 @@ def filter_urls(
 ) -> DataFrame:
     """``apply_rules``, plus ``log_ratio``, ``allow_probability`` and a verdict on every row.
 
-    The models read host and path, whole. A URL that no rule fits is allowed from
+    The models read the whole of each URL. A URL that no rule fits is allowed from
     ``min_probability`` on, ties included; without any training URLs all probabilities are 0.5. A
     null URL, or any other without a host, cannot be fetched and is blocked. Repeated URLs train
     once and get the same verdict. Columns with the names of the added ones are replaced.
     """
-    address = F.concat("host", "path")
+    address = text_or_empty("url")
     ruled = apply_rules(pages, rules).drop("log_ratio", "allow_probability")
     ruled = ruled.withColumn("_address", F.unhex(F.md5(address)))
 
