@@ -26,7 +26,7 @@ def map_values(function: Callable, values: Column, kind: pa.DataType) -> Column:
 
 
 def as_list(values: pa.Array) -> list:
-    """Strings or byte strings as Python objects; ten times faster than ``to_pylist``."""
+    """Flat values as Python objects; ten times faster than ``to_pylist``."""
     return values.to_numpy(zero_copy_only=False).tolist()
 
 
@@ -35,6 +35,8 @@ def slices_by_size(
 ) -> Iterator[pa.RecordBatch]:
     """Cut batches into runs of rows that take about ``WORKING_BYTES``."""
     for batch in batches:
+        # Arrow would keep what earlier, larger batches took for as long as the worker lives.
+        pa.default_memory_pool().release_unused()
         sizes = row_bytes(batch).fill_null(0).to_numpy()
         _, firsts = np.unique((np.cumsum(sizes) - sizes) // WORKING_BYTES, return_index=True)
         for first, end in pairwise([*firsts, len(batch)]):

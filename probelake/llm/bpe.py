@@ -1,17 +1,15 @@
-"""Byte-level BPE through a table of distinct words, and decoding through a table of pieces.
+"""Byte-level BPE through a table of distinct words.
 
 Spark splits texts into words and counts them, and the tokenizer sees each distinct word once. The
 ids then go back to the words' positions along two paths. Frequent words, which would be hot keys,
 are looked up in a broadcast part of the table whose size is bounded. All other words, however many,
 are joined by a shuffle and reach their document as one list in order of position. Texts are never
 shuffled: a document travels as the compressed places of its words in the broadcast part.
-
-Decoding joins ids with the table of pieces, once per distinct id in each block of documents.
 """
 
 import re
 import zlib
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import reduce
 from operator import or_
 
@@ -21,16 +19,16 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from tokenizers import pre_tokenizers
 
 from probelake.llm import tables
 from probelake.llm.batches import as_list, concatenate_runs, slices_by_size
+from probelake.llm.bpe_pieces import Batches, decode_blocks
 from probelake.llm.columns import document_key, text_or_empty
 from probelake.llm.vocabulary import Vocabulary, tokenizer_file, unpack_ids
-from probelake.runtime import literal_frame
 
 BROADCAST_BYTES = 24 << 20
-MAX_PIECES = 1 << 20
 
 # Unicode's white space.
 _SPACE = r"\x09-\x0D\x20\x85\xA0\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"
@@ -46,7 +44,9 @@ _WORD = "|".join(
     )
 )
 _ROW_OVERHEAD_BYTES = 48
-_BYTES_PER_WORD = 8
+# What the ids of a word take up while a task puts them together.
+_BYTES_PER_WORD = 16
+_WORDS_AT_ONCE = 1 << 20
 
 
 def _added_tokens(vocabulary: Vocabulary) -> list[str]:
@@ -139,7 +139,11 @@ def _places_among(frequent_words: Broadcast, words: Column) -> Column:
 
     @F.arrow_udf("binary")
     def places_of(lists: pa.Array) -> pa.Array:
-        places = pc.index_in(lists.flatten(), frequent_words.value).fill_null(-1).to_numpy() + 1
+        flat = lists.flatten()
+        places = np.empty(len(flat), np.int32)
+        for first in range(0, len(flat), _WORDS_AT_ONCE):
+            found = pc.index_in(flat.slice(first, _WORDS_AT_ONCE), frequent_words.value)
+            places[first : first + len(found)] = found.fill_null(-1).to_numpy() + 1
         ends = np.cumsum(lists.value_lengths())
         return pa.array(map(_compressed, np.split(places, ends)[:-1]), pa.binary())
 
@@ -157,15 +161,10 @@ def _ids_by_position(block: pa.RecordBatch, frequent_ids: pa.Array) -> pa.Array:
     return concatenate_runs(ids, np.cumsum([0, *map(len, per_document)]))
 
 
-def encode(
-    docs: DataFrame, vocabulary: Vocabulary, broadcast_bytes: int = BROADCAST_BYTES
-) -> DataFrame:
-    """Per row: ``doc_id``, the ``ids`` of its text, and those as little-endian uint32 ``id_bytes``.
-
-    The ids are what the tokenizer gives the whole text; ``broadcast_bytes`` changes only the plan.
-    Null and empty texts have no ids. Repeated rows and null or repeated ids each get their own
-    result. Other columns are ignored.
-    """
+def _joined_with_words(
+    docs: DataFrame, vocabulary: Vocabulary, broadcast_bytes: int
+) -> tuple[DataFrame, Callable[[Batches], Batches]]:
+    """A row per document with all that its ids are made of, and the step that makes them."""
     words = tables.stored(word_table(docs, vocabulary), "bpe-words")
     is_frequent = _worth_broadcasting(words, broadcast_bytes)
     frequent, rare = words.where(is_frequent), words.where(~is_frequent)
@@ -179,7 +178,7 @@ def encode(
     )
     id_type = vocabulary.id_type
 
-    def assemble(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def assemble(batches: Batches) -> Iterator[pa.RecordBatch]:
         for block in slices_by_size(batches, lambda batch: batch["size"]):
             ids = unpack_ids(_ids_by_position(block, frequent_ids.value), id_type)
             id_bytes = [row.values.to_numpy().astype("<u4").tobytes() for row in ids]
@@ -191,88 +190,41 @@ def encode(
         _places_among(frequent_words, F.col("words")).alias("places"),
         (F.size("words").cast("long") * _BYTES_PER_WORD).alias("size"),
     )
-    whole = placed.join(rare_ids, "key", "left").select("key.doc_id", "places", "size", "rare")
-    id_column = whole.select("doc_id").schema.toDDL()
-    return whole.mapInArrow(assemble, f"{id_column}, ids array<int>, id_bytes binary")
-
-
-def _byte_alphabet() -> dict[str, int]:
-    """The byte that each character of a byte-level vocabulary stands for."""
-    visible = [byte for byte in range(256) if chr(byte).isprintable() and byte != 0x20]
-    others = sorted(set(range(256)).difference(visible))
-    return {chr(byte): byte for byte in visible} | {chr(256 + n): b for n, b in enumerate(others)}
+    whole = placed.join(rare_ids, "key", "left")
+    return whole.select("key.doc_id", "places", "size", "rare"), assemble
 
 
-def piece_table(spark: SparkSession, vocabulary: Vocabulary) -> DataFrame:
-    """The bytes (``piece``) of each ``id``; one row per entry of the tokenizer's file."""
-    alphabet, entries = _byte_alphabet(), vocabulary.tokenizer.get_vocab()
-    if len(entries) > MAX_PIECES:
-        raise ValueError(f"a vocabulary of over {MAX_PIECES} pieces is too large to broadcast")
+def _after_id(rows: DataFrame, columns: str) -> StructType:
+    return StructType([rows.schema["doc_id"], *StructType.fromDDL(columns)])
 
-    def bytes_of(token: str) -> bytes:
-        return bytes(map(alphabet.get, token)) if alphabet.keys() >= set(token) else token.encode()
 
-    records = [(number, bytes_of(token)) for token, number in entries.items()]
-    return literal_frame(spark, records, {"id": "long", "piece": "binary"})
-
-
-def _serialized(block: pa.RecordBatch) -> bytes:
-    sink = pa.BufferOutputStream()
-    with pa.ipc.new_stream(sink, block.schema) as writer:
-        writer.write(block)
-    return sink.getvalue().to_pybytes()
+def encode(
+    docs: DataFrame, vocabulary: Vocabulary, broadcast_bytes: int = BROADCAST_BYTES
+) -> DataFrame:
+    """Per row: ``doc_id``, the ``ids`` of its text, and those as little-endian uint32 ``id_bytes``.
 
+    The ids are what the tokenizer gives the whole text; ``broadcast_bytes`` changes only the plan.
+    Null and empty texts have no ids. Repeated rows and null or repeated ids each get their own
+    result. Other columns are ignored.
+    """
+    rows, assemble = _joined_with_words(docs, vocabulary, broadcast_bytes)
+    return rows.mapInArrow(assemble, _after_id(rows, "ids array<int>, id_bytes binary"))
 
-def _with_texts(block: pa.RecordBatch, pieces: dict[int, bytes]) -> pa.RecordBatch:
-    """Add the ``decoded`` text of each row's ``ids``, given the pieces of all that occur."""
-    places = pc.index_in(block["ids"].flatten(), pa.array([*pieces, None], pa.int64()))
-    if places.null_count:
-        raise RuntimeError("a block of ids arrived without its pieces")
-    bounds = np.append(0, np.cumsum(block["ids"].value_lengths().fill_null(0)))
-    joined = concatenate_runs(pa.array([*pieces.values(), b""]).take(places), bounds)
-    texts = [data.decode(errors="replace") for data in as_list(joined)]
-    return block.append_column("decoded", pa.array(texts, pa.string()))
 
+def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """The result of ``encode``, with the text that its ids are ``decoded`` to."""
+    rows, assemble = _joined_with_words(docs, vocabulary, BROADCAST_BYTES)
+    schema = _after_id(rows, "ids array<int>, id_bytes binary, decoded string")
+    return decode_blocks(rows, assemble, vocabulary, schema)
 
-def decode(sequences: DataFrame, vocabulary: Vocabulary, keep_ids: bool = False) -> DataFrame:
-    """Add the ``decoded`` text of each row's ``ids``, special tokens included.
 
-    Null and empty sequences give an empty text, null and unknown ids are skipped, and bytes that
-    are not UTF-8 become U+FFFD. Every row and all other columns stay.
-    """
-    sequences = sequences.drop("decoded")
-    schema = sequences.withColumn("decoded", F.lit("")).drop(*([] if keep_ids else ["ids"])).schema
-
-    def ask_for_pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in slices_by_size(batches, lambda b: pc.multiply(b["ids"].value_lengths(), 4)):
-            wanted = pc.unique(block["ids"].flatten()).drop_null().cast(pa.int64())
-            yield pa.record_batch({"id": wanted, "block": pa.nulls(len(wanted), pa.binary())})
-            yield pa.record_batch({"id": [-1], "block": [_serialized(block)]})
-
-    def assemble(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = {}
-        for number, block, piece in (row for b in batches for row in zip(*map(as_list, b.columns))):
-            if block is None:
-                pieces[number] = piece or b""
-            else:
-                rows = pa.ipc.open_stream(block).read_next_batch()
-                yield _with_texts(rows, pieces).select(schema.names)
-                pieces = {}
-
-    # A broadcast join keeps each task's rows in order, so a block arrives right after its pieces.
-    requests = sequences.mapInArrow(ask_for_pieces, "id long, block binary")
-    pieces = F.broadcast(piece_table(sequences.sparkSession, vocabulary))
-    return requests.join(pieces, "id", "left").mapInArrow(assemble, schema)
-
-
-def round_trip(docs: DataFrame, vocabulary: Vocabulary, keep_ids: bool = False) -> DataFrame:
-    """Encode and decode: ``doc_id``, ``n_tokens``, both results' SHA-256 and maybe ``ids``."""
-    n_tokens, digest = F.size("ids").cast("long"), F.sha2("id_bytes", 256)
-    encoded = encode(docs, vocabulary).select(
-        "doc_id", "ids", n_tokens.alias("n_tokens"), digest.alias("ids_sha256")
-    )
-    decoded = decode(encoded, vocabulary, keep_ids)
-    return decoded.withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
+def digests() -> list[Column]:
+    """``n_tokens``, ``ids_sha256`` and ``decoded_sha256`` of a row of ``round_trip``."""
+    return [
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2("id_bytes", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    ]
 
 
 def default_vocabulary() -> Vocabulary:
@@ -282,4 +234,5 @@ def default_vocabulary() -> Vocabulary:
 
 def bpe_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its number of tokens, and digests of its ids and of the text they decode to."""
-    return round_trip(tables.documents(spark, data_dir), default_vocabulary())
+    docs = tables.documents(spark, data_dir)
+    return round_trip(docs, default_vocabulary()).select("doc_id", *digests())

@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 
 from probelake.llm import batches, bpe
+from probelake.llm.bpe_pieces import decode
 from probelake.llm.vocabulary import Vocabulary, tokenizer_file
 from probelake.runtime import overriding
 from tests.comparing import bag, rows_of
@@ -55,14 +56,14 @@ def test_any_ids_decode_as_the_tokenizer_decodes_them(spark, vocabulary):
     texts = [vocabulary.tokenizer.decode(ids, skip_special_tokens=False) for ids in sequences]
     sequences, texts = [*sequences, None, [None, 0]], [*texts, "", "!"]
     table = pa.table({"ids": sequences, "head": texts, "decoded": texts[::-1], "value": texts})
-    decoded = bpe.decode(spark.createDataFrame(table).coalesce(2), vocabulary)
+    decoded = decode(spark.createDataFrame(table).coalesce(2), vocabulary)
     assert rows_of(decoded) == [(text,) * 3 for text in texts]
 
 
 def test_small_blocks_give_the_same_texts_and_no_text_is_shuffled(spark, vocabulary, monkeypatch):
     monkeypatch.setattr(batches, "WORKING_BYTES", 100)
     with overriding(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
-        decoded = bpe.decode(bpe.encode(documents(spark, ODD_ROWS), vocabulary), vocabulary)
+        decoded = decode(bpe.encode(documents(spark, ODD_ROWS), vocabulary), vocabulary)
         texts = bag(decoded.select("doc_id", "decoded"))
         shuffled = re.findall(
             r"Exchange hashpartitioning.*\n.*Project (.*)", physical_plan(decoded)
