@@ -37,7 +37,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's ids, with digests of them and of their decoded text. A null text has no ids."""
-    return bpe.round_trip(docs, bpe.default_vocabulary(), keep_ids=True)
+    return bpe.round_trip(docs, bpe.default_vocabulary()).select("doc_id", *bpe.digests(), "ids")
 
 
 STAGES = [
