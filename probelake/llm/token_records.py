@@ -8,15 +8,12 @@ A task writes each shard under a name of its own and renames it when it is whole
 writes the same bytes, and Spark commits the index, so a lost executor leaves nothing half done.
 """
 
-import sys
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 from itertools import batched, chain, count
 from pathlib import Path
-from zlib import crc32
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
@@ -46,9 +43,17 @@ _INDEX = pa.schema(
         "start_in_shard": pa.int64(),
     }
 )
-_SEQUENCES = pa.schema({"doc_id": pa.int64(), "start": pa.int64(), "ids": pa.list_(pa.int32())})
+_SEQUENCES = pa.schema(
+    {
+        "doc_id": pa.int64(),
+        "start": pa.int64(),
+        "ids": pa.list_(pa.int32()),
+        "id_bytes": pa.binary(),
+    }
+)
 _INDEX_ROWS_AT_ONCE = 10_000
 _OPEN_SHARDS = 64
+_ROW_OVERHEAD_BYTES = 256
 
 
 def _write_shards(
@@ -93,17 +98,17 @@ class RecordFiles:
         """Encode each ``text`` whole, append ``end_id`` and write it as one record.
 
         A null or empty text is only the end id. Null ids come first, rows with the same id are
-        ordered by a hash of the text, and repeated rows are each written. An empty table gives no shard. Other
-        columns are ignored. A folder that already has an index is refused.
+        ordered by a hash of the text, and repeated rows are each written. An empty table gives no
+        shard. Other columns are ignored. A folder that already has an index is refused.
 
         ``by_word`` is several times faster, and gives the same ids for tokenizers that drop white
-        space and never look across it.
+        space, never look across it and mark the ends of words.
         """
-        if by_word and not vocabulary.drops_white_space():
+        if by_word and not vocabulary.can_encode_by_word():
             raise ValueError("this tokenizer cannot encode a text word by word")
         shared = vocabulary.shared(self.spark)
         store, uri = object_store(self.spark), self.uri
-        end = np.array([end_id], vocabulary.id_type).tobytes()
+        end = end_id.to_bytes(vocabulary.id_type.itemsize, "little")
 
         def sequences(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int | None, bytes]]:
             for part in slices_by_size(batches, lambda batch: pc.binary_length(batch["text"])):
@@ -144,7 +149,11 @@ class RecordFiles:
         return self.spark.read.parquet(f"{escape_glob(self.uri)}/manifest")
 
     def read(self) -> DataFrame:
-        """Stream and verify all shards: ``doc_id``, ``start`` (the ids before it) and ``ids``."""
+        """Stream and verify all shards.
+
+        A row has ``doc_id``, ``start`` (the number of ids before it), its ``ids``, and those once
+        more as little-endian uint32 ``id_bytes``.
+        """
         store, uri = object_store(self.spark), self.uri
 
         def scan(shards: Iterable[dict]) -> Iterator[tuple[int, Record]]:
@@ -170,7 +179,8 @@ class RecordFiles:
             file_system, folder = store.locate(f"{uri}/records")
             opened = lru_cache(_OPEN_SHARDS)(file_system.open_input_file)
             for entry in entries:
-                data = opened(f"{folder}/{entry['shard']}").read_at(entry["length"], entry["offset"])
+                shard = opened(f"{folder}/{entry['shard']}")
+                data = shard.read_at(entry["length"], entry["offset"])
                 yield entry["start"], read_record(pa.BufferReader(data))
 
         start = (F.col("first_token") + F.col("start_in_shard")).alias("start")
@@ -186,8 +196,11 @@ def _sequences(
 
     def read_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = read(row for batch in batches for row in batch.to_pylist())
-        rows = ((record.doc_id, start, record.ids.astype(np.int32)) for start, record in found)
-        for some in groups_by_size(rows, lambda row: sys.getsizeof(row[-1])):
+        rows = (
+            (doc_id, start, ids.astype("i4"), ids.astype("<u4").tobytes())
+            for start, (doc_id, ids) in found
+        )
+        for some in groups_by_size(rows, lambda row: len(row[-1]) + _ROW_OVERHEAD_BYTES):
             yield pa.record_batch(list(map(list, zip(*some))), _SEQUENCES)
 
     return requests.mapInArrow(read_partition, from_arrow_schema(_SEQUENCES))
@@ -195,13 +208,8 @@ def _sequences(
 
 def token_record_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the corpus as records and read it back: each document's start, length and CRC-32."""
-
-    @F.arrow_udf("long")
-    def checksum(sequences: pa.Array) -> pa.Array:
-        return pa.array([crc32(ids.values.to_numpy().astype("<u4")) for ids in sequences], pa.int64())
-
     files = RecordFiles(spark, scratch_folder(spark, "token-records"))
     vocabulary = Vocabulary.from_file(tokenizer_file("word_bpe_49k.json"))
     files.write(tables.documents(spark, data_dir), vocabulary, end_id=1, by_word=True)
     n_tokens = F.size("ids").cast("long").alias("n_tokens")
-    return files.read().select("doc_id", "start", n_tokens, checksum("ids").alias("ids_crc32"))
+    return files.read().select("doc_id", "start", n_tokens, F.crc32("id_bytes").alias("ids_crc32"))

@@ -3,7 +3,7 @@
 import os
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
-from itertools import islice
+from itertools import batched, pairwise
 from pathlib import Path
 from typing import Self
 
@@ -15,11 +15,11 @@ from tokenizers import Tokenizer
 
 from probelake.llm.batches import as_list, concatenate_runs
 
-# What one Python worker remembers: under 100 MB.
-CACHED_WORDS, CACHED_WORD_CHARS = 400_000, 32
+# What one Python worker remembers: about 100 MB.
+KNOWN_WORDS, KNOWN_CHARS = 500_000, 32
 
-_TEXTS_AT_ONCE = 2048
-_SPACING_PROBE = " It's 12\tcafés ,\n\n\N{COMBINING ACUTE ACCENT}twice  ΟΔΟΣ\x0b\x0c\r'll "
+_TEXTS_AT_ONCE, _WORDS_PER_TEXT = 2048, 256
+_AWKWARD_TEXT = " It's, 12.5\tcafés.'d ,\n\n\N{COMBINING ACUTE ACCENT}twice  ΟΔΟΣ\x0b\x0c\r'll "
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
@@ -36,11 +36,12 @@ def unpack_ids(packed: pa.Array, id_type: np.dtype) -> pa.ListArray:
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """A tokenizer of the ``tokenizers`` library, and the narrowest type that holds its ids."""
+    """A tokenizer, the narrowest type that holds its ids, and which of them end a word."""
 
     tokenizer: Tokenizer
     id_type: np.dtype
-    recent_words: dict[str, bytes] = field(default_factory=dict, repr=False)
+    word_ends: np.ndarray
+    known_words: dict[str, bytes] = field(default_factory=dict, repr=False)
 
     @classmethod
     def from_file(cls, path: Path | str) -> Self:
@@ -48,15 +49,17 @@ class Vocabulary:
         tokenizer = Tokenizer.from_file(str(path))
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        is_narrow = max(tokenizer.get_vocab().values()) < 1 << 16
-        return cls(tokenizer, np.dtype("<u2" if is_narrow else "<u4"))
+        ids, suffix = tokenizer.get_vocab(), getattr(tokenizer.model, "end_of_word_suffix", None)
+        word_ends = np.zeros(max(ids.values()) + 1, bool)
+        word_ends[[ids[token] for token in ids if suffix and token.endswith(suffix)]] = True
+        return cls(tokenizer, np.dtype("<u2" if len(word_ends) <= 1 << 16 else "<u4"), word_ends)
 
     def shared(self, spark: SparkSession) -> Callable[[], Self]:
         """A function that gives tasks this vocabulary, so executors need no copy of its file.
 
         Each Python worker builds the tokenizer once, and remembers words from task to task.
         """
-        state = spark.sparkContext.broadcast((self.tokenizer, self.id_type, {}))
+        state = spark.sparkContext.broadcast((self.tokenizer, self.id_type, self.word_ends, {}))
         return lambda: Vocabulary(*state.value)
 
     def encode(self, texts: Sequence[str]) -> list[bytes]:
@@ -70,21 +73,45 @@ class Vocabulary:
             packed += [np.array(encoding.ids, self.id_type).tobytes() for encoding in encodings]
         return packed
 
-    def drops_white_space(self) -> bool:
-        """Whether an awkward sample text has the same ids as its words have one by one."""
-        whole, *words = self.encode([_SPACING_PROBE, *_SPACING_PROBE.split()])
-        return whole == b"".join(words)
+    def can_encode_by_word(self) -> bool:
+        """Whether word ends are marked, and an awkward sample gets the same ids either way."""
+        by_word = as_list(self.encode_by_word(pa.array([_AWKWARD_TEXT])))
+        return self.word_ends.any() and by_word == self.encode([_AWKWARD_TEXT])
+
+    def _encode_letter_runs(self, words: list[str]) -> list[bytes]:
+        """``encode`` at half the cost: the words go in as one text, cut again at the word ends."""
+        packed = []
+        for some in batched(words, _WORDS_PER_TEXT):
+            (joined,) = self.encode([" ".join(some)])
+            is_last = self.word_ends[np.frombuffer(joined, self.id_type)]
+            ends = ((np.flatnonzero(is_last) + 1) * self.id_type.itemsize).tolist()
+            if len(ends) == len(some):
+                packed += [joined[start:end] for start, end in pairwise([0, *ends])]
+            else:
+                packed += self.encode(some)
+        return packed
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """The packed ids of distinct words, of which only the unknown ones are encoded."""
+        known = self.known_words
+        ids = pa.array(list(map(known.get, as_list(words))), pa.binary())
+        is_letters = pc.utf8_is_alpha(words)
+        for kind, encode in (is_letters, self._encode_letter_runs), (True, self.encode):
+            chosen = pc.and_(ids.is_null(), kind)
+            new_words = as_list(words.filter(chosen))
+            new_ids = encode(new_words)
+            ids = pc.replace_with_mask(ids, chosen, pa.array(new_ids, pa.binary()))
+            known.update(pair for pair in zip(new_words, new_ids) if len(pair[0]) <= KNOWN_CHARS)
+        if len(known) > KNOWN_WORDS:
+            # Frequent words tend to be met first, so the newer half makes room.
+            for _ in range(len(known) - KNOWN_WORDS // 2):
+                known.popitem()
+        return ids
 
     def encode_by_word(self, texts: pa.Array) -> pa.Array:
-        """``encode`` for a tokenizer that drops white space: recent words are not encoded again."""
-        split = pc.ascii_split_whitespace(texts)
+        """``encode`` for a tokenizer that cuts at white space and where a word meets a comma."""
+        spaced = pc.replace_substring_regex(texts, "([a-z])([,.])", r"\1 \2")
+        split = pc.ascii_split_whitespace(spaced)
         occurrences = split.flatten().dictionary_encode()
-        words, recent = as_list(occurrences.dictionary), self.recent_words
-        ids = [recent.pop(word, None) for word in words]
-        unknown = [place for place, known in enumerate(ids) if known is None]
-        for place, packed in zip(unknown, self.encode([words[place] for place in unknown])):
-            ids[place] = packed
-        recent.update(entry for entry in zip(words, ids) if len(entry[0]) <= CACHED_WORD_CHARS)
-        for word in list(islice(recent, max(0, len(recent) - CACHED_WORDS))):
-            del recent[word]
-        return concatenate_runs(pa.array(ids, pa.binary()).take(occurrences.indices), split.offsets)
+        ids = self._encode_words(occurrences.dictionary).take(occurrences.indices)
+        return concatenate_runs(ids, split.offsets)

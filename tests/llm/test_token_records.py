@@ -1,6 +1,7 @@
 """Token records: exact round trips, shuffled reads and damage."""
 
 import io
+import random
 import zlib
 from itertools import accumulate
 
@@ -17,7 +18,9 @@ from probelake.runtime import overriding
 from tests.comparing import bag, rows_of
 from tests.llm.corpus import ODD_ROWS, ODD_TEXTS, documents, documents_table, prose, write_corpus
 
-SEVERAL_TASKS = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": 3}
+SEVERAL_TASKS = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": 3
+}
 
 
 @pytest.fixture(scope="module")
@@ -53,11 +56,13 @@ def test_any_flipped_or_missing_byte_is_noticed():
 def test_encoding_by_word_equals_encoding_whole_texts_while_the_cache_overflows(
     vocabulary, monkeypatch
 ):
-    monkeypatch.setattr(vocabularies, "CACHED_WORDS", 50)
+    monkeypatch.setattr(vocabularies, "KNOWN_WORDS", 50)
+    rng, pieces = random.Random(1), [*"aZJsé漢İǅªʰ1,.'! \n", "\N{COMBINING CARON}", "<|endoftext|>"]
     texts = [text or "" for text in ODD_TEXTS]
+    texts += ["".join(rng.choices(pieces, k=12)) for _ in range(3000)]
     for _ in range(2):
         assert vocabulary.encode_by_word(pa.array(texts)).to_pylist() == vocabulary.encode(texts)
-    assert len(vocabulary.recent_words) == 50
+    assert 0 < len(vocabulary.known_words) <= 50
 
 
 def test_records_come_back_in_order_and_shuffled_until_a_shard_is_cut(spark, tmp_path, vocabulary):
@@ -69,7 +74,8 @@ def test_records_come_back_in_order_and_shuffled_until_a_shard_is_cut(spark, tmp
     assert len(shards) > 6 and len({shard.name.partition("-")[0] for shard in shards}) == 3
 
     read = sorted(rows_of(files.read()), key=lambda row: row[1])
-    doc_ids, starts, sequences = zip(*read)
+    doc_ids, starts, sequences, id_bytes = zip(*read)
+    assert [np.frombuffer(packed, "<u4").tolist() for packed in id_bytes] == list(sequences)
     assert bag(zip(doc_ids, map(tuple, sequences))) == bag(
         (doc_id, tuple(ids_of(vocabulary, text))) for doc_id, text in rows
     )
