@@ -7,6 +7,9 @@ Pages are independent, so this is one pass over the table without a shuffle.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from operator import attrgetter
+from typing import Self
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -22,12 +25,18 @@ ANCESTOR_SHARES = (1, 1 / 3, 1 / 6, 1 / 9)
 FULL_PARAGRAPH_CHARS = 25
 # What an element gains by calling itself the article, and what is left of points inside furniture.
 ARTICLE_BONUS, FURNITURE_DISCOUNT = 5, 0.001
-# A sibling needs this share of the best score and this many points, or, if it is built like the
-# best container, only the larger share. It may have at most this share of links.
-SIBLING_SHARE, SIBLING_POINTS, TWIN_SHARE, SIBLING_LINK_DENSITY = 0.2, 10, 0.4, 0.25
+# Paragraphs count this many times in the container of a first-level heading.
+HEADLINE_FACTOR = 2
+# Boxes around single paragraphs are paragraphs if they hold this share of their parent's text.
+BOXED_SHARE = 2 / 3
+# A sibling is substantial with this share of the best container's points and this many of its own,
+# and comparable with the larger share. It may have at most this share of links.
+SIBLING_SHARE, SIBLING_POINTS, COMPARABLE_SHARE, SIBLING_LINK_DENSITY = 0.2, 10, 0.4, 0.25
 # A list or box inside the article is navigation from this share of links.
 MENU_LINK_DENSITY = 0.5
 
+_WHOLE_PAGE, _BOXES = ("root", "html", "body"), ("div", "section")
+
 
 def _points(block: Block) -> float:
     commas = sum(map(block.text.count, ",，、،"))
@@ -36,110 +45,147 @@ def _points(block: Block) -> float:
     return earned * (1 - block.link_chars / length)
 
 
-class _ScoredTree:
-    """A page's elements with the text, links and points that lie below each."""
-
-    def __init__(self, elements: Sequence[Element], blocks: Sequence[Block]) -> None:
-        self.elements = elements
-        self.chars, self.link_chars = [0] * len(elements), [0] * len(elements)
-        self.points, self.own_points = [0.0] * len(elements), [0.0] * len(elements)
-        # Furniture is discounted, not removed, because some sites wrap whole pages in a form.
-        self.weight, self.container = [1.0], [0]
-        for node, element in enumerate(elements[1:], 1):
-            discount = FURNITURE_DISCOUNT if element.is_furniture else 1
-            self.weight.append(self.weight[element.parent] * discount)
-            self.container.append(self.container[element.parent] if self._is_prose(node) else node)
-        for block in blocks:
-            self.chars[block.element] += len(block.text)
-            self.link_chars[block.element] += block.link_chars
-            self._pass_up(block)
-        # The core of a mere wrapper is the innermost element that holds all its text.
-        self.core, largest_child = list(range(len(elements))), {}
-        for node in range(len(elements) - 1, -1, -1):
-            child_chars, child = largest_child.get(node, (None, None))
-            if child_chars == self.chars[node]:
-                self.core[node] = self.core[child]
-            if node and not elements[node].is_furniture:
-                parent = elements[node].parent
-                self.chars[parent] += self.chars[node]
-                self.link_chars[parent] += self.link_chars[node]
-                largest_child[parent] = max(largest_child.get(parent, ()), (self.chars[node], node))
-
-    def _is_prose(self, node: int) -> bool:
-        return self.elements[node].tag in PARAGRAPHS or self.elements[node].tag in GROUPS
-
-    def _pass_up(self, block: Block) -> None:
-        points, node = _points(block) * self.weight[block.element], self.container[block.element]
-        for holder in {block.element, node}:
-            self.own_points[holder] += points
+@dataclass(eq=False)
+class _Node:
+    """An element with the text, links and points that lie below it, furniture left out."""
+
+    element: Element
+    parent: Self | None
+    # Furniture is discounted, not removed, because some sites wrap whole pages in a form.
+    weight: float = 1.0
+    chars: int = 0
+    link_chars: int = 0
+    blocks: int = 0
+    boxed_blocks: int = 0
+    boxed_chars: int = 0
+    largest_child: Self | None = None
+    # The innermost element that holds all this one's text, and the nearest that is no paragraph.
+    core: Self | None = None
+    container: Self | None = None
+    has_headline: bool = False
+    points: float = 0.0
+    own_points: float = 0.0
+
+    @property
+    def link_density(self) -> float:
+        return self.link_chars / self.chars if self.chars else 1.0
+
+    @property
+    def score(self) -> float:
+        bonus = ARTICLE_BONUS * self.weight * self.element.is_article
+        headed = (HEADLINE_FACTOR - 1) * self.own_points * self.has_headline
+        return (self.points + bonus + headed) * (1 - self.link_density)
+
+    @property
+    def is_paragraph(self) -> bool:
+        """Whether this passes its points on whole, like a paragraph or a list of them."""
+        if self.element.tag in PARAGRAPHS or self.element.tag in GROUPS:
+            return True
+        if self.element.tag not in _BOXES or self.blocks != 1 or self.parent.boxed_blocks < 2:
+            return False
+        return self.parent.boxed_chars >= BOXED_SHARE * (self.parent.chars - self.parent.link_chars)
+
+    @property
+    def is_clutter(self) -> bool:
+        """Whether this is furniture or a box of links, even inside the article."""
+        is_menu = self.element.tag not in PARAGRAPHS and self.link_density > MENU_LINK_DENSITY
+        return self.element.is_furniture or is_menu
+
+
+def _measured(elements: Sequence[Element], blocks: Sequence[Block]) -> list[_Node]:
+    """The tree with each element's text and links summed up from the leaves."""
+    nodes = [_Node(elements[0], None)]
+    for element in elements[1:]:
+        parent, discount = nodes[element.parent], FURNITURE_DISCOUNT if element.is_furniture else 1
+        nodes.append(_Node(element, parent, parent.weight * discount))
+    for block in blocks:
+        holder = nodes[block.element]
+        holder.chars += len(block.text)
+        holder.link_chars += block.link_chars
+        holder.blocks += 1
+    for node in reversed(nodes):
+        child, parent = node.largest_child, node.parent
+        node.core = child.core if child and child.chars == node.chars else node
+        if parent and not node.element.is_furniture:
+            parent.chars += node.chars
+            parent.link_chars += node.link_chars
+            parent.blocks += node.blocks
+            if node.blocks == 1:
+                parent.boxed_blocks += 1
+                parent.boxed_chars += node.chars - node.link_chars
+            if not parent.largest_child or node.chars > parent.largest_child.chars:
+                parent.largest_child = node
+    return nodes
+
+
+def _pass_points_up(nodes: Sequence[_Node], blocks: Sequence[Block]) -> None:
+    for node in nodes:
+        node.container = node.parent.container if node.is_paragraph else node
+    for block in blocks:
+        holder = nodes[block.element]
+        points, node = _points(block) * holder.weight, holder.container
+        node.has_headline |= holder.element.tag == "h1"
+        for owner in {holder, node}:
+            owner.own_points += points
         for share in ANCESTOR_SHARES:
-            self.points[node] += share * points
-            if node == 0:
+            node.points += share * points
+            if not node.parent:
                 break
-            node = self.container[self.elements[node].parent]
-
-    def link_density(self, node: int) -> float:
-        return self.link_chars[node] / self.chars[node] if self.chars[node] else 1.0
-
-    def score(self, node: int) -> float:
-        bonus = ARTICLE_BONUS * self.weight[node] * self.elements[node].is_article
-        return (self.points[node] + bonus) * (1 - self.link_density(node))
-
-    def best_container(self) -> int:
-        """The top scorer, widened to the article that it is part of and to mere wrappers."""
-        best = node = max(sorted(set(self.container)), key=self.score)
-        while node and self.elements[node].tag != "article":
-            node = self.elements[node].parent
-        if node and self.weight[node] == self.weight[best]:
-            return node
-        while best and self.core[self.elements[best].parent] == self.core[best]:
-            best = self.elements[best].parent
-        return best
-
-    def _own_score(self, node: int) -> float:
-        """The points of the paragraphs right inside an element, or inside what it merely wraps."""
-        core = self.core[node]
-        return self.own_points[core if self._is_prose(node) else self.container[core]]
-
-    def continues(self, best: int, sibling: int) -> bool:
-        """Whether a sibling of the best container belongs to the same article."""
-        element, chosen = self.elements[sibling], self.elements[best]
-        if element.is_furniture or self.link_density(sibling) > SIBLING_LINK_DENSITY:
-            return False
-        if chosen.tag == "article" and element.tag != "article":
-            return element.tag == "h1" and sibling < best
-        in_common_box = self.elements[element.parent].tag not in ("root", "html", "body")
-        if self.elements[self.core[sibling]].tag in HEADINGS:
-            return sibling < best and (in_common_box or element.tag in HEADINGS)
-        if self._is_prose(sibling) and self.elements[element.parent].is_article:
-            return True
-        score, to_match = self._own_score(sibling), self._own_score(best)
-        if (element.tag, element.classes) == (chosen.tag, chosen.classes):
-            if element.is_article and element.classes or score >= TWIN_SHARE * to_match > 0:
-                return True
-        return score >= max(SIBLING_POINTS, SIBLING_SHARE * self.score(self.core[best]))
-
-    def is_clutter(self, node: int) -> bool:
-        """Whether an element inside the article is furniture or a box of links."""
-        element = self.elements[node]
-        is_menu = element.tag not in PARAGRAPHS and self.link_density(node) > MENU_LINK_DENSITY
-        return element.is_furniture or is_menu
+            node = node.parent.container
+
+
+def _best_container(nodes: Sequence[_Node]) -> _Node:
+    """The top scorer, widened to the article that it is part of, or else to its mere wrappers."""
+    best = node = max((node for node in nodes if node.container is node), key=attrgetter("score"))
+    while node and node.element.tag != "article":
+        node = node.parent
+    if node and node.weight == best.weight:
+        return node
+    while best.parent and best.parent.core is best.core:
+        best = best.parent
+    return best
+
+
+def _continues(best: _Node, sibling: _Node, comes_first: bool) -> bool:
+    """Whether a sibling of the best container belongs to the same article."""
+    element, chosen, parent = sibling.element, best.element, best.parent.element
+    if element.is_furniture or sibling.link_density > SIBLING_LINK_DENSITY:
+        return False
+    if chosen.tag == "article" and element.tag != "article":
+        return comes_first and element.tag == "h1"
+    if sibling.core.element.tag in HEADINGS:
+        is_placed = element.tag in HEADINGS or parent.tag not in _WHOLE_PAGE
+        return comes_first and is_placed and not best.core.has_headline
+    if parent.is_article and sibling.is_paragraph:
+        return True
+
+    points, to_match = sibling.core.own_points, best.core.own_points
+    is_substantial = points >= max(SIBLING_POINTS, SIBLING_SHARE * to_match)
+    is_comparable = points >= COMPARABLE_SHARE * to_match > 0
+    if (element.tag, element.classes) == (chosen.tag, chosen.classes):
+        is_series = element.tag == "section" or bool(element.is_article and element.classes)
+        return is_substantial or is_comparable or is_series and 2 * points > sibling.core.points
+    is_vouched_for = element.is_article or sibling.is_paragraph
+    return is_substantial and (is_vouched_for or is_comparable and parent.tag not in _WHOLE_PAGE)
 
 
 def main_text(html: str) -> str:
     """The blocks of a page's article, one per line."""
     elements, blocks = parse_page(html)
-    tree = _ScoredTree(elements, blocks)
-    best = tree.best_container()
-    if tree.link_density(best) >= 1:
+    nodes = _measured(elements, blocks)
+    _pass_points_up(nodes, blocks)
+    best = _best_container(nodes)
+    if best.link_density >= 1:
         return ""
-    kept = [best == 0]
-    for node, element in enumerate(elements[1:], 1):
-        if element.parent == elements[best].parent:
-            kept.append(node == best or tree.continues(best, node))
+    kept: set[_Node] = set()
+    for node in nodes:
+        if node.parent is best.parent:
+            belongs = node is best or _continues(best, node, comes_first=best not in kept)
         else:
-            kept.append(kept[element.parent] and not tree.is_clutter(node))
-    return "\n".join(block.text for block in blocks if kept[block.element])
+            belongs = node.parent in kept and not node.is_clutter
+        if belongs:
+            kept.add(node)
+    return "\n".join(block.text for block in blocks if nodes[block.element] in kept)
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

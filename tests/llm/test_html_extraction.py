@@ -1,7 +1,9 @@
 """Extracting articles from made-up pages."""
 
 import html
+import random
 import re
+from collections import Counter
 
 import pytest
 from hypothesis import given, settings
@@ -48,6 +50,42 @@ def test_the_article_is_found_whatever_surrounds_it(layout):
     assert main_text(LAYOUTS[layout]) == f"{ONE}\n{TWO}\n{THREE}"
 
 
+def random_page(rng: random.Random) -> tuple[str, list[str]]:
+    """A page whose boxes have no telling names, and the blocks of its article."""
+
+    def text(least: int, most: int) -> str:
+        return " ".join(prose(rng.random(), rng.randint(least, most)).split())
+
+    def box(content: str) -> str:
+        return f"<div class='{is_classed * f'x{rng.randrange(999)}'}'>{content}</div>"
+
+    is_classed = rng.random() < 0.5
+    title, *paragraphs = text(3, 8), *(text(8, 120) for _ in range(rng.randint(3, 12)))
+    wrap = rng.choice(["<p>{}", "<div>{}</div>", "{}<br><br>", "<section><p>{}</section>"]).format
+    comments = (box(f"<b>{text(1, 2)}</b><p>{text(5, 50)}") for _ in range(rng.randrange(8)))
+    boxes = [
+        box(f"<h2>{text(1, 2)}</h2>{text(3, 9)}"),
+        box(f"<ul>{LINKS}</ul>"),
+        box(f"<p>{text(10, 25)} <a href=/>OK</a>"),
+        box(f"<h1>{title}</h1>" + "".join(map(wrap, paragraphs))),
+        box(f"<h3>{text(1, 2)}</h3><p>{text(10, 30)}<ul>{LINKS}</ul>"),
+        box("".join(comments)),
+        box(text(5, 15)),
+    ]
+    return "<body>" + rng.choice([box, str])("".join(boxes)), [title, *paragraphs]
+
+
+def test_structure_alone_finds_nearly_all_of_an_article_and_little_else():
+    rng, words = random.Random(1), Counter()
+    for page, article in (random_page(rng) for _ in range(200)):
+        found, wanted = set(main_text(page).split("\n")), set(article)
+        for name, blocks in {
+            "wanted": wanted, "lost": wanted - found, "stray": found - wanted
+        }.items():
+            words[name] += sum(len(block.split()) for block in blocks)
+    assert max(words["lost"], words["stray"]) < 0.01 * words["wanted"], words
+
+
 def test_blocks_keep_their_order_and_inline_markup_leaves_no_trace():
     page = f"""<header><h1>Site</h1></header><article><header><h1> A &amp; B&#x21; </h1></header>
         <p>{ONE}<h2>Sub</h2><p>un<b>broken</b>,\n\t<a href=x>linked</a> &lt;p&gt; &amp;amp;
