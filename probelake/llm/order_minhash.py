@@ -1,14 +1,15 @@
 """Order MinHash: signatures whose likeness falls with edit distance, not only with lost content.
 
 After Marçais, DeBlasio, Pandey and Kingsford, "Locality-sensitive hashing for the edit distance",
-2019. Each k-mer of a text is numbered by its occurrence, so repeats count. Each slot of the signature
-selects the numbered k-mers that are minimal in a random order of its own, puts them back in text
-order and hashes that tuple. Moving a passage thus changes slots that plain MinHash would keep.
-
-Hashing every k-mer once per slot would multiply the cost by the number of slots. Instead one hash
-sends a k-mer to a slot and ranks it there, and short texts are dealt out in further rounds, which
-rank behind the earlier ones (Dahlgaard, Knudsen and Thorup, "Fast similarity sketching", 2017).
-Everything is an array expression on the document's own row: two sorts, and no shuffle.
+2019. Each k-mer of a text is numbered by its occurrence, so repeats count. Each slot of the
+signature selects the numbered k-mers that are minimal in a random order of its own, puts them back
+in text order and hashes that tuple. Moving a passage thus changes slots that plain MinHash would
+keep.
+
+Hashing every k-mer once per slot would multiply the cost by the number of slots. Instead the k-mers
+are ranked by one hash and dealt to random slots in that order, a short text in several rounds, and
+each slot keeps the first that it gets (Dahlgaard, Knudsen and Thorup, "Fast similarity sketching",
+2017). Everything is an array expression on the document's own row, without a shuffle.
 """
 
 from collections.abc import Callable
@@ -20,14 +21,14 @@ from pyspark.sql import functions as F
 from probelake.llm.columns import ceil_div, hex_digits, indices, let, text_or_empty
 
 # A word, cut every 32 characters. In scripts written without spaces, each character is a word.
-_UNSPACED = r"\x{0E00}-\x{0EFF}\x{2E80}-\x{9FFF}"
-_WORD = rf"[^\s{_UNSPACED}]{{1,32}}|[{_UNSPACED}]"
+_WORD = r"\S{1,32}+"
+_UNSPACED = r"[\x{0E00}-\x{0EFF}\x{2E80}-\x{9FFF}]"
 
 # Sort keys are single numbers, with a k-mer's position in their low bits. No array of 64-bit
 # numbers that Spark can hold is too long for these.
 _POSITION_BITS = 28
 _POSITION_MASK = (1 << _POSITION_BITS) - 1
-# A slot is dealt this many times the k-mers that it selects, on average, so few slots run short.
+# Dealing stops when the slots have had this many times what they keep; by then nearly all are full.
 _OVERSUPPLY = 3
 
 
@@ -35,22 +36,32 @@ def _position(key: Column) -> Column:
     return key.bitwiseAND(_POSITION_MASK)
 
 
-def _map_runs(keys: Column, low_bits: int, of_run: Callable[[Column], Column]) -> Column:
-    """Sort keys, and apply a function to each run of those that differ only in their low bits."""
+def _keyed(hashed: Column, position: Column) -> Column:
+    return hashed.bitwiseAND(~_POSITION_MASK).bitwiseOR(position)
 
-    def over_sorted(ordered: Column) -> Column:
-        def starts_run(place: Column) -> Column:
-            before, here = (F.shiftright(F.get(ordered, at), low_bits) for at in (place - 1, place))
-            return ~before.eqNullSafe(here)
 
-        def over_runs(bounds: Column) -> Column:
-            def run(number: Column) -> Column:
-                first = bounds[number]
-                return of_run(F.slice(ordered, first + 1, bounds[number + 1] - first))
+def _follows_its_like(ordered: Column, result: Callable[[Column, Column], Column]) -> Column:
+    """Map sorted keys by a function of each and of whether its hash is that of the one before."""
+    previous = F.slice(F.array_prepend(ordered, F.lit(None).cast("long")), 1, F.size(ordered))
+
+    def compared(key: Column, before: Column) -> Column:
+        return result(key, F.shiftright(key.bitwiseXOR(before), _POSITION_BITS) == 0)
+
+    return F.zip_with(ordered, previous, compared)
 
-            return F.transform(indices(F.greatest(F.size(bounds) - 1, F.lit(0))), run)
 
-        return let(F.filter(F.sequence(F.lit(0), F.size(ordered)), starts_run), over_runs)
+def _map_runs(keys: Column, of_run: Callable[[Column], Column]) -> Column:
+    """Sort keys, and apply a function to each run of those that differ only in their position."""
+
+    def over_sorted(ordered: Column) -> Column:
+        def over_runs(starts: Column) -> Column:
+            ends = F.slice(F.array_append(starts, F.size(ordered)), 2, F.size(starts))
+            runs = F.zip_with(starts, ends, lambda at, end: F.slice(ordered, at + 1, end - at))
+            return F.transform(runs, of_run)
+
+        repeats = _follows_its_like(ordered, lambda _, is_repeat: is_repeat)
+        marked = F.transform(repeats, lambda is_repeat, at: F.when(is_repeat, -1).otherwise(at))
+        return let(F.array_remove(marked, -1), over_runs)
 
     return let(F.sort_array(keys), over_sorted)
 
@@ -61,76 +72,79 @@ class OrderMinHash:
 
     k: int = 5
     tuple_size: int = 2
-    slots: int = 64
+    slots: int = 32
     seed: int = 0
 
     def __post_init__(self) -> None:
-        if min(self.k, self.tuple_size) < 1 or self.slots not in (2**bits for bits in range(9)):
-            raise ValueError("k and tuple_size must be positive, slots a power of two up to 256")
-
-    @property
-    def _below_slot_bits(self) -> int:
-        return 64 - self.slots.bit_length()
+        if self.k < 1 or not 1 <= self.tuple_size <= 16:
+            raise ValueError("k must be positive, and tuple_size from 1 to 16")
+        if self.slots not in (2**bits for bits in range(9)):
+            raise ValueError("slots must be a power of two up to 256")
 
     def _kmers(self, text: Column) -> Column:
-        """The hash of the k-mer that ends at each word. The first few are shorter."""
-        words = F.transform(F.regexp_extract_all(text, F.lit(_WORD), 0), lambda w: F.xxhash64(w))
+        """The k-mer that ends at each word. The first few are padded in front."""
+        spaced = F.when(text.rlike(_UNSPACED), F.regexp_replace(text, _UNSPACED, " $0 "))
+        padded = F.concat(F.lit("\0 " * self.k), F.coalesce(spaced, text))
+        following = r"\s*+".join([_WORD] * self.k)
+        return F.regexp_extract_all(padded, F.lit(rf"{_WORD}\s*+(?=({following}))"), 1)
 
-        def windows(padded: Column) -> Column:
-            places = indices(F.size(padded) - (self.k - 1))
-            return F.transform(places, lambda place: F.xxhash64(F.slice(padded, place + 1, self.k)))
+    def _ranked(self, kmers: Column) -> Column:
+        """A key per k-mer, least first: a hash of it and its occurrence, above its position.
 
-        return let(F.concat(F.array_repeat(F.lit(0).cast("long"), self.k - 1), words), windows)
+        The first occurrence has the k-mer's own hash, so only repeats have to be numbered.
+        """
 
-    def _numbered(self, kmers: Column) -> Column:
-        """A key per k-mer: a hash of it and the number of its occurrence, above its position."""
+        def numbered(key: Column, repetition: Column) -> Column:
+            return _keyed(F.xxhash64(F.shiftright(key, _POSITION_BITS), repetition), _position(key))
 
-        def keyed(hashed: Column, position: Column) -> Column:
-            return hashed.bitwiseAND(~_POSITION_MASK).bitwiseOR(position)
+        def with_repeats_numbered(keys: Column) -> Column:
+            def merged(repeats: Column) -> Column:
+                renumbered = F.flatten(_map_runs(repeats, lambda run: F.transform(run, numbered)))
+                return F.sort_array(F.concat(F.array_except(keys, repeats), renumbered))
 
-        def with_number(key: Column, occurrence: Column) -> Column:
-            kmer = F.shiftright(key, _POSITION_BITS)
-            return keyed(F.xxhash64(kmer, occurrence, F.lit(self.seed)), _position(key))
+            repeats = _follows_its_like(keys, lambda key, is_repeat: F.when(is_repeat, key))
+            all_differ = F.size(F.array_distinct(kmers)) == F.size(kmers)
+            return F.when(all_differ, keys).otherwise(let(F.array_compact(repeats), merged))
 
-        keys = F.transform(kmers, keyed)
-        return F.flatten(_map_runs(keys, _POSITION_BITS, lambda run: F.transform(run, with_number)))
+        keys = F.transform(kmers, lambda kmer, at: _keyed(F.xxhash64(kmer, F.lit(self.seed)), at))
+        return let(F.sort_array(keys), with_repeats_numbered)
 
-    def _dealt(self, numbered: Column) -> Column:
-        """A key per k-mer and round, made of slot, round, rank and position."""
+    def _tuples(self, kmers: Column) -> Column:
+        """Per slot that was dealt any k-mer: its number, above 32 bits of its tuple's hash."""
         supply = _OVERSUPPLY * self.tuple_size * self.slots
-        round_shift = self._below_slot_bits - supply.bit_length()
-        round_mask = (1 << self._below_slot_bits) - (1 << round_shift)
-        slot_and_rank = (1 << 63) - 1 - round_mask - _POSITION_MASK
 
-        def deal(turn: Column) -> Column:
-            def rekeyed(key: Column) -> Column:
-                drawn = F.xxhash64(F.shiftright(key, _POSITION_BITS), turn).bitwiseAND(slot_and_rank)
-                return drawn.bitwiseOR(F.shiftleft(turn, round_shift)).bitwiseOR(_position(key))
+        def dealt_out(least: Column) -> Column:
+            def deal(turn: Column) -> Column:
+                def to_slot(key: Column, rank: Column) -> Column:
+                    drawn = F.xxhash64(F.shiftright(key, _POSITION_BITS), turn)
+                    slot = drawn.bitwiseAND((self.slots - 1) << _POSITION_BITS)
+                    return slot.bitwiseOR(F.shiftleft(turn, supply.bit_length()).bitwiseOR(rank))
 
-            return F.transform(numbered, rekeyed)
+                return F.transform(least, to_slot)
 
-        rounds = ceil_div(F.lit(supply), F.greatest(F.size(numbered), F.lit(1)))
-        return F.flatten(F.transform(F.sequence(F.lit(0).cast("long"), rounds - 1), deal))
+            def position_of(dealt: Column) -> Column:
+                return _position(least[dealt.bitwiseAND((1 << supply.bit_length()) - 1)])
 
-    def _tuples(self, kmers: Column) -> Column:
-        """Per slot that was dealt any k-mer: its number, above 32 bits of its tuple's hash."""
+            def hashed(hand: Column) -> Column:
+                minimal = F.slice(hand, 1, self.tuple_size)
+                positions = F.sort_array(F.transform(minimal, position_of))
+                digest = F.xxhash64(F.transform(positions, lambda position: kmers[position]))
+                slot = F.shiftright(hand[0], _POSITION_BITS)
+                return F.shiftleft(slot, 32).bitwiseOR(F.shiftrightunsigned(digest, 32))
 
-        def hashed(minimal: Column) -> Column:
-            in_text_order = F.sort_array(F.transform(minimal, _position))
-            digest = F.xxhash64(F.transform(in_text_order, lambda position: kmers[position]))
-            slot = F.shiftright(minimal[0], self._below_slot_bits)
-            return F.shiftleft(slot, 32).bitwiseOR(F.shiftrightunsigned(digest, 32))
+            rounds = ceil_div(F.lit(supply), F.greatest(F.size(least), F.lit(1))).cast("int")
+            return _map_runs(F.flatten(F.transform(indices(rounds), deal)), hashed)
 
-        return _map_runs(
-            let(self._numbered(kmers), self._dealt),
-            self._below_slot_bits,
-            lambda run: let(F.slice(run, 1, self.tuple_size), hashed),
-        )
+        return let(F.slice(self._ranked(kmers), 1, supply), dealt_out)
 
     def signature(self, text: Column | str) -> Column:
         """The signature of a whole text; empty if it is null or has no word."""
         return let(self._kmers(text_or_empty(text)), self._tuples)
 
+    def similarity(self, left: Column | str, right: Column | str) -> Column:
+        """``likeness`` per k-mer: the weighted Jaccard similarity, less what has changed places."""
+        return F.pow(likeness(left, right), 1 / self.tuple_size)
+
 
 def with_signatures(docs: DataFrame, scheme: OrderMinHash = OrderMinHash()) -> DataFrame:
     """Add the ``signature`` of each ``text``, in place of any column of that name.
