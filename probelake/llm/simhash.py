@@ -122,9 +122,10 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep exactly one row of each of the ``near_duplicate_groups``: one with the least id."""
     groups = _groups(_fingerprints(docs, shingle_words), max_distance)
-    heads = groups.where(F.col("first") == F.col("head")).select(F.col("head").alias("key"))
-    keyed = docs.select(document_key().alias("key"), F.struct("*").alias("row"))
-    return keyed.join(heads, "key", "left_semi").dropDuplicates(["key"]).select("row.*")
+    heads = groups.where(F.col("first") == F.col("head")).select(F.to_json("head").alias("key"))
+    keyed = docs.select(F.to_json(document_key()).alias("key"), F.struct("*").alias("row"))
+    # An inner join on plain text keeps its partitioning, so dropping repeats needs no new shuffle.
+    return keyed.join(heads, "key").dropDuplicates(["key"]).select("row.*")
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

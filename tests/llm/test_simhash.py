@@ -9,9 +9,16 @@ import pytest
 from xxhash import xxh64_intdigest
 
 from probelake.llm import simhash
-from probelake.runtime import literal_frame
+from probelake.runtime import literal_frame, overriding
 from tests.comparing import bag, rows_of
-from tests.llm.corpus import ODD_ROWS, documents, documents_table, prose, write_corpus
+from tests.llm.corpus import (
+    ODD_ROWS,
+    documents,
+    documents_table,
+    physical_plan,
+    prose,
+    write_corpus,
+)
 
 _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
@@ -67,7 +74,9 @@ def test_fingerprints_and_groups_equal_brute_force(spark, tmp_path, rows, expect
 
 def test_exactly_one_row_of_each_group_stays(spark, rows, expected):
     docs = documents(spark, rows, "key row fingerprint head")
-    kept = simhash.drop_near_duplicates(docs)
+    with overriding(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        kept = simhash.drop_near_duplicates(docs)
+        assert "Exchange" not in physical_plan(kept).partition("Join")[0]
     assert kept.columns == docs.columns
     heads = {group: least for *_, least, group in expected}
     assert bag(kept.select("doc_id", "key")) == bag((least, "clash") for least in heads.values())
