@@ -1,7 +1,7 @@
 """Read a page into its blocks of text and the elements that hold them, without page furniture."""
 
 import re
-from collections import Counter
+from collections import defaultdict
 from html.parser import HTMLParser
 from typing import NamedTuple
 
@@ -87,7 +87,7 @@ class _TreeBuilder(HTMLParser):
         self.elements = [Element("root", -1)]
         self.blocks: list[Block] = []
         self._open: list[str] = []
-        self._open_counts = Counter()
+        self._depths: dict[str, list[int]] = defaultdict(list)
         self._holders = [0]
         self._muted_at: int | None = None
         self._pieces: list[str] = []
@@ -104,12 +104,12 @@ class _TreeBuilder(HTMLParser):
             self._end_implied(*IMPLIED_ENDS[tag])
         if self._muted_at is None:
             self._enter(tag, dict(attrs))
+        self._depths[tag].append(len(self._open))
         self._open.append(tag)
-        self._open_counts[tag] += 1
 
     def _enter(self, tag: str, attributes: dict[str, str]) -> None:
         words = _naming_words(attributes) if attributes and tag not in ("html", "body") else set()
-        in_article = self._open_counts["article"] or self.elements[self._holders[-1]].is_article
+        in_article = self._depths["article"] or self.elements[self._holders[-1]].is_article
         if tag == "header":
             words.add(tag)
         if in_article or words & ARTICLE_WORDS:
@@ -126,19 +126,22 @@ class _TreeBuilder(HTMLParser):
             self.elements.append(Element(tag, self._holders[-1], classes, furniture, article))
             self._holders.append(len(self.elements) - 1)
 
+    def _innermost(self, tags: set[str]) -> int:
+        """The depth of the innermost open element with one of the tags, or -1."""
+        return max((self._depths[tag][-1] for tag in tags if self._depths[tag]), default=-1)
+
     def _end_implied(self, ended: set[str], stops: set[str]) -> None:
-        if any(self._open_counts[tag] for tag in ended):
-            nearest = next(tag for tag in reversed(self._open) if tag in ended or tag in stops)
-            if nearest in ended:
-                self.handle_endtag(nearest)
+        depth = self._innermost(ended)
+        if depth >= 0 and depth > self._innermost(stops):
+            self.handle_endtag(self._open[depth])
 
     def handle_endtag(self, tag: str) -> None:
-        if not self._open_counts[tag]:
+        if not self._depths[tag]:
             return
         closed = None
         while closed != tag:
             closed = self._open.pop()
-            self._open_counts[closed] -= 1
+            self._depths[closed].pop()
             if self._muted_at is None and closed in BLOCKS:
                 self.end_block()
                 self._holders.pop()
@@ -148,7 +151,7 @@ class _TreeBuilder(HTMLParser):
     def handle_data(self, data: str) -> None:
         if self._muted_at is None:
             self._pieces.append(data)
-            if self._open_counts["a"]:
+            if self._depths["a"]:
                 self._link_chars += len(" ".join(data.split()))
 
     def parse_marked_section(self, i: int, report: bool = True) -> int:

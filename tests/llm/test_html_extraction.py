@@ -3,6 +3,7 @@
 import html
 import random
 import re
+import time
 from collections import Counter
 
 import pytest
@@ -111,6 +112,20 @@ def test_no_markup_is_too_broken(fragments):
     assert lines == [""] or all(line and line == " ".join(line.split()) for line in lines)
 
 
+@pytest.mark.parametrize(
+    "unclosed",
+    [
+        pytest.param("<p><button>" + "<div>" * 50_000, id="boxes in a button"),
+        pytest.param("<td><table>" + "<b>" * 30_000 + "<td></td>" * 30_000, id="cells in bold"),
+    ],
+)
+def test_a_pile_of_unclosed_tags_takes_linear_time(unclosed):
+    started = time.process_time()
+    assert main_text(ARTICLE + unclosed) == f"{ONE}\n{TWO}\n{THREE}"
+    # Searching all open elements for each tag would take about a minute.
+    assert time.process_time() - started < 15
+
+
 def test_odd_pages_keep_their_rows(spark):
     long_page = f"<p>{ONE}" * 5000
     expected = {None: "", "": "", LINKS: "", "bare": "bare", long_page: "\n".join([ONE] * 5000)}
