@@ -13,9 +13,8 @@ def text_or_empty(text: Column | str = "text") -> Column:
 
 def document_key() -> Column:
     """A join key that tells documents apart even if ids repeat or are null; null ids sort last."""
-    return F.struct(
-        F.isnull("doc_id").alias("anonymous"), F.col("doc_id"), F.hash("text").alias("text_hash")
-    )
+    text_hash = F.xxhash64("text").alias("text_hash")
+    return F.struct(F.isnull("doc_id").alias("anonymous"), F.col("doc_id"), text_hash)
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

@@ -54,6 +54,9 @@ ODD_ROWS = (
     (100, prose(2)),
 )
 
+# Different texts without ids, to which Spark's 32-bit hash gives the same value.
+COLLIDING_ROWS = ((None, "old red fox shy hid."), (None, "old big red fox bee."))
+
 
 def documents_table(rows: Iterable[Sequence]) -> pa.Table:
     """Documents from rows of id, text and, if given, source."""

@@ -12,6 +12,7 @@ from probelake.llm import simhash
 from probelake.runtime import literal_frame, overriding
 from tests.comparing import bag, rows_of
 from tests.llm.corpus import (
+    COLLIDING_ROWS,
     ODD_ROWS,
     documents,
     documents_table,
@@ -82,6 +83,12 @@ def test_exactly_one_row_of_each_group_stays(spark, rows, expected):
     assert bag(kept.select("doc_id", "key")) == bag((least, "clash") for least in heads.values())
 
 
+def test_texts_without_ids_are_not_taken_for_each_other(spark):
+    docs = documents(spark, COLLIDING_ROWS)
+    assert len(bag(docs.selectExpr("hash(text)"))) == 1
+    assert bag(simhash.drop_near_duplicates(docs)) == bag(docs)
+
+
 @pytest.mark.parametrize("distance", range(5))
 def test_balls_connect_what_comparing_all_pairs_does(spark, distance):
     rng = random.Random(distance)
