@@ -72,7 +72,7 @@ class OrderMinHash:
 
     k: int = 5
     tuple_size: int = 2
-    slots: int = 32
+    slots: int = 64
     seed: int = 0
 
     def __post_init__(self) -> None:
