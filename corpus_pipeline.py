@@ -36,8 +36,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's ids, with digests of them and of their decoded text. A null text has no ids."""
-    return bpe.round_trip(docs, bpe.default_vocabulary()).select("doc_id", *bpe.digests(), "ids")
+    """Each row's ids, with digests of them and of their decoded text. A null text has no ids.
+
+    Rows stay in the order in which the mixed stream was written.
+    """
+    encoded = bpe.round_trip(docs, bpe.default_vocabulary(), tables.row_order(docs))
+    return encoded.select("doc_id", *bpe.digests(), "ids")
 
 
 STAGES = [

@@ -82,10 +82,11 @@ def split_words(text: Column, added_tokens: Sequence[str] = ()) -> Column:
     return F.when(may_have_added, F.flatten(around_added)).otherwise(words_of(text))
 
 
-def _split(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Each document's ``key`` and ``words``."""
-    keyed = docs.select(document_key().alias("key"), text_or_empty().alias("text"))
-    return keyed.select("key", split_words(F.col("text"), _added_tokens(vocabulary)).alias("words"))
+def _split(docs: DataFrame, vocabulary: Vocabulary, *carried: Column) -> DataFrame:
+    """Each document's ``key`` and ``words``, beside the ``carried`` columns."""
+    keyed = docs.select(document_key().alias("key"), text_or_empty().alias("text"), *carried)
+    words = split_words(F.col("text"), _added_tokens(vocabulary))
+    return keyed.withColumn("words", words).drop("text")
 
 
 def word_table(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -162,14 +163,15 @@ def _ids_by_position(block: pa.RecordBatch, frequent_ids: pa.Array) -> pa.Array:
 
 
 def _joined_with_words(
-    docs: DataFrame, vocabulary: Vocabulary, broadcast_bytes: int
+    docs: DataFrame, vocabulary: Vocabulary, broadcast_bytes: int, order: Column | None
 ) -> tuple[DataFrame, Callable[[Batches], Batches]]:
     """A row per document with all that its ids are made of, and the step that makes them."""
     words = tables.stored(word_table(docs, vocabulary), "bpe-words")
     is_frequent = _worth_broadcasting(words, broadcast_bytes)
     frequent, rare = words.where(is_frequent), words.where(~is_frequent)
-    split = _split(docs, vocabulary)
-    rare_ids = tables.stored(_rare_word_ids(split, frequent, rare), "bpe-rare-words")
+    rare_ids = tables.stored(
+        _rare_word_ids(_split(docs, vocabulary), frequent, rare), "bpe-rare-words"
+    )
 
     by_count = frequent.toArrow().sort_by([("count", "descending")])
     frequent_words, frequent_ids = (
@@ -185,12 +187,17 @@ def _joined_with_words(
             columns = [block["doc_id"], ids, pa.array(id_bytes, pa.binary())]
             yield pa.record_batch(columns, ["doc_id", "ids", "id_bytes"])
 
-    placed = split.select(
-        "key",
-        _places_among(frequent_words, F.col("words")).alias("places"),
-        (F.size("words").cast("long") * _BYTES_PER_WORD).alias("size"),
+    carried = [] if order is None else [order.alias("order")]
+    placed = _split(docs, vocabulary, *carried).withColumns(
+        {
+            "places": _places_among(frequent_words, F.col("words")),
+            "size": F.size("words").cast("long") * _BYTES_PER_WORD,
+        }
     )
-    whole = placed.join(rare_ids, "key", "left")
+    whole = placed.drop("words").join(rare_ids, "key", "left")
+    if order is not None:
+        # A sort reads its input twice, first to find its ranges.
+        whole = tables.stored(whole, "bpe-documents").orderBy("order")
     return whole.select("key.doc_id", "places", "size", "rare"), assemble
 
 
@@ -199,21 +206,25 @@ def _after_id(rows: DataFrame, columns: str) -> StructType:
 
 
 def encode(
-    docs: DataFrame, vocabulary: Vocabulary, broadcast_bytes: int = BROADCAST_BYTES
+    docs: DataFrame,
+    vocabulary: Vocabulary,
+    broadcast_bytes: int = BROADCAST_BYTES,
+    order: Column | None = None,
 ) -> DataFrame:
     """Per row: ``doc_id``, the ``ids`` of its text, and those as little-endian uint32 ``id_bytes``.
 
     The ids are what the tokenizer gives the whole text; ``broadcast_bytes`` changes only the plan.
     Null and empty texts have no ids. Repeated rows and null or repeated ids each get their own
-    result. Other columns are ignored.
+    result. Other columns are ignored. Given an ``order``, an expression on ``docs``, the result is
+    sorted by it, ties in any order; that shuffles the compressed places once more, not the ids.
     """
-    rows, assemble = _joined_with_words(docs, vocabulary, broadcast_bytes)
+    rows, assemble = _joined_with_words(docs, vocabulary, broadcast_bytes, order)
     return rows.mapInArrow(assemble, _after_id(rows, "ids array<int>, id_bytes binary"))
 
 
-def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+def round_trip(docs: DataFrame, vocabulary: Vocabulary, order: Column | None = None) -> DataFrame:
     """The result of ``encode``, with the text that its ids are ``decoded`` to."""
-    rows, assemble = _joined_with_words(docs, vocabulary, BROADCAST_BYTES)
+    rows, assemble = _joined_with_words(docs, vocabulary, BROADCAST_BYTES, order)
     schema = _after_id(rows, "ids array<int>, id_bytes binary, decoded string")
     return decode_blocks(rows, assemble, vocabulary, schema)
 

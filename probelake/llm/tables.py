@@ -1,6 +1,8 @@
 """The tables of a corpus folder, and the intermediate tables of the operators."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from probelake.runtime import materialize, overriding
 from probelake.sources.paths import escape_glob
@@ -34,3 +36,18 @@ def stored(rows: DataFrame, purpose: str) -> DataFrame:
     """Keep rows in shared scratch space, and free the shuffle files that led to them at once."""
     with overriding(rows.sparkSession, _LEAN_ON_DISK):
         return materialize(rows, purpose)
+
+
+def row_order(rows: DataFrame) -> Column:
+    """A sort key for the order in which a table was written, or else in which the rows come.
+
+    A scan alone does not keep the written order, because Spark deals files to tasks by their size.
+    """
+    place, file = F.monotonically_increasing_id(), F.input_file_name()
+    as_written = F.struct(F.length(file), file, F.input_file_block_start(), place)
+    try:
+        rows.select(as_written)
+    except AnalysisException:
+        # Rows that are joined from several tables lie in no one file.
+        return place
+    return as_written

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from probelake.llm import batches, bpe
+from probelake.llm import batches, bpe, tables
 from probelake.llm.bpe_pieces import decode
 from probelake.llm.vocabulary import Vocabulary, tokenizer_file
 from probelake.runtime import overriding
@@ -49,6 +49,20 @@ def test_the_round_trip_gives_every_text_back(spark, tmp_path, vocabulary):
     assert bag(found) == bag((doc_id, *digests(text or "")) for doc_id, text in ODD_ROWS)
 
 
+def test_rows_keep_the_order_of_their_files_or_of_a_sorted_join(spark, tmp_path, vocabulary):
+    rows = [(-number, "word " * number**2) for number in range(12)]
+    for part, first in enumerate(range(0, len(rows), 3), 99_998):
+        write_corpus(tmp_path, **{f"part-{part}": documents_table(rows[first : first + 3])})
+    docs, ids = spark.read.parquet(str(tmp_path)), [row[:1] for row in rows]
+    assert rows_of(docs.select("doc_id")) != ids
+    encoded = bpe.encode(docs, vocabulary, order=tables.row_order(docs))
+    assert rows_of(encoded.select("doc_id")) == ids
+
+    joined = docs.join(docs.select("doc_id"), "doc_id").orderBy("n_chars")
+    placed = rows_of(joined.select(tables.row_order(joined), "doc_id"))
+    assert [row[1:] for row in sorted(placed)] == ids
+
+
 def test_any_ids_decode_as_the_tokenizer_decodes_them(spark, vocabulary):
     rng = random.Random(1)
     sequences = [[], [50256, 99_999], list(range(50257))]

@@ -3,7 +3,7 @@
 import pytest
 
 import corpus_pipeline
-from probelake.llm import bpe, mixing
+from probelake.llm import bpe, mixing, tables
 from tests.comparing import bag
 from tests.llm.corpus import ODD_ROWS, documents, documents_table, prose, write_corpus
 
@@ -25,6 +25,10 @@ def test_every_stages_decision_shows_in_the_tokens(spark, tmp_path):
     from_hot = sum(number >= 100 for number in texts)
     assert from_hot < 40 and abs(from_hot - 24 / 32 * len(texts)) < mixing.BLOCK_SIZE
 
+    docs = tables.documents(spark, str(tmp_path))
+    mixed = corpus_pipeline.mix_sources(spark, docs.where("doc_id NOT IN (2, 3, 4, 99)"), "unused")
+    assert list(texts) == [row.doc_id for row in mixed.collect()]
+
 
 @pytest.mark.parametrize(
     ("stage", "rows_left"),
