@@ -6,22 +6,28 @@ floor(k / w) and has the deadline ceil((k + 1) / w). Each slot goes to the relea
 earliest deadline, so after t slots every source has had w * t blocks, give or take less than one.
 
 With whole-number weights that schedule repeats after as many slots as the weights add up to. Only
-one period is worked out step by step, and every block finds its slot from it by arithmetic. All of
-it is Spark SQL, and no task ever holds a whole source.
+one period is worked out, however long, and every block finds its slot from it by arithmetic. All of
+it is Spark SQL, and no task has to hold a whole source or a whole period.
 """
 
 import json
 from collections.abc import Mapping, Sequence
+from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from probelake.llm import tables
-from probelake.llm.columns import ceil_div, floor_div, indices, let
+from probelake.llm.columns import ceil_div, floor_div, indices
+from probelake.operators.joins import salted_lookup
+from probelake.runtime import literal_frame
 
 BLOCK_SIZE = 4
-MAX_PERIOD = 4096
+
+# Work is dealt out in batches of this many blocks. Their size does not change the result.
+_BATCH_BITS = 12
+_SHARED_LANE = ""
 
 
 class Targets(NamedTuple):
@@ -39,16 +45,23 @@ def _amount(size: Column | None) -> Column:
     return F.lit(1) if size is None else F.greatest(size.cast("long"), F.lit(1))
 
 
-def _constant(values: Sequence, kind: str) -> Column:
-    return F.from_json(F.lit(json.dumps(values)), f"array<{kind}>")
+def _own_lane() -> Column:
+    """The name of a source's queue. Lanes sort as their sources do, after the shared one."""
+    return F.concat(F.lit("/"), _source())
+
+
+def _scaled(count: Column, factor: int, divisor: Column | int, round_up: bool = False) -> Column:
+    """``count * factor / divisor`` as a whole number, also if the product exceeds 64 bits."""
+    product = count.cast("decimal(19, 0)") * factor
+    return F.call_function("div", product + divisor - 1 if round_up else product, F.lit(divisor))
 
 
 def _release(block: Column, weight: Column, period: int) -> Column:
-    return floor_div(block * period, weight)
+    return _scaled(block, period, weight)
 
 
 def _deadline(block: Column, weight: Column, period: int) -> Column:
-    return ceil_div((block + 1) * period, weight)
+    return _scaled(block + 1, period, weight, round_up=True)
 
 
 def balanced_targets(
@@ -57,52 +70,127 @@ def balanced_targets(
     """Weigh each source by its size, but none by more than the average source's.
 
     That tames dominant sources and uses the others almost whole. Sources too small for one slot in
-    ``MAX_PERIOD`` are pooled, so no more weights than that are ever collected.
+    4096 are pooled, so no more weights than that are ever collected.
     """
     blocks = ceil_div(F.sum(_amount(size)), block_size).alias("blocks")
     sizes = tables.stored(docs.groupBy(_source().alias("source")).agg(blocks), "mixing-sources")
     wanted = F.least("blocks", F.lit(sizes.agg(F.ceil(F.avg("blocks"))).first()[0] or 0))
     total = sizes.agg(F.sum(wanted)).first()[0] or 0
-    scale = max(total, MAX_PERIOD)
-    named = sorted(sizes.where(wanted * MAX_PERIOD >= scale).select("source", wanted).collect())
-    pooled = total - sum(count for _, count in named)
-    weights = {source: count * MAX_PERIOD // scale for source, count in named}
-    return Targets(weights, others=pooled * MAX_PERIOD // scale)
+    named = dict(sizes.where(wanted * 4096 >= total).select("source", wanted).collect())
+    return Targets(named, others=total - sum(named.values()))
+
+
+def _numbered(rows: DataFrame, name: str, *order: str) -> DataFrame:
+    """Number the rows from 0 in the given order. Only each sorted range's size is collected."""
+    marked = rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id())
+    marked = tables.stored(marked, f"mixing-{name}")
+    # Such an id is the partition's number, followed by 33 bits for the row's place in it.
+    part, place = F.shiftright(name, 33), F.col(name) % (1 << 33)
+    sizes = dict(marked.groupBy(part).count().collect())
+    bases = accumulate((sizes.get(n, 0) for n in range(max(sizes, default=0))), initial=0)
+    base = F.from_json(F.lit(json.dumps(list(bases))), "array<long>")[part]
+    return marked.withColumn(name, base + place)
+
+
+def _ranked_turns(lanes: DataFrame, period: int, horizon: int) -> DataFrame:
+    """Each ``turn`` of each ``lane`` that is due by ``horizon``, with its ``rank`` by urgency."""
+    weight, turn, batch_size = F.col("weight"), F.col("turn"), 1 << _BATCH_BITS
+    due = _scaled(weight, horizon, period)
+    batches = lanes.withColumn("batch", F.explode(indices(ceil_div(due, batch_size))))
+    first = F.col("batch") * batch_size
+    in_batch = F.sequence(first, F.least(first + batch_size, due) - 1)
+    turns = batches.repartition("lane", "batch").withColumn("turn", F.explode(in_batch))
+    turns = turns.select(
+        "lane",
+        "turn",
+        _release(turn, weight, period).alias("release"),
+        _deadline(turn, weight, period).alias("deadline"),
+    )
+    return _numbered(turns, "rank", "deadline", "lane")
+
+
+def _balances(events: DataFrame, bit: int) -> DataFrame:
+    """Add ``balance``, the urgent turns so far less the slots, and its ``lowest`` earlier value.
+
+    Both count within a ``batch`` and a ``group``, whose ranks agree above ``bit``. The urgent turns
+    of a group are those without that bit.
+    """
+    step = F.when(F.col("is_slot"), -1).otherwise(1 - F.getbit("rank", F.lit(bit)))
+    in_time = Window.partitionBy("batch", "group").orderBy("time")
+    so_far, earlier = (in_time.rowsBetween(Window.unboundedPreceding, end) for end in (0, -1))
+    return (
+        events.withColumns({"group": F.shiftright("rank", bit + 1), "step": step})
+        .withColumn("balance", F.sum("step").over(so_far))
+        .withColumn("lowest", F.min("balance").over(earlier))
+    )
 
 
-def period_schedule(spark: SparkSession, weights: Sequence[int]) -> DataFrame:
+def _backlogs(balances: DataFrame) -> DataFrame:
+    """How many urgent turns of each ``group`` are ``waiting`` when each ``batch`` begins."""
+    batches = balances.groupBy("batch", "group").agg(
+        F.sum("step").alias("net"), F.min("balance").alias("dip")
+    )
+    earlier = Window.partitionBy("group").orderBy("batch")
+    earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
+    batches = batches.withColumn("base", F.coalesce(F.sum("net").over(earlier), F.lit(0)))
+    lowest = F.least(F.min(F.col("base") + F.col("dip")).over(earlier), F.lit(0))
+    return batches.select("batch", "group", (F.col("base") - lowest).alias("waiting"))
+
+
+def _pass_on_idle_slots(balances: DataFrame, bit: int, waiting: Column) -> DataFrame:
+    """Set ``bit`` in the rank of each slot at which no urgent turn waits: a new lowest balance."""
+    idle = F.col("is_slot") & (F.col("balance") < F.least("lowest", -waiting))
+    rank = F.col("rank") + F.shiftleft(idle.cast("long"), bit)
+    return balances.select("batch", "time", "is_slot", rank.alias("rank"))
+
+
+def period_schedule(lanes: DataFrame, period: int) -> DataFrame:
     """One period by earliest deadline first: the ``offset`` of each ``turn`` of each ``lane``.
 
-    A lane is a place in ``weights``. Of equal deadlines, the first lane's goes first.
+    Each lane has a positive ``weight``, and a ``length`` that says how far the period is needed. Of
+    equal deadlines, the first lane's goes first.
+
+    A turn never waits for a less urgent one. So a running sum tells which slots the more urgent
+    half of the turns takes, and the other half gets the rest. Halving again and again gives each
+    slot the rank of its turn, bit by bit, exactly as going slot by slot would.
     """
-    period, lane_weights = sum(weights), _constant(weights, "long")
-
-    def serve(state: Column, slot: Column) -> Column:
-        def bid(served: Column, lane: Column) -> Column:
-            weight = F.nullif(lane_weights[lane], F.lit(0))
-            offer = F.struct(
-                _deadline(served, weight, period).alias("deadline"),
-                lane.alias("lane"),
-                served.alias("turn"),
-            )
-            return F.when(_release(served, weight, period) <= slot, offer)
-
-        def granted(winner: Column) -> Column:
-            served = F.transform(
-                state["served"], lambda count, lane: count + (lane == winner["lane"]).cast("long")
-            )
-            won = F.array_append(state["won"], winner)
-            return F.struct(served.alias("served"), won.alias("won"))
-
-        return let(F.array_min(F.transform(state["served"], bid)), granted)
-
-    nothing_yet = F.struct(
-        _constant([0] * len(weights), "long").alias("served"),
-        _constant([], "struct<deadline: long, lane: int, turn: long>").alias("won"),
+    weight, is_slot = F.col("weight"), F.col("is_slot")
+    last_needed = _deadline(F.least("length", weight - 1), weight, period)
+    horizon = lanes.agg(F.max(last_needed)).first()[0] or 0
+    turns = _ranked_turns(lanes, period, horizon)
+    slots = lanes.sparkSession.range(horizon).select(F.col("id") * 2 + 1, F.lit(True), F.lit(0))
+    releases = turns.select(F.col("release") * 2, F.lit(False), "rank")
+    events = releases.union(slots).toDF("time", "is_slot", "rank")
+
+    # Large groups are summed in stretches of time. A group that fits a batch stays in its task.
+    bits = range(horizon.bit_length())
+    if high_bits := bits[_BATCH_BITS:]:
+        events = _numbered(events, "batch", "time", "rank")
+        events = events.withColumn("batch", F.shiftright("batch", _BATCH_BITS))
+    for bit in reversed(high_bits):
+        balances = _balances(events, bit)
+        balances = balances.join(_backlogs(balances), ["batch", "group"])
+        events = tables.stored(_pass_on_idle_slots(balances, bit, F.col("waiting")), "mixing-slots")
+    events = events.withColumn("batch", F.shiftright("rank", _BATCH_BITS)).repartition("batch")
+    for bit in reversed(bits[:_BATCH_BITS]):
+        events = _pass_on_idle_slots(_balances(events, bit), bit, F.lit(0))
+
+    offsets = events.where(is_slot).select("rank", F.shiftright("time", 1).alias("offset"))
+    return turns.join(offsets, "rank").select("lane", "turn", "offset")
+
+
+def _in_lanes(entries: DataFrame, targets: Targets) -> tuple[DataFrame, DataFrame]:
+    """The entries with their ``lane``, and the ``weight`` of each lane."""
+    records = [(None, targets.others), *targets.weights.items()]
+    weights = literal_frame(entries.sparkSession, records, {"source": "string", "weight": "bigint"})
+
+    def lane(is_named: Column) -> Column:
+        return F.when(is_named, _own_lane()).otherwise(_SHARED_LANE).alias("lane")
+
+    return (
+        entries.select("*", lane(_source().isin(list(targets.weights)))),
+        weights.select(lane(F.isnotnull("source")), "weight"),
     )
-    winners = F.aggregate(indices(F.lit(period)), nothing_yet, serve)["won"]
-    slots = spark.range(1, numPartitions=1).select(F.posexplode(winners).alias("offset", "winner"))
-    return slots.select("winner.lane", "winner.turn", "offset")
 
 
 def _queued(entries: DataFrame, seed: int) -> DataFrame:
@@ -147,22 +235,20 @@ def schedule_sources(
     with the weight 0 get no slot. Rows with the same id and source, null ones too, are one entry
     that counts for all of them. Texts and other columns are not read.
     """
-    names = sorted(targets.weights)
-    weights = [targets.others, *(targets.weights[name] for name in names)]
-    if min(weights) < 0 or sum(weights) > MAX_PERIOD or block_size < 1:
-        raise ValueError(f"need a positive block size and weights from 0 to {MAX_PERIOD} in all")
-
     entries = docs.groupBy("doc_id", "source").agg(F.sum(_amount(size)).alias("amount"))
-    lane = F.array_position(_constant(names, "string"), _source()).cast("int")
-    queued = tables.stored(_queued(entries.withColumn("lane", lane), seed), "mixing-queues")
+    entries, weights = _in_lanes(entries, targets)
+    weight = F.col("weight")
+    if block_size < 1 or not weights.where(weight < 0).isEmpty():
+        raise ValueError("need a positive block size and weights that are not negative")
+
+    queued = tables.stored(_queued(entries, seed), "mixing-queues")
     blocks = queued.withColumn("block", floor_div(F.col("start"), block_size))
 
-    length = ceil_div(F.max(F.col("start") + F.col("amount")), block_size)
-    lengths = dict(queued.groupBy("lane").agg(length).collect())
-    weights = [weight if lane in lengths else 0 for lane, weight in enumerate(weights)]
-    period = sum(weights)
-    weight = F.nullif(_constant(weights, "long")[F.col("lane")], F.lit(0))
-    turns = F.broadcast(tables.stored(period_schedule(docs.sparkSession, weights), "mixing-period"))
+    length = ceil_div(F.max(F.col("start") + F.col("amount")), block_size).alias("length")
+    lanes = queued.groupBy("lane").agg(length).join(weights.where(weight > 0), "lane")
+    lanes = tables.stored(lanes, "mixing-lanes")
+    period = lanes.agg(F.sum(weight)).first()[0] or 1
+    turns = tables.stored(period_schedule(lanes, period), "mixing-period")
 
     def with_slot(rows: DataFrame) -> DataFrame:
         return (
@@ -171,13 +257,13 @@ def schedule_sources(
             .withColumn("slot", floor_div(F.col("block"), weight) * period + F.col("offset"))
         )
 
-    missing = _constant([lengths.get(lane, 0) for lane in range(len(weights))], "long")
-    first_missing = docs.sparkSession.range(1).select(F.posexplode(missing).alias("lane", "block"))
+    first_missing = lanes.withColumnRenamed("length", "block")
     end = with_slot(first_missing).agg(F.min("slot")).first()[0] or 0
-    return with_slot(blocks).select(
+    batch = F.shiftright("block", _BATCH_BITS)
+    return with_slot(salted_lookup(blocks, lanes, ["lane"], [batch], "left")).select(
         "doc_id",
         "source",
-        F.coalesce(weight / max(period, 1), F.lit(0.0)).alias("target_share"),
+        F.coalesce(weight / period, F.lit(0.0)).alias("target_share"),
         "block",
         _release(F.col("block"), weight, period).alias("release"),
         _deadline(F.col("block"), weight, period).alias("deadline"),

@@ -66,13 +66,37 @@ def test_the_seed_decides_the_order_and_the_partitioning_does_not(spark, stored_
     assert not re.search("Python|Arrow|Pandas", "".join(stored_plans))
 
 
-def test_balancing_caps_a_dominant_source_and_pools_tiny_ones(spark, monkeypatch):
+def test_balancing_caps_a_dominant_source(spark):
     assert balanced_targets(corpus(spark, {"hot": 70, "a": 15, None: 5}), block_size=1) == Targets(
         {"hot": 30, "a": 15, "": 5}
     )
-    monkeypatch.setattr(mixing, "MAX_PERIOD", 20)
-    docs = corpus(spark, {"a": 200, "b": 200, **{str(number): 1 for number in range(20)}})
-    assert balanced_targets(docs, block_size=1) == Targets({"a": 6, "b": 6}, others=6)
+
+
+@pytest.mark.parametrize(
+    "sizes",
+    [
+        {**{f"s{number}": 500 for number in range(20)}, None: 1},
+        {f"s{number}": 4 + number % 2 for number in range(2048)},
+    ],
+    ids=["rare", "nearly-equal"],
+)
+def test_no_weight_is_rounded_in_a_long_period(spark, sizes):
+    docs = corpus(spark, sizes)
+    schedule = schedule_sources(docs, balanced_targets(docs, block_size=1), block_size=1)
+    kept = dict(rows_of(schedule.where("selected").groupBy("source").count()))
+    average = math.ceil(sum(sizes.values()) / len(sizes))
+    assert all(kept.get(source, 0) >= min(size, average) for source, size in sizes.items())
+
+
+@pytest.mark.parametrize("scale", [1, 10**16])
+def test_batches_and_large_weights_do_not_change_who_gets_a_slot(spark, monkeypatch, scale):
+    monkeypatch.setattr(mixing, "_BATCH_BITS", 5)
+    sizes = dict(zip("abcdefghijkl", [1, 97, 2, 41, 41, 1, 13, 7, 29, 3, 1, 5]))
+    weights = {source: size * scale + (scale > 1) for source, size in sizes.items()}
+    schedule = schedule_sources(corpus(spark, sizes), Targets(weights), block_size=1)
+    placed = schedule.where("selected").select("slot", "source", "block", "release", "deadline")
+    shares = {source: Fraction(weight, sum(weights.values())) for source, weight in weights.items()}
+    assert sorted(rows_of(placed)) == earliest_deadline_first(shares, sizes)
 
 
 def test_absent_sources_are_left_out_and_unweighted_ones_get_no_slot(spark):
