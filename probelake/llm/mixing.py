@@ -66,18 +66,12 @@ def _deadline(block: Column, weight: Column, period: int) -> Column:
 
 def balanced_targets(
     docs: DataFrame, block_size: int = BLOCK_SIZE, size: Column | None = None
-) -> Targets:
-    """Weigh each source by its size, but none by more than the average source's.
-
-    That tames dominant sources and uses the others almost whole. Sources too small for one slot in
-    4096 are pooled, so no more weights than that are ever collected.
-    """
+) -> DataFrame:
+    """The ``weight`` of each ``source``: its blocks, but no more than the average source's."""
     blocks = ceil_div(F.sum(_amount(size)), block_size).alias("blocks")
     sizes = tables.stored(docs.groupBy(_source().alias("source")).agg(blocks), "mixing-sources")
     wanted = F.least("blocks", F.lit(sizes.agg(F.ceil(F.avg("blocks"))).first()[0] or 0))
-    total = sizes.agg(F.sum(wanted)).first()[0] or 0
-    named = dict(sizes.where(wanted * 4096 >= total).select("source", wanted).collect())
-    return Targets(named, others=total - sum(named.values()))
+    return sizes.select("source", wanted.alias("weight"))
 
 
 def _numbered(rows: DataFrame, name: str, *order: str) -> DataFrame:
@@ -179,8 +173,14 @@ def period_schedule(lanes: DataFrame, period: int) -> DataFrame:
     return turns.join(offsets, "rank").select("lane", "turn", "offset")
 
 
-def _in_lanes(entries: DataFrame, targets: Targets) -> tuple[DataFrame, DataFrame]:
+def _in_lanes(entries: DataFrame, targets: Targets | DataFrame) -> tuple[DataFrame, DataFrame]:
     """The entries with their ``lane``, and the ``weight`` of each lane."""
+    if isinstance(targets, DataFrame):
+        weights = targets.groupBy(_own_lane().alias("lane")).agg(F.sum("weight").alias("weight"))
+        if dict(weights.dtypes)["weight"] != "bigint":
+            raise ValueError("need weights that are whole numbers")
+        return entries.withColumn("lane", _own_lane()), weights
+
     records = [(None, targets.others), *targets.weights.items()]
     weights = literal_frame(entries.sparkSession, records, {"source": "string", "weight": "bigint"})
 
@@ -217,13 +217,16 @@ def _queued(entries: DataFrame, seed: int) -> DataFrame:
 
 def schedule_sources(
     docs: DataFrame,
-    targets: Targets,
+    targets: Targets | DataFrame,
     block_size: int = BLOCK_SIZE,
     size: Column | None = None,
     seed: int = 0,
 ) -> DataFrame:
     """Give every document its place in the mixed stream.
 
+    ``targets`` may be a table of any length with the whole-number ``weight`` of each ``source``.
+    Repeated rows add up, and a source without a row has the weight 0.
+
     Returns ``doc_id``, ``source``, its ``target_share``, the ``block`` with its ``release``,
     ``deadline`` and ``slot``, the document's ``place`` in the block, and whether it is
     ``selected``. The stream is ordered by slot and place. It ends at the first slot whose source

@@ -67,9 +67,25 @@ def test_the_seed_decides_the_order_and_the_partitioning_does_not(spark, stored_
 
 
 def test_balancing_caps_a_dominant_source(spark):
-    assert balanced_targets(corpus(spark, {"hot": 70, "a": 15, None: 5}), block_size=1) == Targets(
-        {"hot": 30, "a": 15, "": 5}
-    )
+    targets = balanced_targets(corpus(spark, {"hot": 70, "a": 15, None: 5}), block_size=1)
+    assert dict(rows_of(targets)) == {"hot": 30, "a": 15, "": 5}
+
+
+def test_each_of_thousands_of_sources_has_its_own_share_and_deadlines(spark):
+    sizes = {"hot": 10_000, **{f"s{number}": 2 for number in range(10_000)}}
+    docs = corpus(spark, sizes)
+    targets = balanced_targets(docs, block_size=1)
+    weights = dict(rows_of(targets))
+    period = sum(weights.values())
+    stream = schedule_sources(docs, targets, block_size=1).where("selected").collect()
+    kept = Counter(row.source for row in stream)
+    assert 0 < kept["hot"] < len(stream) / 5 and kept == {**sizes, "hot": kept["hot"]}
+    assert sorted(row.slot for row in stream) == list(range(len(stream)))
+    for row in stream:
+        share = Fraction(weights[row.source], period)
+        assert row.target_share == float(share)
+        assert math.floor(row.block / share) == row.release <= row.slot
+        assert math.ceil((row.block + 1) / share) == row.deadline > row.slot
 
 
 @pytest.mark.parametrize(
