@@ -11,7 +11,10 @@ it is Spark SQL, and no task has to hold a whole source or a whole period.
 """
 
 import json
-from collections.abc import Mapping, Sequence
+import math
+from collections import Counter
+from collections.abc import Mapping
+from fractions import Fraction
 from itertools import accumulate
 from typing import NamedTuple
 
@@ -24,6 +27,8 @@ from probelake.operators.joins import salted_lookup
 from probelake.runtime import literal_frame
 
 BLOCK_SIZE = 4
+DOMINANT_SHARE = Fraction(1, 10)
+DOMINANT_FACTOR = 2
 
 # Work is dealt out in batches of this many blocks. Their size does not change the result.
 _BATCH_BITS = 12
@@ -64,14 +69,33 @@ def _deadline(block: Column, weight: Column, period: int) -> Column:
     return _scaled(block + 1, period, weight, round_up=True)
 
 
+def _ceiling(sources_by_size: Counter[int]) -> int:
+    """The size above which a source is dominant."""
+    if not sources_by_size:
+        return 0
+    total, largest = sum(size * n for size, n in sources_by_size.items()), max(sources_by_size)
+    sizes = sorted(sources_by_size)
+    held = accumulate(size * sources_by_size[size] for size in sizes)
+    typical = next(size for size, up_to in zip(sizes, held) if 2 * up_to >= total - largest)
+    share = max(DOMINANT_SHARE, Fraction(1, sources_by_size.total()))
+    return max(math.ceil(share * total), DOMINANT_FACTOR * typical)
+
+
 def balanced_targets(
     docs: DataFrame, block_size: int = BLOCK_SIZE, size: Column | None = None
 ) -> DataFrame:
-    """The ``weight`` of each ``source``: its blocks, but no more than the average source's."""
+    """The ``weight`` of each ``source``: its number of blocks, unless it is dominant.
+
+    A source is dominant if it exceeds all of these, and then weighs as much as the greatest:
+    ``DOMINANT_SHARE`` of the corpus, the average source, and ``DOMINANT_FACTOR`` times the typical
+    source. That is the one with the median block when the sources but the largest are lined up by
+    size, so tiny sources count by what they hold, not by their number. All others are used whole.
+    """
     blocks = ceil_div(F.sum(_amount(size)), block_size).alias("blocks")
     sizes = tables.stored(docs.groupBy(_source().alias("source")).agg(blocks), "mixing-sources")
-    wanted = F.least("blocks", F.lit(sizes.agg(F.ceil(F.avg("blocks"))).first()[0] or 0))
-    return sizes.select("source", wanted.alias("weight"))
+    # Sources of n blocks in all have fewer than sqrt(2 n) different sizes.
+    ceiling = _ceiling(Counter(dict(sizes.groupBy("blocks").count().collect())))
+    return sizes.select("source", F.least("blocks", F.lit(ceiling)).alias("weight"))
 
 
 def _numbered(rows: DataFrame, name: str, *order: str) -> DataFrame:
@@ -285,6 +309,6 @@ def mixed_stream(docs: DataFrame, schedule: DataFrame) -> DataFrame:
 
 
 def source_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document: its place in a stream in which no source outweighs the average one."""
+    """Per document: its place in a stream that trims dominant sources and keeps the rest."""
     docs = tables.documents(spark, data_dir)
     return schedule_sources(docs, balanced_targets(docs))

@@ -71,6 +71,19 @@ def test_balancing_caps_a_dominant_source(spark):
     assert dict(rows_of(targets)) == {"hot": 30, "a": 15, "": 5}
 
 
+@pytest.mark.parametrize(("n_ordinary", "n_hot"), [(20, 0), (3, 0), (20, 1), (20, 2)])
+def test_a_long_tail_leaves_all_but_dominant_sources_whole(spark, n_ordinary, n_hot):
+    whole = {f"s{number}": 12_000 // n_ordinary + 7 * number for number in range(n_ordinary)}
+    whole |= {f"tiny{number}": 1 for number in range(300)}
+    hot = {f"hot{number}": 6000 for number in range(n_hot)}
+    docs = corpus(spark, whole | hot)
+    schedule = schedule_sources(docs, balanced_targets(docs))
+    kept = dict(rows_of(mixed_stream(docs, schedule).groupBy("source").count()))
+    blocks = sum(math.ceil(size / mixing.BLOCK_SIZE) for size in (whole | hot).values())
+    # A hot source also opens the second period, before the first of the others is found dry.
+    assert kept == whole | dict.fromkeys(hot, (math.ceil(blocks / 10) + 1) * mixing.BLOCK_SIZE)
+
+
 def test_each_of_thousands_of_sources_has_its_own_share_and_deadlines(spark):
     sizes = {"hot": 10_000, **{f"s{number}": 2 for number in range(10_000)}}
     docs = corpus(spark, sizes)
