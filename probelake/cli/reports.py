@@ -89,7 +89,7 @@ REPORTS = {
     "operator_families": (operator_graphs.families, "lake_rows"),
     "resolver_dependence_rank": (operator_graphs.resolver_dependence, "lake_rows"),
     "operator_name_matching": (name_matching.match_names, "lake_rows"),
-    "signup_name_matching": (name_matching.match_names, "probe_signups"),
+    "signup_name_matching": (name_matching.match_typed_names, "probe_signups"),
     "accessibility_change_points": (change_points.steady_periods, "lake_rows"),
     "blocking_rules": (rules.mine_rules, "lake_rows"),
     "country_blocking_clusters": (clusters.technique_clusters, "lake_rows"),

@@ -2,10 +2,12 @@
 
 Spellings match if they agree once case, accents, Unicode form, punctuation, spacing and a trailing
 legal form are set aside. A slip of one letter is forgiven too, but only between names seen on the
-same network: different companies often have names that are just as close.
+same network: different companies often have names that are just as close. In names typed by hand, so
+are two slips in a name that is frequent on that network.
 """
 
 import unicodedata
+from os.path import commonprefix
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +28,8 @@ LEGAL_FORMS = (
 
 # In shorter names, one letter is too large a part to be taken for a slip.
 MIN_LENGTH_FOR_SLIPS = 8
+# A name is frequent on a network if it has this share of the operator names given there.
+FREQUENT_SHARE = 0.01
 
 _HASH_BASE, _HASH_PRIME = 0x1F3779B97F4A7C15, (1 << 61) - 1
 
@@ -94,13 +98,69 @@ def _node(key: Column) -> Column:
     return F.unhex(F.md5(key))
 
 
-def match_names(rows: DataFrame, min_length_for_slips: int = MIN_LENGTH_FOR_SLIPS) -> DataFrame:
+def _share_remainder(a: str, b: str, drops_a: int = 2, drops_b: int = 2) -> bool:
+    """Whether dropping at most so many letters from each makes them equal; digits always stay."""
+    if a == b:
+        return True
+    same = len(commonprefix([a, b]))
+    a, b = a[same:], b[same:]
+    return any(
+        _share_remainder(text[1:], other, drops - 1, other_drops)
+        for text, other, drops, other_drops in ((a, b, drops_a, drops_b), (b, a, drops_b, drops_a))
+        if drops and text and not "0" <= text[0] <= "9"
+    )
+
+
+def _with_double_slips(sightings: DataFrame, components: DataFrame, min_length: int) -> DataFrame:
+    """Join each component to that of a frequent name on its network that is two slips away.
+
+    A component joins only the most frequent such name, and none if it holds the leading name of
+    some network, so a stray spelling never ties two established operators together.
+    """
+    key, own = F.col("key"), F.col("own")
+    seen = (
+        sightings.where(has_network())
+        .groupBy(NETWORK, "key")
+        .agg(F.sum("count").alias("mentions"), sum_if(F.col("is_operator"), "count").alias("own"))
+        .withColumn("node", _node(key))
+        .join(components, "node", "left")
+        .withColumn("a", F.coalesce("component", "node"))
+    )
+    seen = materialize(seen, "name-components")
+    networks = seen.where(own > 0).groupBy(NETWORK).agg(
+        F.sum(own).alias("total"), F.max_by("a", F.struct(own, key)).alias("leader")
+    )
+    long_enough = seen.where(F.length(key) >= min_length)
+    frequent = (
+        long_enough.join(networks, NETWORK)
+        .where(own >= FREQUENT_SHARE * F.col("total"))
+        .select(NETWORK, key.alias("usual"), own.alias("uses"), F.col("a").alias("b"))
+    )
+    strays = long_enough.join(networks.select(F.col("leader").alias("a")), "a", "anti")
+    close = F.pandas_udf(lambda a, b: a.combine(b, _share_remainder).astype(bool), "boolean")
+    edges = (
+        salted_lookup(strays, frequent, [NETWORK], ["key"])
+        .where("a != b AND mentions < uses AND abs(length(key) - length(usual)) <= 2")
+        .where(close("key", "usual"))
+        .groupBy("a")
+        .agg(F.max_by("b", F.struct("uses", "usual")).alias("b"))
+    )
+    joined = connected_components(edges).select(F.col("node").alias("a"), "component")
+    nodes = seen.select("node", "a").distinct().join(joined, "a", "left")
+    return nodes.select("node", F.coalesce("component", "a").alias("component"))
+
+
+def match_names(
+    rows: DataFrame, min_length_for_slips: int = MIN_LENGTH_FOR_SLIPS, double_slips: bool = False
+) -> DataFrame:
     """One row per ``name`` as it is spelled in the lake, with the ``company`` to show instead.
 
     The company goes by its most frequent spelling. ``matched_by`` is 'same' for that spelling,
     'form' for one that differs only in form, and 'slip' for one that needed a letter forgiven.
     A slip is forgiven only between names of at least ``min_length_for_slips`` letters and digits,
     since short names of different companies are often one letter apart; 0 forgives it in all.
+    With ``double_slips``, two are forgiven against a more frequent operator name that has at least
+    ``FREQUENT_SHARE`` of the same network.
     """
     is_operator = F.col("is_operator")
     sightings = (
@@ -119,6 +179,8 @@ def match_names(rows: DataFrame, min_length_for_slips: int = MIN_LENGTH_FOR_SLIP
     names = sightings.select("name").distinct().withColumn("key", name_key(F.col("name")))
     sightings = materialize(salted_lookup(sightings, names, ["name"], [NETWORK]), "name-keys")
     components = connected_components(_slips(sightings, min_length_for_slips))
+    if double_slips:
+        components = _with_double_slips(sightings, components, min_length_for_slips)
     spellings = (
         sightings.groupBy("name", "key")
         .agg(
@@ -150,6 +212,13 @@ def match_names(rows: DataFrame, min_length_for_slips: int = MIN_LENGTH_FOR_SLIP
     )
 
 
+def match_typed_names(
+    rows: DataFrame, min_length_for_slips: int = MIN_LENGTH_FOR_SLIPS
+) -> DataFrame:
+    """``match_names`` for names typed by hand, which can have two slips."""
+    return match_names(rows, min_length_for_slips, double_slips=True)
+
+
 def operator_name_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map each spelling in a dataset's lake to one company, so that dashboards do not split it."""
     return match_names(lake_rows(spark, data_dir))
@@ -157,4 +226,4 @@ def operator_name_matching(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def signup_name_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map the operator and resolver names that volunteers typed by hand to one company each."""
-    return match_names(read_table(spark, data_dir, "probe_signups"))
+    return match_typed_names(read_table(spark, data_dir, "probe_signups"))

@@ -275,6 +275,23 @@ def test_slips_are_forgiven_in_very_long_names_and_on_request_in_short_ones(
     assert matches.select("company").distinct().count() == companies
 
 
+def test_two_slips_are_forgiven_in_typed_names_without_merging_operators(spark):
+    # The names and their slips are made up for the test.
+    usual, rival = "Norvia Telecom 24", "Korvia Telekom 24"
+    slips = ["pNorvia Tklecom 24", "Nrvia Telcom 24", "Norvai Telecmo 24"]
+    apart = ["Nxrvia Txlecxm 24", "Norvia Telecom 35"]
+    seen = [(name, "AS1") for name in [usual] * 5 + [*slips, *apart, rival]]
+    seen += [(rival, "AS2")] * 3 + [("Norbia Tepecom 24", "AS3")]
+    records = [
+        measurement(telecommunication_company=name, autonomous_system_number=network)
+        for name, network in seen
+    ]
+    matches = name_matching.match_typed_names(frame(spark, "lake_rows", records))
+    assert bag(matches.select("name", "company")) == bag(
+        [(name, usual if name in slips else name) for name in dict(seen)]
+    )
+
+
 def test_most_names_that_volunteers_typed_resolve_to_a_spelling_that_probes_report(
     spark, typical_dir
 ):
