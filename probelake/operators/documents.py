@@ -31,24 +31,33 @@ def document_body(extra: Sequence[str] = ()) -> Column:
     return F.to_json(F.struct(*LAKE_COLUMNS, *extra), {"ignoreNullFields": "true"})
 
 
+def origin_columns(rows: DataFrame) -> list[str]:
+    """Those of the rows' columns that give equal measurements different ids."""
+    return [name for name in _IDENTIFYING_ORIGIN if name in rows.columns]
+
+
+def describe_documents(rows: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+    """Add the ``body``, ``index_name`` and ``fingerprint`` of each row's document."""
+    origin = origin_columns(rows)
+    content = F.coalesce("doc_id", "body") if "doc_id" in origin else F.col("body")
+    load = [name for name in origin if name != "doc_id"]
+    fingerprint = F.sha2(F.concat_ws("/", content, *load), 256)
+    return rows.withColumn("body", document_body(extra)).withColumns(
+        {"index_name": index_name_of(), "fingerprint": fingerprint}
+    )
+
+
 def count_documents(
     rows: DataFrame, *, distinct: bool = False, extra: Sequence[str] = ()
 ) -> DataFrame:
     """The first half of ``to_documents``: each different document once, with its ``copies``."""
-    origin = [name for name in _IDENTIFYING_ORIGIN if name in rows.columns]
+    origin = origin_columns(rows)
     if distinct:
         counted = rows.withColumn("copies", F.lit(1))
     else:
         counted = rows.groupBy(*LAKE_COLUMNS, *extra, *origin).agg(F.count("*").alias("copies"))
-    content = F.coalesce("doc_id", "body") if "doc_id" in origin else F.col("body")
-    load = [name for name in origin if name != "doc_id"]
-    return counted.withColumn("body", document_body(extra)).select(
-        index_name_of().alias("index_name"),
-        F.sha2(F.concat_ws("/", content, *load), 256).alias("fingerprint"),
-        "date",
-        "body",
-        "copies",
-    )
+    described = describe_documents(counted, extra)
+    return described.select("index_name", "fingerprint", "date", "body", "copies")
 
 
 def number_documents(counted: DataFrame) -> DataFrame:

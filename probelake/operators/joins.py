@@ -18,6 +18,14 @@ def join_null_safe(
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Have a join with these rows shuffle both sides, because both grow with the data.
+
+    Spark judges a side by its Parquet files, which can be a hundred times smaller than its rows.
+    """
+    return rows.hint("merge")
+
+
 def salted_lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -35,7 +43,8 @@ def salted_lookup(
     """
     salt = F.pmod(F.xxhash64(*spread_by), F.lit(SALTS))
     asking = rows if keys_from is None else keys_from
-    copies = asking.select(*keys, salt.alias("_salt")).distinct().join(table, list(keys))
+    asked = asking.select(*keys, salt.alias("_salt")).distinct()
+    copies = never_broadcast(asked.join(never_broadcast(table), list(keys)))
     return rows.withColumn("_salt", salt).join(copies, [*keys, "_salt"], how).drop("_salt")
 
 

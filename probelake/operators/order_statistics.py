@@ -7,7 +7,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from probelake.operators.joins import join_null_safe
+from probelake.operators.joins import join_null_safe, never_broadcast
 from probelake.runtime import parallelism
 
 # Whole numbers are banded by their upper bits, so a band holds at most 65,536 different values.
@@ -73,5 +73,5 @@ def rank_within(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> D
     banding = Bucketizer(splits=splits, inputCol=order[0], outputCol="band")
     banded = banding.transform(rows).withColumn("weight", F.lit(1))
     rank = F.col("below_band") + _weight_before([*keys, "band"], order) + 1
-    ranked = join_null_safe(banded, _band_offsets(banded, keys), [*keys, "band"])
+    ranked = join_null_safe(banded, never_broadcast(_band_offsets(banded, keys)), [*keys, "band"])
     return ranked.select(*rows.columns, rank.alias("rank"))

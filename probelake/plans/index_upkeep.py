@@ -7,12 +7,14 @@ from probelake.operators.checksums import content, first_difference
 from probelake.operators.documents import (
     copies_on_both_sides,
     count_documents,
+    describe_documents,
     document_body,
     index_name_of,
     number_documents,
+    origin_columns,
     with_fields,
 )
-from probelake.operators.joins import salted_lookup
+from probelake.operators.joins import never_broadcast, salted_lookup
 from probelake.operators.order_statistics import rank_within
 from probelake.runtime import materialize, scratch_folder
 from probelake.schema import LAKE_COLUMNS
@@ -77,18 +79,23 @@ class _Comparison:
         self.documents = materialize(with_fields(index.read()).drop("body"), "document-fields")
         self.placed = self.documents.where(_well_placed()).withColumn("value", value)
         counts = copies_on_both_sides(rows, self.placed).where("in_lake != in_index")
-        self.differences = materialize(
-            counts.select(value.alias("value"), "in_lake", "in_index"), "differences"
-        )
-        counted = count_documents(rows).withColumn("value", F.sha2("body", 256))
-        concerned = salted_lookup(counted, self.differences, ["value"], ["fingerprint"])
-        self.from_loads = materialize(number_documents(concerned), "wanted-documents")
+        counts = materialize(counts, "differences")
+        self.differences = counts.select(value.alias("value"), "in_lake", "in_index")
+        if origin_columns(rows):
+            counted = count_documents(rows).withColumn("value", F.sha2("body", 256))
+            concerned = salted_lookup(counted, self.differences, ["value"], ["fingerprint"])
+            concerned = materialize(concerned, "wanted-documents")
+        else:
+            # Values alone decide the ids of such rows, and those are counted already.
+            counted = counts.withColumns({"copies": F.col("in_lake"), "value": value})
+            concerned = describe_documents(counted.where(F.col("copies") > 0))
+        self.from_loads = number_documents(concerned)
 
     def missing(self) -> DataFrame:
         """The documents that the index lacks, under the free ids with the lowest copy numbers."""
         short = self.from_loads.withColumn("quota", F.col("in_lake") - F.col("in_index"))
         partly_there = short.where((F.col("quota") > 0) & (F.col("in_index") > 0))
-        free = partly_there.join(self.placed, list(DOCUMENT_KEY), "anti")
+        free = partly_there.join(never_broadcast(self.placed), list(DOCUMENT_KEY), "anti")
         chosen = _first_per_value(free, F.shiftleft("copy", 24) + _scattered(24))
         document = [*DOCUMENT_KEY, "body"]
         absent = short.where(F.col("in_index") == 0)
@@ -100,7 +107,8 @@ class _Comparison:
         Those that arrived first stay, then those whose ids a load would send again.
         """
         too_many = self.differences.withColumnRenamed("in_lake", "quota").where("in_index > quota")
-        wanted = self.from_loads.select(*DOCUMENT_KEY, F.lit(True).alias("wanted"))
+        resent = self.from_loads.where("in_index > in_lake")
+        wanted = never_broadcast(resent.select(*DOCUMENT_KEY, F.lit(True).alias("wanted")))
         candidates = salted_lookup(self.placed, too_many, ["value"], ["doc_id"])
         unnumbered = F.when(F.col("wanted"), 2 << 61).otherwise(3 << 61) + _scattered(61)
         ranked = _first_per_value(

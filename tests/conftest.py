@@ -4,6 +4,7 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from probelake.runtime import CHECKPOINT_SETTING, build_session
 from tests.awkward import awkward_tables
@@ -53,3 +54,20 @@ def empty_dir(tmp_path_factory) -> str:
 def data_dir(request) -> str:
     """Each of the three datasets in turn."""
     return request.getfixturevalue(f"{request.param}_dir")
+
+
+@pytest.fixture
+def written_plans(monkeypatch) -> list[str]:
+    """The physical plans of all frames that are written during a test, in order."""
+    plans = []
+
+    def noting(write):
+        def noted(writer, *arguments, **options):
+            plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+            write(writer, *arguments, **options)
+
+        return noted
+
+    for name in ("save", "parquet"):
+        monkeypatch.setattr(DataFrameWriter, name, noting(getattr(DataFrameWriter, name)))
+    return plans

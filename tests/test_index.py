@@ -5,6 +5,7 @@ from datetime import date
 from itertools import batched
 
 import pytest
+from pyspark.sql import functions as F
 
 from probelake.operators.documents import to_documents, with_fields
 from probelake.plans import index_upkeep
@@ -138,6 +139,20 @@ def test_a_load_after_a_repair_adds_nothing(spark, tmp_path, imported):
     assert bag(with_fields(index.read()).select(*LAKE_COLUMNS)) == bag(rows)
 
 
+@pytest.mark.parametrize("origin", [{}, {"test_folder": "signal", "doc_id": "0f"}])
+def test_a_repair_broadcasts_no_documents_however_small_their_files(
+    spark, tmp_path, written_plans, origin
+):
+    index = stored(spark, tmp_path, document(1, blocked()), document(2, blocked()))
+    rows = frame(spark, "lake_rows", [measurement()] * 2 + [blocked()])
+    rows = rows.select("*", *[F.lit(value).alias(name) for name, value in origin.items()])
+    deletes, inserts = index_upkeep.plan_repair(rows, index)
+    index.append(inserts)
+    assert rows_of(deletes.select("entry_id")) == [(2,)]
+    assert bag(inserts) == bag(to_documents(rows.where("failure IS NULL")))
+    assert not any("BroadcastExchange" in plan for plan in written_plans)
+
+
 def test_a_search_matches_whole_words_and_counts_hits_beyond_its_page(spark):
     documents = frame(
         spark,
