@@ -12,7 +12,7 @@ from probelake.schema import DAY_PARTITION, LINE_KEY
 from probelake.sources.datasets import app_lines, read_table
 from probelake.sources.index import IndexFolder
 from probelake.sources.lake import BY_DATE, Lake
-from probelake.sources.partitioned import distinct_values
+from probelake.sources.partitioned import distinct_values, sieve
 from probelake.sources.quarantine import Quarantine
 from probelake.sources.register import CopyRegister
 
@@ -33,7 +33,8 @@ def purge(
     """
     lake.open_for_writing()
     fates = register.withdraw(keys)
-    doomed, near = ~F.col("spared"), lake.read_days(distinct_values(fates, "date"))
+    doomed = ~F.col("spared")
+    near = sieve(lake.read_days(distinct_values(fates, "date")), fates, LINE_KEY)
     affected = materialize(near.join(fates.drop("date"), list(LINE_KEY)), "withdrawn-rows")
     index.remove(materialize(to_documents(affected.where(doomed)), "withdrawn-documents"))
     lake.remove_lines(affected.where(doomed))

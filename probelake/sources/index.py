@@ -48,8 +48,15 @@ class IndexFolder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         columns = {**STORED_DOCUMENT, "id_day": "date"}
+        # Most bytes are the ids' hexadecimal digits, which zstd halves and snappy cannot shorten.
         self.table = PartitionedTable(
-            spark, str(path), columns, ["index_name"], ["id_day"], _DOCUMENTS_PER_FILE
+            spark,
+            str(path),
+            columns,
+            ["index_name"],
+            sort_by=["id_day"],
+            max_rows_per_file=_DOCUMENTS_PER_FILE,
+            compression="zstd",
         )
 
     @staticmethod

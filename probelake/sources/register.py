@@ -11,7 +11,7 @@ from probelake.functions.times import month_of
 from probelake.operators.joins import salted_lookup
 from probelake.runtime import cached, materialize
 from probelake.schema import LINE_KEY
-from probelake.sources.partitioned import PartitionedTable, distinct_values, one_of
+from probelake.sources.partitioned import PartitionedTable, distinct_values, one_of, sieve
 
 _COPY = {**dict.fromkeys(("object_key", *LINE_KEY), "string"), "upload_day": "date", "date": "date"}
 _WITHDRAWAL = {"object_key": "string", "upload_day": "date", "upload_year": "int"}
@@ -28,12 +28,15 @@ class CopyRegister:
             ["month"],
             sort_by=["upload_day", "date"],
             hex_columns=["doc_id"],
+            compression="zstd",
         )
         self.withdrawn = PartitionedTable(spark, f"{path}/withdrawn", _WITHDRAWAL, ["upload_year"])
 
     def add(self, valid_lines: DataFrame) -> None:
         """Note the files of parsed lines. Noting them again changes nothing."""
-        with cached(valid_lines.select(*_COPY, month_of().alias("month")).distinct()) as copies:
+        noted = valid_lines.select(*_COPY).withColumn("doc_id", F.unhex("doc_id")).distinct()
+        noted = noted.withColumns({"doc_id": F.lower(F.hex("doc_id")), "month": month_of()})
+        with cached(noted) as copies:
             self.copies.insert_missing(copies, ["object_key", *LINE_KEY], "date")
 
     def withdraw(self, keys: DataFrame) -> DataFrame:
@@ -54,7 +57,8 @@ class CopyRegister:
 
         upload_days = distinct_values(files, "upload_day")
         of_days = self.copies.read().where(one_of("upload_day", upload_days))
-        touched = materialize(in_files(of_days, files, "semi"), "withdrawn-lines")
+        likely = sieve(of_days, files, ["object_key"])
+        touched = materialize(in_files(likely, files, "semi"), "withdrawn-lines")
         near = self.copies.candidates(touched.withColumn("month", month_of()), LINE_KEY, "date")
         elsewhere = in_files(near, self.withdrawn.read(), "anti").withColumn("spared", F.lit(True))
         fates = touched.join(elsewhere, [*LINE_KEY, "date"], "left").fillna({"spared": False})

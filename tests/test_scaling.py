@@ -145,6 +145,26 @@ def test_only_a_batchs_busy_days_yield_all_their_keys(
     assert bag(table.read()) == bag(rows([*range(30), 99]))
 
 
+@pytest.mark.parametrize(("budget", "is_shuffled"), [(3, False), (2, True)])
+def test_removing_few_rows_does_not_shuffle_those_that_stay(
+    spark, tmp_path, monkeypatch, written_plans, budget, is_shuffled
+):
+    columns = {"year": "int", "left": "bigint", "right": "bigint"}
+    # Hashes skip nulls, so the keys (null, 1) and (1, null) have the same one.
+    going = [(2024, None, 1), (2024, None, None), (2025, 2, 2)]
+    staying = [(2024, 1, None), (2024, 3, 3), (2024, 3, 3)]
+    table = PartitionedTable(spark, str(tmp_path), columns, ["year"])
+    table.append(literal_frame(spark, going * 2 + staying, columns))
+    monkeypatch.setattr("probelake.sources.partitioned.MAX_BROADCAST_KEYS", budget)
+
+    table.remove(literal_frame(spark, going, dict.fromkeys(columns, "int")), ["left", "right"])
+
+    assert bag(table.read()) == bag(staying)
+    staging, publishing = written_plans[-2:]
+    assert ("BroadcastHashJoin [xxhash64" not in staging) == is_shuffled
+    assert ("REBALANCE" in publishing) == is_shuffled
+
+
 def test_lineage_is_cut_in_the_folder_that_the_cluster_names(spark, tmp_path):
     allowed = {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}
     with overriding(spark, allowed), overriding(spark, {CHECKPOINT_SETTING: tmp_path}):
