@@ -66,8 +66,8 @@ def index_load_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def index_bulk_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write a dataset's lake as bulk requests for a search cluster, and list what was written."""
+    """Write a dataset's lake as gzipped bulk requests for a search cluster, and list them."""
     root = scratch_folder(spark, "bulk-export")
-    requests = BulkFiles(f"{root}/requests")
+    requests = BulkFiles(f"{root}/requests", compressed=True)
     load_all_indexes(lake_rows(spark, data_dir), requests, IndexFolder(spark, f"{root}/quarantine"))
     return requests.manifest(spark)

@@ -105,11 +105,13 @@ class BulkFiles:
 
     They need no connector: any HTTP client can post them. Each document is sent under its id, so
     it does no harm if a repeated load writes it again or a file is posted twice. No file exceeds
-    ``max_file_bytes``, unless it holds a single document that does.
+    ``max_file_bytes``, unless it holds a single document that does. ``compressed`` files hold the
+    same requests, and are posted as they are with the header ``Content-Encoding: gzip``.
     """
 
     path: str
     max_file_bytes: int = 10 << 20
+    compressed: bool = False
 
     def _packed(self, requests: DataFrame) -> DataFrame:
         """Join each task's sorted requests into one row per file, as many as fit."""
@@ -143,28 +145,31 @@ class BulkFiles:
         """Append an action line and a body line for each document."""
         target = F.struct(F.col("index_name").alias("_index"), F.col("doc_id").alias("_id"))
         request = F.concat_ws("\n", F.to_json(F.struct(target.alias("index"))), "body")
+        codec = "gzip" if self.compressed else "none"
         write_partitions(
             documents.select("index_name", request.alias("request")),
             str(self.path),
             ["index_name"],
             overwrite=False,
             file_format="text",
-            options={"maxRecordsPerFile": "1"},
+            options={"maxRecordsPerFile": "1", "compression": codec},
             finish=self._packed,
         )
 
     def manifest(self, spark: SparkSession) -> DataFrame:
-        """Per index: the files that wait to be posted, their documents and their bytes."""
-        columns = {"index_name": "string", "file_name": "string", "file_size": "bigint"}
-        lines = empty_frame(spark, columns)
+        """Per index: the files that wait to be posted, their documents and their bytes unpacked."""
+        lines = empty_frame(spark, dict.fromkeys(("index_name", "file_name", "value"), "string"))
         if any_match(spark, f"{escape_glob(self.path)}/index_name=*"):
             reader = spark.read.schema("value string, index_name string")
-            lines = reader.text(escape_glob(self.path)).select("index_name", "_metadata.*")
+            lines = reader.text(escape_glob(self.path)).select("*", "_metadata.file_name")
         return (
-            lines.groupBy(*columns)
-            .agg((F.count("*") / 2).cast("bigint").alias("documents"))
+            lines.groupBy("index_name", "file_name")
+            .agg(
+                (F.count("*") / 2).cast("bigint").alias("documents"),
+                F.sum(F.octet_length("value") + 1).alias("bytes"),
+            )
             .groupBy("index_name")
-            .agg(F.count("*").alias("files"), *sums("documents"), F.sum("file_size").alias("bytes"))
+            .agg(F.count("*").alias("files"), *sums("documents", "bytes"))
         )
 
 

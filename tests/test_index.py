@@ -1,5 +1,6 @@
 """Loading, rerouting, repairing and searching the index."""
 
+import gzip
 import json
 from datetime import date
 from itertools import batched
@@ -80,6 +81,21 @@ def test_bulk_files_hold_whole_requests_within_their_byte_budget(spark, tmp_path
     )
 
 
+def test_compressed_bulk_files_hold_the_same_requests_in_less_space(spark, tmp_path):
+    documents = to_documents(frame(spark, "lake_rows", [blocked(failure="é\r\n")] * 200))
+    plain = BulkFiles(tmp_path / "plain", max_file_bytes=20_000)
+    packed = BulkFiles(tmp_path / "packed", max_file_bytes=20_000, compressed=True)
+    for requests in plain, packed:
+        requests.add(documents)
+
+    texts = [file.read_bytes() for file in data_files(plain.path)]
+    archives = [file.read_bytes() for file in data_files(packed.path)]
+    assert sorted(map(gzip.decompress, archives)) == sorted(texts)
+    assert 5 * sum(map(len, archives)) < sum(map(len, texts))
+    listed = [("measurements-2024", len(texts), 200, sum(map(len, texts)))]
+    assert rows_of(packed.manifest(spark)) == rows_of(plain.manifest(spark)) == listed
+
+
 def test_the_elasticsearch_target_routes_by_index_and_writes_by_id():
     options = elasticsearch("search.example", {"es.port": "9243"}).options
     assert options["es.resource"] == "{index_name}"
