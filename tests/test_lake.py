@@ -2,8 +2,11 @@
 
 import math
 import random
+import re
 from datetime import date
+from itertools import groupby
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -151,6 +154,19 @@ def test_a_trial_write_saves_compaction_a_second_pass(spark, tmp_path, monkeypat
     assert (len(passes), manifest.first().files) == (1, 1)
 
 
+def test_compaction_keeps_days_together_without_sorting_a_file_in_one_task(
+    spark, tmp_path, written_plans
+):
+    mixed = [measurement(f"2024-03-{1 + n % 7:02}", country=f"X{n % 3}") for n in range(210)]
+    compaction.compact(rows(spark, *mixed), str(tmp_path))
+
+    (file,) = data_files(tmp_path / "month=2024-03-01")
+    places = pq.ParquetFile(file).read(["date", "country"]).to_pylist()
+    assert [len(list(run)) for _, run in groupby(places)] == [10] * 21
+    (plan,) = [plan for plan in written_plans if "_task#" in plan]
+    assert re.findall(r"\b(Exchange|Sort) ", plan)[:3] == ["Exchange", "Sort", "Exchange"]
+
+
 def test_compaction_publishes_nothing_if_a_row_changed(tmp_path, uneven_lake, monkeypatch):
     write = compaction._write
 
