@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from probelake.operators.documents import to_documents
-from probelake.operators.normalize import distinct_measurements, valid_measurements
+from probelake.operators.joins import never_broadcast
+from probelake.operators.normalize import valid_measurements
 from probelake.plans.merging import merge_delivery
 from probelake.runtime import materialize, scratch_folder
 from probelake.schema import LAKE_COLUMNS, LINE_KEY
@@ -29,6 +30,13 @@ def mapping_version() -> Column:
     return F.coalesce("mapping_version", F.lit(1))
 
 
+def _documents_of(rows: DataFrame, extra: Sequence[str]) -> DataFrame:
+    """Merges store each line once, so only the other rows are shuffled to count their copies."""
+    is_merged = F.col("first_upload_day").isNotNull()
+    merged = to_documents(rows.where(is_merged), distinct=True, extra=extra)
+    return merged.union(to_documents(rows.where(~is_merged), extra=extra))
+
+
 def upgrade_mapping(
     lines: DataFrame, lake: Lake, index: IndexTarget, revised: Sequence[SourceSpec]
 ) -> None:
@@ -47,8 +55,10 @@ def upgrade_mapping(
     outdated = folder.isin([source.folder for source in revised]) & (mapping_version() < target)
 
     lake.open_for_writing()
-    reread = distinct_measurements(valid_measurements(lines, revised), extra)
-    reread = materialize(reread.select(*LINE_KEY, F.struct(*values).alias("new")), "reread-lines")
+    # Hashes are shuffled as bytes of half the length.
+    id_as_bytes = {"doc_id": F.unhex("doc_id")}
+    reread = valid_measurements(lines, revised).select(*LINE_KEY, F.struct(*values).alias("new"))
+    reread = materialize(reread.withColumns(id_as_bytes), "reread-lines", compression="zstd")
     days = distinct_values(reread, "new.date")
     found = F.col("new").isNotNull()
     updates = {
@@ -59,13 +69,15 @@ def upgrade_mapping(
     rows = (
         lake.read_days(days)
         .where(outdated)
-        .join(reread, list(LINE_KEY), "left")
+        .withColumns(id_as_bytes)
+        .join(never_broadcast(reread.dropDuplicates(list(LINE_KEY))), list(LINE_KEY), "left")
+        .withColumn("doc_id", F.lower(F.hex("doc_id")))
         .withColumns({name: update.otherwise(F.col(name)) for name, update in updates.items()})
     )
-    rows = materialize(rows.drop("new"), "upgraded-rows")
+    rows = materialize(rows.drop("new"), "upgraded-rows", compression="zstd")
     if not rows.isEmpty():
         changed = rows.where(F.col("changed_in_version") == target)
-        index.replace(to_documents(changed, extra=extra))
+        index.replace(_documents_of(changed, extra))
         lake.rewrite(outdated, days, rows)
 
 

@@ -260,3 +260,27 @@ def test_an_upgrade_keeps_ids_and_other_apps_files_and_survives_a_stop(
         (None, None, None, 2, None): 2,
         (None, None, None, None, None): 1,
     }
+
+
+def test_an_upgrade_keeps_all_copies_and_does_not_regroup_the_index(
+    spark, tmp_path, bucket, index, quarantine, written_plans
+):
+    delivered, merged = (
+        upload(day, [line(probe_asn=day, test_keys={"telegram_http_blocking": 1})] * 2, "telegram")
+        for day in ("2024-03-01", "2024-03-05")
+    )
+    write_files(tmp_path / "bucket", delivered)
+    extra = extra_columns(SECOND_VERSION)
+    lake = Lake(spark, tmp_path / "lake", extra=extra)
+    daily.load_day(bucket, lake, index, [TELEGRAM], RUN_DATE)
+    merge_delivery(lines_frame(spark, merged), lake, quarantine, index=index)
+    ids = bag(index.read().select("doc_id"))
+    written_plans.clear()
+
+    upgrade_mapping(lines_frame(spark, delivered + merged), lake, index, SECOND_VERSION)
+
+    assert bag(lake.read().select("dns_blocking", "http_blocking")) == {(None, "1"): 3}
+    assert bag(index.read().select("doc_id")) == ids
+    assert_index_equals_lake(index, lake, [*LAKE_COLUMNS, *extra])
+    of_index = [plan for plan in written_plans if "index_name" in plan]
+    assert of_index and not any("REBALANCE" in plan for plan in of_index)
