@@ -145,6 +145,8 @@ def _places_among(frequent_words: Broadcast, words: Column) -> Column:
         for first in range(0, len(flat), _WORDS_AT_ONCE):
             found = pc.index_in(flat.slice(first, _WORDS_AT_ONCE), frequent_words.value)
             places[first : first + len(found)] = found.fill_null(-1).to_numpy() + 1
+        # Arrow would keep the memory of the lookups for as long as the worker lives.
+        pa.default_memory_pool().release_unused()
         ends = np.cumsum(lists.value_lengths())
         return pa.array(map(_compressed, np.split(places, ends)[:-1]), pa.binary())
 

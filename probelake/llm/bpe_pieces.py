@@ -1,7 +1,7 @@
 """Decode byte-level token ids by joining them with a table of pieces.
 
-A corpus has billions of ids but only some thousand different ones in any few megabytes. So each
-block of documents joins just its distinct ids with the table, and is then put together from those.
+A corpus has billions of ids, but the table is no larger than the vocabulary. It is broadcast, and
+each block of documents is joined with it where it lies: no id becomes a row or leaves its worker.
 """
 
 from collections.abc import Callable, Iterable, Iterator
@@ -9,13 +9,12 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from probelake.llm.batches import as_list, concatenate_runs, slices_by_size
 from probelake.llm.vocabulary import Vocabulary
-from probelake.runtime import literal_frame
 
 MAX_PIECES = 1 << 20
 
@@ -29,8 +28,8 @@ def _byte_alphabet() -> dict[str, int]:
     return {chr(byte): byte for byte in visible} | {chr(256 + n): b for n, b in enumerate(others)}
 
 
-def piece_table(spark: SparkSession, vocabulary: Vocabulary) -> DataFrame:
-    """The bytes (``piece``) of each ``id``; one row per entry of the tokenizer's file."""
+def piece_table(vocabulary: Vocabulary) -> pa.Array:
+    """The bytes of each id at that place, and an empty last piece that stands for unknown ids."""
     alphabet, entries = _byte_alphabet(), vocabulary.tokenizer.get_vocab()
     if len(entries) > MAX_PIECES:
         raise ValueError(f"a vocabulary of over {MAX_PIECES} pieces is too large to broadcast")
@@ -38,47 +37,20 @@ def piece_table(spark: SparkSession, vocabulary: Vocabulary) -> DataFrame:
     def bytes_of(token: str) -> bytes:
         return bytes(map(alphabet.get, token)) if alphabet.keys() >= set(token) else token.encode()
 
-    records = [(number, bytes_of(token)) for token, number in entries.items()]
-    return literal_frame(spark, records, {"id": "long", "piece": "binary"})
+    pieces = {number: bytes_of(token) for token, number in entries.items()}
+    return pa.array([pieces.get(number, b"") for number in range(max(pieces) + 2)], pa.binary())
 
 
-def _requests(blocks: Batches) -> Iterator[pa.RecordBatch]:
-    """For each block: a row per distinct id, and then one row that holds the block itself."""
-    for block in blocks:
-        wanted = pc.unique(block["ids"].flatten()).drop_null().cast(pa.int64())
-        yield pa.record_batch({"id": wanted, "block": pa.nulls(len(wanted), pa.binary())})
-        sink = pa.BufferOutputStream()
-        with pa.ipc.new_stream(sink, block.schema) as writer:
-            writer.write(block)
-        yield pa.record_batch({"id": [-1], "block": [sink.getvalue().to_pybytes()]})
-
-
-def _with_texts(block: pa.RecordBatch, pieces: dict[int, bytes]) -> pa.RecordBatch:
-    """Add the ``decoded`` text of each row's ``ids``, given the pieces of all that occur."""
-    ids = block["ids"].flatten()
-    places = pc.index_in(ids, pa.array([*pieces, None], ids.type))
-    if places.null_count:
-        raise RuntimeError("a block of ids arrived without its pieces")
+def _with_texts(block: pa.RecordBatch, pieces: pa.Array) -> pa.RecordBatch:
+    """Add the ``decoded`` text of each row's ``ids``."""
+    ids, unknown = block["ids"].flatten().cast(pa.int64()).fill_null(-1).to_numpy(), len(pieces) - 1
+    places = np.where((ids >= 0) & (ids < unknown), ids, unknown)
     bounds = np.append(0, np.cumsum(block["ids"].value_lengths().fill_null(0)))
-    joined = concatenate_runs(pa.array([*pieces.values(), b""]).take(places), bounds)
+    joined = concatenate_runs(pieces.take(places), bounds)
     texts = [data.decode(errors="replace") for data in as_list(joined)]
     return block.append_column("decoded", pa.array(texts, pa.string()))
 
 
-def _answered(joined: Batches) -> Iterator[pa.RecordBatch]:
-    """The blocks with their texts. A broadcast join has left each right after its pieces."""
-    pieces = {}
-    for batch in joined:
-        columns = map(as_list, (batch["id"], batch["piece"], batch["block"].is_valid()))
-        for row, (number, piece, is_block) in enumerate(zip(*columns)):
-            if is_block:
-                (block,) = pa.ipc.open_stream(batch["block"][row].as_buffer())
-                yield _with_texts(block, pieces)
-                pieces = {}
-            else:
-                pieces[number] = piece or b""
-
-
 def decode_blocks(
     rows: DataFrame,
     to_blocks: Callable[[Batches], Batches],
@@ -89,11 +61,13 @@ def decode_blocks(
 
     A step that produces ids can run as ``to_blocks``, which saves each task a Python worker.
     """
-    requests = rows.mapInArrow(lambda own: _requests(to_blocks(own)), "id long, block binary")
-    joined = requests.join(F.broadcast(piece_table(rows.sparkSession, vocabulary)), "id", "left")
-    return joined.mapInArrow(
-        lambda own: (block.select(schema.names) for block in _answered(own)), schema
-    )
+    pieces = rows.sparkSession.sparkContext.broadcast(piece_table(vocabulary))
+
+    def decoded(own: Batches) -> Iterator[pa.RecordBatch]:
+        for block in to_blocks(own):
+            yield _with_texts(block, pieces.value).select(schema.names)
+
+    return rows.mapInArrow(decoded, schema)
 
 
 def decode(sequences: DataFrame, vocabulary: Vocabulary) -> DataFrame:

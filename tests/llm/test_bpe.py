@@ -86,6 +86,13 @@ def test_small_blocks_give_the_same_texts_and_no_text_is_shuffled(spark, vocabul
     assert shuffled and not any("text#" in columns for columns in shuffled)
 
 
+def test_one_python_worker_assembles_and_decodes_without_a_row_per_id(spark, vocabulary):
+    decoded = bpe.round_trip(documents(spark, [(1, "to be, to be")]), vocabulary)
+    plan = physical_plan(decoded)
+    assert plan.count("MapInArrow") == 1 and "Join [id#" not in plan
+    assert rows_of(decoded.select("decoded")) == [("to be, to be",)]
+
+
 def test_each_distinct_word_is_in_the_table_once(spark, vocabulary):
     table = bpe.word_table(documents(spark, [(1, "to be, to be"), (2, " be")]), vocabulary)
     assert bag(table.select("word", "count")) == bag([("to", 1), (" be", 3), (",", 1), (" to", 1)])
