@@ -28,7 +28,13 @@ from probelake.operators.normalize import parse_delivery
 from probelake.runtime import empty_frame, parallelism
 from probelake.schema import LISTING, ddl
 from probelake.sources.object_store import SETTING_PREFIXES, ObjectStore
-from probelake.sources.paths import any_match, escape_glob, hadoop_settings, qualified
+from probelake.sources.paths import (
+    any_match,
+    escape_glob,
+    hadoop_settings,
+    listing_per_core,
+    qualified,
+)
 from probelake.sources.specs import SourceSpec
 
 log = logging.getLogger(__name__)
@@ -42,6 +48,10 @@ _FAULT = dict.fromkeys(("path", "test_folder", "fault", "reason"), "string")
 _TASK_BYTES = 64 << 20
 _OPEN_COST_BYTES = 64 << 10
 
+# Beyond this, tasks stream more files each. More tasks would balance no better, and every later
+# pass over the lines would pay for starting them.
+_MAX_TASKS_PER_CORE = 16
+
 # Gzip cannot be split, so one task unpacks a whole file. Parsing costs far more than unpacking,
 # and the lines of files above this size are therefore dealt out over the cluster before that.
 LARGE_FILE_BYTES = 64 << 20
@@ -100,12 +110,13 @@ class GzipFiles(Archive):
         is_large = F.col("size") > self.large_file_bytes
         kinds = entries.groupBy(is_large).agg(F.count("*"), F.sum(F.col("size") + _OPEN_COST_BYTES))
         lines = empty_frame(entries.sparkSession, _NUMBERED_LINE)
+        cores = parallelism(entries.sparkSession)
         for large, files, cost in kinds.collect():
-            tasks = max(parallelism(entries.sparkSession), math.ceil(cost / _TASK_BYTES))
+            tasks = min(max(cores, math.ceil(cost / _TASK_BYTES)), cores * _MAX_TASKS_PER_CORE)
             chosen = entries.where(is_large == large)
             part = self.read(chosen.repartition(min(tasks, files), "path"))
             if large:
-                tasks = min(tasks, files * parallelism(entries.sparkSession))
+                tasks = min(tasks, files * cores)
                 part = part.repartition(tasks, "object_key", "line_no")
             lines = lines.unionByName(part)
         return lines
@@ -141,7 +152,8 @@ class GzipFiles(Archive):
         if not self.fault_dir or not any_match(spark, escape_glob(self.fault_dir)):
             return super().faults(spark)
         reader = spark.read.schema(ddl(_FAULT)).option("recursiveFileLookup", "true")
-        return reader.json(f"{escape_glob(self.fault_dir)}/[^_]*").distinct()
+        with listing_per_core(spark):
+            return reader.json(f"{escape_glob(self.fault_dir)}/[^_]*").distinct()
 
     def report_faults(self, spark: SparkSession) -> Counter[str]:
         """Log the number of files that were 'missing', 'truncated' or 'corrupt', and return it."""

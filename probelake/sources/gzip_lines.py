@@ -8,16 +8,25 @@ MISSING, TRUNCATED, CORRUPT = "missing", "truncated", "corrupt"
 
 _BYTE_ORDER_MARK = b"\xef\xbb\xbf"
 _GZIP_ONLY = 16 + zlib.MAX_WBITS
+_FIRST_READ_BYTES = 32 << 10
 
 
 class DamagedFileError(OSError):
     """A file could not be read to its end. The arguments are the kind of fault and the details."""
 
 
+def _reads(stream: BinaryIO, chunk_bytes: int) -> Iterator[bytes]:
+    """A stream in growing parts. A read allocates all it asks for, and most files are small."""
+    size = _FIRST_READ_BYTES
+    while part := stream.read(min(size, chunk_bytes)):
+        yield part
+        size += len(part)
+
+
 def _unpacked(stream: BinaryIO, chunk_bytes: int) -> Iterator[bytes]:
     """The content of all gzip members of a stream, at most ``chunk_bytes`` at a time."""
-    member, packed = None, b""
-    while (packed := packed or stream.read(chunk_bytes)) or member:
+    member, packed, reads = None, b"", _reads(stream, chunk_bytes)
+    while (packed := packed or next(reads, b"")) or member:
         member = member or zlib.decompressobj(_GZIP_ONLY)
         try:
             chunk = member.decompress(packed, chunk_bytes)

@@ -12,8 +12,14 @@ from probelake.operators.normalize import valid_measurements
 from probelake.operators.versions import latest_versions
 from probelake.plans import catch_up
 from probelake.reports import deliveries, reachability
-from probelake.runtime import CHECKPOINT_SETTING, literal_frame, materialize, overriding
-from probelake.sources.archive import LineTable
+from probelake.runtime import (
+    CHECKPOINT_SETTING,
+    literal_frame,
+    materialize,
+    overriding,
+    parallelism,
+)
+from probelake.sources.archive import GzipFiles, LineTable
 from probelake.sources.catalog import catalog_entries
 from probelake.sources.datasets import TABLES, read_table, uploaded_lines
 from probelake.sources.lake import Lake
@@ -97,6 +103,18 @@ def test_catching_up_shuffles_no_raw_text(spark, awkward_dir, plan_of, monkeypat
     assert shuffled_columns(plans[0]) and raw_text(plans[0]) not in shuffled_columns(plans[0])
 
 
+def test_reading_ever_more_files_takes_no_more_tasks(spark, plan_of):
+    def tasks_for(files: int) -> int:
+        path = F.format_string("/raw/20240301/00/XA/signal/%d.jsonl.gz", "id")
+        entries = spark.range(files).withColumns(
+            {"path": path, "test_folder": F.lit("signal"), "size": F.lit(32 << 20)}
+        )
+        return int(re.search(r"\(path#\d+, (\d+)\)", plan_of(GzipFiles().lines_of(entries)))[1])
+
+    cores = parallelism(spark)
+    assert cores < tasks_for(100 * cores) == tasks_for(1000 * cores)
+
+
 def test_a_lookup_spreads_a_hot_key_over_all_tasks(spark):
     rows = spark.range(3000).select("id", F.greatest(F.col("id") - 2000, F.lit(0)).alias("key"))
     table = spark.range(500).select(F.col("id").alias("key"), (-F.col("id")).alias("value"))
